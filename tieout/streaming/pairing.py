@@ -1,0 +1,85 @@
+"""Streaming jobs that bring the two live feeds together."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tieout.functions.comparison import pair_status
+from tieout.functions.values import all_in_domain
+from tieout.labels import MISSING_IN_A, MISSING_IN_B, QUARANTINE, SIDES
+from tieout.operators.corrections import TRADE, with_trade
+from tieout.operators.frames import both_sides, suffixed
+from tieout.operators.reconciliation import reconcile
+from tieout.operators.skew import salted_join
+from tieout.operators.validation import parse_feed
+from tieout.plans.revisions import STRIPE, RevisableResults
+from tieout.session import cached
+from tieout.sources.parquet import PartitionedTable
+from tieout.spec import ReconSpec, Run
+from tieout.streaming.intake import invalid_rows
+from tieout.streaming.runtime import StreamJob, with_heartbeat_flag
+
+MATCHES = "matches"
+
+
+def start_reconciliation(
+    feed_a: DataFrame, feed_b: DataFrame, results: RevisableResults, job: StreamJob, run: Run | None = None
+) -> list[StreamingQuery]:
+    """Keep ``results`` equal to a full reconciliation of all rows seen so far.
+
+    Any row, however late, can change an old outcome, so the rows are kept in a table and not in
+    stream state. Each batch is filed there, and the trades it mentions are reconciled again from all
+    their rows. Every write replaces what the same batch wrote before, which makes a replay harmless.
+    Without a fixed ``run`` each batch is a run of its own.
+    """
+    spark = results.spark
+    arriving = with_trade(both_sides(feed_a, feed_b).select("side", *results.spec.names), results.spec)
+    striped = arriving.withColumn(STRIPE, results.stripes.of())
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        this_run = run or Run()
+        latest = PartitionedTable(spark, job.path(f"seen/batch={batch_id}"), batch.schema, STRIPE)
+        latest.overwrite(batch)
+        arrived = latest.read()
+        trades = arrived.select(TRADE).distinct()
+        seen = PartitionedTable(spark, job.path("seen"), batch.schema, STRIPE).read(latest.partitions_of(arrived) - {None})
+        affected = salted_join(seen, trades, [TRADE], "left_semi").unionByName(arrived.where(F.col(TRADE).isNull()))
+        with cached(affected):
+            sides = [affected.where(F.col("side") == side) for side in SIDES]
+            results.replace(trades, reconcile(*sides, results.spec.at(this_run.started_at)), this_run, batch_id)
+
+    return [job.start(spark, "reconciliation", striped.writeStream.foreachBatch(revise))]
+
+
+def start_deadline_matching(
+    feed_a: DataFrame, feed_b: DataFrame, job: StreamJob, spec: ReconSpec, deadline: timedelta = timedelta(hours=24)
+) -> list[StreamingQuery]:
+    """Append to ``matches`` each pair received within ``deadline``, and each row that found no partner.
+
+    A row waits in the join's state until the watermark passes its deadline. Invalid rows go to
+    ``quarantine`` at once.
+    """
+    key = spec.key.name
+    feed_a, feed_b = with_heartbeat_flag(feed_a), with_heartbeat_flag(feed_b)
+
+    def waiting(feed: DataFrame, side: str) -> DataFrame:
+        parsed = parse_feed(feed, spec.columns, ["received_at", "heartbeat"])
+        rows = parsed.where(all_in_domain(spec.columns) | F.col("heartbeat")).selectExpr(*spec.names, "received_at AS received")
+        return suffixed(rows, side).withWatermark(f"received_{side}", job.disorder)
+
+    limit = f"INTERVAL {int(deadline.total_seconds())} SECONDS"
+    in_time = F.expr(f"{key}_a = {key}_b AND received_b >= received_a - {limit} AND received_b <= received_a + {limit}")
+    outcome = (
+        F.when(F.col("received_a").isNull(), MISSING_IN_A)
+        .when(F.col("received_b").isNull(), MISSING_IN_B)
+        .otherwise(pair_status(spec.fields))
+    )
+    joined = waiting(feed_a, "a").join(waiting(feed_b, "b"), in_time, "full")
+    matches = joined.select(F.coalesce(f"{key}_a", f"{key}_b").alias(key), "received_a", "received_b", outcome.alias("outcome"))
+    rejected = invalid_rows(both_sides(feed_a, feed_b).where("NOT heartbeat"), spec)
+    # Heartbeats have no id. They are dropped only here, after they have moved the watermarks.
+    return [job.append_to(MATCHES, matches.where(F.col(key).isNotNull())), job.append_to(QUARANTINE, rejected)]
