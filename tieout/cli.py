@@ -1,0 +1,196 @@
+"""The command line: ``python -m tieout <job> ...``, or the same file under ``spark-submit``.
+
+The exit status is 0 on success, 1 if outcome counts differ from the manifest or a data test fails,
+and 2 if the arguments, the spec or the set-up are at fault.
+"""
+
+from __future__ import annotations
+
+import argparse
+import json
+import logging
+import sys
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
+
+from tieout.fault_plan import TRADE_FAULTS, FaultPlan
+from tieout.labels import TARGETS
+from tieout.models.spec_suggestion import suggest_fields, suggested_spec
+from tieout.plans.backfill import DailyRuns
+from tieout.plans.build_feeds import FeedPaths, build_feeds
+from tieout.plans.full_run import STEPS, FullRun
+from tieout.plans.publish import audit_tables, define_views, verify_and_publish
+from tieout.plans.reconcile import CountCheck, CountMismatchError, reconcile_files, verify_counts
+from tieout.session import start_session
+from tieout.sources import files
+from tieout.sources.feeds import read_feed
+from tieout.sources.results import StoredResults
+from tieout.sources.warehouse import MissingTableError, Warehouse
+from tieout.spec import TRADES, ReconSpec, Run, SpecError, as_utc
+
+CHECK_FAILED = 1
+BAD_INPUT = 2
+
+Job = Callable[[SparkSession, argparse.Namespace], int | None]
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one job and return its exit status."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("tieout").setLevel(logging.INFO)
+    try:
+        return args.job(spark or start_session(f"tieout {args.command}"), args) or 0
+    except CountMismatchError as failure:
+        _print_check(failure.check)
+        print(failure, file=sys.stderr)
+        return CHECK_FAILED
+    except (SpecError, MissingTableError, AnalysisException, FileNotFoundError) as error:
+        print(error, file=sys.stderr)
+        return BAD_INPUT
+
+
+def _build_feeds(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy a clean CSV extract to feed A, inject labelled faults into feed B, and write the manifest."""
+    build_feeds(spark, args.source, _feed_paths(args), _plan(args), multiline=args.multiline)
+
+
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Reconcile two CSV feeds into Parquet results, and check them against the manifest if there is one."""
+    results, run = StoredResults(spark, args.results, _spec(spark, args)), _run(args)
+    reconcile_files(_feed_paths(args), results, run, args.ledger, args.multiline)
+    print(f"run {run.run_id}")
+    _print_check(verify_counts(results, args.manifest))
+
+
+def _setup(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Create the namespace and result tables where they are absent, and define the dashboard's views."""
+    _warehouse(spark, args, set_up=True)
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the published tables with stored results, unless those differ from the manifest."""
+    warehouse = _warehouse(spark, args, args.setup)
+    verify_and_publish(StoredResults(spark, args.results, warehouse.spec), args.manifest, warehouse)
+
+
+def _full_run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build feeds if a source is given, then reconcile, check and load. Repeat it to resume a stopped run."""
+    warehouse = _warehouse(spark, args, args.setup)
+    run = FullRun(args.folder, _feed_paths(args), warehouse, args.source, _plan(args), args.multiline)
+    report = run.execute(_run(args), args.through)
+    print(f"run {report.run.run_id}")
+    if report.check:
+        _print_check(report.check)
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Reconcile two Parquet feeds day by day of arrival, skipping the days already finished."""
+    runs = DailyRuns(spark, args.results, _spec(spark, args))
+    feeds = [spark.read.parquet(path) for path in (args.feed_a, args.feed_b)]
+    print(f"{len(runs.backfill(*feeds, args.first, args.last, args.again))} days run")
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Run the data tests on stored results, and write the rows that fail them."""
+    results = StoredResults(spark, args.results, _spec(spark, args).at(_run(args).started_at))
+    report = audit_tables(*map(results.read, TARGETS), results.spec, args.failures).collect()
+    for test in report:
+        print(f"{test.test_name}: {test.failing_rows} of {test.checked_rows} rows fail")
+    return 0 if all(test.passed for test in report) else CHECK_FAILED
+
+
+def _suggest_spec(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print a spec for two CSV feeds, as JSON that --spec accepts."""
+    feeds = [read_feed(spark, path, multiline=args.multiline) for path in (args.feed_a, args.feed_b)]
+    print(json.dumps(suggested_spec(suggest_fields(*feeds)).to_dict(), indent=2))
+
+
+def _feed_paths(args: argparse.Namespace) -> FeedPaths:
+    return FeedPaths(args.feed_a, args.feed_b, args.manifest)
+
+
+def _plan(args: argparse.Namespace) -> FaultPlan:
+    return TRADE_FAULTS.adjusted(args.seed, args.weights)
+
+
+def _spec(spark: SparkSession, args: argparse.Namespace) -> ReconSpec:
+    return ReconSpec.from_dict(files.read_json(spark, args.spec)) if args.spec else TRADES
+
+
+def _run(args: argparse.Namespace) -> Run:
+    return Run(args.run_time) if args.run_time else Run()
+
+
+def _warehouse(spark: SparkSession, args: argparse.Namespace, set_up: bool) -> Warehouse:
+    warehouse = Warehouse(spark, args.namespace, args.location, _spec(spark, args))
+    if set_up:
+        warehouse.create_tables()
+        if set(TRADES.names) <= set(warehouse.spec.names):
+            define_views(warehouse)
+    return warehouse
+
+
+def _print_check(check: CountCheck) -> None:
+    for outcome, found, expected in check.rows:
+        print(f"{outcome}: {found} rows" + (f", {expected} expected" if check.expected else ""))
+
+
+_OPTIONS = {
+    "source": {"help": "headered CSV of clean trades"},
+    "feed-a": {"help": "folder of side A's feed"},
+    "feed-b": {"help": "folder of side B's feed"},
+    "manifest": {"help": "JSON file with the expected rows per outcome"},
+    "results": {"help": "folder that holds reconciled/ and quarantine/"},
+    "ledger": {"help": "folder for a brief list of every record's outcome"},
+    "failures": {"help": "folder for the rows that fail a data test"},
+    "folder": {"help": "this run's own folder, for its results and its record of finished steps"},
+    "spec": {"help": "JSON file with key, fields, ranges and tolerances (default: card trades)"},
+    "run-time": {"type": as_utc, "help": "the run's stamp and latest valid date, in UTC (default: now)"},
+    "seed": {"type": int, "help": f"seed of the fault draws (default: {TRADE_FAULTS.seed})"},
+    "weights": {"type": json.loads, "help": """shares to change, as JSON: '{"id_shift": 0.01}'"""},
+    "namespace": {"help": "catalog namespace of the published tables"},
+    "location": {"help": "folder of the published tables (default: the catalog's choice)"},
+    "setup": {"action": "store_true", "help": "do the setup step first, as a catalog without metastore needs"},
+    "through": {"choices": STEPS, "default": STEPS[-1], "help": "stop after this step"},
+    "first": {"type": date.fromisoformat, "help": "first day"},
+    "last": {"type": date.fromisoformat, "help": "last day, included"},
+    "again": {"action": "store_true", "help": "also run the days that are already finished"},
+    "single-line": {
+        "dest": "multiline",
+        "action": "store_false",
+        "help": "promise that no CSV value holds a line break, so that large files can be split",
+    },
+}
+
+# Each command's job, its required options and its other options.
+_COMMANDS: dict[str, tuple[Job, str, str]] = {
+    "build-feeds": (_build_feeds, "source feed-a feed-b manifest", "seed weights single-line"),
+    "reconcile": (_reconcile, "feed-a feed-b results", "manifest ledger spec run-time single-line"),
+    "setup": (_setup, "namespace", "location spec"),
+    "load": (_load, "results namespace", "manifest location spec setup"),
+    "run": (
+        _full_run,
+        "folder feed-a feed-b namespace",
+        "source manifest seed weights location spec setup run-time through single-line",
+    ),
+    "backfill": (_backfill, "feed-a feed-b results first last", "again spec"),
+    "audit": (_audit, "results failures", "spec run-time"),
+    "suggest-spec": (_suggest_spec, "feed-a feed-b", "single-line"),
+}
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tieout", description="Reconcile two feeds of the same transactions.")
+    commands = parser.add_subparsers(dest="command", required=True)
+    for name, (job, required, optional) in _COMMANDS.items():
+        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        command.set_defaults(job=job)
+        for option in required.split():
+            command.add_argument(f"--{option}", required=True, **_OPTIONS[option])
+        for option in optional.split():
+            command.add_argument(f"--{option}", **_OPTIONS[option])
+    return parser

@@ -49,7 +49,9 @@ def render(field: FieldSpec, value: Column) -> Column:
         return value.cast("string")
     if field.time_format == STANDARD_TIME_FORMAT:
         return utc_clock(value).cast("string")
-    return F.date_format(utc_clock(value), field.time_format)
+    # Unlike date_format, to_csv can be told the zone. No format holds a tab, so nothing is quoted.
+    options = {"timestampFormat": field.time_format, "timeZone": "UTC", "sep": "\t"}
+    return F.nullif(F.to_csv(F.struct(value), options), F.lit(""))
 
 
 def units(field: FieldSpec, column: str) -> Column:

@@ -19,7 +19,7 @@ from tieout.functions.values import parse, units
 from tieout.operators.frames import literal_table, union_all, with_computed
 from tieout.operators.reconciliation import SIDE_SUFFIXES, pair_feeds
 from tieout.operators.validation import empty_as_null, pairable_rows, parse_values
-from tieout.spec import INTEGER, MONEY, NOW, STANDARD_TIME_FORMAT, TIMESTAMP, FieldSpec, ReconSpec
+from tieout.spec import INTEGER, MONEY, NOW, PLAIN_NAME, STANDARD_TIME_FORMAT, TIMESTAMP, FieldSpec, ReconSpec, SpecError
 
 TIME_FORMATS = (STANDARD_TIME_FORMAT, "yyyy-MM-dd'T'HH:mm:ss", "dd/MM/yyyy HH:mm", "MM/dd/yyyy HH:mm", "yyyy-MM-dd")
 
@@ -51,9 +51,10 @@ def suggest_fields(feed_a: DataFrame, feed_b: DataFrame) -> list[Suggestion]:
 
     The key is the integer column with the most distinct values.
     """
-    names = [name for name, stored_as in feed_a.dtypes if stored_as == "string" and (name, stored_as) in feed_b.dtypes]
+    shared = [name for name, stored_as in feed_a.dtypes if stored_as == "string" and (name, stored_as) in feed_b.dtypes]
+    names = [name for name in shared if PLAIN_NAME.fullmatch(name)]
     tallies = _form_counts(empty_as_null(union_all([feed_a.select(names), feed_b.select(names)])))
-    found = [_best_form(name, tallies[name]) for name in names]
+    found = [_best_form(name, tallies[name]) if name in names else Suggestion(name, None, None) for name in shared]
     typed = [suggestion.field for suggestion in found if suggestion.field]
     integers = [field for field in typed if field.kind == INTEGER]
     if not integers or len(typed) < 2:
@@ -67,11 +68,13 @@ def suggest_fields(feed_a: DataFrame, feed_b: DataFrame) -> list[Suggestion]:
     ]
 
 
-def suggested_spec(suggestions: Sequence[Suggestion]) -> ReconSpec | None:
-    """The suggestions as a spec that is ready to use, or ``None`` if no column can serve as key."""
+def suggested_spec(suggestions: Sequence[Suggestion]) -> ReconSpec:
+    """The suggestions as a spec that is ready to use."""
     keys = [suggestion.field for suggestion in suggestions if suggestion.is_key]
     fields = tuple(suggestion.field for suggestion in suggestions if suggestion.field and not suggestion.is_key)
-    return ReconSpec(keys[0], fields) if keys else None
+    if not keys:
+        raise SpecError("the feeds share no integer key and typed column to compare")
+    return ReconSpec(keys[0], fields)
 
 
 def suggestion_report(spark: SparkSession, suggestions: Sequence[Suggestion]) -> DataFrame:

@@ -28,8 +28,6 @@ MERGE_GROUPS = 64
 ID_SKETCH_BITS = 18
 # A rank error of at most 1/2000 of the rows.
 QUANTILE_ACCURACY = 2_000
-# A count error of at most about 0.011% of the rows.
-HOTSPOT_COUNTERS = 20_000
 
 
 def gap_quantiles(reconciled: DataFrame, spec: ReconSpec, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
@@ -47,7 +45,8 @@ def gap_quantiles(reconciled: DataFrame, spec: ReconSpec, percents: Sequence[int
 def id_sketches(feeds: DataFrame, spec: ReconSpec) -> DataFrame:
     """Per side and month of arrival: the ``row_count`` and a HyperLogLog ``sketch`` of the valid ids."""
     ids = valid_rows(feeds, [spec.key], ["side", "received_at"])
-    partial = ids.groupBy("side", utc_month("received_at").alias("month"), _merge_group()).agg(
+    merge_group = F.spark_partition_id() % MERGE_GROUPS
+    partial = ids.groupBy("side", utc_month("received_at").alias("month"), merge_group).agg(
         F.count("*").alias("row_count"), F.hll_sketch_agg(spec.key.name, ID_SKETCH_BITS).alias("sketch")
     )
     return partial.groupBy("side", "month").agg(F.sum("row_count").alias("row_count"), F.hll_union_agg("sketch").alias("sketch"))
@@ -69,28 +68,26 @@ def feed_overlap(sketches: DataFrame) -> DataFrame:
     return periods.withColumn("ids_both", F.expr("greatest(0, least(ids_a, ids_b, ids_a + ids_b - ids_either))"))
 
 
-def break_hotspots(reconciled: DataFrame, least_share: float = 0.001) -> DataFrame:
-    """The clients and merchants that together have at least ``least_share`` of all breaks.
+def break_hotspots(reconciled: DataFrame, one_in: int = 1_000) -> DataFrame:
+    """The combinations of client and merchant that have at least one in ``one_in`` of all breaks.
 
-    A frequent-items sketch finds them in one scan, without shuffling the many rare combinations.
-    The cut lies a quarter below the share, which is more than the sketch can be off.
+    A Misra-Gries summary of ``2 * one_in`` counters names every such combination, and some others.
+    A second scan counts just those, so the many rare combinations are never shuffled.
     """
-    breaks = reconciled.where(is_break()).where("client_id_a IS NOT NULL AND merchant_id_a IS NOT NULL")
-    counters = max(HOTSPOT_COUNTERS, round(20 / least_share))
-    partial = breaks.groupBy(_merge_group()).agg(
-        F.count("*").alias("breaks"),
-        F.expr(f"approx_top_k_accumulate(concat(client_id_a, ' ', merchant_id_a), {counters}) AS sketch"),
+    breaks = (
+        reconciled.where(is_break())
+        .selectExpr("client_id_a", "merchant_id_a", "concat(client_id_a, ' ', merchant_id_a) AS combination")
+        .where("combination IS NOT NULL")
     )
-    merged = partial.selectExpr("sum(breaks) AS all_breaks", f"approx_top_k_combine(sketch, {counters}) AS sketch")
-    frequent = merged.where("all_breaks > 0").selectExpr(
-        "all_breaks", f"inline(approx_top_k_estimate(sketch, {round(2 / least_share)}))"
-    )
-    return frequent.where(F.col("count") >= 0.75 * least_share * F.col("all_breaks")).selectExpr(
-        "bigint(split_part(item, ' ', 1)) AS client_id",
-        "bigint(split_part(item, ' ', 2)) AS merchant_id",
-        "count AS estimated_breaks",
-        "all_breaks",
+    summary = breaks.freqItems(["combination"], support=1 / (2 * one_in))
+    suspects = summary.select(F.explode(summary.columns[0]).alias("combination"))
+    counted = (
+        breaks.join(F.broadcast(suspects), "combination", "left_semi")
+        .groupBy(F.col("client_id_a").alias("client_id"), F.col("merchant_id_a").alias("merchant_id"))
+        .agg(F.count("*").alias("estimated_breaks"))
+        .withColumn("all_breaks", breaks.select(F.count("*")).scalar())
     )
+    return counted.where(F.col("estimated_breaks") * one_in >= F.col("all_breaks"))
 
 
 def sample_trades(feed: DataFrame, side: str, spec: ReconSpec, one_in: int, seed: int) -> DataFrame:
@@ -144,10 +141,6 @@ def audit_sample(ledger: DataFrame, size: int = 25, seed: int = 42) -> DataFrame
     )
 
 
-def _merge_group() -> Column:
-    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
-
-
 def _per_period(rows: DataFrame) -> DataFrame:
     """Each row under ``ALL``, and again under its ``month`` if it has one."""
     periods = F.array(F.lit(ALL_PERIODS), F.date_format("month", "yyyy-MM"))

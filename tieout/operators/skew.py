@@ -51,7 +51,10 @@ def salt_sides(
     the same hot keys, so ``hot`` must not be recomputed between them.
     """
     salts = F.expr("coalesce(salts, 1)")
-    spread, repeated = (side.join(F.broadcast(hot), list(keys), "left") for side in (rows, other))
+    # A null key matches nothing, but an outer or anti join still has to carry its rows somewhere.
+    same_key = F.expr(" AND ".join(f"rows.{key} <=> hot.{key}" for key in keys))
+    spread = rows.alias("rows").join(F.broadcast(hot.alias("hot")), same_key, "left").select("rows.*", "salts")
+    repeated = other.join(F.broadcast(hot), list(keys), "left")
     return (
         spread.withColumn("salt", F.pmod(scatter(rows.columns), salts)),
         repeated.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))),

@@ -46,9 +46,7 @@ class DailyRuns:
         return PartitionedTable(self.spark, f"{self.root}/{target}", schema, RUN_DAY)
 
     def finished_days(self) -> set[date]:
-        if not files.exists(self.spark, self._record):
-            return set()
-        return set(map(date.fromisoformat, files.read_json(self.spark, self._record)))
+        return set(map(date.fromisoformat, files.read_progress(self.spark, self._record) or []))
 
     def backfill(
         self, feed_a: DataFrame, feed_b: DataFrame, first: date, last: date, again: bool = False, days_per_job: int = 92

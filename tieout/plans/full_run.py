@@ -76,9 +76,13 @@ class FullRun:
         return load_results({target: self.results.path(target)}, self.warehouse)[target]
 
     def _once(self, step: str, action: Callable[[], Any]) -> Any:
-        """The step's recorded result, doing the step first if it has none. Every step overwrites its
-        output, so one that stopped before leaving its record is simply done again."""
-        spark, record = self.warehouse.spark, f"{self.folder}/steps/{step}.json"
-        if not files.exists(spark, record):
-            files.write_json(spark, record, action())
-        return files.read_json(spark, record)
+        """The step's recorded result, doing the step first if it has none.
+
+        Every step overwrites its output, so one that stopped before leaving its record is done again.
+        """
+        spark, path = self.warehouse.spark, f"{self.folder}/steps/{step}.json"
+        record = files.read_progress(spark, path)
+        if record is None:
+            record = {"result": action()}
+            files.write_json(spark, path, record)
+        return record["result"]

@@ -20,8 +20,8 @@ CSV_DIALECT = {
 ROWS_PER_FILE = 2_000_000
 
 
-def read_feed(spark: SparkSession, path: str, columns: Sequence[str], multiline: bool = True) -> DataFrame:
-    """Read the named columns, found by header name, and ignore the others.
+def read_feed(spark: SparkSession, path: str, columns: Sequence[str] = (), multiline: bool = True) -> DataFrame:
+    """Read the named columns, found by header name, or all of them if none are named.
 
     A file whose header differs from the rest of the folder fails the read instead of shifting values
     into the wrong column; ``operators.deliveries`` lands such files. Pass ``multiline=False`` for
@@ -29,7 +29,7 @@ def read_feed(spark: SparkSession, path: str, columns: Sequence[str], multiline:
     """
     rows = spark.read.options(**CSV_DIALECT, enforceSchema=False, multiLine=multiline).csv(path)
     require_columns(rows.columns, columns)
-    return rows.select(*columns)
+    return rows.select(*columns) if columns else rows
 
 
 def write_feed(feed: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -25,6 +25,8 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     file_system, located = _locate(spark, path)
+    if not file_system.exists(located):
+        raise FileNotFoundError(f"{path} does not exist")
     stream = file_system.open(located)
     try:
         return json.loads(stream.readAllBytes())
@@ -32,6 +34,14 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def read_progress(spark: SparkSession, path: str) -> Any:
+    """A record of finished work, or ``None`` if there is none or a crash has cut it short."""
+    try:
+        return read_json(spark, path)
+    except (FileNotFoundError, json.JSONDecodeError):
+        return None
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

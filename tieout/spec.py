@@ -21,7 +21,7 @@ STANDARD_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # A timestamp limit that stands for the time of the run.
 NOW = "now"
 
-_PLAIN_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
+PLAIN_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
 
 class SpecError(ValueError):
@@ -30,7 +30,7 @@ class SpecError(ValueError):
 
 def plain_name(name: str) -> str:
     """Return ``name`` if it can stand in SQL text without quoting."""
-    if not _PLAIN_NAME.fullmatch(name):
+    if not PLAIN_NAME.fullmatch(name):
         raise SpecError(f"{name!r} must consist of ASCII letters, digits and underscores")
     return name
 
@@ -75,10 +75,12 @@ class FieldSpec:
         settled = {
             "name": plain_name(self.name),
             "break_label": plain_name(self.break_label or f"{self.name.upper()}_BREAK"),
-            "minimum": self._limit(self.minimum),
-            "maximum": self._limit(self.maximum),
-            "tolerance": Decimal(str(self.tolerance)),
         }
+        try:
+            settled["minimum"], settled["maximum"] = self._limit(self.minimum), self._limit(self.maximum)
+            settled["tolerance"] = Decimal(str(self.tolerance))
+        except (ArithmeticError, ValueError) as error:
+            raise SpecError(f"{self.name}: the limits or the tolerance do not suit a {self.kind}") from error
         for name, value in settled.items():
             object.__setattr__(self, name, value)
         if self.tolerance < 0:
