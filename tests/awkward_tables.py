@@ -71,16 +71,27 @@ class _Tables:
         stamp = {"run_id": TEXT, "loaded_at": INSTANT}
         typed_sides = {name: {"date": INSTANT, "amount": MONEY}.get(name[:-2], NUMBER) for name in SIDE_COLUMNS}
         message = {"correction_id": NUMBER, "side": TEXT, "change_type": TEXT, **texts, "issued_at": INSTANT}
-        order = {"o_orderkey": NUMBER, "o_custkey": NUMBER, "o_totalprice": pa.float64(), "o_orderdate": pa.timestamp("us")}
+        order = {
+            "o_orderkey": NUMBER,
+            "o_custkey": NUMBER,
+            "o_totalprice": pa.float64(),
+            "o_orderdate": pa.timestamp("us"),
+        }
         return {
-            "source_txns": (dict.fromkeys([*COLUMNS, "channel", "category_code", "merchant_region"], TEXT), self.source()),
+            "source_txns": (
+                dict.fromkeys([*COLUMNS, "channel", "category_code", "merchant_region"], TEXT),
+                self.source(),
+            ),
             "feed_a": ({**texts, "received_at": INSTANT}, self.feed(outage=range(1, 8))),
             "feed_b": ({**texts, "received_at": INSTANT}, self.feed(outage=self.ids[-6:])),
             "feed_lines": ({"file_name": TEXT, "line_no": NUMBER, "line_text": TEXT}, self.lines()),
             "feed_corrections": (message, self.corrections()),
             "id_changes": ({"old_id": TEXT, "new_id": TEXT, "changed_at": INSTANT}, self.notices()),
             "prior_reconciled": ({"id": NUMBER, **typed_sides, "status": TEXT, **stamp}, self.pairs()),
-            "prior_quarantine": (dict.fromkeys(["id", *SIDE_COLUMNS, "reason", "reason_column"], TEXT) | stamp, self.held()),
+            "prior_quarantine": (
+                dict.fromkeys(["id", *SIDE_COLUMNS, "reason", "reason_column"], TEXT) | stamp,
+                self.held(),
+            ),
             "orders": (order, self.orders()),
         }
 
@@ -94,10 +105,16 @@ class _Tables:
         return self.pick(MOMENTS) + timedelta(seconds=self.pick(STEPS))
 
     def arrival(self):
-        return MOMENTS[0] + timedelta(days=self.pick([0, 0, 1, 2]), minutes=self.pick([0, 2]), microseconds=self.pick([0, 0, 1, -1]))
+        return MOMENTS[0] + timedelta(
+            days=self.pick([0, 0, 1, 2]), minutes=self.pick([0, 2]), microseconds=self.pick([0, 0, 1, -1])
+        )
 
     def values(self):
-        ids = {"client_id": self.pick([0, 1, 1998]), "card_id": self.pick([2, 6144]), "merchant_id": self.pick([3, 3, 100342])}
+        ids = {
+            "client_id": self.pick([0, 1, 1998]),
+            "card_id": self.pick([2, 6144]),
+            "merchant_id": self.pick([3, 3, 100342]),
+        }
         return {"date": self.moment(), "amount": Decimal(self.pick(AMOUNTS)), **ids}
 
     def drifted(self, trade_id):
@@ -114,12 +131,19 @@ class _Tables:
         return (self.pick(odd) if self.chance(0.1) else "${}" if column == "amount" else "{}").format(value)
 
     def texts(self, trade_id, dirt=0.03):
-        return {name: self.text(name, value, dirt) for name, value in {"id": trade_id, **self.drifted(trade_id)}.items()}
+        return {
+            name: self.text(name, value, dirt) for name, value in {"id": trade_id, **self.drifted(trade_id)}.items()
+        }
 
     def source(self):
         rows = [self.texts(trade_id) for trade_id in self.ids + self.ids[::4]]
         for row in rows:
-            row.update({name: self.pick(["x", "X", "x,\n", "", None]) for name in ("channel", "category_code", "merchant_region")})
+            row.update(
+                {
+                    name: self.pick(["x", "X", "x,\n", "", None])
+                    for name in ("channel", "category_code", "merchant_region")
+                }
+            )
         return list({row["id"]: row for row in rows if row["id"]}.values())
 
     def feed(self, outage):
@@ -128,7 +152,13 @@ class _Tables:
         return self.repeated([{**row, "received_at": self.arrival()} for row in rows + rows[:12] * 3])
 
     def lines(self):
-        headers = [COLUMNS, [name.upper() for name in reversed(COLUMNS)], ["memo", *COLUMNS, "ID"], COLUMNS[1:], [" id", *FIELDS]]
+        headers = [
+            COLUMNS,
+            [name.upper() for name in reversed(COLUMNS)],
+            ["memo", *COLUMNS, "ID"],
+            COLUMNS[1:],
+            [" id", *FIELDS],
+        ]
         files = {"bare": [",".join(COLUMNS)], "blank header": ["", "1,2"], "headless": [None, "1,2,3,4,5,6"]}
         for number, header in enumerate(headers * 2):
             records = [header]
@@ -160,9 +190,17 @@ class _Tables:
         return self.repeated(rows)
 
     def notices(self):
-        links = [(self.pick(self.ids), self.pick(self.ids)) for _ in self.ids[::2]] + [(9, 9), (10, 11), (11, 10), (12, 10)]
+        links = [(self.pick(self.ids), self.pick(self.ids)) for _ in self.ids[::2]] + [
+            (9, 9),
+            (10, 11),
+            (11, 10),
+            (12, 10),
+        ]
         links += [(1_000 + step, 1_001 + step) for step in range(20)]
-        rows = [{"old_id": self.text("id", old), "new_id": self.text("id", new), "changed_at": self.arrival()} for old, new in links]
+        rows = [
+            {"old_id": self.text("id", old), "new_id": self.text("id", new), "changed_at": self.arrival()}
+            for old, new in links
+        ]
         return self.repeated(rows)
 
     def stamp(self):
@@ -171,7 +209,12 @@ class _Tables:
     def pairs(self):
         breaks = [f"{kind}_BREAK" for kind in ("DATE", "AMOUNT", "CLIENT", "CARD", "MERCHANT", "MULTI")]
         edits = {
-            "date": [None, datetime(1969, 12, 31, 23, 59, 59, 500_000), datetime(2025, 1, 1, 0, 0, 0, 1), self.arrival()],
+            "date": [
+                None,
+                datetime(1969, 12, 31, 23, 59, 59, 500_000),
+                datetime(2025, 1, 1, 0, 0, 0, 1),
+                self.arrival(),
+            ],
             "client_id": [None, None, -1, LARGEST_ID, *range(4, 9)],
             "card_id": [None, 7, 6145],
             "amount": [None, Decimal("9999999999.99"), Decimal("-9999999999.99"), Decimal("0.50"), Decimal("0.05")],
@@ -190,9 +233,17 @@ class _Tables:
         rows = []
         for trade_id in self.ids:
             a, b = self.texts(trade_id, dirt=0.08), self.texts(trade_id, dirt=0.15)
-            row = {"id": a["id"], **{f"{name}_a": a[name] for name in FIELDS}, **{f"{name}_b": b[name] for name in FIELDS}}
-            reason = self.pick(["MISSING_IN_A", "MISSING_IN_B", "UNPARSEABLE", "UNPARSEABLE", "NULL_VALUE", "unparseable"])
-            rows.append({**row, "reason": reason, "reason_column": self.pick([None, "", "id_b", "date_b"]), **self.stamp()})
+            row = {
+                "id": a["id"],
+                **{f"{name}_a": a[name] for name in FIELDS},
+                **{f"{name}_b": b[name] for name in FIELDS},
+            }
+            reason = self.pick(
+                ["MISSING_IN_A", "MISSING_IN_B", "UNPARSEABLE", "UNPARSEABLE", "NULL_VALUE", "unparseable"]
+            )
+            rows.append(
+                {**row, "reason": reason, "reason_column": self.pick([None, "", "id_b", "date_b"]), **self.stamp()}
+            )
         return self.repeated(rows)
 
     def orders(self):

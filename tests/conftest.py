@@ -9,6 +9,8 @@ from tieout.session import start_session
 
 pytest.register_assert_rewrite("tests.helpers")
 
+_JVM_OPTIONS = ("-XX:+UseParallelGC", "-Xmn300m", "-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=400m")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,7 +24,10 @@ def spark(tmp_path_factory):
         "tieout tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
+            # Thousands of tiny jobs run fastest with a small heap in use and the quick compiler alone.
+            "spark.driver.extraJavaOptions": " ".join(_JVM_OPTIONS),
+            "spark.buffer.pageSize": "1m",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
@@ -30,7 +35,6 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.codegen.cache.maxEntries": "4000",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -30,7 +30,9 @@ def test_gap_quantiles_lie_near_their_rank(spark, data_dirs, tables):
     for period, field, percent, count, estimate in rows:
         exact, slack = sorted(gaps[period, field]), 0.002 * count + 1
         assert count == len(exact) and estimate in exact
-        assert bisect_left(exact, estimate) + 1 - slack <= percent * count / 100 <= bisect_right(exact, estimate) + slack
+        assert bisect_left(exact, estimate) + 1 - slack <= percent * count / 100 <= bisect_right(
+            exact, estimate
+        ) + slack
 
 
 def assert_close_overlap(row, ids_a, ids_b, either):
@@ -54,7 +56,9 @@ def test_feed_overlap_is_close_in_every_period(spark, data_dirs, tables):
 
 def test_id_sketches_stay_small_and_precise_on_many_ids(spark):
     feeds = spark.range(1, 1_200_001).selectExpr(
-        "IF(id <= 600000, 'a', 'b') AS side", "timestamp_seconds(id * 5) AS received_at", "string(id % 900000 + 1) AS id"
+        "IF(id <= 600000, 'a', 'b') AS side",
+        "timestamp_seconds(id * 5) AS received_at",
+        "string(id % 900000 + 1) AS id",
     )
     sketches = operators.id_sketches(feeds, SPEC)
     assert max(len(row.sketch) for row in sketches.collect()) < 300_000
@@ -79,7 +83,9 @@ def test_hotspots_on_the_tables(spark, data_dirs, tables):
 
 def test_hotspots_stand_out_among_more_combinations_than_the_sketch_holds(spark):
     merchant = "IF(id % 10 = 0, id % 1000, IF(id % 10 = 1, id % 2500, id)) AS merchant_id_a"
-    assert_hotspots(spark.range(200_000, numPartitions=3).selectExpr("1L AS client_id_a", merchant, "'CARD_BREAK' AS status"))
+    assert_hotspots(
+        spark.range(200_000, numPartitions=3).selectExpr("1L AS client_id_a", merchant, "'CARD_BREAK' AS status")
+    )
 
 
 @ALL_TABLES
@@ -103,14 +109,18 @@ def test_audit_sample_draws_real_rows_without_replacement(spark, data_dirs, tabl
     _, ledger = run_sql(data_dirs[tables], reconciliation_sql.RECONCILE_FEEDS)
     rows = estimates.audit_sample(spark, data_dirs[tables]).collect()
     sizes = Counter(row[3] for row in ledger)
-    places = [(outcome, n + 1, size, size / min(size, 25)) for outcome, size in sizes.items() for n in range(min(size, 25))]
+    places = [
+        (outcome, n + 1, size, size / min(size, 25)) for outcome, size in sizes.items() for n in range(min(size, 25))
+    ]
     assert_same_rows([(row.outcome, row.draw_no, row.population, row.weight) for row in rows], places)
     drawn = bag((row.id_a, row.id_b, row.outcome, row.reason_column) for row in rows)
     assert not drawn - bag(row[:2] + row[3:] for row in ledger)
 
 
 def test_identical_rows_have_the_same_chance_as_any_other(spark):
-    rows = [(f"outcome {group}", "copy" if number < 60 else str(number)) for group in range(200) for number in range(180)]
+    rows = [
+        (f"outcome {group}", "copy" if number < 60 else str(number)) for group in range(200) for number in range(180)
+    ]
     ledger = literal_table(spark, rows, "outcome string, id_a string")
     sample = operators.audit_sample(ledger).collect()
     copies = Counter(row.outcome for row in sample if row.id_a == "copy")

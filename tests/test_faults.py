@@ -11,10 +11,10 @@ import pytest
 from tests.helpers import assert_same_rows, bag, executed_plan, feed, trade
 from tieout import TRADE_FAULTS, Fault, FaultPlan, SpecError, inject_faults
 from tieout.functions.mutations import Garble
-from tieout.plans.build_feeds import FeedPaths, build_feeds
+from tieout.plans.build_feeds import build_feeds
 from tieout.queries import faults
 from tieout.queries.tables import SPEC, export_source, read_table
-from tieout.sources.feeds import read_feed
+from tieout.sources.feeds import FeedPaths, read_feed
 
 COLUMN_OF = {fault.name: fault.column for fault in TRADE_FAULTS.faults}
 
@@ -135,7 +135,11 @@ def test_manifest_report_lists_every_fault(spark, data_dirs, labelled, tables):
     report = faults.fault_manifest(spark, data_dirs[tables]).collect()
     assert len(report) == 22
     for row in report:
-        assert (row.fault_rows, row.source_rows, row.weight) == (counts[row.fault], counts.total(), TRADE_FAULTS.weights[row.fault])
+        assert (row.fault_rows, row.source_rows, row.weight) == (
+            counts[row.fault],
+            counts.total(),
+            TRADE_FAULTS.weights[row.fault],
+        )
         assert row.expected_rows == sum(other.fault_rows for other in report if other.outcome == row.outcome)
 
 

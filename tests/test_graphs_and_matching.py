@@ -12,6 +12,7 @@ from tieout.operators import matching
 from tieout.operators.assignment import greedy_matching
 from tieout.operators.frames import literal_table
 from tieout.operators.graph import connected_components, follow_links
+from tieout.operators.netting import netted_groups
 from tieout.queries import matching_sql
 from tieout.queries.matching import match_orphans_one_to_one
 from tieout.queries.tables import SPEC
@@ -95,12 +96,23 @@ def test_a_split_takes_all_pieces_within_a_quarter_of_an_hour(spark):
 
 def test_netting_needs_equal_totals_of_different_trades(spark):
     amounts = {"1": ("10", "10", "6", "14"), "2": ("10", "10", "10.01", "9.99"), "3": ("10", "10", "6", "15")}
-    rows = [booked(f"{card}{at}", 60 * at - 90, amount, card_id=card) for card in amounts for at, amount in enumerate(amounts[card])]
-    found = matching.netted_groups(orphans_of(spark, rows[0::4] + rows[1::4], rows[2::4] + rows[3::4]), SPEC)
+    rows = [
+        booked(f"{card}{at}", 60 * at - 90, amount, card_id=card)
+        for card in amounts
+        for at, amount in enumerate(amounts[card])
+    ]
+    found = netted_groups(orphans_of(spark, rows[0::4] + rows[1::4], rows[2::4] + rows[3::4]), SPEC)
     assert_same_rows(found.select("group_id", "raw_id", "total_b"), [(10, f"1{at}", Decimal(20)) for at in range(4)])
 
 
 def test_each_typing_slip_is_named_once(spark):
-    typed = {"112233": "INSERTED", "1123": "DROPPED", "11923": "REPLACED", "+012123": "SWAPPED", "31221": None, "12231": None}
+    typed = {
+        "112233": "INSERTED",
+        "1123": "DROPPED",
+        "11923": "REPLACED",
+        "+012123": "SWAPPED",
+        "31221": None,
+        "12231": None,
+    }
     found = matching.mistyped_ids(orphans_of(spark, [trade("11223")], map(trade, typed)), SPEC)
     assert_same_rows(found, [("11223", id_b, slip, "MATCHED") for id_b, slip in typed.items() if slip])

@@ -14,6 +14,7 @@ from tests.helpers import assert_same_rows, run_sql
 from tieout.models import scorecard
 from tieout.models.segments import SHARES, client_segments
 from tieout.models.spec_suggestion import suggest_fields, suggested_spec
+from tieout.operators import skew
 from tieout.operators.frames import literal_table
 from tieout.queries import models
 from tieout.queries.tables_sql import OUTCOMES
@@ -69,10 +70,12 @@ def test_models_cope_with_empty_tables_and_repeat_exactly_on_awkward_ones(spark,
     assert first == second != set()
 
 
-@pytest.mark.parametrize("broadcast_limit", [scorecard.MAX_BROADCAST_LEVELS, 0])
+@pytest.mark.parametrize("broadcast_limit", [skew.MAX_BROADCAST_ROWS, 0])
 def test_a_scorecard_learns_signal_and_ignores_noise(spark, tmp_path, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(scorecard, "MAX_BROADCAST_LEVELS", broadcast_limit)
-    rows = spark.range(20_000).selectExpr("id % 2 AS kind", "hash(id) % 200 AS noise", "pmod(hash(id, 1), 10) < 1 + 6 * kind AS event")
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_limit)
+    rows = spark.range(20_000).selectExpr(
+        "id % 2 AS kind", "hash(id) % 200 AS noise", "pmod(hash(id, 1), 10) < 1 + 6 * kind AS event"
+    )
     model = scorecard.Scorecard(str(tmp_path), {"kind": F.col("kind"), "noise": F.col("noise")})
     model.train(rows, F.col("event"))
     unseen = literal_table(spark, [(0, 1), (1, 2), (1, 999), (5, None)], "kind bigint, noise int")
@@ -88,7 +91,9 @@ def assert_sound_segments(table):
     points, segments = table[SHARES].to_numpy(), table.segment.to_numpy()
     means = table.groupby("segment")[SHARES].transform("mean").to_numpy()
     assert table.distance.to_numpy() == pytest.approx(np.linalg.norm(points - means, axis=1), abs=1e-12)
-    assert list(table.sort_values("client_id").segment.unique()) == list(range(1, min(4, len(np.unique(points, axis=0))) + 1))
+    assert list(table.sort_values("client_id").segment.unique()) == list(
+        range(1, min(4, len(np.unique(points, axis=0))) + 1)
+    )
     assert table.groupby(SHARES).segment.nunique().max() == 1
     return points, segments
 
@@ -129,9 +134,16 @@ def test_every_column_gets_a_suggestion_whatever_the_feeds_hold(spark, data_dirs
 
 def test_a_spec_is_suggested_for_feeds_of_another_shape(spark):
     def side(drift):
-        booked = [datetime(2023, 5, 13) + timedelta(hours=number, minutes=drift * (number % 6)) for number in range(400)]
+        booked = [
+            datetime(2023, 5, 13) + timedelta(hours=number, minutes=drift * (number % 6)) for number in range(400)
+        ]
         rows = [
-            (f"{number % 90 + 0.25 + drift * (number % 5) / 100:.2f}", f"{moment:%d/%m/%Y %H:%M}", str(number + 1), "memo")
+            (
+                f"{number % 90 + 0.25 + drift * (number % 5) / 100:.2f}",
+                f"{moment:%d/%m/%Y %H:%M}",
+                str(number + 1),
+                "memo",
+            )
             for number, moment in enumerate(booked)
         ]
         return literal_table(spark, rows, "price string, booked string, ticket string, note string")

@@ -11,14 +11,13 @@ from tieout import reconcile
 from tieout.cli import main
 from tieout.labels import QUARANTINE, RECONCILED
 from tieout.operators.dashboard import VIEWS
-from tieout.plans.build_feeds import FeedPaths
 from tieout.plans.full_run import FullRun
 from tieout.plans.publish import define_views, load_results, published_rows, verify_and_publish
 from tieout.plans.reconcile import CountMismatchError, store_outcomes
 from tieout.queries import dashboard
 from tieout.queries.tables import RUN, SPEC, new_warehouse, warehouse_of_prior_run
 from tieout.session import temporary_settings
-from tieout.sources.feeds import write_feed
+from tieout.sources.feeds import FeedPaths, write_feed
 from tieout.sources.results import StoredResults
 from tieout.sources.warehouse import MissingTableError, Warehouse
 
@@ -116,7 +115,11 @@ def test_the_gate_publishes_equal_or_unchecked_counts(results, warehouse, tmp_pa
 
 @pytest.mark.parametrize(
     ("expected", "label"),
-    [({**COUNTS, "MATCHED": 2}, "MATCHED"), ({**COUNTS, "UNKNOWN": 1}, "UNKNOWN"), (dict(list(COUNTS.items())[:2]), "MISSING_IN_B")],
+    [
+        ({**COUNTS, "MATCHED": 2}, "MATCHED"),
+        ({**COUNTS, "UNKNOWN": 1}, "UNKNOWN"),
+        (dict(list(COUNTS.items())[:2]), "MISSING_IN_B"),
+    ],
 )
 def test_the_gate_names_a_mismatch_and_changes_nothing(results, warehouse, tmp_path, expected, label):
     (tmp_path / "manifest.json").write_text(json.dumps({"expected": expected}))
@@ -188,5 +191,7 @@ def test_a_suggested_spec_can_be_used_as_it_is(spark, tmp_path, capsys):
     both = f"--feed-a {tmp_path}/book.csv --feed-b {tmp_path}/book.csv"
     assert command(spark, f"suggest-spec {both}") == 0
     (tmp_path / "spec.json").write_text(capsys.readouterr().out)
-    assert command(spark, f"run {both} --spec {tmp_path}/spec.json --folder {tmp_path}/run --namespace tickets --setup") == 0
+    assert command(
+        spark, f"run {both} --spec {tmp_path}/spec.json --folder {tmp_path}/run --namespace tickets --setup"
+    ) == 0
     assert bag(spark.table("tickets.reconciled").select("status")) == {("MATCHED",): 9}

@@ -12,6 +12,8 @@ from tieout.queries import (
     dashboard_sql,
     feeds,
     feeds_sql,
+    findings,
+    findings_sql,
     live,
     live_sql,
     matching,
@@ -22,6 +24,8 @@ from tieout.queries import (
     reconciliation_sql,
     revisions,
     revisions_sql,
+    sign_off,
+    sign_off_sql,
 )
 
 STATEMENTS = {
@@ -29,13 +33,13 @@ STATEMENTS = {
     reconciliation.reconciled_pairs: reconciliation_sql.RECONCILED_PAIRS,
     reconciliation.quarantined_rows: reconciliation_sql.QUARANTINED_ROWS,
     reconciliation.reconcile_with_spec: reconciliation_sql.RECONCILE_WITH_SPEC,
-    reconciliation.orphan_trades: reconciliation_sql.ORPHAN_TRADES,
-    reconciliation.field_breaks: reconciliation_sql.FIELD_BREAKS,
-    reconciliation.open_exception_ageing: reconciliation_sql.OPEN_EXCEPTION_AGEING,
-    reconciliation.tolerance_sweep: reconciliation_sql.TOLERANCE_SWEEP,
-    reconciliation.control_totals: reconciliation_sql.CONTROL_TOTALS,
-    reconciliation.three_way_attribution: reconciliation_sql.THREE_WAY_ATTRIBUTION,
-    reconciliation.break_rates_by_attribute: reconciliation_sql.BREAK_RATES_BY_ATTRIBUTE,
+    findings.orphan_trades: findings_sql.ORPHAN_TRADES,
+    findings.field_breaks: findings_sql.FIELD_BREAKS,
+    findings.open_exception_ageing: findings_sql.OPEN_EXCEPTION_AGEING,
+    findings.tolerance_sweep: findings_sql.TOLERANCE_SWEEP,
+    findings.control_totals: findings_sql.CONTROL_TOTALS,
+    findings.three_way_attribution: findings_sql.THREE_WAY_ATTRIBUTION,
+    findings.break_rates_by_attribute: findings_sql.BREAK_RATES_BY_ATTRIBUTE,
     publishing.load_result_tables: publishing_sql.LOAD_RESULT_TABLES,
     publishing.resume_stopped_run: publishing_sql.RESUME_STOPPED_RUN,
     publishing.refresh_dashboard_from_feeds: publishing_sql.REFRESH_DASHBOARD_FROM_FEEDS,
@@ -80,6 +84,12 @@ STATEMENTS = {
     breaks.client_break_worklist: breaks_sql.CLIENT_BREAK_WORKLIST,
     breaks.card_break_streaks: breaks_sql.CARD_BREAK_STREAKS,
     breaks.merchant_alias_groups: breaks_sql.MERCHANT_ALIAS_GROUPS,
+    sign_off.prior_outcome_counts: sign_off_sql.PRIOR_OUTCOME_COUNTS,
+    sign_off.outcome_drift: sign_off_sql.OUTCOME_DRIFT,
+    sign_off.restated_trades: sign_off_sql.RESTATED_TRADES,
+    sign_off.balance_bridge: sign_off_sql.BALANCE_BRIDGE,
+    sign_off.month_end_cutoff: sign_off_sql.MONTH_END_CUTOFF,
+    sign_off.differing_id_ranges: sign_off_sql.DIFFERING_ID_RANGES,
     live.stream_validate_feed: live_sql.STREAM_VALIDATE_FEED,
     live.stream_drop_redeliveries: live_sql.STREAM_DROP_REDELIVERIES,
     live.stream_reconcile_feeds: reconciliation_sql.RECONCILE_FEEDS,

@@ -14,7 +14,13 @@ from tieout.queries.tables import RUN, SPEC, read_feeds
 from tieout.sources.results import result_columns
 from tieout.spec import TRADES
 
-UPPER = {"date": "2025-01-01 00:00:00", "client_id": "1998", "card_id": "6144", "amount": "$50000.00", "merchant_id": "100342"}
+UPPER = {
+    "date": "2025-01-01 00:00:00",
+    "client_id": "1998",
+    "card_id": "6144",
+    "amount": "$50000.00",
+    "merchant_id": "100342",
+}
 LOWER = {"date": "2010-01-01 00:00:00", "client_id": "0", "card_id": "0", "amount": "$-50000.00", "merchant_id": "0"}
 
 # A's changes to a plain trade, B's changes, the outcome, and the column at fault.
@@ -78,7 +84,9 @@ def test_a_missing_counterpart_comes_before_any_field_issue(spark):
 
 
 def test_unusable_ids_stand_alone(spark):
-    assert ledger(spark, [trade(1), trade(None), trade(None), trade(0)], [trade(1), trade(1), trade("abc"), trade(0)]) == {
+    assert ledger(
+        spark, [trade(1), trade(None), trade(None), trade(0)], [trade(1), trade(1), trade("abc"), trade(0)]
+    ) == {
         ("1", None, "MISSING_IN_B", None): 1,
         (None, "1", "DUPLICATE_ID", "id_b"): 2,
         (None, None, "NULL_VALUE", "id_a"): 2,
@@ -100,7 +108,10 @@ def test_spellings_of_an_id_pair_or_collide_as_the_spec_says(spark):
 
 def test_an_unpinned_spec_takes_the_present_as_its_limit(spark):
     rows = [trade(1), trade(2, date="2999-01-01 00:00:00")]
-    assert set(ledger(spark, rows, rows, TRADES)) == {("1", "1", "MATCHED", None), ("2", "2", "OUT_OF_DOMAIN", "date_a")}
+    assert set(ledger(spark, rows, rows, TRADES)) == {
+        ("1", "1", "MATCHED", None),
+        ("2", "2", "OUT_OF_DOMAIN", "date_a"),
+    }
 
 
 def test_a_spec_that_names_an_absent_column_is_rejected(spark):
@@ -110,7 +121,9 @@ def test_a_spec_that_names_an_absent_column_is_rejected(spark):
 
 def test_swapping_the_feeds_keeps_every_status(spark, data_dirs):
     a, b = read_feeds(spark, data_dirs["awkward"])
-    straight, swapped = (reconciled_rows(reconcile(*sides, SPEC), SPEC, keep=()) for sides in ((a, b), (b.repartition(5), a)))
+    straight, swapped = (
+        reconciled_rows(reconcile(*sides, SPEC), SPEC, keep=()) for sides in ((a, b), (b.repartition(5), a))
+    )
     assert_same_rows(straight.select("id", "amount_a", "status"), swapped.select("id", "amount_b", "status"))
 
 

@@ -12,10 +12,11 @@ from tieout.labels import QUARANTINE, RECONCILED
 from tieout.operators.frames import both_sides
 from tieout.plans.backfill import DailyRuns
 from tieout.plans.carry_over import ReconciledHistory, clear_orphans, release_repaired
-from tieout.plans.revisions import CorrectedFeeds, RevisableResults, Stripes, reconcile_corrected_trades
+from tieout.plans.revisions import CorrectedFeeds, RevisableResults, reconcile_corrected_trades
 from tieout.queries import revisions_sql
 from tieout.queries.tables import RUN, SPEC, read_both_sides, read_table
 from tieout.sources.results import StoredResults
+from tieout.sources.stripes import Stripes
 
 DAYS = [date(2024, 7, day) for day in (1, 2, 3)]
 
@@ -38,17 +39,22 @@ def test_corrections_merge_alike_in_any_order_and_when_replayed(spark, data_dirs
 
 
 def test_corrected_trades_move_between_tables_and_other_stripes_are_spared(spark, tmp_path):
-    feeds = feed(spark, trade(1), trade(2), trade(3), trade(11)), feed(spark, trade(1, amount=None), trade(2), trade(11), trade(None))
+    feeds = feed(spark, trade(1), trade(2), trade(3), trade(11)), feed(
+        spark, trade(1, amount=None), trade(2), trade(11), trade(None)
+    )
     changes = [(1, "b", "AMEND"), (2, "b", "CANCEL"), (3, "a", "CANCEL")]
     messages = feed(spark, *[trade(number) for number, _, _ in changes]).join(
-        spark.createDataFrame(changes, "correction_id bigint, side string, change_type string"), F.expr("id = correction_id")
+        spark.createDataFrame(changes, "correction_id bigint, side string, change_type string"),
+        F.expr("id = correction_id"),
     )
     results = RevisableResults(spark, str(tmp_path), stripes=Stripes(count=2, width=10))
-    results.load(reconcile(*feeds, SPEC), RUN)
+    results.load(both_sides(*feeds), RUN)
     before = data_files(tmp_path)
     afresh = reconcile(feed(spark, trade(1), trade(2), trade(11)), feed(spark, trade(1), trade(11), trade(None)), SPEC)
     for _ in range(2):
-        reconcile_corrected_trades(results, both_sides(*feeds), messages.withColumnRenamed("received_at", "issued_at"), RUN)
+        reconcile_corrected_trades(
+            results, both_sides(*feeds), messages.withColumnRenamed("received_at", "issued_at"), RUN
+        )
         assert_same_rows(results.ledger().drop("revision"), outcome_ledger(afresh, SPEC))
     assert rewritten(before, data_files(tmp_path)) == {"reconciled/stripe=0", "quarantine/stripe=0"}
 
@@ -72,7 +78,9 @@ def test_a_merge_writes_only_changed_months_and_nothing_when_repeated(spark, tmp
 
 
 def test_orphans_still_open_are_stored_for_the_next_run(spark, data_dirs, tmp_path):
-    quarantine, feeds = read_table(spark, data_dirs["awkward"], "prior_quarantine"), read_both_sides(spark, data_dirs["awkward"])
+    quarantine, feeds = read_table(spark, data_dirs["awkward"], "prior_quarantine"), read_both_sides(
+        spark, data_dirs["awkward"]
+    )
     settled = clear_orphans(quarantine, feeds, f"{tmp_path}/open", SPEC)
     carried = spark.read.parquet(f"{tmp_path}/open")
     assert carried.schema == quarantine.schema
@@ -81,14 +89,19 @@ def test_orphans_still_open_are_stored_for_the_next_run(spark, data_dirs, tmp_pa
 
 
 def test_a_repair_moves_released_pairs_and_keeps_all_other_text(spark, data_dirs, tmp_path):
-    quarantine, results = read_table(spark, data_dirs["awkward"], "prior_quarantine"), StoredResults(spark, str(tmp_path))
+    quarantine, results = read_table(
+        spark, data_dirs["awkward"], "prior_quarantine"
+    ), StoredResults(spark, str(tmp_path))
     released = release_repaired(quarantine, results, RUN).where("released")
     assert bag(results.read(QUARANTINE)) + bag(released.select("stored.*")) == bag(quarantine)
     assert results.read(RECONCILED).drop("id").dropna().count() == released.count() > 0
 
 
 def arrivals(spark, *ids_by_day):
-    return feed(spark, *[trade(n, received_at=datetime(2024, 7, day, 23, 59)) for day, ids in enumerate(ids_by_day, 1) for n in ids])
+    return feed(
+        spark,
+        *[trade(n, received_at=datetime(2024, 7, day, 23, 59)) for day, ids in enumerate(ids_by_day, 1) for n in ids],
+    )
 
 
 def test_a_stopped_backfill_goes_on_with_the_missing_days(spark, tmp_path):
@@ -110,4 +123,7 @@ def test_running_a_day_again_replaces_that_day_only(spark, tmp_path):
     line = f"backfill --feed-a {tmp_path}/feed --feed-b {tmp_path}/feed --results {runs.root} --first {DAYS[1]} --last {DAYS[1]}"
     assert main([*line.split(), "--again"], spark) == 0
     outcomes = ["MATCHED", "MATCHED", "MISSING_IN_B"]
-    assert_same_rows(runs.outcome_counts(), [(day, outcome, f"2024070{day.day + 1}T000000Z", 1) for day, outcome in zip(DAYS, outcomes)])
+    assert_same_rows(
+        runs.outcome_counts(),
+        [(day, outcome, f"2024070{day.day + 1}T000000Z", 1) for day, outcome in zip(DAYS, outcomes)],
+    )

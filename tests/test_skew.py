@@ -35,7 +35,13 @@ def numbers(spark, *columns):
 
 def feed_with(spark, every_third_id):
     """Valid trades with distinct ids, except that every third row is a copy of one and the same."""
-    fields = ["'2024-07-01 00:00:00' AS date", "'1' AS client_id", "'2' AS card_id", "'$3' AS amount", "'4' AS merchant_id"]
+    fields = [
+        "'2024-07-01 00:00:00' AS date",
+        "'1' AS client_id",
+        "'2' AS card_id",
+        "'$3' AS amount",
+        "'4' AS merchant_id",
+    ]
     return numbers(spark, f"IF(n % 3 = 0, {every_third_id}, string(n)) AS id", *fields, "timestamp(0) AS received_at")
 
 
@@ -44,7 +50,9 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize(("hot", "issue"), [(f"'{HOT_ID}'", "DUPLICATE_ID"), ("NULL", "NULL_VALUE"), ("'0'", "OUT_OF_DOMAIN")])
+@pytest.mark.parametrize(
+    ("hot", "issue"), [(f"'{HOT_ID}'", "DUPLICATE_ID"), ("NULL", "NULL_VALUE"), ("'0'", "OUT_OF_DOMAIN")]
+)
 def test_copies_of_a_hot_id_are_all_reported_but_never_gathered(spark, hot, issue):
     rows = feed_with(spark, hot)
     assert largest_share(check_keys(rows, SPEC)) < 0.25
@@ -86,13 +94,23 @@ def test_very_many_trades_renumbered_to_one_id_each_pair_with_it(spark):
     feed_b = feed_with(spark, f"'{HOT_ID}'").distinct()
     chains = numbers(spark, "n + 1000000 AS old_id", f"{HOT_ID}L AS final_id", "2L AS hops", "false AS looped")
     outcomes = reconcile_renumbered(feed_a, feed_b, chains, SPEC)
-    assert bag(outcomes.groupBy("outcome", "hops").count()) == {("MATCHED", 2, ROWS // 3): 1, ("MATCHED", 0, 2 * ROWS // 3): 1}
+    assert bag(outcomes.groupBy("outcome", "hops").count()) == {
+        ("MATCHED", 2, ROWS // 3): 1,
+        ("MATCHED", 0, 2 * ROWS // 3): 1,
+    }
     assert largest_share(outcomes) < 0.25
 
 
 @pytest.mark.parametrize("keys", [["k"], []])
 def test_running_figures_equal_a_window_without_gathering_a_group(spark, keys):
-    rows = numbers(spark, "IF(n % 3 = 0, 5, n % 11) AS k", "hash(n) % 50 AS t", "n", "n % 7 AS v", "IF(n % 9001 = 0, n, NULL) AS rare")
+    rows = numbers(
+        spark,
+        "IF(n % 3 = 0, 5, n % 11) AS k",
+        "hash(n) % 50 AS t",
+        "n",
+        "n % 7 AS v",
+        "IF(n % 9001 = 0, n, NULL) AS rare",
+    )
     group = Window.partitionBy(*keys)
     expected = rows.select(
         "*",

@@ -13,9 +13,12 @@ from tests.helpers import assert_same_rows, bag, data_files
 from tieout.operators.frames import literal_table
 from tieout.plans.intake import land_deliveries
 from tieout.queries.tables import SPEC, read_table
+from tieout.session import temporary_settings
+from tieout.sources import feeds
 from tieout.sources.feeds import read_feed, write_feed
 from tieout.sources.parquet import PartitionedTable
-from tieout.sources.scratch import materialize_counting, scratch_folder
+from tieout.sources.scratch import materialize, materialize_counting, scratch_folder, scratch_scope
+from tieout.sources.stripes import Stripes
 from tieout.spec import SpecError
 
 SCHEMA = "name string, score int, day date"
@@ -24,20 +27,44 @@ MONDAY, TUESDAY = date(2024, 7, 1), date(2024, 7, 2)
 
 def test_any_text_survives_a_feed(spark, tmp_path):
     # Made up for the test: texts that CSV libraries tend to change.
-    texts = [text for text in JUNK if text != ""] + ['"', '""', "\r", "a\rb", "\r\n", "\x00", "\x00x", "﻿x", "x", "\\N", "y" * 50_000]
+    texts = [text for text in JUNK if text != ""] + [
+        '"',
+        '""',
+        "\r",
+        "a\rb",
+        "\r\n",
+        "\x00",
+        "\x00x",
+        "﻿x",
+        "x",
+        "\\N",
+        "y" * 50_000,
+    ]
     rows = literal_table(spark, [(text, text) for text in texts], "x string, y string")
     write_feed(rows.coalesce(1), str(tmp_path))
     assert_same_rows(read_feed(spark, str(tmp_path)), rows)
 
 
-def test_columns_are_found_by_header_name(spark, tmp_path):
+@pytest.mark.parametrize("whole_file_bytes", [feeds.WHOLE_FILE_BYTES, 0])
+def test_columns_are_found_by_header_name(spark, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(feeds, "WHOLE_FILE_BYTES", whole_file_bytes)
     (tmp_path / "extract.csv").write_bytes(b'note,AMOUNT,id\r\n"a, b",$1,7\r\n')
     assert bag(read_feed(spark, str(tmp_path), ["id", "amount"])) == {("7", "$1"): 1}
-    assert bag(read_feed(spark, str(tmp_path), ["id", "amount"], multiline=False)) == {("7", "$1"): 1}
     with pytest.raises(SpecError, match="date"):
         read_feed(spark, str(tmp_path), ["id", "date"])
 
 
+@pytest.mark.parametrize(("note", "is_split"), [('say "no", twice', True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, monkeypatch, note, is_split):
+    monkeypatch.setattr(feeds, "WHOLE_FILE_BYTES", 1_000)
+    rows = [(str(number), note if number == 400 else "plain") for number in range(500)]
+    write_feed(literal_table(spark, rows, "id string, note string").coalesce(1), str(tmp_path))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        read = read_feed(spark, f"{tmp_path}/*.csv")
+        assert_same_rows(read, rows)
+        assert (len(bag(read.selectExpr("spark_partition_id()"))) > 1) == is_split
+
+
 def test_a_file_with_another_header_fails_the_read(spark, tmp_path):
     (tmp_path / "one.csv").write_text("id,amount\n1,$1\n")
     (tmp_path / "two.csv").write_text("amount,id\n$2,2\n")
@@ -49,14 +76,18 @@ def test_landed_feed_reads_back_and_rejects_are_listed(spark, data_dirs, tmp_pat
     lines = read_table(spark, data_dirs["awkward"], "feed_lines")
     landed = land_deliveries(lines, f"{tmp_path}/feed", f"{tmp_path}/rejects")
     assert_same_rows(read_feed(spark, f"{tmp_path}/feed"), landed.select(SPEC.names))
-    lacking = {f"file {number}": ["id"] for number in (3, 4, 8, 9)} | dict.fromkeys(["blank header", "headless"], SPEC.names)
+    lacking = {f"file {number}": ["id"] for number in (3, 4, 8, 9)} | dict.fromkeys(
+        ["blank header", "headless"], SPEC.names
+    )
     assert dict(spark.read.parquet(f"{tmp_path}/rejects").collect()) == lacking
 
 
 def test_badly_quoted_and_very_long_lines_still_give_rows(spark, tmp_path):
     # Made up for the test: broken quoting, and a cell of many doubled quotes.
     texts = [",".join(SPEC.names), '1,"open,2', '2,a"b",3', '3,"x"y,4', '4,"' + 'ab""' * 50_000 + '",5']
-    lines = literal_table(spark, [("f", *line) for line in enumerate(texts, 1)], "file_name string, line_no bigint, line_text string")
+    lines = literal_table(
+        spark, [("f", *line) for line in enumerate(texts, 1)], "file_name string, line_no bigint, line_text string"
+    )
     landed = {row.id: row for row in land_deliveries(lines, f"{tmp_path}/feed", f"{tmp_path}/rejects").collect()}
     assert sorted(landed) == ["1", "2", "3", "4"]
     assert (landed["4"].date, landed["4"].client_id) == ('ab"' * 50_000, "5")
@@ -90,6 +121,26 @@ def test_intermediate_rows_are_kept_in_the_shared_folder(spark):
     assert stored.inputFiles() and all(path.startswith(shared) for path in stored.inputFiles())
 
 
+def test_a_scope_removes_only_the_scratch_made_within_it(spark):
+    earlier = materialize(spark.range(3), "numbers")
+    with scratch_scope(spark):
+        folder = scratch_folder(spark, "numbers")
+        earlier.write.parquet(folder)
+    assert not Path(folder).exists()
+    assert earlier.count() == 3
+
+
+def test_fitted_stripes_are_even_runs_of_ids_whatever_strays(spark):
+    ids = spark.range(200_000).selectExpr("IF(id % 1000 = 0, id * 987654321, 5000000 + 3 * id) AS trade")
+    stripes = Stripes.fitted(ids.selectExpr("string(trade) AS id"), SPEC)
+    assert max(dict(ids.groupBy(stripes.of("trade")).count().collect()).values()) < 2 * 200_000 / stripes.count
+    assert len(bag(ids.where("trade BETWEEN 5300000 AND 5310000").select(stripes.of("trade")))) <= 2
+
+
+def test_a_table_keeps_the_stripes_that_it_was_created_with(spark, tmp_path):
+    assert [Stripes(count, 10).kept_at(spark, str(tmp_path)) for count in (3, 5)] == [Stripes(3, 10)] * 2
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import random
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
@@ -27,13 +29,17 @@ NO_FAULT = "none"
 
 @dataclass(frozen=True)
 class Fault:
-    """A change to one column of a ``weight`` share of the rows. Without a column the row is lost."""
+    """A change to one column of a ``weight`` share of the rows. Without a column the row is lost.
+
+    Faults of one ``pool`` trade weight with each other when a plan is remixed.
+    """
 
     name: str
     weight: float
     column: str | None = None
     mutation: Mutation | None = None
     outcomes: tuple[str, ...] = (MISSING_IN_B,)
+    pool: str = "values"
 
     def __post_init__(self) -> None:
         plain_name(self.name)
@@ -75,13 +81,25 @@ class FaultPlan:
         faults = tuple(replace(fault, weight=weights.get(fault.name, fault.weight)) for fault in self.faults)
         return FaultPlan(faults, self.seed if seed is None else seed)
 
+    def remixed(self) -> FaultPlan:
+        """Divide each pool's total weight anew, at random, so that every seed tests another mix."""
+        pools = defaultdict(list)
+        for fault in self.faults:
+            pools[fault.pool].append(fault)
+        chance, weights = random.Random(self.seed), {}
+        for members in pools.values():
+            total = math.fsum(fault.weight for fault in members)
+            cuts = sorted(chance.uniform(0, total) for _ in members[1:])
+            weights.update({fault.name: end - start for fault, start, end in zip(members, [0, *cuts], [*cuts, total])})
+        return self.adjusted(weights=weights)
+
 
 # Faults of a trade feed. A quarter of the rows stay clean, and the 14 value faults share 72.5% equally.
 _VALUE_SHARE = 0.725 / 14
 TRADE_FAULTS = FaultPlan(
     (
-        Fault("id_shift", 0.005, "id", Shift(100_000_000), MISSING),
-        *[Fault(f"null_{field.name}", 0.004, field.name, Blank(), (NULL_VALUE,)) for field in TRADES.fields],
+        Fault("id_shift", 0.005, "id", Shift(100_000_000), MISSING, "keys"),
+        *[Fault(f"null_{field.name}", 0.004, field.name, Blank(), (NULL_VALUE,), "nulls") for field in TRADES.fields],
         Fault("date_jitter", _VALUE_SHARE, "date", Shift(1, 59, either_way=True), (MATCHED,)),
         Fault("date_shift", _VALUE_SHARE, "date", Shift(120, 10_799), (DATE_BREAK,)),
         Fault("date_future", _VALUE_SHARE, "date", ShiftYears(100), (OUT_OF_DOMAIN,)),

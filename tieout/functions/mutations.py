@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from decimal import Decimal
-from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import Column
@@ -15,17 +14,18 @@ from pyspark.sql import functions as F
 
 from tieout.functions.draws import whole_number
 from tieout.functions.utc import from_utc_clock, utc_clock
-from tieout.functions.values import parse, render
+from tieout.functions.values import render
 from tieout.spec import MONEY, TIMESTAMP, FieldSpec, SpecError
 
 
-@dataclass
+@dataclass(frozen=True)
 class Cell:
     """A value about to be changed, with its row's uniform draws for size and direction."""
 
     field: FieldSpec
-    stored: Column
     stored_as: str
+    stored: Column
+    typed: Column
     size: Column
     direction: Column
 
@@ -33,10 +33,6 @@ class Cell:
     def is_text(self) -> bool:
         return self.stored_as == "string"
 
-    @cached_property
-    def typed(self) -> Column:
-        return parse(self.field, self.stored, self.stored_as)
-
     @property
     def unchanged(self) -> Column:
         return self.stored if self.is_text else self.typed

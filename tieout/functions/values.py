@@ -51,7 +51,7 @@ def render(field: FieldSpec, value: Column) -> Column:
         return utc_clock(value).cast("string")
     # Unlike date_format, to_csv can be told the zone. No format holds a tab, so nothing is quoted.
     options = {"timestampFormat": field.time_format, "timeZone": "UTC", "sep": "\t"}
-    return F.nullif(F.to_csv(F.struct(value), options), F.lit(""))
+    return F.when(value.isNotNull(), F.to_csv(F.struct(value), options))
 
 
 def units(field: FieldSpec, column: str) -> Column:
@@ -77,30 +77,40 @@ def if_valid(field: FieldSpec, suffix: str = "") -> Column:
 
 def issue_of(field: FieldSpec, suffix: str = "") -> Column:
     """What is wrong with a value, judged on ``raw_<name>`` and ``<name>``; null if it is valid."""
-    return F.expr(f"IF({_in_domain_sql(field, suffix)}, NULL, {_diagnosis_sql(field, suffix)})")
+    branches = [f"WHEN {test} THEN '{issue}'" for issue, test in _issue_tests(field, suffix).items()]
+    return F.expr(f"CASE {' '.join(branches)} END")
 
 
 def first_issue(fields: Sequence[FieldSpec], suffixes: Sequence[str] = ("",)) -> Column:
     """``struct(reason, column)`` of the first invalid value, suffix by suffix; null if there is none."""
     branches = [
-        f"WHEN NOT {_in_domain_sql(field, suffix)} "
-        f"THEN named_struct('reason', {_diagnosis_sql(field, suffix)}, 'column', '{field.name}{suffix}')"
+        f"WHEN {test} THEN named_struct('reason', '{issue}', 'column', '{field.name}{suffix}')"
         for suffix in suffixes
         for field in fields
+        for issue, test in _issue_tests(field, suffix).items()
     ]
     return F.expr(f"CASE {' '.join(branches)} END")
 
 
-def _diagnosis_sql(field: FieldSpec, suffix: str) -> str:
+def _issue_tests(field: FieldSpec, suffix: str) -> dict[str, str]:
+    """The condition for each issue, in the order in which they are tried."""
     typed = field.name + suffix
-    return f"IF({typed} IS NOT NULL, '{OUT_OF_DOMAIN}', IF(raw_{typed} IS NULL, '{NULL_VALUE}', '{UNPARSEABLE}'))"
+    return {
+        NULL_VALUE: f"raw_{typed} IS NULL",
+        UNPARSEABLE: f"{typed} IS NULL",
+        OUT_OF_DOMAIN: f"NOT ({_within_limits_sql(field, typed)})",
+    }
 
 
 def _in_domain_sql(field: FieldSpec, suffix: str) -> str:
     typed = field.name + suffix
+    return f"({typed} IS NOT NULL AND {_within_limits_sql(field, typed)})"
+
+
+def _within_limits_sql(field: FieldSpec, typed: str) -> str:
     limits = {">=": field.minimum, "<=": field.maximum}
     tests = [f"{typed} {test} {_limit_sql(limit)}" for test, limit in limits.items() if limit is not None]
-    return f"({' AND '.join([f'{typed} IS NOT NULL', *tests])})"
+    return " AND ".join(tests) or "true"
 
 
 def _limit_sql(limit: Limit) -> str:

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.functions.comparison import pair_status
 from tieout.functions.measures import is_break
 from tieout.functions.utc import utc_clock, utc_day
 from tieout.functions.values import all_in_domain, if_valid
+from tieout.labels import MATCHED
 from tieout.models.scorecard import Scorecard
+from tieout.operators.reconciliation import pair_feeds
 from tieout.operators.validation import pairable_rows, parse_values
 from tieout.spec import ReconSpec
 
@@ -36,12 +39,16 @@ def train_break_risk(reconciled: DataFrame, model: Scorecard, spec: ReconSpec) -
 
 
 def score_break_risk(feed_a: DataFrame, model: Scorecard, spec: ReconSpec) -> DataFrame:
-    """``raw_id`` and ``score`` of each valid record whose id is not repeated."""
-    records = parse_values(pairable_rows(feed_a, spec), spec.fields).where(all_in_domain(spec.fields))
-    return model.score(records).select("raw_id", "score")
+    """Each valid record whose id is not repeated, parsed, with its ``score``."""
+    return model.score(parse_values(pairable_rows(feed_a, spec), spec.fields).where(all_in_domain(spec.fields)))
 
 
-def with_actual_breaks(scores: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add ``broke`` from ``compared_pairs``, to judge the scores by; null for a record in no pair."""
-    actual = pairs.groupBy(F.col("raw_id_a").alias("raw_id")).agg(F.bool_or(is_break("outcome")).alias("broke"))
-    return scores.join(actual, "raw_id", "left")
+def with_actual_breaks(scored: DataFrame, feed_b: DataFrame, spec: ReconSpec) -> DataFrame:
+    """``raw_id``, ``score`` and whether the record then ``broke``; null if it is in no compared pair.
+
+    The scored records are still partitioned by key, so only B's rows are shuffled to meet them.
+    """
+    pairs = parse_values(pair_feeds(scored, pairable_rows(feed_b, spec), how="left"), spec.fields, ["_b"])
+    broke = F.when(all_in_domain(spec.fields, ["_b"]), pair_status(spec.fields) != MATCHED)
+    records = pairs.groupBy("slot_a", "raw_id_a").agg(F.max("score_a").alias("score"), F.bool_or(broke).alias("broke"))
+    return records.selectExpr("raw_id_a AS raw_id", "score", "broke")

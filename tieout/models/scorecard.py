@@ -13,15 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.operators.frames import one_row_each, record
-from tieout.operators.skew import salted_join
+from tieout.operators.skew import lookup_join
 from tieout.sources.parquet import write_parquet
 
 _OVERALL = "overall"
 _SCHEMA = "factor string, level bigint, row_count bigint, events bigint, log_odds double"
 
-# A model with up to this many levels, about 20 MB, is broadcast for scoring.
-MAX_BROADCAST_LEVELS = 1_000_000
-
 
 @dataclass(frozen=True)
 class Scorecard:
@@ -48,11 +45,7 @@ class Scorecard:
         scored, log_odds = rows, F.lit(overall or 0.0)
         for name, level in self.factors.items():
             terms = model.where(F.col("factor") == name).selectExpr("level", f"log_odds AS {name}_term")
-            scored = scored.withColumn("level", level.cast("bigint"))
-            if size <= MAX_BROADCAST_LEVELS:
-                scored = scored.join(F.broadcast(terms), "level", "left")
-            else:
-                scored = salted_join(scored, terms, ["level"], "left")
+            scored = lookup_join(scored.withColumn("level", level.cast("bigint")), terms, ["level"], "left", size=size)
             log_odds += F.expr(f"coalesce({name}_term, 0)")
         return scored.select(*rows.columns, (1 / (1 + F.exp(-log_odds))).alias("score"))
 

@@ -38,7 +38,9 @@ def client_segments(reconciled: DataFrame, segments: int = 4, seed: int = 42) ->
         row.cluster: {"segment": number, "mean": row.mean}
         for number, row in enumerate(sorted(clusters, key=lambda row: row.least), start=1)
     }
-    own = _constant(described, "map<string, struct<segment: int, mean: array<double>>>")[F.col("cluster").cast("string")]
+    own = _constant(
+        described, "map<string, struct<segment: int, mean: array<double>>>"
+    )[F.col("cluster").cast("string")]
     return assigned.withColumn("own", own).selectExpr(
         *profiles.columns, "own.segment", f"sqrt({_squared_distance_sql(SHARES, 'own.mean')}) AS distance"
     )
@@ -55,7 +57,9 @@ def best_centres(
     runs = _spread_seeds(points, features, k, seed, starts)
     best, best_cost = runs[0], float("inf")
     for _ in range(max_steps if best else 0):
-        clusters = _nearest(points, features, runs).groupBy("run", "cluster").agg(_mean(features), _exact_sum("miss").alias("cost"))
+        clusters = _nearest(points, features, runs).groupBy("run", "cluster").agg(
+            _mean(features), _exact_sum("miss").alias("cost")
+        )
         by_run = [[] for _ in runs]
         for row in sorted(clusters.collect()):
             by_run[row.run].append(row)

@@ -7,6 +7,7 @@ agree, and its tolerance from where their small, frequent differences give way t
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
@@ -18,8 +19,19 @@ from pyspark.sql import functions as F
 from tieout.functions.values import parse, units
 from tieout.operators.frames import literal_table, union_all, with_computed
 from tieout.operators.reconciliation import SIDE_SUFFIXES, pair_feeds
-from tieout.operators.validation import empty_as_null, pairable_rows, parse_values
-from tieout.spec import INTEGER, MONEY, NOW, PLAIN_NAME, STANDARD_TIME_FORMAT, TIMESTAMP, FieldSpec, ReconSpec, SpecError
+from tieout.operators.validation import pairable_rows, parse_values
+from tieout.spec import (
+    INTEGER,
+    MONEY,
+    NOW,
+    PLAIN_NAME,
+    STANDARD_TIME_FORMAT,
+    TIMESTAMP,
+    WORKING_COLUMNS,
+    FieldSpec,
+    ReconSpec,
+    SpecError,
+)
 
 TIME_FORMATS = (STANDARD_TIME_FORMAT, "yyyy-MM-dd'T'HH:mm:ss", "dd/MM/yyyy HH:mm", "MM/dd/yyyy HH:mm", "yyyy-MM-dd")
 
@@ -47,14 +59,14 @@ class Suggestion:
 
 
 def suggest_fields(feed_a: DataFrame, feed_b: DataFrame) -> list[Suggestion]:
-    """A suggestion for each text column that the feeds share, from two aggregations of a single row.
+    """A suggestion for each text column that the feeds share, from two small aggregates.
 
     The key is the integer column with the most distinct values.
     """
     shared = [name for name, stored_as in feed_a.dtypes if stored_as == "string" and (name, stored_as) in feed_b.dtypes]
-    names = [name for name in shared if PLAIN_NAME.fullmatch(name)]
-    tallies = _form_counts(empty_as_null(union_all([feed_a.select(names), feed_b.select(names)])))
-    found = [_best_form(name, tallies[name]) if name in names else Suggestion(name, None, None) for name in shared]
+    names = [name for name in shared if PLAIN_NAME.fullmatch(name) and name.lower() not in WORKING_COLUMNS]
+    tallies = _form_counts(union_all([feed_a.select(names), feed_b.select(names)])) if names else {}
+    found = [_best_form(name, tallies.get(name)) for name in shared]
     typed = [suggestion.field for suggestion in found if suggestion.field]
     integers = [field for field in typed if field.kind == INTEGER]
     if not integers or len(typed) < 2:
@@ -62,10 +74,7 @@ def suggest_fields(feed_a: DataFrame, feed_b: DataFrame) -> list[Suggestion]:
     key = max(integers, key=lambda field: tallies[field.name].distinct)
     spec = ReconSpec(key, tuple(field for field in typed if field is not key), duplicates_on="value")
     agreement = _agreement(feed_a, feed_b, spec)
-    return [
-        _with_limits(suggestion, agreement[suggestion.column_name], suggestion.field is key) if suggestion.field else suggestion
-        for suggestion in found
-    ]
+    return [_with_limits(one, agreement[one.column_name], one.field is key) if one.field else one for one in found]
 
 
 def suggested_spec(suggestions: Sequence[Suggestion]) -> ReconSpec:
@@ -98,28 +107,33 @@ def _forms(name: str) -> list[FieldSpec]:
     return [FieldSpec(name, INTEGER), FieldSpec(name, MONEY), *times]
 
 
-def _form_counts(texts: DataFrame) -> Row:
-    """Per column: how many values are ``present`` and ``distinct``, and how many each form has ``parsed``."""
+def _form_counts(texts: DataFrame) -> dict[str, Row]:
+    """Per column with values: how many are ``present`` and ``distinct``, and ``parsed`` by each form."""
+    text = F.col("text")
 
     def parses(form: FieldSpec) -> Column:
-        text = F.col(form.name)
         if form.kind != TIMESTAMP:
             return parse(form, text).isNotNull()
-        # A failed attempt to parse a time is slow, so texts of another length are not tried.
-        return (F.length(text) == len(form.time_format.replace("'", ""))) & parse(form, text).isNotNull()
+        # A failed attempt to parse a time is slow, so texts of another shape are not tried.
+        shape = re.sub("[yMdHms]", r"\\d", form.time_format.replace("'", ""))
+        return text.rlike(rf"^{shape}\z") & parse(form, text).isNotNull()
 
-    def counts(name: str) -> Column:
-        parsed = F.array(*[F.count_if(parses(form)) for form in _forms(name)])
-        return F.struct(F.count(name).alias("present"), F.approx_count_distinct(name).alias("distinct"), parsed.alias("parsed"))
+    values = texts.unpivot([], texts.columns, "column_name", "text").where("text <> ''")
+    counts = values.groupBy("column_name").agg(
+        F.count("*").alias("present"),
+        F.approx_count_distinct(text).alias("distinct"),
+        F.array(*[F.count_if(parses(form)) for form in _forms("text")]).alias("parsed"),
+    )
+    return {row.column_name: row for row in counts.collect()}
 
-    return texts.select(*[counts(name).alias(name) for name in texts.columns]).first()
 
-
-def _best_form(name: str, counts: Row) -> Suggestion:
+def _best_form(name: str, counts: Row | None) -> Suggestion:
     """The narrowest form that reads nearly as many values as any, if it reads most of them."""
+    if counts is None:
+        return Suggestion(name, None, None)
     most = max(counts.parsed)
     if 2 * most <= counts.present:
-        return Suggestion(name, None, most / counts.present if counts.present else None)
+        return Suggestion(name, None, most / counts.present)
     form, parsed = next((form, n) for form, n in zip(_forms(name), counts.parsed) if n >= 0.95 * most)
     return Suggestion(name, form, parsed / counts.present)
 
@@ -127,10 +141,10 @@ def _best_form(name: str, counts: Row) -> Suggestion:
 def _agreement(feed_a: DataFrame, feed_b: DataFrame, spec: ReconSpec) -> Row:
     """Per column: the pairs ``compared``, those ``within`` each tolerance, and the agreed ``extremes``."""
     joined = pair_feeds(pairable_rows(feed_a, spec), pairable_rows(feed_b, spec), how="inner")
-    sizes = {
-        f"{field.name}_gap": F.abs(F.try_subtract(units(field, f"{field.name}_a"), units(field, f"{field.name}_b")).cast("double"))
-        for field in spec.columns
-    }
+    sizes = {}
+    for field in spec.columns:
+        a, b = (units(field, field.name + suffix) for suffix in SIDE_SUFFIXES)
+        sizes[f"{field.name}_gap"] = F.abs(F.try_subtract(a, b).cast("double"))
     pairs = with_computed(parse_values(joined, spec.fields, SIDE_SUFFIXES), sizes)
 
     def figures(field: FieldSpec) -> Column:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.measures import TOTAL_TYPE, total_usd
 from tieout.functions.utc import utc_day
+from tieout.functions.values import in_domain
 from tieout.labels import SIDES
-from tieout.operators.validation import valid_rows
+from tieout.operators.validation import parse_feed, valid_rows
 from tieout.spec import ReconSpec
 
 
@@ -32,3 +33,26 @@ def position_gaps(feeds: DataFrame, spec: ReconSpec) -> DataFrame:
     )
     so_far = Window.partitionBy("client_id").orderBy("trade_day")
     return days.withColumn("running_gap_usd", F.sum("gap_usd").over(so_far))
+
+
+def differing_id_ranges(feeds: DataFrame, spec: ReconSpec, width: int) -> DataFrame:
+    """The runs of ``width`` ids in which the sides are not exactly equal, and the fields that differ.
+
+    Each side is reduced to one checksum per run and field before the shuffle, so two nearly equal
+    copies of a table are compared for little more than the cost of scanning them. Typed values are
+    compared without tolerance, and rows with an invalid id are left out.
+    """
+    key = spec.key.name
+    rows = parse_feed(feeds, spec.columns, ["side"]).where(in_domain(spec.key))
+
+    def unless_balanced(name: str) -> Column:
+        checksum = F.expr(f"sum(IF(side = 'a', 1, -1) * CAST(xxhash64({key}, {name}) AS decimal(19,0)))")
+        return F.when(checksum != 0, name)
+
+    ranges = rows.groupBy(F.expr(f"{key} DIV {width} AS run")).agg(
+        F.min(key).alias("first_id"),
+        F.max(key).alias("last_id"),
+        *[F.expr(f"count_if(side = '{side}') AS rows_{side}") for side in SIDES],
+        F.array_compact(F.array(*[unless_balanced(field.name) for field in spec.fields])).alias("fields"),
+    )
+    return ranges.where("size(fields) > 0").drop("run")

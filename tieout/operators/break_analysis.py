@@ -13,8 +13,8 @@ from tieout.functions.values import units
 from tieout.operators.frames import one_row_each, record
 from tieout.operators.graph import both_directions, connected_components
 from tieout.operators.ordered import running
-from tieout.operators.skew import salted_join
-from tieout.sources.scratch import materialize
+from tieout.operators.skew import lookup_join, salted_join
+from tieout.sources.scratch import materialize, materialize_counting
 from tieout.spec import FieldSpec, ReconSpec
 
 _CENT_DIGITS = 12
@@ -24,7 +24,9 @@ def daily_break_trend(reconciled: DataFrame, baseline_days: int = 28, spike_fact
     """Breaks and exposure per day, against the break rate of the calendar days before it."""
     dated = reconciled.withColumn("day", utc_day(F.coalesce("date_a", "date_b"))).where("day IS NOT NULL")
     days = dated.groupBy("day").agg(
-        F.count("*").alias("trades"), F.count_if(is_break()).alias("breaks"), total_usd(break_amount()).alias("exposure_usd")
+        F.count("*").alias("trades"),
+        F.count_if(is_break()).alias("breaks"),
+        total_usd(break_amount()).alias("exposure_usd"),
     )
     # Each day's totals are handed to the day itself and to the days whose baseline it is part of.
     handed = days.withColumn("ago", F.explode(F.sequence(F.lit(0), F.lit(baseline_days))))
@@ -73,7 +75,9 @@ def _amount_pattern(amount: FieldSpec) -> Column:
 def exposure_cube(reconciled: DataFrame) -> DataFrame:
     """Totals for every subset of month, client and status. Only the finest totals are cubed."""
     totalled = {"all_months": "trade_month", "all_clients": "client_id", "all_statuses": "status"}
-    finest = reconciled.groupBy(utc_month("date_a").alias("trade_month"), charged_client().alias("client_id"), "status").agg(
+    finest = reconciled.groupBy(
+        utc_month("date_a").alias("trade_month"), charged_client().alias("client_id"), "status"
+    ).agg(
         F.count("*").alias("trades"),
         F.count_if(is_break()).alias("breaks"),
         F.sum(break_amount()).alias("exposure_usd"),
@@ -95,8 +99,12 @@ def exposure_concentration(reconciled: DataFrame) -> DataFrame:
     exposed = reconciled.select(F.col("id").alias("trade_id"), break_amount().alias("break_amount_usd")).where(
         "break_amount_usd > 0"
     )
-    levels = exposed.groupBy("break_amount_usd").agg(F.count("*").alias("pairs"), F.sum("break_amount_usd").alias("usd"))
-    ranked = running(levels.withColumn("descending", -F.col("break_amount_usd")), [], ["descending"], sums=["pairs", "usd"])
+    levels = exposed.groupBy("break_amount_usd").agg(
+        F.count("*").alias("pairs"), F.sum("break_amount_usd").alias("usd")
+    )
+    ranked = running(
+        levels.withColumn("descending", -F.col("break_amount_usd")), [], ["descending"], sums=["pairs", "usd"]
+    )
     figures = ranked.selectExpr(
         "break_amount_usd",
         "running_pairs - pairs + 1 AS place",
@@ -112,7 +120,10 @@ def client_break_worklist(reconciled: DataFrame, places: int = 5) -> DataFrame:
     Spark cuts each client down to ``places`` rows per input partition before the shuffle.
     """
     breaks = reconciled.where(is_break()).select(
-        charged_client().alias("client_id"), F.col("id").alias("trade_id"), "status", break_amount().alias("break_amount_usd")
+        charged_client().alias("client_id"),
+        F.col("id").alias("trade_id"),
+        "status",
+        break_amount().alias("break_amount_usd"),
     )
     largest_first = Window.partitionBy("client_id").orderBy(F.desc("break_amount_usd"), "trade_id", "status")
     worst = breaks.withColumn("place", F.row_number().over(largest_first)).where(F.col("place") <= places)
@@ -150,12 +161,14 @@ def merchant_alias_groups(reconciled: DataFrame) -> DataFrame:
     """Groups of merchants that the sides have confused, directly or not, each link in two trades or more."""
     confusions = (
         reconciled.where("merchant_id_a <> merchant_id_b")
-        .groupBy(F.expr("least(merchant_id_a, merchant_id_b) AS u"), F.expr("greatest(merchant_id_a, merchant_id_b) AS v"))
+        .groupBy(
+            F.expr("least(merchant_id_a, merchant_id_b) AS u"), F.expr("greatest(merchant_id_a, merchant_id_b) AS v")
+        )
         .agg(F.expr("min(id) < max(id) AS repeated"))
     )
     links = materialize(confusions.where("repeated").select("u", "v"), "merchant-links")
-    members = materialize(connected_components(links), "merchant-groups")
+    members, merchants = materialize_counting(connected_components(links), "merchant-groups")
     groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     degrees = links.select(both_directions()).groupBy("node").agg(F.count("*").alias("links"))
-    described = salted_join(members, groups, ["component"]).join(degrees, "node")
+    described = lookup_join(members, groups, ["component"], size=merchants).join(degrees, "node")
     return described.selectExpr("node AS merchant_id", "group_id", "group_size", "links")

@@ -1,4 +1,4 @@
-"""Controls on a run's results: outcome counts, control totals and data tests."""
+"""Controls on a run's results: outcome counts, totals that must tie out, and data tests."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.comparison import pair_status
-from tieout.functions.measures import total_usd
+from tieout.functions.measures import is_break, total_usd
 from tieout.functions.utc import utc_month
 from tieout.functions.values import if_valid, in_domain
 from tieout.labels import MISSING, QUARANTINE, REASONS, RECONCILED, SIDES
@@ -24,10 +24,37 @@ DATA_TESTS = {
 }
 
 
+def stored_outcomes(reconciled: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """The status or reason of every row of the two result tables, as ``outcome``."""
+    return union_all([reconciled.selectExpr("status AS outcome"), quarantine.selectExpr("reason AS outcome")])
+
+
 def outcome_counts(reconciled: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """Rows per status and per reason, as ``outcome`` and ``count``."""
-    outcomes = union_all([reconciled.selectExpr("status AS outcome"), quarantine.selectExpr("reason AS outcome")])
-    return outcomes.groupBy("outcome").count()
+    """The ``row_count`` of each ``outcome`` in the two result tables."""
+    return stored_outcomes(reconciled, quarantine).groupBy("outcome").agg(F.count("*").alias("row_count"))
+
+
+def balance_bridge(outcomes: DataFrame, spec: ReconSpec) -> DataFrame:
+    """From A's total to B's: each outcome's valid amounts on both sides, and the part of the gap it causes."""
+    a, b = (F.coalesce(if_valid(spec["amount"], suffix), F.lit(0)) for suffix in SIDE_SUFFIXES)
+    totals = {"total_a_usd": a, "total_b_usd": b, "gap_usd": b - a, "gross_gap_usd": F.abs(b - a)}
+    return outcomes.groupBy("outcome").agg(
+        F.count("*").alias("row_count"), *[total_usd(amount).alias(name) for name, amount in totals.items()]
+    )
+
+
+def cutoff_differences(reconciled: DataFrame) -> DataFrame:
+    """Pairs that the sides book in different months, which leaves both month-end balances apart.
+
+    ``matched_trades`` counts those that no break report shows, because they are within tolerance.
+    """
+    months = reconciled.withColumns({f"month_{side}": utc_month(f"date_{side}") for side in SIDES})
+    straddling = months.where("month_a <> month_b")
+    return straddling.groupBy("month_a", "month_b").agg(
+        F.count("*").alias("trades"),
+        F.count_if(~is_break()).alias("matched_trades"),
+        *[total_usd(f"amount_{side}").alias(f"total_{side}_usd") for side in SIDES],
+    )
 
 
 def control_totals(feeds: DataFrame, outcomes: DataFrame, spec: ReconSpec) -> DataFrame:

@@ -11,30 +11,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.comparison import pair_status
-from tieout.functions.values import first_issue, if_valid
+from tieout.functions.values import first_issue
 from tieout.labels import DUPLICATE_ID, MISSING_IN_A, MISSING_IN_B, SIDES
-from tieout.operators.frames import union_all
+from tieout.operators.frames import union_all, with_computed
 from tieout.operators.ordered import running
-from tieout.operators.skew import salted_join
-from tieout.operators.validation import empty_as_null, parse_feed
+from tieout.operators.skew import lookup_join, with_key_in
+from tieout.operators.validation import TRADE, empty_as_null, parse_feed, with_trade
 from tieout.spec import ReconSpec
 
 AMEND = "AMEND"
 CANCEL = "CANCEL"
 ABSENT = "ABSENT"
 
-TRADE = "trade"
 CORRECTION_COLUMNS = {"issued_at": "timestamp", "correction_id": "bigint", "change_type": "string"}
 
 
-def with_trade(rows: DataFrame, spec: ReconSpec) -> DataFrame:
-    """Add ``trade``, the typed id if it is valid, and leave all other columns as they are."""
-    key = spec.key.name
-    renamed = rows.selectExpr(*[f"{name} AS kept_{name}" for name in rows.columns], key)
-    parsed = parse_feed(renamed, [spec.key], renamed.columns[:-1])
-    return parsed.select(*renamed.columns[:-1], if_valid(spec.key)).toDF(*rows.columns, TRADE)
-
-
 def split_corrections(corrections: DataFrame, spec: ReconSpec) -> tuple[DataFrame, DataFrame]:
     """The usable corrections as feed state, and the others as they came.
 
@@ -49,19 +40,23 @@ def split_corrections(corrections: DataFrame, spec: ReconSpec) -> tuple[DataFram
 def uncorrected_state(feeds: DataFrame, spec: ReconSpec) -> DataFrame:
     """The result of ``both_sides`` as feed state."""
     rows = with_trade(empty_as_null(feeds.select("side", *spec.names)), spec)
-    return rows.selectExpr("*", *[f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in CORRECTION_COLUMNS.items()])
+    return rows.selectExpr(
+        "*", *[f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in CORRECTION_COLUMNS.items()]
+    )
 
 
-def apply_corrections(state: DataFrame, usable: DataFrame) -> DataFrame:
-    """The feed state after more corrections. Per side and trade, the latest replaces all else.
+def apply_corrections(state: DataFrame, usable: DataFrame, size: int) -> DataFrame:
+    """The feed state after at most ``size`` more corrections. Per side and trade, the latest replaces all.
 
     Earlier winners compete again, so order, batching and repeats make no difference.
     """
     record_key = ["side", TRADE]
-    payload = [*CORRECTION_COLUMNS, *[name for name in usable.columns if name not in (*record_key, *CORRECTION_COLUMNS)]]
+    rest = [name for name in usable.columns if name not in (*record_key, *CORRECTION_COLUMNS)]
+    latest = F.max(F.struct(*CORRECTION_COLUMNS, *rest)).alias("latest")
     contenders = state.where("correction_id IS NOT NULL").unionByName(usable)
-    winners = contenders.groupBy(record_key).agg(F.max(F.struct(*payload)).alias("latest")).select(*record_key, "latest.*")
-    untouched = salted_join(state.where("correction_id IS NULL"), usable.select(record_key).distinct(), record_key, "left_anti")
+    winners = contenders.groupBy(record_key).agg(latest).select(*record_key, "latest.*")
+    corrected = usable.select(record_key).distinct()
+    untouched = lookup_join(state.where("correction_id IS NULL"), corrected, record_key, "left_anti", size=size)
     return untouched.unionByName(winners).select(state.columns)
 
 
@@ -79,11 +74,16 @@ def outcome_history(feeds: DataFrame, corrections: DataFrame, spec: ReconSpec) -
     moments = _records_by_moment(feeds, corrections, spec)
     carried = running(moments, [TRADE], ["issued_at"], previous=SIDES)
     current = carried.withColumns({side: F.coalesce(side, f"previous_{side}") for side in SIDES})
-    changes = current.withColumn("outcome", _outcome("a", "b", spec)).where(
-        F.col("issued_at").isNull() | (F.col("outcome") != _outcome("previous_a", "previous_b", spec))
-    )
+    judged = with_computed(current, {"outcome": _outcome("a", "b", spec)})
+    compared = with_computed(judged, {"previous_outcome": _outcome("previous_a", "previous_b", spec)})
+    changes = compared.where("issued_at IS NULL OR outcome <> previous_outcome")
     backwards = changes.selectExpr(
-        TRADE, "outcome", "issued_at", "issued_at IS NULL AS is_first", "-unix_micros(issued_at) AS ago", "1 AS versions"
+        TRADE,
+        "outcome",
+        "issued_at",
+        "issued_at IS NULL AS is_first",
+        "-unix_micros(issued_at) AS ago",
+        "1 AS versions",
     )
     return running(backwards, [TRADE], ["is_first", "ago"], sums=["versions"], previous=["issued_at"]).selectExpr(
         f"{TRADE} AS {spec.key.name}",
@@ -101,8 +101,8 @@ def _records_by_moment(feeds: DataFrame, corrections: DataFrame, spec: ReconSpec
     holds the uncorrected feeds, and exists even if neither has the trade.
     """
     usable, _ = split_corrections(corrections, spec)
-    corrected = usable.select(TRADE).distinct()
-    original = salted_join(uncorrected_state(feeds, spec), corrected, [TRADE], "left_semi")
+    corrected = usable.select(TRADE)
+    original = with_key_in(uncorrected_state(feeds, spec), corrected)
     events = parse_feed(union_all([original, usable, corrected]), spec.fields, ["side", TRADE, *CORRECTION_COLUMNS])
     content = F.struct(
         "correction_id",

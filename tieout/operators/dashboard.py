@@ -89,6 +89,13 @@ break_distribution = View(
 VIEWS = (pair_exposure, quarantine_exceptions, counterparty_risk, break_distribution)
 
 
+def offer_views(reconciled: DataFrame, quarantine: DataFrame) -> None:
+    """Offer all views over two result tables to the session's SQL, without a warehouse."""
+    known = {RECONCILED: reconciled, QUARANTINE: quarantine}
+    for view in VIEWS:
+        known[view.name] = view.offer(known[view.reads])
+
+
 def kpis(reconciled: DataFrame) -> DataFrame:
     """One row of headline figures. Rate and exposure are null for an empty table."""
     totals = reconciled.selectExpr(

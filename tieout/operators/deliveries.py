@@ -1,6 +1,7 @@
 """Landing CSV deliveries whose headers differ in order, case, quoting and extent.
 
 The input has one row per line: ``file_name``, ``line_no`` (1 is the header) and ``line_text``.
+``headers`` is the result of ``header_positions``.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.skew import salted_join
+from tieout.operators.skew import lookup_join
 
 # After each comma: a properly quoted cell, or else everything up to the next comma. The possessive
 # quantifiers keep matching linear and the stack flat on cells of any length.
@@ -22,22 +23,24 @@ def header_positions(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per file with a header, ``at_<column>``: the first cell of that name from 1, or 0 if it lacks one."""
     folded = F.translate("line_text", string.ascii_uppercase, string.ascii_lowercase)
     headers = lines.where("line_no = 1").select("file_name", F.transform(_cells(folded), _value).alias("names"))
-    return headers.select("file_name", *[F.array_position("names", name.lower()).alias(f"at_{name}") for name in columns])
+    return headers.select(
+        "file_name", *[F.array_position("names", name.lower()).alias(f"at_{name}") for name in columns]
+    )
 
 
-def rejected_files(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+def rejected_files(lines: DataFrame, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The files that cannot be landed, with their ``missing_columns``: all, if there is no header."""
     lacking = [F.expr(f"IF(at_{name} > 0, NULL, '{name}')") for name in columns]
-    files = lines.select("file_name").distinct().join(header_positions(lines, columns), "file_name", "left")
+    files = lines.select("file_name").distinct().join(headers, "file_name", "left")
     return files.select("file_name", F.array_compact(F.array(*lacking)).alias("missing_columns")).where(
         "size(missing_columns) > 0"
     )
 
 
-def landed_rows(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``file_name``, ``line_no`` and the wanted cells of every data line of the other files."""
-    complete = header_positions(lines, columns).where(" AND ".join(f"at_{name} > 0" for name in columns))
-    body = salted_join(lines.where("line_no > 1 AND line_text <> ''"), complete, ["file_name"])
+def landed_rows(lines: DataFrame, headers: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
+    """``file_name``, ``line_no`` and the wanted cells of each data line of at most ``files`` files."""
+    complete = headers.where(" AND ".join(f"at_{name} > 0" for name in columns))
+    body = lookup_join(lines.where("line_no > 1 AND line_text <> ''"), complete, ["file_name"], size=files)
     picked = {name: F.expr(f"try_element_at(cells, int(at_{name}))") for name in columns}
     rows = body.withColumn("cells", _cells(F.col("line_text"))).withColumns(picked)
     return rows.select("file_name", "line_no", *[_value(F.col(name)).alias(name) for name in columns])

@@ -12,10 +12,9 @@ from tieout.functions.draws import uniform
 from tieout.functions.measures import is_break
 from tieout.functions.utc import utc_month
 from tieout.labels import REASONS, SIDES
-from tieout.operators.corrections import TRADE, with_trade
-from tieout.operators.frames import literal_table, one_row_each, record
+from tieout.operators.frames import both_sides, each_side, literal_table, one_row_each, record
 from tieout.operators.reconciliation import reconcile
-from tieout.operators.validation import empty_as_null, valid_rows
+from tieout.operators.validation import TRADE, empty_as_null, valid_rows, with_trade
 from tieout.sources.scratch import materialize
 from tieout.spec import ReconSpec
 
@@ -49,7 +48,9 @@ def id_sketches(feeds: DataFrame, spec: ReconSpec) -> DataFrame:
     partial = ids.groupBy("side", utc_month("received_at").alias("month"), merge_group).agg(
         F.count("*").alias("row_count"), F.hll_sketch_agg(spec.key.name, ID_SKETCH_BITS).alias("sketch")
     )
-    return partial.groupBy("side", "month").agg(F.sum("row_count").alias("row_count"), F.hll_union_agg("sketch").alias("sketch"))
+    return partial.groupBy("side", "month").agg(
+        F.sum("row_count").alias("row_count"), F.hll_union_agg("sketch").alias("sketch")
+    )
 
 
 def feed_overlap(sketches: DataFrame) -> DataFrame:
@@ -90,13 +91,13 @@ def break_hotspots(reconciled: DataFrame, one_in: int = 1_000) -> DataFrame:
     return counted.where(F.col("estimated_breaks") * one_in >= F.col("all_breaks"))
 
 
-def sample_trades(feed: DataFrame, side: str, spec: ReconSpec, one_in: int, seed: int) -> DataFrame:
-    """Keep one trade in ``one_in`` with all its rows. Both sides draw the same trades.
+def sample_trades(feeds: DataFrame, spec: ReconSpec, one_in: int, seed: int) -> DataFrame:
+    """Keep one trade in ``one_in`` of ``both_sides``, with all its rows on either side.
 
     Rows without a valid id belong to no trade, and are drawn by their content.
     """
-    rows = with_trade(empty_as_null(feed), spec)
-    by_content = uniform(seed, f"row of {side}", F.to_json(F.struct(*feed.columns), {"timeZone": "UTC"}))
+    rows = with_trade(empty_as_null(feeds), spec)
+    by_content = uniform(seed, "row", F.to_json(F.struct(*feeds.columns), {"timeZone": "UTC"}))
     draw = F.when(F.col(TRADE).isNull(), by_content).otherwise(uniform(seed, "trade", TRADE))
     return rows.where(draw < 1 / one_in).drop(TRADE)
 
@@ -104,11 +105,17 @@ def sample_trades(feed: DataFrame, side: str, spec: ReconSpec, one_in: int, seed
 def sampled_outcome_counts(
     feed_a: DataFrame, feed_b: DataFrame, spec: ReconSpec, one_in: int = 10, seed: int = 42
 ) -> DataFrame:
-    """A preview of a run: every outcome's rows in a sample of the trades, and scaled up from it."""
-    samples = [sample_trades(feed, side, spec, one_in, seed) for side, feed in zip(SIDES, (feed_a, feed_b))]
-    unseen = literal_table(feed_a.sparkSession, [(label, 0) for label in (*spec.statuses, *REASONS)], "outcome string, n int")
-    tallied = reconcile(*samples, spec).selectExpr("outcome", "1 AS n").unionByName(unseen)
-    return tallied.groupBy("outcome").agg(F.sum("n").alias("sample_rows"), (F.sum("n") * one_in).alias("estimated_rows"))
+    """A preview of a run: every outcome's rows in a sample of the trades, and scaled up from it.
+
+    The sample is stored, so that the whole feeds are scanned only once.
+    """
+    sampled = sample_trades(both_sides(feed_a, feed_b), spec, one_in, seed)
+    outcomes = reconcile(*each_side(materialize(sampled.select("side", *spec.names), "sampled-trades")), spec)
+    labels = [(label, 0) for label in (*spec.statuses, *REASONS)]
+    unseen = literal_table(feed_a.sparkSession, labels, "outcome string, n int")
+    tallied = outcomes.selectExpr("outcome", "1 AS n").unionByName(unseen)
+    counts = tallied.groupBy("outcome").agg(F.sum("n").alias("sample_rows"))
+    return counts.withColumn("estimated_rows", F.col("sample_rows") * one_in)
 
 
 def audit_sample(ledger: DataFrame, size: int = 25, seed: int = 42) -> DataFrame:
@@ -130,7 +137,9 @@ def audit_sample(ledger: DataFrame, size: int = 25, seed: int = 42) -> DataFrame
     )
     arrival = F.aggregate(F.sequence(F.lit(0), "turn"), F.lit(0.0), lambda waited, turn: waited + wait(turn))
     race = Window.partitionBy("outcome").orderBy("arrival", "identity")
-    drawn = turns.withColumn("arrival", arrival).withColumn("draw_no", F.row_number().over(race)).where(f"draw_no <= {size}")
+    drawn = turns.withColumn("arrival", arrival).withColumn("draw_no", F.row_number().over(race)).where(
+        f"draw_no <= {size}"
+    )
     populations = distinct.groupBy("outcome").agg(F.sum("copies").alias("population"))
     return drawn.join(F.broadcast(populations), "outcome").selectExpr(
         "outcome",

@@ -6,25 +6,27 @@ a row's label can be worked out again from its key alone, without a join or a ca
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.fault_plan import NO_FAULT, FaultPlan
+from tieout.fault_plan import NO_FAULT, Fault, FaultPlan
 from tieout.functions.draws import uniform
 from tieout.functions.mutations import Cell
+from tieout.functions.values import parse
 from tieout.operators.reconciliation import reconcile
 from tieout.operators.validation import empty_as_null
 from tieout.spec import ReconSpec, require_columns
 
 
-def drawn_fault(plan: FaultPlan, source_id: Column | str = "source_id") -> Column:
-    """The label of the row with the given key: the fault whose slice of [0, 1) its draw falls in."""
-    draw = uniform(plan.seed, "fault", source_id)
-    ends = accumulate(fault.weight for fault in plan.faults)
-    slices = [F.when(draw < end, fault.name) for fault, end in zip(plan.faults, ends)]
-    return F.coalesce(*slices, F.lit(NO_FAULT))
+def with_drawn_fault(rows: DataFrame, plan: FaultPlan) -> DataFrame:
+    """Add the ``fault`` of each ``source_id``: the one whose slice of [0, 1) the id's draw falls in."""
+    ends = zip(plan.weights, accumulate(plan.weights.values()))
+    slices = " ".join(f"WHEN fault_draw < {end}D THEN '{fault}'" for fault, end in ends)
+    drawn = rows.withColumn("fault_draw", uniform(plan.seed, "fault", "source_id"))
+    return drawn.selectExpr(*rows.columns, f"CASE {slices} ELSE '{NO_FAULT}' END AS fault")
 
 
 def clean_feed(source: DataFrame, spec: ReconSpec) -> DataFrame:
@@ -35,7 +37,7 @@ def clean_feed(source: DataFrame, spec: ReconSpec) -> DataFrame:
 
 def assign_faults(source: DataFrame, plan: FaultPlan, spec: ReconSpec) -> DataFrame:
     """``clean_feed`` with the ``fault`` that each row has drawn."""
-    return clean_feed(source, spec).withColumn("fault", drawn_fault(plan))
+    return with_drawn_fault(clean_feed(source, spec), plan)
 
 
 def inject_faults(source: DataFrame, plan: FaultPlan, spec: ReconSpec) -> DataFrame:
@@ -43,23 +45,32 @@ def inject_faults(source: DataFrame, plan: FaultPlan, spec: ReconSpec) -> DataFr
     require_columns(spec.names, [fault.column for fault in plan.faults if fault.column])
     labelled = assign_faults(source, plan, spec)
     stored_as = dict(labelled.dtypes)
-    size, direction = (uniform(plan.seed, purpose, "source_id") for purpose in ("size", "direction"))
     label = F.col("fault")
+    faults_of = {name: [fault for fault in plan.faults if fault.column == name] for name in (*spec.names, None)}
+
+    def drew_one_of(faults: Sequence[Fault]) -> Column:
+        return label.isin([fault.name for fault in faults])
+
+    def typed(name: str) -> Column:
+        """Text is parsed only in the rows where a fault is about to change it."""
+        value = parse(spec[name], F.col(name), stored_as[name])
+        return F.when(drew_one_of(faults_of[name]), value) if stored_as[name] == "string" else value
 
     def faulted(name: str) -> Column:
-        cell = Cell(spec[name], F.col(name), stored_as[name], size, direction)
+        cell = Cell(spec[name], stored_as[name], *map(F.col, (name, f"{name}_typed", "size_draw", "direction_draw")))
         value = cell.unchanged
-        for fault in plan.faults:
-            if fault.column == name:
-                value = F.when(label == fault.name, fault.mutation(cell)).otherwise(value)
+        for fault in faults_of[name]:
+            value = F.when(label == fault.name, fault.mutation(cell)).otherwise(value)
         return value.alias(name)
 
-    losses = [fault.name for fault in plan.faults if fault.column is None]
-    surviving = labelled.where(~label.isin(losses)) if losses else labelled
-    return surviving.select("source_id", "fault", *map(faulted, spec.names))
+    draws = {f"{purpose}_draw": uniform(plan.seed, purpose, "source_id") for purpose in ("size", "direction")}
+    surviving = labelled.where(~drew_one_of(faults_of[None]))
+    prepared = surviving.withColumns({**draws, **{f"{name}_typed": typed(name) for name in spec.names}})
+    return prepared.select("source_id", "fault", *map(faulted, spec.names))
 
 
 def fault_counts(source: DataFrame, plan: FaultPlan, spec: ReconSpec) -> DataFrame:
+    """The ``count`` of source rows that draw each ``fault``, without changing any value."""
     return assign_faults(source, plan, spec).groupBy("fault").count()
 
 
@@ -72,7 +83,7 @@ def detected_faults(source: DataFrame, plan: FaultPlan, spec: ReconSpec) -> Data
     faulted = inject_faults(source, plan, spec).drop("fault")
     outcomes = reconcile(clean_feed(source, spec), faulted, spec, keep=["source_id"])
     credited = outcomes.selectExpr("IF(in_a, source_id_a, source_id_b) AS source_id", "outcome", "reason_column")
-    return credited.select("source_id", drawn_fault(plan).alias("fault"), "outcome", "reason_column")
+    return with_drawn_fault(credited, plan).select("source_id", "fault", "outcome", "reason_column")
 
 
 def detection_matrix(detected: DataFrame, plan: FaultPlan) -> DataFrame:

@@ -13,12 +13,13 @@ from tieout.functions.values import all_in_domain, first_issue, issue_of, units
 from tieout.labels import DUPLICATE_ID, ISSUE_COUNTERS, SIDES
 from tieout.operators.frames import literal_table, one_row_each, record, union_all
 from tieout.operators.ordered import chained_cells, exact_quantiles, time_cell
-from tieout.operators.skew import salted_join
+from tieout.operators.skew import lookup_join
 from tieout.operators.validation import check_keys, parse_feed, valid_rows
-from tieout.sources.scratch import materialize
+from tieout.sources.scratch import materialize, materialize_counting
 from tieout.spec import MONEY, ReconSpec
 
-PURCHASE = ("side", "client_id", "card_id", "merchant_id", "amount")
+# What the bookings of one purchase share. Spark sorts fastest with the most telling column first.
+PURCHASE = ("amount", "card_id", "merchant_id", "client_id", "side")
 
 
 def field_issues(feeds: DataFrame, spec: ReconSpec) -> DataFrame:
@@ -46,7 +47,10 @@ def profile_feeds(feeds: DataFrame, spec: ReconSpec) -> DataFrame:
         for position, field in enumerate(spec.columns)
     ]
     cells = parse_feed(feeds, spec.columns, ["side"]).select("side", one_row_each(values))
-    counters = {"row_count": "count(*)", **{name: f"count_if(issue = '{issue}')" for issue, name in ISSUE_COUNTERS.items()}}
+    counters = {
+        "row_count": "count(*)",
+        **{name: f"count_if(issue = '{issue}')" for issue, name in ISSUE_COUNTERS.items()},
+    }
     by_value = cells.groupBy("side", "position", "value").agg(
         *[F.expr(f"{count} AS {name}") for name, count in counters.items()], F.max("length").alias("length")
     )
@@ -68,7 +72,9 @@ def profile_feeds(feeds: DataFrame, spec: ReconSpec) -> DataFrame:
             *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counters],
             F.count("value").alias("distinct_values"),
             *[
-                F.expr(f"CAST(CAST({extreme}(value) AS decimal(19,0)) / max(scale) AS decimal(21,2)) AS {extreme}_value")
+                F.expr(
+                    f"CAST(CAST({extreme}(value) AS decimal(19,0)) / max(scale) AS decimal(21,2)) AS {extreme}_value"
+                )
                 for extreme in ("min", "max")
             ],
             F.expr("bigint(coalesce(max(length), 0)) AS max_length"),
@@ -113,11 +119,15 @@ def double_bookings(feeds: DataFrame, spec: ReconSpec, pause: int = 60) -> DataF
         .where("several")
         .select(*PURCHASE, "cell", "first_date", "last_date")
     )
-    members = salted_join(bookings.withColumn("cell", time_cell("date", pause)), suspect_cells, [*PURCHASE, "cell"])
+    suspects, size = materialize_counting(suspect_cells, "suspect-cells")
+    placed = bookings.withColumn("cell", time_cell("date", pause))
+    members = lookup_join(placed, suspects, [*PURCHASE, "cell"], size=size)
     chains = members.groupBy(*PURCHASE, "first_date", "last_date").agg(
         F.count_distinct("id").alias("bookings"), F.min("id").alias("first_id")
     )
-    return chains.withColumn("excess_usd", F.expr("amount * (bookings - 1)").cast(TOTAL_TYPE))
+    figures = ["first_date", "last_date", "bookings", "first_id"]
+    excess = F.expr("amount * (bookings - 1)").cast(TOTAL_TYPE).alias("excess_usd")
+    return chains.select("side", "client_id", "card_id", "merchant_id", "amount", *figures, excess)
 
 
 def delivery_lateness(feeds: DataFrame, spec: ReconSpec, late_after: int = SECONDS_PER_DAY) -> DataFrame:

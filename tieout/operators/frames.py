@@ -23,6 +23,11 @@ def both_sides(feed_a: DataFrame, feed_b: DataFrame) -> DataFrame:
     return union_all([feed_a.selectExpr("'a' AS side", "*"), feed_b.selectExpr("'b' AS side", "*")])
 
 
+def each_side(feeds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The inverse of ``both_sides``."""
+    return feeds.where("side = 'a'").drop("side"), feeds.where("side = 'b'").drop("side")
+
+
 def suffixed(rows: DataFrame, side: str, shared: Sequence[str] = ()) -> DataFrame:
     """Append ``_<side>`` to every column that the two sides do not share."""
     return rows.toDF(*[name if name in shared else f"{name}_{side}" for name in rows.columns])
@@ -43,6 +48,8 @@ def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
 
     Spark pushes a filter through a projection by copying the projected expression to every place
     that uses it, so a value would be parsed several times over. A filter cannot pass a generator.
+    A generator also starts a new method in the generated code, and the JVM compiles only methods
+    below 8 KB, so heavy work should be spread over several calls.
     """
     return rows.select("*", one_row_each([record(**columns)]))
 

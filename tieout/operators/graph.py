@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.frames import one_row_each, record
-from tieout.operators.skew import salted_join
-from tieout.sources.scratch import materialize, materialize_counting
+from tieout.operators.skew import lookup_join
+from tieout.sources.scratch import materialize_counting
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -20,12 +20,12 @@ def follow_links(links: DataFrame) -> DataFrame:
     never ends. Each pass lets a node jump to its target's target, which doubles the distance
     covered. Once a pass brings no node to an end, all the rest are in or lead into a loop.
     """
-    state = materialize(links.selectExpr("node", "target", "1L AS hops", "false AS ended"), "links")
+    state, size = materialize_counting(links.selectExpr("node", "target", "1L AS hops", "false AS ended"), "links")
     moving_before = None
     while True:
         ahead = state.selectExpr("node AS via", "struct(target, hops, ended) AS ahead")
-        jumped = salted_join(state.where("NOT ended").withColumnRenamed("target", "via"), ahead, ["via"], "left")
-        advanced = jumped.selectExpr(
+        under_way = state.where("NOT ended").withColumnRenamed("target", "via")
+        advanced = lookup_join(under_way, ahead, ["via"], "left", size=size).selectExpr(
             "node",
             "coalesce(ahead.target, via) AS target",
             "hops + coalesce(ahead.hops, 0) AS hops",
@@ -48,16 +48,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labellings = []
     remaining = None
     while remaining != 0:
-        labels = materialize(_least_neighbours(edges, seed=len(labellings)), "labels")
-        labellings.append(labels)
+        labels, nodes = materialize_counting(_least_neighbours(edges, seed=len(labellings)), "labels")
+        labellings.append((labels, nodes))
         for end in ("u", "v"):
-            edges = salted_join(edges, labels.toDF(end, "label"), [end]).drop(end).withColumnRenamed("label", end)
+            labelled = lookup_join(edges, labels.toDF(end, "label"), [end], size=nodes)
+            edges = labelled.drop(end).withColumnRenamed("label", end)
         merged = edges.where("u <> v").selectExpr("least(u, v) AS u", "greatest(u, v) AS v").distinct()
         edges, remaining = materialize_counting(merged, "edges")
-    components = labellings.pop()
-    for labels in reversed(labellings):
-        composed = salted_join(labels, components.toDF("component", "merged"), ["component"], "left")
-        components = composed.selectExpr("node", "coalesce(merged, component) AS component")
+    components, size = labellings.pop()
+    for labels, nodes in reversed(labellings):
+        composed = lookup_join(labels, components.toDF("component", "merged"), ["component"], "left", size=size)
+        components, size = composed.selectExpr("node", "coalesce(merged, component) AS component"), nodes
     return components
 
 

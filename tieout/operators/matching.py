@@ -17,7 +17,7 @@ from tieout.functions.values import all_in_domain, units
 from tieout.labels import MATCHED, MULTI_BREAK, SIDES
 from tieout.operators.assignment import greedy_matching
 from tieout.operators.frames import one_row_each, record, suffixed, union_all
-from tieout.operators.ordered import chained_cells, running, time_cell
+from tieout.operators.ordered import running
 from tieout.operators.reconciliation import orphans
 from tieout.operators.skew import salted_join
 from tieout.sources.scratch import materialize
@@ -54,7 +54,9 @@ def match_candidates(orphaned: DataFrame, spec: ReconSpec) -> DataFrame:
             value, reach = units(field, f"{field.name}_{side}"), field.to_units(field.tolerance)
             used = F.col("left_out") != position
             if side == "a" and reach:
-                rows = rows.withColumn(cell, F.explode(F.when(used, reached_buckets(value, reach)).otherwise(F.lit([0]))))
+                rows = rows.withColumn(
+                    cell, F.explode(F.when(used, reached_buckets(value, reach)).otherwise(F.lit([0])))
+                )
             else:
                 rows = rows.withColumn(cell, F.when(used, home_bucket(value, reach)).otherwise(0))
         return rows
@@ -131,16 +133,24 @@ def _nearby_totals(timed: DataFrame, reach: int) -> DataFrame:
     ``reach``, so its size has a fixed bound.
     """
     block_seconds = 64 * reach
-    totals = {f"{name}_{side}": f"sum(IF(side = '{side}', {value}, 0))" for side in SIDES for name, value in (("rows", 1), ("usd", "amount"))}
+    totals = {
+        f"{name}_{side}": f"sum(IF(side = '{side}', {value}, 0))"
+        for side in SIDES
+        for name, value in (("rows", 1), ("usd", "amount"))
+    }
     ticks = timed.groupBy(*PARTIES, "second").agg(*[F.expr(total).alias(name) for name, total in totals.items()])
-    blocks = F.expr(f"sequence(floor((second - {reach}) / {block_seconds}), floor((second + {reach}) / {block_seconds}))")
+    blocks = F.expr(
+        f"sequence(floor((second - {reach}) / {block_seconds}), floor((second + {reach}) / {block_seconds}))"
+    )
     in_block = Window.partitionBy(*PARTIES, "block").orderBy("second")
 
     def within_reach(name: str) -> Column:
         up_to_end, before_start = (in_block.rangeBetween(Window.unboundedPreceding, end) for end in (reach, -reach - 1))
         return F.sum(name).over(up_to_end) - F.coalesce(F.sum(name).over(before_start), F.lit(0))
 
-    nearby = ticks.withColumn("block", F.explode(blocks)).withColumns({f"near_{name}": within_reach(name) for name in totals})
+    nearby = ticks.withColumn("block", F.explode(blocks)).withColumns(
+        {f"near_{name}": within_reach(name) for name in totals}
+    )
     per_side = [
         record(
             side=side,
@@ -154,33 +164,6 @@ def _nearby_totals(timed: DataFrame, reach: int) -> DataFrame:
     return at_home.select(*PARTIES, "second", one_row_each(per_side)).where("wholes > 0 AND pieces > 1")
 
 
-def netted_groups(orphaned: DataFrame, spec: ReconSpec, pause: int = NEARBY_SECONDS) -> DataFrame:
-    """The orphans of each burst in which both sides booked several trades with the same total.
-
-    A burst is a chain of orphans with the same parties, at most ``pause`` seconds apart. Bursts in
-    which the sides hold equally many trades with the same smallest and largest amount are the same
-    trades under other ids, and are left to ``match_one_to_one``. ``group_id`` is the least A id.
-    """
-    tolerance = spec["amount"].tolerance
-    measures = {"group_id": (F.min, "IF(side = 'a', id, NULL)")}
-    for side in SIDES:
-        amount = f"IF(side = '{side}', amount, NULL)"
-        measures[f"trades_{side}"] = (F.sum, f"int(side = '{side}')")
-        measures.update({f"total_{side}": (F.sum, amount), f"least_{side}": (F.min, amount), f"most_{side}": (F.max, amount)})
-    per_cell = [combine(F.expr(value)).alias(name) for name, (combine, value) in measures.items()]
-    burst = Window.partitionBy(*PARTIES, "first_date")
-    cells = chained_cells(orphaned, PARTIES, "date", pause, per_cell).withColumns(
-        {name: combine(name).over(burst) for name, (combine, _) in measures.items()}
-    )
-    netted = cells.where(f"""
-        trades_a > 1 AND trades_b > 1 AND abs(total_a - total_b) <= {tolerance}
-        AND (trades_a <> trades_b OR greatest(abs(least_a - least_b), abs(most_a - most_b)) > {tolerance})
-    """)
-    members = salted_join(orphaned.withColumn("cell", time_cell("date", pause)), netted, [*PARTIES, "cell"])
-    totals = [F.col(f"total_{side}").cast(TOTAL_TYPE) for side in SIDES]
-    return members.select("group_id", "side", "raw_id", *PARTIES, "date", "amount", "trades_a", "trades_b", *totals)
-
-
 def offsetting_pairs(orphaned: DataFrame) -> DataFrame:
     """Bookings and their reversals within one side: the n-th of each sign, in date order, go together."""
     group = ["side", *PARTIES, "amount"]

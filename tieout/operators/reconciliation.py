@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tieout.functions.comparison import pair_status
 from tieout.functions.values import all_in_domain, first_issue
 from tieout.labels import MISSING_IN_A, MISSING_IN_B, QUARANTINE, RECONCILED, SIDES
-from tieout.operators.frames import suffixed, union_all
+from tieout.operators.frames import suffixed, union_all, with_computed
 from tieout.operators.validation import check_keys, pairable_rows, parse_values, split_by_key
 from tieout.spec import ReconSpec, Run
 
@@ -43,7 +43,7 @@ def compared_pairs(feed_a: DataFrame, feed_b: DataFrame, spec: ReconSpec) -> Dat
     """The outcome rows of ``reconcile`` that are not quarantined, without building the others."""
     pairs = pair_feeds(pairable_rows(feed_a, spec), pairable_rows(feed_b, spec), how="inner")
     valid = parse_values(pairs, spec.fields, SIDE_SUFFIXES).where(all_in_domain(spec.fields, SIDE_SUFFIXES))
-    return valid.withColumns({"target": F.lit(RECONCILED), "outcome": pair_status(spec.fields)})
+    return with_computed(valid, {"outcome": pair_status(spec.fields)}).withColumn("target", F.lit(RECONCILED))
 
 
 def orphans(feed_a: DataFrame, feed_b: DataFrame, spec: ReconSpec) -> DataFrame:
@@ -60,7 +60,7 @@ def pair_feeds(
     pairable_a: DataFrame, pairable_b: DataFrame, how: str = "full", within: Sequence[str] = ()
 ) -> DataFrame:
     """Join pairable rows on their typed key. Both sides are already sorted by it, hence the hint."""
-    same_key = F.expr(" AND ".join(f"{name}_a = {name}_b" for name in (*within, "slot")))
+    same_key = F.expr(" AND ".join(f"{name}_a = {name}_b" for name in ("slot", *within)))
     pairs = suffixed(pairable_a, "a").hint("merge").join(suffixed(pairable_b, "b"), same_key, how)
     for name in within:
         pairs = pairs.withColumn(name, F.coalesce(f"{name}_a", f"{name}_b")).drop(f"{name}_a", f"{name}_b")
@@ -102,10 +102,11 @@ def judge_values(pairs: DataFrame, spec: ReconSpec, earlier_issue: Column | None
         issue = F.coalesce(earlier_issue, issue)
     verdict = {
         "target": F.expr(f"IF(issue IS NULL, '{RECONCILED}', '{QUARANTINE}')"),
-        "outcome": F.coalesce("issue.reason", pair_status(spec.fields)),
+        "outcome": F.coalesce("issue.reason", "compared"),
         "reason_column": F.col("issue.column"),
     }
-    return pairs.withColumn("issue", issue).withColumns(verdict).drop("issue")
+    examined = with_computed(pairs, {"issue": issue, "compared": pair_status(spec.fields)})
+    return with_computed(examined, verdict).drop("issue", "compared")
 
 
 def stamp_run(rows: DataFrame, run: Run) -> DataFrame:

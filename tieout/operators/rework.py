@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.labels import DUPLICATE_ID, MISSING, MISSING_IN_A, RECONCILED, SIDES, UNPARSEABLE
-from tieout.operators.corrections import TRADE, with_trade
+from tieout.operators.frames import with_computed
 from tieout.operators.reconciliation import SIDE_SUFFIXES, judge_values, side_columns
-from tieout.operators.skew import salted_join
-from tieout.operators.validation import parse_values
+from tieout.operators.skew import salted_join, with_key_in
+from tieout.operators.validation import TRADE, parse_values, with_trade
 from tieout.spec import INTEGER, MONEY, TIMESTAMP, FieldSpec, ReconSpec
 
 STILL_OPEN = "STILL_OPEN"
@@ -34,7 +34,7 @@ def settle_orphans(quarantine: DataFrame, feeds: DataFrame, spec: ReconSpec) ->
     waiting = with_trade(quarantine.where(F.col("reason").isin(*MISSING)), spec)
     waiting = waiting.withColumn("side", F.expr(f"IF(reason = '{MISSING_IN_A}', 'a', 'b')"))
     awaited = ["side", TRADE]
-    came = salted_join(with_trade(feeds, spec), waiting.select(awaited).distinct(), awaited, "left_semi")
+    came = with_key_in(with_trade(feeds, spec), waiting.select(awaited))
     arrivals = came.groupBy(awaited).agg(
         F.count("*").alias("arrivals"),
         F.min("received_at").alias("first_received"),
@@ -46,7 +46,10 @@ def settle_orphans(quarantine: DataFrame, feeds: DataFrame, spec: ReconSpec) ->
         for side in SIDES
     ]
     pairs = salted_join(waiting, arrivals, awaited, "left").selectExpr(
-        f"struct({', '.join(quarantine.columns)}) AS stored", "coalesce(arrivals, 0) AS arrivals", "first_received", *texts
+        f"struct({', '.join(quarantine.columns)}) AS stored",
+        "coalesce(arrivals, 0) AS arrivals",
+        "first_received",
+        *texts,
     )
     return judge_values(parse_values(pairs, spec.fields, SIDE_SUFFIXES), spec).selectExpr(
         "stored.*",
@@ -70,11 +73,10 @@ def repair_pairs(quarantine: DataFrame, spec: ReconSpec) -> DataFrame:
     text parse, and whether the pair is ``released``.
     """
     fields = {field.name + suffix: field for field in spec.fields for suffix in SIDE_SUFFIXES}
-    rewritten = with_trade(quarantine.where(is_repairable(spec)), spec).select(
-        F.struct(*quarantine.columns).alias("stored"),
-        F.col(TRADE).alias(f"{spec.key.name}_a"),
-        *[_rewritten(field, name).alias(f"raw_{name}") for name, field in fields.items()],
+    held = with_trade(quarantine.where(is_repairable(spec)), spec).select(
+        F.struct(*quarantine.columns).alias("stored"), F.col(TRADE).alias(f"{spec.key.name}_a")
     )
+    rewritten = with_computed(held, {f"raw_{name}": _rewritten(fields[name], f"stored.{name}") for name in fields})
     repaired = [f"int({name} IS NOT NULL AND raw_{name} <> stored.{name})" for name in side_columns(spec)]
     judged = judge_values(parse_values(rewritten, spec.fields, SIDE_SUFFIXES), spec)
     return judged.selectExpr("*", f"{' + '.join(repaired)} AS repairs", f"target = '{RECONCILED}' AS released")

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.sources.scratch import materialize_counting
 from tieout.spec import FieldSpec
 
 SAMPLE_SHARE = 0.01
@@ -19,7 +20,8 @@ MAX_SALTS = 4_096
 # Bounds the broadcast. A key beyond the hottest 10,000 holds at most about 1/10,000 of the rows,
 # which the ordinary shuffle handles.
 MAX_HOT_KEYS = 10_000
-MAX_BROADCAST_IDS = 1_000_000
+# A table of a few numbers per row is broadcast up to this many rows: some tens of megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -81,12 +83,24 @@ def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     return spread.join(repeated, [*keys, "salt"], how).drop("salt")
 
 
-def join_per_id(rows: DataFrame, per_id: DataFrame, field: FieldSpec, how: str = "inner") -> DataFrame:
-    """Join a table with one narrow row per valid value of an id field, such as a card or merchant.
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, size: int) -> DataFrame:
+    """Join a ``lookup`` that is known to have at most ``size`` narrow rows.
 
-    The field's range bounds that table. It is broadcast if the range is small, and salted otherwise.
+    A small one is broadcast, so that ``rows`` are not shuffled at all. A large one is salted.
     """
-    bounded = field.minimum is not None and field.maximum is not None
-    if bounded and field.maximum - field.minimum < MAX_BROADCAST_IDS:
-        return rows.join(F.broadcast(per_id), field.name, how)
-    return salted_join(rows, per_id, [field.name], how)
+    if size <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
+
+
+def with_key_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` that equal some row of ``wanted`` in all of its columns."""
+    keys, size = materialize_counting(wanted.distinct(), "wanted-keys")
+    return lookup_join(rows, keys, keys.columns, "left_semi", size=size)
+
+
+def join_per_id(rows: DataFrame, per_id: DataFrame, field: FieldSpec, how: str = "inner") -> DataFrame:
+    """Join a table with one narrow row per valid value of an id field, whose range thus bounds it."""
+    if field.minimum is None or field.maximum is None:
+        return salted_join(rows, per_id, [field.name], how)
+    return lookup_join(rows, per_id, [field.name], how, size=field.maximum - field.minimum + 1)

@@ -70,7 +70,10 @@ def delivery_outages(feeds: DataFrame, source: DataFrame, spec: ReconSpec, short
     key = spec.key.name
     booked = parse_feed(source, spec.pick(key, "date")).where(in_domain(spec.key))
     mentions = union_all(
-        [booked.select(key, if_valid(spec["date"]).alias("date")), valid_rows(feeds, [spec.key], ["side"]).select(key, "side")]
+        [
+            booked.select(key, if_valid(spec["date"]).alias("date")),
+            valid_rows(feeds, [spec.key], ["side"]).select(key, "side"),
+        ]
     )
     line = (
         mentions.groupBy(key)
@@ -127,7 +130,9 @@ def amount_outliers(feeds: DataFrame, limits: DataFrame, spec: ReconSpec) -> Dat
     return limited.where("abs(amount) > limit_usd").select(*columns, "limit_usd")
 
 
-def _with_source(pairs: DataFrame, source: DataFrame, spec: ReconSpec, how: str, keep: tuple[str, ...] = ()) -> DataFrame:
+def _with_source(
+    pairs: DataFrame, source: DataFrame, spec: ReconSpec, how: str, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Join the one source row with a pair's id. The pairs stay where pairing has put them."""
     unique = pairable_rows(source, spec.by_value(), keep)
     return pairs.hint("merge").join(unique, F.expr("slot_a = slot"), how)

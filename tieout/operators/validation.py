@@ -6,16 +6,22 @@ A parsed feed keeps each value twice: as it came in ``raw_<name>`` and typed in
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.values import all_in_domain, first_issue, issue_of, parse
+from tieout.functions.values import all_in_domain, first_issue, if_valid, issue_of, parse
 from tieout.labels import DUPLICATE_ID
 from tieout.operators.frames import with_computed
 from tieout.operators.skew import hot_keys, scatter
 from tieout.spec import FieldSpec, ReconSpec, require_columns
 
+# The column that holds a row's typed id if that is valid, and null otherwise.
+TRADE = "trade"
+
+_VALUES_PER_STEP = 6
+
 
 def raw_values(feed: DataFrame, fields: Sequence[FieldSpec], keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns and each field as ``raw_<name>``. Empty text becomes null, as in CSV."""
@@ -33,9 +39,11 @@ def empty_as_null(rows: DataFrame, skip: Sequence[str] = ()) -> DataFrame:
 def parse_values(rows: DataFrame, fields: Sequence[FieldSpec], suffixes: Sequence[str] = ("",)) -> DataFrame:
     """Add the typed column ``<name><suffix>`` for each ``raw_<name><suffix>``."""
     stored_as = dict(rows.dtypes)
-    named = {field.name + suffix: field for field in fields for suffix in suffixes}
+    named = {field.name + suffix: field for suffix in suffixes for field in fields}
     typed = {name: parse(field, F.col(f"raw_{name}"), stored_as[f"raw_{name}"]) for name, field in named.items()}
-    return with_computed(rows, typed)
+    for step in batched(typed.items(), _VALUES_PER_STEP):
+        rows = with_computed(rows, dict(step))
+    return rows
 
 
 def parse_feed(feed: DataFrame, fields: Sequence[FieldSpec], keep: Sequence[str] = ()) -> DataFrame:
@@ -48,12 +56,19 @@ def valid_rows(feed: DataFrame, fields: Sequence[FieldSpec], keep: Sequence[str]
     return parse_feed(feed, fields, keep).where(all_in_domain(fields))
 
 
+def with_trade(rows: DataFrame, spec: ReconSpec) -> DataFrame:
+    """Add ``trade``, the typed id if it is valid, and leave all other columns as they are."""
+    key = spec.key.name
+    typed = with_computed(rows, {f"{key}_typed": parse(spec.key, F.col(key), dict(rows.dtypes)[key])})
+    return typed.select(*rows.columns, if_valid(spec.key, "_typed").alias(TRADE))
+
+
 def check_keys(feed: DataFrame, spec: ReconSpec, keep: Sequence[str] = (), within: Sequence[str] = ()) -> DataFrame:
     """Every row with its raw values, its typed key and ``key_issue``, which is null if it can pair.
 
     ``key_issue`` is the key's own issue, else ``DUPLICATE_ID`` for every copy of a key that repeats
-    among rows equal in the ``within`` columns. Rows come back partitioned and sorted by ``within``
-    and ``slot``, which is the typed key of a pairable row, so joining on it needs no second shuffle.
+    among rows equal in the ``within`` columns. Rows come back partitioned and sorted by ``slot``,
+    the typed key of a pairable row, and by ``within``, so joining on those needs no second shuffle.
     """
     return _flag_duplicates(_prejudged(feed, spec, keep, within), spec, within)
 
@@ -104,6 +119,6 @@ def _flag_duplicates(rows: DataFrame, spec: ReconSpec, within: Sequence[str]) ->
     """Bring the copies of each undecided key together. Rows already judged are scattered instead."""
     anywhere = scatter([f"raw_{name}" for name in spec.names])
     slot = F.coalesce(F.expr(f"IF(key_issue IS NULL, {spec.key.name}, NULL)"), anywhere)
-    copies = F.count("*").over(Window.partitionBy(*within, "slot", _identity(spec)))
-    routed = rows.withColumn("slot", slot).repartition(*within, "slot")
+    copies = F.count("*").over(Window.partitionBy("slot", *within, _identity(spec)))
+    routed = rows.withColumn("slot", slot).repartition("slot", *within)
     return routed.withColumn("key_issue", F.coalesce("key_issue", F.when(copies > 1, DUPLICATE_ID)))

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta, timezone
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,23 +55,26 @@ class DailyRuns:
         """Run the unfinished days from ``first`` to ``last``, or all of them ``again``; return those run.
 
         Many days share one scan, shuffle and write. They are recorded as finished when that job is
-        done, so a stopped backfill loses the work of one job at most.
+        done, so a stopped backfill loses the work of one job at most. Days without rows need no job.
         """
         finished = self.finished_days()
         calendar = (first + timedelta(offset) for offset in range((last - first).days + 1))
         due = [day for day in calendar if again or day not in finished]
-        for start in range(0, len(due), days_per_job):
-            days = due[start : start + days_per_job]
+        if not due:
+            return []
+        for days in batched(self._days_with_rows(feed_a, feed_b, due), days_per_job):
             self._record_finished(finished.difference(days))
             self._run_days(feed_a, feed_b, days)
             finished.update(days)
             self._record_finished(finished)
+        self._record_finished(finished.union(due))
         return due
 
     def outcome_counts(self) -> DataFrame:
         """The stored rows per day and outcome."""
         outcomes = union_all(
-            self.table(target).read().selectExpr(RUN_DAY, f"{LABEL_COLUMN[target]} AS outcome", "run_id") for target in TARGETS
+            self.table(target).read().selectExpr(RUN_DAY, f"{LABEL_COLUMN[target]} AS outcome", "run_id")
+            for target in TARGETS
         )
         return outcomes.groupBy(outcomes.columns).agg(F.count("*").alias("row_count"))
 
@@ -81,24 +85,30 @@ class DailyRuns:
     def _record_finished(self, days: set[date]) -> None:
         files.write_json(self.spark, self._record, sorted(map(date.isoformat, days)))
 
+    def _days_with_rows(self, feed_a: DataFrame, feed_b: DataFrame, due: Sequence[date]) -> list[date]:
+        """The due days on which something arrived, or for which an earlier run has stored something."""
+        arrivals = [_received_between(feed, due[0], due[-1]) for feed in (feed_a, feed_b)]
+        stored = [self.table(target).read().where(F.col(RUN_DAY).between(due[0], due[-1])) for target in TARGETS]
+        days = self.table(RECONCILED).partitions_of(union_all(rows.select(RUN_DAY) for rows in (*arrivals, *stored)))
+        return [day for day in due if day in days]
+
     def _run_days(self, feed_a: DataFrame, feed_b: DataFrame, days: Sequence[date]) -> None:
         spec = self.spec.at(FromColumn("loaded_at"))
-        outcomes = reconcile(_received_on(feed_a, days), _received_on(feed_b, days), spec, within=["loaded_at"])
+        wanted, run_time = self.table(RECONCILED).within(days), utc_midnight(F.date_add(RUN_DAY, 1))
+        arrivals = [_received_between(feed, days[0], days[-1]).where(wanted) for feed in (feed_a, feed_b)]
+        outcomes = reconcile(*[rows.withColumn("loaded_at", run_time) for rows in arrivals], spec, within=["loaded_at"])
         next_day = utc_day("loaded_at")
         stamp = {"run_id": F.date_format(next_day, "yyyyMMdd'T000000Z'"), RUN_DAY: F.date_sub(next_day, 1)}
         with cached(without_unstored_values(outcomes, spec)) as shared:
             stamped, keep = shared.withColumns(stamp), [*STAMP_COLUMNS, RUN_DAY]
-            rows = {RECONCILED: reconciled_rows(stamped, spec, keep), QUARANTINE: quarantined_rows(stamped, spec, keep)}
-            concurrently(self.spark, *[partial(self.table(target).replace_partitions, days, rows[target]) for target in TARGETS])
-
+            concurrently(
+                self.spark,
+                partial(self.table(RECONCILED).replace_partitions, days, reconciled_rows(stamped, spec, keep)),
+                partial(self.table(QUARANTINE).replace_partitions, days, quarantined_rows(stamped, spec, keep)),
+            )
 
-def _received_on(feed: DataFrame, days: Sequence[date]) -> DataFrame:
-    """The rows of the given ascending days, each with the time of its run as ``loaded_at``.
 
-    The plain range on ``received_at`` is there for the scan, which can skip other days' data by it.
-    """
-    start, end = (datetime.combine(day, time(), timezone.utc) for day in (days[0], days[-1] + timedelta(1)))
-    in_range = feed.where((F.col("received_at") >= start) & (F.col("received_at") < end))
-    listed = ", ".join(f"DATE '{day}'" for day in days)
-    dated = in_range.withColumn(RUN_DAY, utc_day("received_at")).where(f"{RUN_DAY} IN ({listed})")
-    return dated.withColumn("loaded_at", utc_midnight(F.date_add(RUN_DAY, 1)))
+def _received_between(feed: DataFrame, first: date, last: date) -> DataFrame:
+    """The rows received in a range of days, with their ``run_day``. The scan can skip all other data."""
+    start, end = datetime.combine(first, time.min, timezone.utc), datetime.combine(last, time.max, timezone.utc)
+    return feed.where(F.col("received_at").between(start, end)).withColumn(RUN_DAY, utc_day("received_at"))

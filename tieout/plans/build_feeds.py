@@ -2,51 +2,38 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.fault_plan import TRADE_FAULTS, FaultPlan
-from tieout.operators.faults import fault_counts, inject_faults
+from tieout.operators.faults import assign_faults, fault_counts, inject_faults
 from tieout.operators.frames import one_row_each, record
 from tieout.session import concurrently
-from tieout.sources.feeds import read_feed, write_feed
+from tieout.sources.feeds import FeedPaths, read_feed, write_feed
 from tieout.sources.manifest import read_manifest, write_manifest
 from tieout.spec import TRADES, ReconSpec
 
 
-@dataclass(frozen=True)
-class FeedPaths:
-    """Where the two CSV feeds lie, and their manifest if they have one."""
-
-    feed_a: str
-    feed_b: str
-    manifest: str | None = None
-
-    @classmethod
-    def under(cls, root: str) -> FeedPaths:
-        return cls(f"{root}/feed_a", f"{root}/feed_b", f"{root}/manifest.json")
-
-
 def build_feeds(
-    spark: SparkSession,
-    source_path: str,
-    feeds: FeedPaths,
-    plan: FaultPlan = TRADE_FAULTS,
-    spec: ReconSpec = TRADES,
-    multiline: bool = True,
+    spark: SparkSession, source_path: str, feeds: FeedPaths, plan: FaultPlan = TRADE_FAULTS, spec: ReconSpec = TRADES
 ) -> DataFrame:
     """Write the source unchanged as feed A, with faults as feed B, and the manifest of those faults.
 
-    Returns feed B with its ground truth, ``source_id`` and ``fault``, which the files do not hold.
+    The faults are counted while feed A is being written, and the manifest comes last. Returns feed B
+    with its ground truth, ``source_id`` and ``fault``, which the files do not hold.
     """
-    source = read_feed(spark, source_path, spec.names, multiline)
+    source = read_feed(spark, source_path, spec.names)
+    drawn = Observation()
+    tallies = [F.expr(f"count_if(fault = '{fault}') AS {fault}") for fault in plan.weights]
+    clean = assign_faults(source, plan, spec).observe(drawn, *tallies)
     labelled = inject_faults(source, plan, spec)
-    outputs = [lambda: write_feed(source, feeds.feed_a), lambda: write_feed(labelled.select(spec.names), feeds.feed_b)]
+    concurrently(
+        spark,
+        lambda: write_feed(clean.select(spec.names), feeds.feed_a),
+        lambda: write_feed(labelled.select(spec.names), feeds.feed_b),
+    )
     if feeds.manifest:
-        outputs.append(lambda: record_faults(source, feeds.manifest, plan, spec))
-    concurrently(spark, *outputs)
+        write_manifest(spark, feeds.manifest, plan, drawn.get)
     return labelled
 
 

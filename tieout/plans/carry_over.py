@@ -13,11 +13,11 @@ from tieout.labels import QUARANTINE, RECONCILED
 from tieout.operators.frames import union_all
 from tieout.operators.reconciliation import reconciled_rows, stamp_run
 from tieout.operators.rework import STILL_OPEN, is_repairable, repair_pairs, settle_orphans
-from tieout.operators.skew import salted_join
+from tieout.operators.skew import lookup_join
 from tieout.session import concurrently
-from tieout.sources.parquet import PartitionedTable, write_parquet
+from tieout.sources.parquet import Partition, PartitionedTable, write_parquet
 from tieout.sources.results import StoredResults, result_schema
-from tieout.sources.scratch import materialize
+from tieout.sources.scratch import materialize, materialize_counting
 from tieout.sources.warehouse import MONTH_COLUMN
 from tieout.spec import TRADES, ReconSpec, Run
 
@@ -47,26 +47,36 @@ class ReconciledHistory:
         Returns the table afterwards with each row's ``origin``: ``KEPT``, ``REPLACED`` or ``INSERTED``.
         """
         table = self._table
-        incoming = materialize(_with_month(reconciled), "incoming-pairs")
+        incoming, size = materialize_counting(_with_month(reconciled), "incoming-pairs")
         ids = incoming.select("id").distinct()
-        outgoing = materialize(salted_join(table.read(), ids, ["id"], "left_semi"), "outgoing-pairs")
-        changed = table.partitions_of(_differences(incoming, outgoing))
-        kept = salted_join(table.read(changed), ids, ["id"], "left_anti")
+        restated = lookup_join(table.read(), ids, ["id"], "left_semi", size=size)
+        outgoing, leaving = materialize_counting(restated, "outgoing-pairs")
+        changed = _changed_months(table, incoming, outgoing)
+        kept = lookup_join(table.read(changed), outgoing.select("id").distinct(), ["id"], "left_anti", size=leaving)
         table.replace_partitions(changed, kept.unionByName(incoming.where(table.within(changed))))
 
-        mentions = union_all([incoming.selectExpr("id", "false AS stored"), outgoing.selectExpr("id", "true AS stored")])
+        mentions = union_all([incoming.select("id"), outgoing.selectExpr("id", "true AS stored")])
         origins = mentions.groupBy("id").agg(F.expr("IF(bool_or(stored), 'REPLACED', 'INSERTED') AS origin"))
-        return salted_join(self.read(), origins, ["id"], "left").fillna({"origin": "KEPT"})
+        return lookup_join(self.read(), origins, ["id"], "left", size=size).fillna({"origin": "KEPT"})
 
 
 def _with_month(reconciled: DataFrame) -> DataFrame:
     return reconciled.withColumn(MONTH_COLUMN, utc_month("date_a"))
 
 
-def _differences(incoming: DataFrame, outgoing: DataFrame) -> DataFrame:
-    """The rows that the two frames hold a different number of times."""
-    moves = union_all([incoming.withColumn("move", F.lit(1)), outgoing.withColumn("move", F.lit(-1))])
-    return moves.groupBy(incoming.columns).agg(F.sum("move").alias("net")).where("net <> 0")
+def _changed_months(table: PartitionedTable, incoming: DataFrame, outgoing: DataFrame) -> set[Partition]:
+    """The months in which the rows that come are not the very rows that go.
+
+    Row counts settle this for most months. Only where they are equal are the rows compared.
+    """
+    coming, going = table.partitions_of(incoming), table.partitions_of(outgoing)
+    level = {month for month in coming if coming[month] == going[month]}
+    changed = {*coming, *going} - level
+    if level:
+        moves = union_all([incoming.withColumn("move", F.lit(1)), outgoing.withColumn("move", F.lit(-1))])
+        net = moves.where(table.within(level)).groupBy(incoming.columns).agg(F.sum("move").alias("net"))
+        changed.update(table.partitions_of(net.where("net <> 0")))
+    return changed
 
 
 def clear_orphans(quarantine: DataFrame, feeds: DataFrame, still_open_path: str, spec: ReconSpec) -> DataFrame:

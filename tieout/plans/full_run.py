@@ -9,10 +9,11 @@ from typing import Any
 
 from tieout.fault_plan import TRADE_FAULTS, FaultPlan
 from tieout.labels import QUARANTINE, RECONCILED, TARGETS
-from tieout.plans.build_feeds import FeedPaths, build_feeds
+from tieout.plans.build_feeds import build_feeds
 from tieout.plans.publish import load_results
 from tieout.plans.reconcile import CountCheck, reconcile_files, verify_counts
 from tieout.sources import files
+from tieout.sources.feeds import FeedPaths
 from tieout.sources.results import StoredResults
 from tieout.sources.warehouse import Warehouse
 from tieout.spec import Run
@@ -43,7 +44,6 @@ class FullRun:
     warehouse: Warehouse
     source_path: str | None = None
     plan: FaultPlan = TRADE_FAULTS
-    multiline: bool = True
 
     @property
     def results(self) -> StoredResults:
@@ -55,7 +55,7 @@ class FullRun:
         started = Run(self._once("start", (run or Run()).started_at.isoformat))
         actions = {
             "build": self._build,
-            "reconcile": partial(reconcile_files, self.feeds, self.results, started, multiline=self.multiline),
+            "reconcile": partial(reconcile_files, self.feeds, self.results, started),
             "check": lambda: vars(verify_counts(self.results, self.feeds.manifest)),
             "load_reconciled": partial(self._load, RECONCILED),
             "load_quarantine": partial(self._load, QUARANTINE),
@@ -70,7 +70,7 @@ class FullRun:
     def _build(self) -> None:
         if self.source_path:
             spark, spec = self.warehouse.spark, self.warehouse.spec
-            build_feeds(spark, self.source_path, self.feeds, self.plan, spec, self.multiline)
+            build_feeds(spark, self.source_path, self.feeds, self.plan, spec)
 
     def _load(self, target: str) -> int:
         return load_results({target: self.results.path(target)}, self.warehouse)[target]

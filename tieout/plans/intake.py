@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tieout.operators.deliveries import landed_rows, rejected_files
+from tieout.operators.deliveries import header_positions, landed_rows, rejected_files
 from tieout.operators.source_checks import amount_outliers, merchant_limits
 from tieout.session import concurrently
 from tieout.sources.feeds import write_feed
 from tieout.sources.parquet import store, write_parquet
+from tieout.sources.scratch import materialize_counting
 from tieout.spec import TRADES, ReconSpec
 
 
@@ -17,11 +18,12 @@ def land_deliveries(lines: DataFrame, feed_path: str, rejects_path: str, spec: R
 
     Returns the feed's rows with the file and line that each came from.
     """
-    rows = landed_rows(lines, spec.names)
+    headers, files = materialize_counting(header_positions(lines, spec.names), "headers")
+    rows = landed_rows(lines, headers, spec.names, files)
     concurrently(
         lines.sparkSession,
         lambda: write_feed(rows.select(spec.names), feed_path),
-        lambda: write_parquet(rejected_files(lines, spec.names), rejects_path),
+        lambda: write_parquet(rejected_files(lines, headers, spec.names), rejects_path),
     )
     return rows
 

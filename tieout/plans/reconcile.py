@@ -17,9 +17,8 @@ from tieout.operators.reconciliation import (
     stamp_run,
     without_unstored_values,
 )
-from tieout.plans.build_feeds import FeedPaths
 from tieout.session import cached, concurrently
-from tieout.sources.feeds import read_feed
+from tieout.sources.feeds import FeedPaths, read_feed
 from tieout.sources.manifest import read_expected_counts
 from tieout.sources.parquet import write_parquet
 from tieout.sources.results import StoredResults
@@ -43,6 +42,10 @@ class CountCheck:
     def mismatches(self) -> list[tuple[str, int, int]]:
         return [(outcome, found, wanted) for outcome, found, wanted in self.rows if self.expected and found != wanted]
 
+    def __str__(self) -> str:
+        line = "{0}: {1} rows, {2} expected" if self.expected else "{0}: {1} rows"
+        return "\n".join(line.format(*row) for row in self.rows)
+
 
 class CountMismatchError(RuntimeError):
     """The stored results differ from the manifest. ``check`` holds the whole comparison."""
@@ -53,12 +56,10 @@ class CountMismatchError(RuntimeError):
         self.check = check
 
 
-def reconcile_files(
-    feeds: FeedPaths, results: StoredResults, run: Run, ledger_path: str | None = None, multiline: bool = True
-) -> None:
+def reconcile_files(feeds: FeedPaths, results: StoredResults, run: Run, ledger_path: str | None = None) -> None:
     """Read both feeds as text, reconcile them as of the run's time, and store the results."""
     spec = results.spec.at(run.started_at)
-    feed_a, feed_b = (read_feed(results.spark, path, spec.names, multiline) for path in (feeds.feed_a, feeds.feed_b))
+    feed_a, feed_b = (read_feed(results.spark, path, spec.names) for path in (feeds.feed_a, feeds.feed_b))
     store_outcomes(reconcile(feed_a, feed_b, spec), results, run, ledger_path)
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +15,12 @@ from tieout.functions.values import if_valid
 from tieout.labels import LABEL_COLUMN, QUARANTINE, RECONCILED, SIDES, TARGETS
 from tieout.operators.corrections import (
     CORRECTION_COLUMNS,
-    TRADE,
     apply_corrections,
     split_corrections,
     standing_rows,
     uncorrected_state,
 )
-from tieout.operators.frames import union_all
+from tieout.operators.frames import each_side, union_all
 from tieout.operators.reconciliation import (
     STAMP_COLUMNS,
     quarantined_rows,
@@ -28,39 +29,52 @@ from tieout.operators.reconciliation import (
     stamp_run,
     without_unstored_values,
 )
-from tieout.operators.skew import salted_join
+from tieout.operators.skew import lookup_join
+from tieout.operators.validation import TRADE
 from tieout.session import cached, concurrently
+from tieout.sources import files
 from tieout.sources.parquet import PartitionedTable, read_or_empty, write_parquet
-from tieout.sources.results import result_schema
-from tieout.sources.scratch import materialize
+from tieout.sources.results import result_columns
+from tieout.sources.scratch import materialize, materialize_counting
+from tieout.sources.stripes import STRIPE, Stripes
 from tieout.spec import TRADES, ReconSpec, Run
 
-STRIPE = "stripe"
-
 
 @dataclass(frozen=True)
-class Stripes:
-    """How a table is partitioned by trade: runs of ``width`` ids are dealt out to ``count`` stripes.
+class _StripedStore:
+    """Tables under ``root`` that are partitioned by trade.
 
-    Ids rise with time, so a change to recent trades touches few stripes. Choose a ``count`` that
-    leaves some gigabytes per stripe, and keep both numbers for the life of a table.
+    ``stripes`` counts only while they are new. Without it, a load fits the stripes to its feeds.
     """
 
-    count: int = 8
-    width: int = 16_384
+    spark: SparkSession
+    root: str
+    spec: ReconSpec = TRADES
+    stripes: Stripes | None = None
 
-    def of(self, trade: str = TRADE) -> Column:
-        return F.expr(f"int(pmod({trade} DIV {self.width}, {self.count}))")
+    @cached_property
+    def stripe(self) -> Column:
+        """The partition of a row's ``trade``."""
+        return (self.stripes or Stripes()).kept_at(self.spark, self.root).of(TRADE)
 
+    def is_loaded(self) -> bool:
+        return bool(files.read_progress(self.spark, f"{self.root}/loaded.json"))
 
-@dataclass(frozen=True)
-class CorrectedFeeds:
-    """Both feeds, stored under ``root``, with the corrections merged so far and those rejected."""
+    @contextmanager
+    def _loading(self, feeds: DataFrame) -> Iterator[None]:
+        files.write_json(self.spark, f"{self.root}/loaded.json", False)
+        (self.stripes or Stripes.fitted(feeds, self.spec)).kept_at(self.spark, self.root)
+        yield
+        files.write_json(self.spark, f"{self.root}/loaded.json", True)
 
-    spark: SparkSession
-    root: str
-    spec: ReconSpec = TRADES
-    stripes: Stripes = Stripes()
+    def _striped_table(self, name: str, columns: Mapping[str, str]) -> PartitionedTable:
+        declared = {**columns, TRADE: "bigint", STRIPE: "int"}
+        schema = StructType.fromDDL(", ".join(map(" ".join, declared.items())))
+        return PartitionedTable(self.spark, f"{self.root}/{name}", schema, STRIPE)
+
+
+class CorrectedFeeds(_StripedStore):
+    """Both feeds, stored with the corrections merged so far and with those rejected."""
 
     @property
     def rejects_path(self) -> str:
@@ -68,13 +82,13 @@ class CorrectedFeeds:
 
     @property
     def _table(self) -> PartitionedTable:
-        columns = {**dict.fromkeys(["side", *self.spec.names], "string"), TRADE: "bigint", **CORRECTION_COLUMNS, STRIPE: "int"}
-        schema = StructType.fromDDL(", ".join(f"{name} {sql_type}" for name, sql_type in columns.items()))
-        return PartitionedTable(self.spark, f"{self.root}/feeds", schema, STRIPE)
+        texts = dict.fromkeys(["side", *self.spec.names], "string")
+        return self._striped_table("feeds", {**texts, **CORRECTION_COLUMNS})
 
     def load(self, feeds: DataFrame) -> None:
         """Start over from the result of ``both_sides``."""
-        self._table.overwrite(uncorrected_state(feeds, self.spec).withColumn(STRIPE, self.stripes.of()))
+        with self._loading(feeds):
+            self._table.overwrite(uncorrected_state(feeds, self.spec).withColumn(STRIPE, self.stripe))
 
     def merge(self, corrections: DataFrame) -> None:
         """Merge one batch. Batches may come in any order, and more than once."""
@@ -86,46 +100,41 @@ class CorrectedFeeds:
         return standing_rows(self._table.read()).select("side", *self.spec.names, "correction_id")
 
     def _apply(self, usable: DataFrame) -> None:
-        table, striped = self._table, usable.withColumn(STRIPE, self.stripes.of())
+        table, striped = self._table, usable.withColumn(STRIPE, self.stripe)
         touched = table.partitions_of(striped)
-        table.replace_partitions(touched, apply_corrections(table.read(touched), striped))
+        table.replace_partitions(touched, apply_corrections(table.read(touched), striped, touched.total()))
 
     def _reject(self, unusable: DataFrame) -> None:
         known = read_or_empty(self.spark, self.rejects_path, unusable.schema)
         write_parquet(unusable.distinct().join(known, "correction_id", "left_anti"), self.rejects_path, "append")
 
 
-@dataclass(frozen=True)
-class RevisableResults:
-    """The two result tables, stored under ``root`` so that the rows of single trades can be replaced.
+class RevisableResults(_StripedStore):
+    """The two result tables, stored so that the rows of single trades can be replaced.
 
     Beyond the usual columns they hold both id texts, the valid typed id as ``trade``, and the
     ``revision`` that wrote the row. Rows without a valid id have no trade and are never revised.
     """
 
-    spark: SparkSession
-    root: str
-    spec: ReconSpec = TRADES
-    stripes: Stripes = Stripes()
-
     def table(self, target: str) -> PartitionedTable:
-        extras = ", ".join(f"{text} string" for text in self._id_texts)
-        schema = f"{result_schema(target, self.spec)}, {extras}, {TRADE} bigint, revision bigint, {STRIPE} int"
-        return PartitionedTable(self.spark, f"{self.root}/{target}", StructType.fromDDL(schema), STRIPE)
+        extras = {**dict.fromkeys(self._id_texts, "string"), "revision": "bigint"}
+        return self._striped_table(target, {**result_columns(target, self.spec), **extras})
 
-    def load(self, outcomes: DataFrame, run: Run) -> None:
-        """Start over from the outcome rows of a full reconciliation, as revision 0."""
-        with cached(without_unstored_values(outcomes, self.spec)) as shared:
+    def load(self, feeds: DataFrame, run: Run) -> None:
+        """Start over from a full reconciliation of ``both_sides``, as revision 0."""
+        outcomes = reconcile(*each_side(feeds), self.spec.at(run.started_at))
+        with self._loading(feeds), cached(without_unstored_values(outcomes, self.spec)) as shared:
             for target, rows in self._rows(shared, run, 0).items():
                 self.table(target).overwrite(rows)
 
     def replace(self, trades: DataFrame, outcomes: DataFrame, run: Run, revision: int) -> None:
         """Drop all rows of the distinct ``trades`` from both tables, and add ``outcomes`` instead."""
-        stripes = self.table(RECONCILED).partitions_of(trades.withColumn(STRIPE, self._stripe(revision)))
+        stripes = self.table(RECONCILED).partitions_of(trades.withColumn(STRIPE, self._stripe_in(revision)))
 
         def swap(table: PartitionedTable, rows: DataFrame) -> None:
             revisable = table.read([stripe for stripe in stripes if stripe >= 0])
-            table.replace_partitions(stripes, salted_join(revisable, trades, [TRADE], "left_anti").unionByName(rows))
+            kept = lookup_join(revisable, trades, [TRADE], "left_anti", size=stripes.total())
+            table.replace_partitions(stripes, kept.unionByName(rows))
 
         with cached(without_unstored_values(outcomes, self.spec)) as shared:
             fresh = self._rows(shared, run, revision)
@@ -146,16 +155,19 @@ class RevisableResults:
     def _id_texts(self) -> list[str]:
         return [f"raw_{self.spec.key.name}_{side}" for side in SIDES]
 
-    def _stripe(self, revision: int) -> Column:
+    def _stripe_in(self, revision: int) -> Column:
         """Rows without a trade get a negative stripe per revision, so a repeat overwrites them."""
-        return F.coalesce(self.stripes.of(), F.lit(-1 - revision))
+        return F.coalesce(self.stripe, F.lit(-1 - revision))
 
     def _rows(self, outcomes: DataFrame, run: Run, revision: int) -> dict[str, DataFrame]:
         trade = F.coalesce(if_valid(self.spec.key, "_a"), if_valid(self.spec.key, "_b"))
         placed = stamp_run(outcomes, run).withColumns({TRADE: trade, "revision": F.lit(revision).cast("bigint")})
-        placed = placed.withColumn(STRIPE, self._stripe(revision))
+        placed = placed.withColumn(STRIPE, self._stripe_in(revision))
         keep = [*STAMP_COLUMNS, *self._id_texts, TRADE, "revision", STRIPE]
-        return {QUARANTINE: quarantined_rows(placed, self.spec, keep), RECONCILED: reconciled_rows(placed, self.spec, keep)}
+        return {
+            QUARANTINE: quarantined_rows(placed, self.spec, keep),
+            RECONCILED: reconciled_rows(placed, self.spec, keep),
+        }
 
 
 def reconcile_corrected_trades(
@@ -167,9 +179,8 @@ def reconcile_corrected_trades(
     of the trades that it mentions.
     """
     spec = results.spec.at(run.started_at)
-    usable, _ = split_corrections(corrections, spec)
-    trades = materialize(usable.select(TRADE).distinct(), "corrected-trades")
-    affected = salted_join(uncorrected_state(feeds, spec), trades, [TRADE], "left_semi")
-    corrected = materialize(standing_rows(apply_corrections(affected, usable)), "corrected-rows")
-    feed_a, feed_b = (corrected.where(F.col("side") == side) for side in SIDES)
-    results.replace(trades, reconcile(feed_a, feed_b, spec), run, revision)
+    usable, size = materialize_counting(split_corrections(corrections, spec)[0], "usable-corrections")
+    trades = usable.select(TRADE).distinct()
+    affected = lookup_join(uncorrected_state(feeds, spec), trades, [TRADE], "left_semi", size=size)
+    corrected = materialize(standing_rows(apply_corrections(affected, usable, size)), "corrected-rows")
+    results.replace(trades, reconcile(*each_side(corrected), spec), run, revision)

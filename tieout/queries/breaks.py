@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.operators import break_analysis
 from tieout.queries.tables import SPEC, read_table
+from tieout.spec import ReconSpec
 
 
 def daily_break_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,9 +14,9 @@ def daily_break_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return break_analysis.daily_break_trend(read_table(spark, data_dir, "prior_reconciled"))
 
 
-def break_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+def break_patterns(spark: SparkSession, data_dir: str, spec: ReconSpec = SPEC) -> DataFrame:
     """A likely cause for each difference: flipped sign, slipped point, swapped digits, wrong clock."""
-    return break_analysis.break_patterns(read_table(spark, data_dir, "prior_reconciled"), SPEC)
+    return break_analysis.break_patterns(read_table(spark, data_dir, "prior_reconciled"), spec)
 
 
 def exposure_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,16 +9,17 @@ from tieout.operators.reconciliation import outcome_ledger, reconcile
 from tieout.queries.tables import SPEC, read_both_sides, read_feeds, read_table
 from tieout.sources.parquet import store
 from tieout.sources.scratch import scratch_folder
+from tieout.spec import ReconSpec
 
 
-def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_gap_quantiles(spark: SparkSession, data_dir: str, spec: ReconSpec = SPEC) -> DataFrame:
     """How large the amount and date differences typically are, to guide tolerances."""
-    return estimates.gap_quantiles(read_table(spark, data_dir, "prior_reconciled"), SPEC)
+    return estimates.gap_quantiles(read_table(spark, data_dir, "prior_reconciled"), spec)
 
 
-def approx_feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_feed_overlap(spark: SparkSession, data_dir: str, spec: ReconSpec = SPEC) -> DataFrame:
     """How many ids each feed has and how many they share, from small stored summaries."""
-    sketches = estimates.id_sketches(read_both_sides(spark, data_dir), SPEC)
+    sketches = estimates.id_sketches(read_both_sides(spark, data_dir), spec)
     return estimates.feed_overlap(store(sketches, scratch_folder(spark, "id-sketches")))
 
 
@@ -27,11 +28,11 @@ def approx_break_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.break_hotspots(read_table(spark, data_dir, "prior_reconciled"))
 
 
-def sampled_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def sampled_outcome_counts(spark: SparkSession, data_dir: str, spec: ReconSpec = SPEC) -> DataFrame:
     """A preview of the run's outcome counts from a tenth of the trades."""
-    return estimates.sampled_outcome_counts(*read_feeds(spark, data_dir), SPEC)
+    return estimates.sampled_outcome_counts(*read_feeds(spark, data_dir), spec)
 
 
-def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_sample(spark: SparkSession, data_dir: str, spec: ReconSpec = SPEC) -> DataFrame:
     """An equal-sized random sample of every outcome for manual review, with weights."""
-    return estimates.audit_sample(outcome_ledger(reconcile(*read_feeds(spark, data_dir), SPEC), SPEC))
+    return estimates.audit_sample(outcome_ledger(reconcile(*read_feeds(spark, data_dir), spec), spec))

@@ -9,10 +9,11 @@ from tieout.functions.mutations import Blank, OtherId, Shift
 from tieout.labels import AMOUNT_BREAK, CLIENT_BREAK, DATE_BREAK, NULL_VALUE
 from tieout.operators.faults import detected_faults, detection_matrix
 from tieout.operators.frames import literal_table
-from tieout.plans.build_feeds import FeedPaths, build_feeds, manifest_report, record_faults
+from tieout.plans.build_feeds import build_feeds, manifest_report, record_faults
 from tieout.plans.full_run import FullRun
 from tieout.plans.reconcile import CountMismatchError
 from tieout.queries.tables import RUN, SPEC, export_source, new_warehouse, read_table
+from tieout.sources.feeds import FeedPaths
 from tieout.sources.scratch import scratch_folder
 from tieout.spec import INTEGER, MONEY, TIMESTAMP, FieldSpec, ReconSpec
 
@@ -54,6 +55,12 @@ def fault_detection_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return detection_matrix(detected_faults(source, TRADE_FAULTS, SPEC), TRADE_FAULTS)
 
 
+def remixed_fault_detection(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
+    """``fault_detection_matrix`` under a mix of faults drawn from a seed, to vary the test from run to run."""
+    plan = TRADE_FAULTS.adjusted(seed).remixed()
+    return detection_matrix(detected_faults(read_table(spark, data_dir, "source_txns"), plan, SPEC), plan)
+
+
 def orders_fault_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each row of a typed ``orders`` table, what was injected and what was detected."""
     detected = detected_faults(read_table(spark, data_dir, "orders"), ORDER_FAULTS, ORDERS)
@@ -69,4 +76,6 @@ def inject_reconcile_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     except CountMismatchError as failure:
         check, published = failure.check, False
     rows = [(outcome, found, expected, found != expected, published) for outcome, found, expected in check.rows]
-    return literal_table(spark, rows, "outcome string, found bigint, expected bigint, mismatch boolean, published boolean")
+    return literal_table(
+        spark, rows, "outcome string, found bigint, expected bigint, mismatch boolean, published boolean"
+    )

@@ -8,6 +8,7 @@ from tieout.operators import balances, feed_quality, source_checks, validation
 from tieout.plans.intake import land_deliveries, screen_amounts
 from tieout.queries.tables import SPEC, read_both_sides, read_table
 from tieout.sources.scratch import scratch_folder
+from tieout.spec import ReconSpec
 
 
 def ingest_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,59 +17,59 @@ def ingest_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_deliveries(read_table(spark, data_dir, "feed_lines"), f"{folder}/feed", f"{folder}/rejected_files")
 
 
-def validate_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_feeds(spark: SparkSession, data_dir: str, spec: ReconSpec = SPEC) -> DataFrame:
     """Every row typed, with its first issue and whether it can be paired."""
-    return validation.validate_feeds(read_both_sides(spark, data_dir), SPEC)
+    return validation.validate_feeds(read_both_sides(spark, data_dir), spec)
 
 
-def field_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+def field_issues(spark: SparkSession, data_dir: str, spec: ReconSpec = SPEC) -> DataFrame:
     """Every invalid value, so that a sender can fix its feed in one go."""
-    return feed_quality.field_issues(read_both_sides(spark, data_dir), SPEC)
+    return feed_quality.field_issues(read_both_sides(spark, data_dir), spec)
 
 
-def profile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_feeds(spark: SparkSession, data_dir: str, spec: ReconSpec = SPEC) -> DataFrame:
     """Issues, distinct values and extremes of each column of each feed."""
-    return feed_quality.profile_feeds(read_both_sides(spark, data_dir), SPEC)
+    return feed_quality.profile_feeds(read_both_sides(spark, data_dir), spec)
 
 
-def duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_ids(spark: SparkSession, data_dir: str, spec: ReconSpec = SPEC) -> DataFrame:
     """Repeated ids, telling plain resends from conflicting versions and other spellings."""
-    return feed_quality.duplicate_ids(read_both_sides(spark, data_dir), SPEC)
+    return feed_quality.duplicate_ids(read_both_sides(spark, data_dir), spec)
 
 
-def double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+def double_bookings(spark: SparkSession, data_dir: str, spec: ReconSpec = SPEC) -> DataFrame:
     """One purchase booked several times under different ids."""
-    return feed_quality.double_bookings(read_both_sides(spark, data_dir), SPEC)
+    return feed_quality.double_bookings(read_both_sides(spark, data_dir), spec)
 
 
-def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_lateness(spark: SparkSession, data_dir: str, spec: ReconSpec = SPEC) -> DataFrame:
     """How late each side delivers, day by day, to choose how long to wait for a counterpart."""
-    return feed_quality.delivery_lateness(read_both_sides(spark, data_dir), SPEC)
+    return feed_quality.delivery_lateness(read_both_sides(spark, data_dir), spec)
 
 
-def delivery_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_outages(spark: SparkSession, data_dir: str, spec: ReconSpec = SPEC) -> DataFrame:
     """Stretches of the book of record that a feed never delivered, to ask for each as one range."""
     source = read_table(spark, data_dir, "source_txns")
-    return source_checks.delivery_outages(read_both_sides(spark, data_dir), source, SPEC)
+    return source_checks.delivery_outages(read_both_sides(spark, data_dir), source, spec)
 
 
-def card_owner_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_owner_conflicts(spark: SparkSession, data_dir: str, spec: ReconSpec = SPEC) -> DataFrame:
     """Cards booked to someone other than their owner in the book of record."""
     source = read_table(spark, data_dir, "source_txns")
-    return source_checks.card_owner_conflicts(read_both_sides(spark, data_dir), source, SPEC)
+    return source_checks.card_owner_conflicts(read_both_sides(spark, data_dir), source, spec)
 
 
-def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_outliers(spark: SparkSession, data_dir: str, spec: ReconSpec = SPEC) -> DataFrame:
     """Likely keying errors: amounts far above what is usual for their merchant."""
     source = read_table(spark, data_dir, "source_txns")
-    return screen_amounts(read_both_sides(spark, data_dir), source, scratch_folder(spark, "merchant-limits"), SPEC)
+    return screen_amounts(read_both_sides(spark, data_dir), source, scratch_folder(spark, "merchant-limits"), spec)
 
 
-def reconcile_without_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_without_ids(spark: SparkSession, data_dir: str, spec: ReconSpec = SPEC) -> DataFrame:
     """The feeds compared by content alone, for when the sides share no reliable id."""
-    return balances.content_differences(read_both_sides(spark, data_dir), SPEC)
+    return balances.content_differences(read_both_sides(spark, data_dir), spec)
 
 
-def client_position_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_position_gaps(spark: SparkSession, data_dir: str, spec: ReconSpec = SPEC) -> DataFrame:
     """Each client's daily net amount on both sides, and the gap that builds up."""
-    return balances.position_gaps(read_both_sides(spark, data_dir), SPEC)
+    return balances.position_gaps(read_both_sides(spark, data_dir), spec)

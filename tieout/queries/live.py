@@ -11,6 +11,7 @@ from tieout.plans.revisions import RevisableResults
 from tieout.queries.tables import RUN, SPEC, read_table
 from tieout.sources.results import result_schema
 from tieout.sources.scratch import scratch_folder
+from tieout.sources.stripes import Stripes
 from tieout.streaming import intake, monitoring, pairing
 from tieout.streaming.replay import replay
 from tieout.streaming.runtime import Inbox, StreamJob
@@ -21,7 +22,8 @@ def stream_validate_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     job, tables = _landing(spark, data_dir, "b", file_format="csv")
     replay(tables, lambda feed: intake.start_validation(feed, "b", job, SPEC))
     accepted, rejected = (
-        spark.read.parquet(job.path(target)).withColumn("target", F.lit(target)) for target in (intake.ACCEPTED, QUARANTINE)
+        spark.read.parquet(job.path(target)).withColumn("target", F.lit(target))
+        for target in (intake.ACCEPTED, QUARANTINE)
     )
     reasons = rejected.selectExpr("id AS raw_id", "received_at", "target", "reason", "reason_column")
     return union_all([reasons, accepted.select("raw_id", "received_at", "target", "amount")])
@@ -37,7 +39,7 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_reconcile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Results kept current while both feeds arrive, revised when a counterpart or a copy turns up."""
     job, tables = _landing(spark, data_dir, *SIDES)
-    results = RevisableResults(spark, job.path("results"))
+    results = RevisableResults(spark, job.path("results"), SPEC, Stripes.fitted(union_all(tables.values()), SPEC))
     replay(tables, lambda a, b: pairing.start_reconciliation(a, b, results, job, RUN))
     return results.ledger().drop("revision")
 
@@ -65,7 +67,9 @@ def stream_counterparty_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.risk_table(spark, job).read()
 
 
-def _landing(spark: SparkSession, data_dir: str, *sides: str, **form: str | bool) -> tuple[StreamJob, dict[Inbox, DataFrame]]:
+def _landing(
+    spark: SparkSession, data_dir: str, *sides: str, **form: str | bool
+) -> tuple[StreamJob, dict[Inbox, DataFrame]]:
     """A new job, and an inbox under it for each side's feed."""
     job = StreamJob(scratch_folder(spark, "stream"))
     inboxes = {side: Inbox.of_feed(spark, job.path(f"inbox_{side}"), **form) for side in sides}

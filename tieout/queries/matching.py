@@ -4,51 +4,53 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.operators import matching, renumbering
+from tieout.operators import matching, netting, renumbering
 from tieout.operators.reconciliation import outcome_ledger
 from tieout.queries.tables import SPEC, read_feeds, read_table
+from tieout.spec import ReconSpec
 
 
-def orphan_match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_match_candidates(spark: SparkSession, data_dir: str, spec: ReconSpec = SPEC) -> DataFrame:
     """Orphans of the two sides that agree in at least four of the five fields."""
-    return matching.match_candidates(_orphans(spark, data_dir), SPEC)
+    return matching.match_candidates(_orphans(spark, data_dir, spec), spec)
 
 
-def match_orphans_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_orphans_one_to_one(spark: SparkSession, data_dir: str, spec: ReconSpec = SPEC) -> DataFrame:
     """At most one counterpart for each orphan, best candidates first, and those that stay unmatched."""
-    return matching.match_one_to_one(_orphans(spark, data_dir), SPEC)
+    return matching.match_one_to_one(_orphans(spark, data_dir, spec), spec)
 
 
-def match_mistyped_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_mistyped_ids(spark: SparkSession, data_dir: str, spec: ReconSpec = SPEC) -> DataFrame:
     """Orphans of one client whose ids are a single typing slip apart."""
-    return matching.mistyped_ids(_orphans(spark, data_dir), SPEC)
+    return matching.mistyped_ids(_orphans(spark, data_dir, spec), spec)
 
 
-def match_split_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_split_trades(spark: SparkSession, data_dir: str, spec: ReconSpec = SPEC) -> DataFrame:
     """Trades that one side booked whole and the other in several pieces."""
-    return matching.split_trades(_orphans(spark, data_dir), SPEC)
+    return matching.split_trades(_orphans(spark, data_dir, spec), spec)
 
 
-def match_netted_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_netted_groups(spark: SparkSession, data_dir: str, spec: ReconSpec = SPEC) -> DataFrame:
     """Several trades of one side that the other booked as several different ones of the same total."""
-    return matching.netted_groups(_orphans(spark, data_dir), SPEC)
+    return netting.netted_groups(_orphans(spark, data_dir, spec), spec)
 
 
-def cancel_offsetting_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+def cancel_offsetting_orphans(spark: SparkSession, data_dir: str, spec: ReconSpec = SPEC) -> DataFrame:
     """Orphans of one side that cancel each other, so that nobody has to chase them."""
-    return matching.offsetting_pairs(_orphans(spark, data_dir))
+    return matching.offsetting_pairs(_orphans(spark, data_dir, spec))
 
 
-def resolve_id_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_id_chains(spark: SparkSession, data_dir: str, spec: ReconSpec = SPEC) -> DataFrame:
     """The id that each renumbered trade ends up with, after any number of notices."""
-    return renumbering.resolve_id_chains(read_table(spark, data_dir, "id_changes"), SPEC)
+    return renumbering.resolve_id_chains(read_table(spark, data_dir, "id_changes"), spec)
 
 
-def reconcile_renumbered(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_renumbered(spark: SparkSession, data_dir: str, spec: ReconSpec = SPEC) -> DataFrame:
     """The reconciliation with A's ids translated by B's notices, so that renumbered trades pair."""
-    outcomes = renumbering.reconcile_renumbered(*read_feeds(spark, data_dir), resolve_id_chains(spark, data_dir), SPEC)
-    return outcome_ledger(outcomes, SPEC, keep=["hops"]).drop("target")
+    chains = resolve_id_chains(spark, data_dir, spec)
+    outcomes = renumbering.reconcile_renumbered(*read_feeds(spark, data_dir), chains, spec)
+    return outcome_ledger(outcomes, spec, keep=["hops"]).drop("target")
 
 
-def _orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return matching.valid_orphans(*read_feeds(spark, data_dir), SPEC)
+def _orphans(spark: SparkSession, data_dir: str, spec: ReconSpec) -> DataFrame:
+    return matching.valid_orphans(*read_feeds(spark, data_dir), spec)

@@ -33,21 +33,33 @@ FROM orphans whole JOIN orphans piece USING ({_PARTIES})
 WHERE whole.side <> piece.side AND abs(date_diff('second', whole.date, piece.date)) <= 900
 GROUP BY ALL HAVING pieces > 1 AND abs(pieces_usd - whole.amount) <= 0.01"""
 
+
+def _netting(rule: str, rows: str, shared: str, pause: int) -> str:
+    """Defines ``<rule>``, the members of its balanced bursts, and ``after_<rule>``, the other rows."""
+    in_time = f"(PARTITION BY {shared} ORDER BY date)"
+    return f"""
+{rule} AS MATERIALIZED (
+    WITH paused AS (
+        SELECT *, coalesce(date_diff('second', lag(date) OVER {in_time}, date) > {pause}, true) AS starts FROM {rows}),
+    members AS (SELECT *, sum(starts::INT) OVER {in_time} AS burst FROM paused),
+    bursts AS (
+        SELECT {shared}, burst, min(id) FILTER (side = 'a') AS group_id,
+               {each("list(amount ORDER BY amount) FILTER (side = '{}') AS amounts_{}", "ab")},
+               {each("sum(amount) FILTER (side = '{}') AS total_{}", "ab")}
+        FROM members GROUP BY ALL)
+    SELECT group_id, '{rule.upper()}' AS rule, side, raw_id, {_PARTIES}, date, amount,
+           len(amounts_a) AS trades_a, len(amounts_b) AS trades_b, total_a, total_b
+    FROM members JOIN bursts USING ({shared}, burst)
+    WHERE trades_a > 1 AND trades_b > 1 AND abs(total_a - total_b) <= 0.01
+      AND (trades_a <> trades_b OR {each("abs(amounts_a[{}] - amounts_b[{}]) > 0.01", ("1", "-1"), " OR ")})),
+after_{rule} AS (SELECT * FROM {rows} ANTI JOIN {rule} USING (side, raw_id))"""
+
+
 MATCH_NETTED_GROUPS = f"""WITH {_ORPHANS},
-paused AS (
-    SELECT *, coalesce(date_diff('second', lag(date) OVER (PARTITION BY {_PARTIES} ORDER BY date), date) > 900, true) AS starts
-    FROM orphans),
-members AS (SELECT *, sum(starts::INT) OVER (PARTITION BY {_PARTIES} ORDER BY date) AS burst FROM paused),
-bursts AS (
-    SELECT {_PARTIES}, burst, min(id) FILTER (side = 'a') AS group_id,
-           {each("list(amount ORDER BY amount) FILTER (side = '{}') AS amounts_{}", "ab")},
-           {each("sum(amount) FILTER (side = '{}') AS total_{}", "ab")}
-    FROM members GROUP BY ALL)
-SELECT group_id, side, raw_id, {_PARTIES}, date, amount, len(amounts_a) AS trades_a, len(amounts_b) AS trades_b,
-       total_a, total_b
-FROM members JOIN bursts USING ({_PARTIES}, burst)
-WHERE trades_a > 1 AND trades_b > 1 AND abs(total_a - total_b) <= 0.01
-  AND (trades_a <> trades_b OR abs(amounts_a[1] - amounts_b[1]) > 0.01 OR abs(amounts_a[-1] - amounts_b[-1]) > 0.01)"""
+{_netting("same_visit", "orphans", _PARTIES, 900)},
+{_netting("same_card", "after_same_visit", "client_id, card_id", 900)},
+{_netting("same_day", "after_same_card", _PARTIES, 86_400)}
+SELECT * FROM same_visit UNION ALL SELECT * FROM same_card UNION ALL SELECT * FROM same_day"""
 
 CANCEL_OFFSETTING_ORPHANS = f"""WITH {_ORPHANS},
 queued AS (SELECT *, row_number() OVER (PARTITION BY side, {_PARTIES}, amount ORDER BY date, raw_id) AS turn FROM orphans)

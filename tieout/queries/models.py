@@ -5,28 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.models import break_risk, linkage, segments, spec_suggestion
-from tieout.operators.reconciliation import compared_pairs
 from tieout.queries.tables import SPEC, read_feeds, read_table
 from tieout.sources.scratch import scratch_folder
-from tieout.spec import as_utc
+from tieout.spec import ReconSpec, as_utc
 
 # The last two months before the run are held out to test the linkage model.
 LINKAGE_TEST_FROM = as_utc("2024-11-01")
 
 
-def break_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def break_risk_model(spark: SparkSession, data_dir: str, spec: ReconSpec = SPEC) -> DataFrame:
     """Each new A record's chance of breaking, learned from the previous run, and whether it did."""
     feed_a, feed_b = read_feeds(spark, data_dir)
-    model = break_risk.break_scorecard(scratch_folder(spark, "break-model"), SPEC)
-    break_risk.train_break_risk(read_table(spark, data_dir, "prior_reconciled"), model, SPEC)
-    scores = break_risk.score_break_risk(feed_a, model, SPEC)
-    return break_risk.with_actual_breaks(scores, compared_pairs(feed_a, feed_b, SPEC))
+    model = break_risk.break_scorecard(scratch_folder(spark, "break-model"), spec)
+    break_risk.train_break_risk(read_table(spark, data_dir, "prior_reconciled"), model, spec)
+    scores = break_risk.score_break_risk(feed_a, model, spec)
+    return break_risk.with_actual_breaks(scores, feed_b, spec)
 
 
-def record_linkage_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_linkage_model(spark: SparkSession, data_dir: str, spec: ReconSpec = SPEC) -> DataFrame:
     """For records of one card close in time, the chance that they are the same trade."""
-    candidates = linkage.linkage_candidates(*read_feeds(spark, data_dir), SPEC, LINKAGE_TEST_FROM)
-    return linkage.link_records(candidates, linkage.linkage_scorecard(scratch_folder(spark, "linkage-model"), SPEC))
+    candidates = linkage.linkage_candidates(*read_feeds(spark, data_dir), spec, LINKAGE_TEST_FROM)
+    return linkage.link_records(candidates, linkage.linkage_scorecard(scratch_folder(spark, "linkage-model"), spec))
 
 
 def client_break_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.labels import TARGETS
 from tieout.operators.dashboard import counterparty_risk
 from tieout.plans.full_run import FullRun
 from tieout.plans.publish import audit_tables, define_views, published_rows
-from tieout.queries.tables import RUN, SPEC, export_feeds, new_warehouse, read_table, warehouse_of_prior_run
+from tieout.queries.tables import RUN, SPEC, export_feeds, new_warehouse, read_prior_results, warehouse_of_prior_run
 from tieout.sources.scratch import materialize, scratch_folder
 from tieout.sources.warehouse import Warehouse
 
@@ -39,8 +38,7 @@ def refresh_dashboard_from_feeds(spark: SparkSession, data_dir: str) -> DataFram
 
 def audit_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight data tests on the previous run's tables; the failing rows are stored for inspection."""
-    reconciled, quarantine = (read_table(spark, data_dir, f"prior_{target}") for target in TARGETS)
-    return audit_tables(reconciled, quarantine, SPEC, scratch_folder(spark, "failed-tests"))
+    return audit_tables(*read_prior_results(spark, data_dir), SPEC, scratch_folder(spark, "failed-tests"))
 
 
 def _stock(warehouse: Warehouse, by: str) -> DataFrame:

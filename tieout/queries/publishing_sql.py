@@ -25,7 +25,9 @@ pairs AS (SELECT a.client_id AS client_id, outcome AS status, abs(a.amount - b.a
 _INCOMPLETE = each("{}_a IS NULL OR {}_b IS NULL", FIELDS, " OR ")
 _RECONCILED_TESTS = {
     "null_value": _INCOMPLETE,
-    "out_of_range": " OR ".join(["id < 1", *[f"NOT ({name}_{side} {RANGES[name]})" for name in FIELDS for side in "ab"]]),
+    "out_of_range": " OR ".join(
+        ["id < 1", *[f"NOT ({name}_{side} {RANGES[name]})" for name in FIELDS for side in "ab"]]
+    ),
     "repeated_id": "id IN (SELECT id FROM prior GROUP BY id HAVING count(*) > 1)",
     "unknown_status": "NOT regexp_full_match(status, 'MATCHED|(DATE|AMOUNT|CLIENT|CARD|MERCHANT|MULTI)_BREAK')",
     "wrong_status": f"NOT ({_INCOMPLETE}) AND status <> {status('{}_a', '{}_b')}",

@@ -1,4 +1,4 @@
-"""Reconciling the two feeds, and looking into what the reconciliation found."""
+"""Reconciling the two feeds into the result tables."""
 
 from __future__ import annotations
 
@@ -7,8 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.labels import QUARANTINE, RECONCILED
-from tieout.operators import controls, exceptions, reconciliation, source_checks
-from tieout.operators.frames import both_sides
+from tieout.operators import reconciliation
 from tieout.operators.reconciliation import compared_pairs, outcome_ledger, reconcile, stamp_run
 from tieout.plans.reconcile import reconcile_files, verify_counts
 from tieout.queries.tables import RUN, SPEC, export_feeds, read_feeds, read_table
@@ -55,45 +54,6 @@ def reconcile_with_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome_ledger(reconcile(book, feed, BOOK_SPEC), BOOK_SPEC)
 
 
-def orphan_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records without a counterpart, and whether that is absent or only duplicated."""
-    return exceptions.explained_orphans(*read_feeds(spark, data_dir), SPEC)
-
-
-def field_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each differing field of each broken pair, with both values."""
-    return exceptions.field_breaks(compared_pairs(*read_feeds(spark, data_dir), SPEC), SPEC)
-
-
-def open_exception_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long breaks and quarantined records have waited, and the money they involve."""
-    outcomes = reconcile(*read_feeds(spark, data_dir), SPEC, keep=["received_at"])
-    return exceptions.exception_ageing(outcomes, SPEC, RUN.started_at.date())
-
-
-def tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The matches, and the money waved through, under other date and amount tolerances."""
-    return exceptions.tolerance_sweep(compared_pairs(*read_feeds(spark, data_dir), SPEC), SPEC)
-
-
-def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Proof that nothing was lost: each feed's rows and money against those of the results."""
-    feeds = read_feeds(spark, data_dir)
-    return controls.control_totals(both_sides(*feeds), reconcile(*feeds, SPEC), SPEC)
-
-
-def three_way_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which side is wrong in each differing field, going by the book of record."""
-    pairs = compared_pairs(*read_feeds(spark, data_dir), SPEC)
-    return source_checks.three_way_attribution(pairs, read_table(spark, data_dir, "source_txns"), SPEC)
-
-
-def break_rates_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which channels, merchant categories and regions break more often than usual."""
-    pairs = compared_pairs(*read_feeds(spark, data_dir), SPEC)
-    return source_checks.break_rates_by_attribute(pairs, read_table(spark, data_dir, "source_txns"), SPEC)
-
-
 def _stored(target: str, rows: DataFrame) -> DataFrame:
     results = StoredResults(rows.sparkSession, scratch_folder(rows.sparkSession, "results"))
     results.write(target, rows)

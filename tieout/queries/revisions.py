@@ -9,13 +9,14 @@ from tieout.functions.utc import utc_day
 from tieout.operators import corrections
 from tieout.operators.frames import both_sides
 from tieout.operators.ordered import time_slices
-from tieout.operators.reconciliation import compared_pairs, reconcile, reconciled_rows, stamp_run
+from tieout.operators.reconciliation import compared_pairs, reconciled_rows, stamp_run
 from tieout.plans.backfill import DailyRuns
 from tieout.plans.carry_over import ReconciledHistory, clear_orphans, release_repaired
 from tieout.plans.revisions import CorrectedFeeds, RevisableResults, reconcile_corrected_trades
 from tieout.queries.tables import RUN, SPEC, read_both_sides, read_feeds, read_table
 from tieout.sources.results import StoredResults
 from tieout.sources.scratch import scratch_folder
+from tieout.spec import ReconSpec
 
 
 def apply_feed_corrections(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
@@ -30,17 +31,17 @@ def apply_feed_corrections(spark: SparkSession, data_dir: str, batches: int = 3)
 
 def reconcile_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored results, brought up to date by reconciling only the trades that corrections touch."""
-    feeds = read_feeds(spark, data_dir)
+    feeds = read_both_sides(spark, data_dir)
     results = RevisableResults(spark, scratch_folder(spark, "results"))
-    results.load(reconcile(*feeds, SPEC), RUN)
-    reconcile_corrected_trades(results, both_sides(*feeds), read_table(spark, data_dir, "feed_corrections"), RUN)
+    results.load(feeds, RUN)
+    reconcile_corrected_trades(results, feeds, read_table(spark, data_dir, "feed_corrections"), RUN)
     return results.ledger().withColumn("touched", F.col("revision") > 0).drop("revision")
 
 
-def outcome_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def outcome_history(spark: SparkSession, data_dir: str, spec: ReconSpec = SPEC) -> DataFrame:
     """An audit trail: the outcomes of each corrected trade, and from when to when each held."""
     messages = read_table(spark, data_dir, "feed_corrections")
-    return corrections.outcome_history(read_both_sides(spark, data_dir), messages, SPEC)
+    return corrections.outcome_history(read_both_sides(spark, data_dir), messages, spec)
 
 
 def upsert_reconciled_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,14 +56,18 @@ def clear_prior_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The previous run's orphans, settled where their counterpart has since arrived."""
     quarantine = read_table(spark, data_dir, "prior_quarantine")
     settled = clear_orphans(quarantine, read_both_sides(spark, data_dir), scratch_folder(spark, "open-orphans"), SPEC)
-    return settled.selectExpr("id", "reason", "arrivals", "first_received", "outcome", "outcome_column AS reason_column")
+    return settled.selectExpr(
+        "id", "reason", "arrivals", "first_received", "outcome", "outcome_column AS reason_column"
+    )
 
 
 def repair_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The previous run's unparseable pairs, judged again after repairing known foreign formats."""
     results = StoredResults(spark, scratch_folder(spark, "repaired"))
     repaired = release_repaired(read_table(spark, data_dir, "prior_quarantine"), results, RUN)
-    return repaired.selectExpr("stored.id", "stored.reason_column AS old_column", "repairs", "outcome", "reason_column", "released")
+    return repaired.selectExpr(
+        "stored.id", "stored.reason_column AS old_column", "repairs", "outcome", "reason_column", "released"
+    )
 
 
 def backfill_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,7 +98,9 @@ def _foreign(field: str, text: str) -> str:
     return typed(field, usual)
 
 
-_FOREIGN_SIDES = ", ".join(f"{_foreign(field, f'raw_{field}_{side}')} AS foreign_{field}_{side}" for field, side in _SIDE_FIELDS)
+_FOREIGN_SIDES = ", ".join(
+    f"{_foreign(field, f'raw_{field}_{side}')} AS foreign_{field}_{side}" for field, side in _SIDE_FIELDS
+)
 _SIDE_NAMES = [f"{field}_{side}" for field, side in _SIDE_FIELDS]
 
 REPAIR_QUARANTINE = f"""WITH

@@ -13,33 +13,48 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.labels import TARGETS
+from tieout.labels import SIDES, TARGETS
 from tieout.operators.frames import both_sides
-from tieout.plans.build_feeds import FeedPaths
 from tieout.plans.publish import load_results
 from tieout.session import concurrently
-from tieout.sources.feeds import write_feed
+from tieout.sources.feeds import FeedPaths, write_feed
+from tieout.sources.results import result_schema
 from tieout.sources.scratch import scratch_folder
 from tieout.sources.warehouse import Warehouse
 from tieout.spec import TRADES, Run, as_utc
 
-# The queries all belong to the year-end run, so that their results do not move with the clock.
+# Unless told otherwise, queries belong to the year-end run, so that their results do not move with the clock.
 RUN = Run(as_utc("2025-01-01 00:00:00"))
 SPEC = TRADES.at(RUN.started_at)
 
+# The tables of a fixed form. Others, such as the book of record, are read as they are stored.
+_TRADE_TEXTS = ", ".join(f"{name} string" for name in TRADES.names)
+SCHEMAS = {
+    **{f"feed_{side}": f"{_TRADE_TEXTS}, received_at timestamp" for side in SIDES},
+    **{f"prior_{target}": result_schema(target, TRADES) for target in TARGETS},
+    "feed_lines": "file_name string, line_no bigint, line_text string",
+    "feed_corrections": f"correction_id bigint, side string, change_type string, {_TRADE_TEXTS}, issued_at timestamp",
+    "id_changes": "old_id string, new_id string, changed_at timestamp",
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(table_path(data_dir, name))
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "feed_a"), read_table(spark, data_dir, "feed_b")
 
 
+def read_prior_results(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "prior_reconciled"), read_table(spark, data_dir, "prior_quarantine")
+
+
 def read_both_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     return both_sides(*read_feeds(spark, data_dir))
 

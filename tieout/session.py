@@ -12,11 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+_DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.ui.enabled": "false",
+    # The JVM never compiles a larger method. Spark then falls back to code that it can split.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording call sites costs several trips to the JVM for every column expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def start_session(name: str = "tieout", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and resources come from ``spark-submit`` or ``settings``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.sql.adaptive.enabled": "true"}
-    return SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.appName(name).config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tieout.sources import files
 from tieout.spec import require_columns
 
 # Quotes are doubled, as in RFC 4180, and white space belongs to the value.
@@ -16,21 +19,48 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# A file whose values may span lines is read by one task, so files stay near one input split.
+# Files are written at about the size of an input split. One task may read a file of twice that whole.
 ROWS_PER_FILE = 2_000_000
+WHOLE_FILE_BYTES = 256 * 2**20
 
 
-def read_feed(spark: SparkSession, path: str, columns: Sequence[str] = (), multiline: bool = True) -> DataFrame:
-    """Read the named columns, found by header name, or all of them if none are named.
+@dataclass(frozen=True)
+class FeedPaths:
+    """Where the two CSV feeds lie, and their manifest if they have one."""
+
+    feed_a: str
+    feed_b: str
+    manifest: str | None = None
+
+    @classmethod
+    def under(cls, root: str) -> FeedPaths:
+        return cls(f"{root}/feed_a", f"{root}/feed_b", f"{root}/manifest.json")
+
+
+def read_feed(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> DataFrame:
+    """Read the named columns of a file or folder, found by header name, or all if none are named.
 
     A file whose header differs from the rest of the folder fails the read instead of shifting values
-    into the wrong column; ``operators.deliveries`` lands such files. Pass ``multiline=False`` for
-    very large single files without line breaks in their values, which Spark can then split.
+    into the wrong column; ``operators.deliveries`` lands such files.
     """
-    rows = spark.read.options(**CSV_DIALECT, enforceSchema=False, multiLine=multiline).csv(path)
+    rows = spark.read.options(**CSV_DIALECT, enforceSchema=False, multiLine=not _should_split(spark, path)).csv(path)
     require_columns(rows.columns, columns)
     return rows.select(*columns) if columns else rows
 
 
 def write_feed(feed: DataFrame, path: str, mode: str = "overwrite") -> None:
     feed.write.options(**CSV_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode=mode)
+
+
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether some file is too large for one task, and cutting files at line ends is safe.
+
+    It is safe unless a value spans lines, which leaves a line with an odd number of quotes.
+    """
+    if files.total_bytes(spark, path) <= WHOLE_FILE_BYTES:
+        return False
+    lines = spark.read.text(path)
+    if lines.where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES).isEmpty():
+        return False
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return lines.where(quotes % 2 == 1).count() == 0

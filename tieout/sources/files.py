@@ -10,12 +10,19 @@ from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     return file_system.exists(located)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at or under a path, which may be a glob pattern."""
+    file_system, located = locate(spark, path)
+    matches = file_system.globStatus(located) or []
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     stream = file_system.create(located, True)
     try:
         stream.write(bytearray(json.dumps(content, indent=2), "utf-8"))
@@ -24,7 +31,7 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     if not file_system.exists(located):
         raise FileNotFoundError(f"{path} does not exist")
     stream = file_system.open(located)
@@ -42,6 +49,7 @@ def read_progress(spark: SparkSession, path: str) -> Any:
         return None
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in the form that it takes."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

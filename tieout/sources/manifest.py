@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.fault_plan import FaultPlan
 from tieout.sources import files
 
-MANIFEST_SCHEMA = "seed bigint, weights map<string,double>, rows bigint, errors map<string,bigint>, expected map<string,bigint>"
+MANIFEST_SCHEMA = """seed bigint, weights map<string,double>, rows bigint,
+    errors map<string,bigint>, expected map<string,bigint>"""
 
 
 def write_manifest(spark: SparkSession, path: str, plan: FaultPlan, rows_by_fault: Mapping[str, int]) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -59,13 +60,13 @@ class PartitionedTable:
 
     def within(self, partitions: Collection[Partition]) -> Column:
         """Whether a row belongs to one of the partitions."""
-        column = F.col(self.partition_column)
-        listed = column.isin([partition for partition in partitions if partition is not None])
-        return listed | column.isNull() if None in partitions else listed
+        values = [f"DATE '{value}'" if isinstance(value, date) else str(value) for value in set(partitions) - {None}]
+        listed = F.expr(f"{self.partition_column} IN ({', '.join(values)})") if values else F.lit(False)
+        return listed | F.isnull(self.partition_column) if None in partitions else listed
 
-    def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions that ``rows`` belong to: one value per folder, so a small set."""
-        return {row[0] for row in rows.select(self.partition_column).distinct().collect()}
+    def partitions_of(self, rows: DataFrame) -> Counter[Partition]:
+        """The partitions that ``rows`` belong to, and how many rows each gets: one entry per folder."""
+        return Counter(dict(rows.groupBy(self.partition_column).count().collect()))
 
     def overwrite(self, rows: DataFrame) -> None:
         self._writer(self._arranged(rows), "static").parquet(self.path)

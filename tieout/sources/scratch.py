@@ -4,17 +4,42 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# For each open ``scratch_scope``, the folders handed out since it began.
+_open_scopes: list[list[str]] = []
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder, under the application's id so that it is easy to expire."""
     application = spark.sparkContext.applicationId
-    return f"{_shared_root(spark).rstrip('/')}/tieout-{application}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{_shared_root(spark).rstrip('/')}/tieout-{application}/{purpose}-{uuid.uuid4().hex}"
+    if _open_scopes:
+        _open_scopes[-1].append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this process makes within a block, and no others, at its end.
+
+    Wrap a whole job in it: DataFrames built in the block may read from those folders.
+    """
+    _open_scopes.append([])
+    try:
+        yield
+    finally:
+        for path in _open_scopes.pop():
+            file_system, own_folder = files.locate(spark, path)
+            file_system.delete(own_folder, True)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

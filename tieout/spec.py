@@ -23,6 +23,9 @@ NOW = "now"
 
 PLAIN_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
+# Columns that the operators put beside a feed's own, so that a spec cannot use their names.
+WORKING_COLUMNS = frozenset({"fault", "issue", "key_issue", "salt", "salts", "side", "slot", "source_id", "trade"})
+
 
 class SpecError(ValueError):
     """A spec or plan contradicts itself or the table it is applied to."""
@@ -129,6 +132,8 @@ class ReconSpec:
             raise SpecError("a spec needs at least one compared field")
         if len(set(self.names)) < len(self.names):
             raise SpecError(f"a column is named twice in {self.names}")
+        if taken := sorted(WORKING_COLUMNS.intersection(map(str.lower, self.names))):
+            raise SpecError(f"rename the column {', '.join(taken)}; reconciliation uses that name itself")
 
     @property
     def columns(self) -> tuple[FieldSpec, ...]:

@@ -34,7 +34,9 @@ def start_validation(feed: DataFrame, side: str, job: StreamJob, spec: ReconSpec
 
     Neither query keeps state, so rows may be as late as they like, and repeated ids go unnoticed.
     """
-    accepted = valid_rows(feed, spec.columns, ["received_at"]).select(f"raw_{spec.key.name}", *spec.names, "received_at")
+    accepted = valid_rows(feed, spec.columns, ["received_at"]).select(
+        f"raw_{spec.key.name}", *spec.names, "received_at"
+    )
     rejected = invalid_rows(feed.withColumn("side", F.lit(side)), spec)
     return [job.append_to(ACCEPTED, accepted), job.append_to(QUARANTINE, rejected)]
 
@@ -49,7 +51,8 @@ def start_collapsing_resends(
     # Spark also merges sessions that merely touch, whereas a full pause must part them.
     session = F.session_window("received_at", f"{pause // timedelta(microseconds=1) - 1} microseconds")
     rows = empty_as_null(with_heartbeat_flag(feed)).withWatermark("received_at", job.disorder)
-    deliveries = rows.groupBy(*spec.names, session).agg(F.count_if(~F.col("heartbeat")).alias("copies"))
+    # Heartbeats are dropped by their count: a filter on the flag would be pushed below the watermark.
+    deliveries = rows.groupBy(*spec.names, "heartbeat", session).agg(F.count_if(~F.col("heartbeat")).alias("copies"))
     written = deliveries.where("copies > 0").selectExpr(*spec.names, "session_window.start AS first_received", "copies")
     merge_before_shuffle = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
     return [job.append_to(DELIVERIES, written, merge_before_shuffle)]

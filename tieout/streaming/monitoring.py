@@ -35,14 +35,21 @@ def risk_table(spark: SparkSession, job: StreamJob) -> PartitionedTable:
 
 
 def start_feed_health(
-    feed_a: DataFrame, feed_b: DataFrame, job: StreamJob, spec: ReconSpec, period: str = "24 hours", every: str = "6 hours"
+    feed_a: DataFrame,
+    feed_b: DataFrame,
+    job: StreamJob,
+    spec: ReconSpec,
+    period: str = "24 hours",
+    every: str = "6 hours",
 ) -> list[StreamingQuery]:
     """Keep each side's rows and first issues per sliding period in ``health_table``.
 
     Each feed has its own watermark, so a period stays open until the slower one has passed it.
     """
     feeds = both_sides(*[feed.withWatermark("received_at", job.disorder) for feed in (feed_a, feed_b)])
-    rows = parse_feed(feeds, spec.columns, ["side", "received_at"]).withColumn("issue", first_issue(spec.columns)["reason"])
+    rows = parse_feed(feeds, spec.columns, ["side", "received_at"]).withColumn(
+        "issue", first_issue(spec.columns)["reason"]
+    )
     periods = rows.groupBy("side", F.window("received_at", period, every)).agg(
         F.count("*").alias("row_count"),
         *[F.count_if(F.col("issue") == issue).alias(name) for issue, name in ISSUE_COUNTERS.items()],
@@ -68,7 +75,9 @@ def start_monthly_risk(reconciled: DataFrame, job: StreamJob) -> list[StreamingQ
     return [_keep_current(risk, table, ["client_id", "trade_month"], job, "monthly_risk")]
 
 
-def _keep_current(figures: DataFrame, table: PartitionedTable, key: Sequence[str], job: StreamJob, name: str) -> StreamingQuery:
+def _keep_current(
+    figures: DataFrame, table: PartitionedTable, key: Sequence[str], job: StreamJob, name: str
+) -> StreamingQuery:
     """Upsert the changed groups after each batch. They are totals, so a replayed batch does no harm."""
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:

@@ -11,14 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tieout.functions.comparison import pair_status
 from tieout.functions.values import all_in_domain
 from tieout.labels import MISSING_IN_A, MISSING_IN_B, QUARANTINE, SIDES
-from tieout.operators.corrections import TRADE, with_trade
-from tieout.operators.frames import both_sides, suffixed
+from tieout.operators.frames import both_sides, each_side, suffixed
 from tieout.operators.reconciliation import reconcile
-from tieout.operators.skew import salted_join
-from tieout.operators.validation import parse_feed
-from tieout.plans.revisions import STRIPE, RevisableResults
+from tieout.operators.skew import lookup_join
+from tieout.operators.validation import TRADE, parse_feed, with_trade
+from tieout.plans.revisions import RevisableResults
 from tieout.session import cached
 from tieout.sources.parquet import PartitionedTable
+from tieout.sources.stripes import STRIPE
 from tieout.spec import ReconSpec, Run
 from tieout.streaming.intake import invalid_rows
 from tieout.streaming.runtime import StreamJob, with_heartbeat_flag
@@ -38,7 +38,7 @@ def start_reconciliation(
     """
     spark = results.spark
     arriving = with_trade(both_sides(feed_a, feed_b).select("side", *results.spec.names), results.spec)
-    striped = arriving.withColumn(STRIPE, results.stripes.of())
+    striped = arriving.withColumn(STRIPE, results.stripe)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         this_run = run or Run()
@@ -46,11 +46,12 @@ def start_reconciliation(
         latest.overwrite(batch)
         arrived = latest.read()
         trades = arrived.select(TRADE).distinct()
-        seen = PartitionedTable(spark, job.path("seen"), batch.schema, STRIPE).read(latest.partitions_of(arrived) - {None})
-        affected = salted_join(seen, trades, [TRADE], "left_semi").unionByName(arrived.where(F.col(TRADE).isNull()))
-        with cached(affected):
-            sides = [affected.where(F.col("side") == side) for side in SIDES]
-            results.replace(trades, reconcile(*sides, results.spec.at(this_run.started_at)), this_run, batch_id)
+        stripes = latest.partitions_of(arrived)
+        seen = PartitionedTable(spark, job.path("seen"), batch.schema, STRIPE).read(stripes.keys() - {None})
+        mentioned = lookup_join(seen, trades, [TRADE], "left_semi", size=stripes.total())
+        with cached(mentioned.unionByName(arrived.where(F.col(TRADE).isNull()))) as affected:
+            outcomes = reconcile(*each_side(affected), results.spec.at(this_run.started_at))
+            results.replace(trades, outcomes, this_run, batch_id)
 
     return [job.start(spark, "reconciliation", striped.writeStream.foreachBatch(revise))]
 
@@ -68,7 +69,9 @@ def start_deadline_matching(
 
     def waiting(feed: DataFrame, side: str) -> DataFrame:
         parsed = parse_feed(feed, spec.columns, ["received_at", "heartbeat"])
-        rows = parsed.where(all_in_domain(spec.columns) | F.col("heartbeat")).selectExpr(*spec.names, "received_at AS received")
+        rows = parsed.where(all_in_domain(spec.columns) | F.col("heartbeat")).selectExpr(
+            *spec.names, "received_at AS received"
+        )
         return suffixed(rows, side).withWatermark(f"received_{side}", job.disorder)
 
     limit = f"INTERVAL {int(deadline.total_seconds())} SECONDS"
@@ -79,7 +82,9 @@ def start_deadline_matching(
         .otherwise(pair_status(spec.fields))
     )
     joined = waiting(feed_a, "a").join(waiting(feed_b, "b"), in_time, "full")
-    matches = joined.select(F.coalesce(f"{key}_a", f"{key}_b").alias(key), "received_a", "received_b", outcome.alias("outcome"))
+    matches = joined.select(
+        F.coalesce(f"{key}_a", f"{key}_b").alias(key), "received_a", "received_b", outcome.alias("outcome")
+    )
     rejected = invalid_rows(both_sides(feed_a, feed_b).where("NOT heartbeat"), spec)
     # Heartbeats have no id. They are dropped only here, after they have moved the watermarks.
     return [job.append_to(MATCHES, matches.where(F.col(key).isNotNull())), job.append_to(QUARANTINE, rejected)]

@@ -29,7 +29,9 @@ def replay(
     """
     times = union_all(rows.select(time) for rows in tables.values())
     for number, in_slice in enumerate(time_slices(times, time, batches), start=1):
-        concurrently(times.sparkSession, *[partial(inbox.deliver, rows.where(in_slice)) for inbox, rows in tables.items()])
+        concurrently(
+            times.sparkSession, *[partial(inbox.deliver, rows.where(in_slice)) for inbox, rows in tables.items()]
+        )
         if close and number == batches:
             concurrently(times.sparkSession, *[inbox.send_heartbeat for inbox in tables])
         await_all(*start(*[inbox.stream() for inbox in tables]))

@@ -34,7 +34,12 @@ class Inbox:
 
     @classmethod
     def of_feed(
-        cls, spark: SparkSession, path: str, spec: ReconSpec = TRADES, file_format: str = "parquet", heartbeats: bool = False
+        cls,
+        spark: SparkSession,
+        path: str,
+        spec: ReconSpec = TRADES,
+        file_format: str = "parquet",
+        heartbeats: bool = False,
     ) -> Inbox:
         """An inbox of feed rows: the spec's columns as text, then ``received_at``.
 
