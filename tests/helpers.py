@@ -4,6 +4,7 @@ from pathlib import Path
 
 import duckdb
 
+from tieout.operators import skew
 from tieout.operators.frames import literal_table
 from tieout.spec import TRADES
 
@@ -21,6 +22,12 @@ _PLAIN_TRADE = {
 FEED_SCHEMA = ", ".join(f"{name} string" for name in TRADES.names) + ", received_at timestamp"
 
 
+def treat_as_large(monkeypatch):
+    """Make no lookup small enough to broadcast, and a key of a few rows likely to count as hot."""
+    for name, value in {"MAX_BROADCAST_ROWS": 0, "SAMPLE_SHARE": 0.5, "SAMPLED_ROWS_PER_SALT": 2}.items():
+        monkeypatch.setattr(skew, name, value)
+
+
 def trade(id_text, **changes):
     """A valid feed row, apart from the changes."""
     return tuple({"id": None if id_text is None else str(id_text), **_PLAIN_TRADE, **changes}.values())

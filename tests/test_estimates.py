@@ -44,9 +44,10 @@ def assert_close_overlap(row, ids_a, ids_b, either):
 @ALL_TABLES
 def test_feed_overlap_is_close_in_every_period(spark, data_dirs, tables):
     statement = f"""WITH {FEEDS}
-        SELECT period, count(*) FILTER (side = 'a'), count(*) FILTER (side = 'b'), count(DISTINCT id) FILTER (side = 'a'),
-               count(DISTINCT id) FILTER (side = 'b'), count(DISTINCT id)
-        FROM (SELECT *, unnest(['ALL', strftime(received_at, '%Y-%m')]) AS period FROM records WHERE id >= 1) GROUP BY 1"""
+        SELECT period, count(*) FILTER (side = 'a'), count(*) FILTER (side = 'b'),
+               count(DISTINCT id) FILTER (side = 'a'), count(DISTINCT id) FILTER (side = 'b'), count(DISTINCT id)
+        FROM (SELECT *, unnest(['ALL', strftime(received_at, '%Y-%m')]) AS period FROM records WHERE id >= 1)
+        GROUP BY 1"""
     exact = {period: figures for period, *figures in run_sql(data_dirs[tables], statement)[1]}
     rows = estimates.approx_feed_overlap(spark, data_dirs[tables]).collect()
     assert {row.period: [row.rows_a, row.rows_b] for row in rows} == {period: exact[period][:2] for period in exact}
@@ -70,9 +71,10 @@ def test_id_sketches_stay_small_and_precise_on_many_ids(spark):
 def assert_hotspots(reconciled):
     breaks = reconciled.where("status <> 'MATCHED'").select("client_id_a", "merchant_id_a").dropna()
     exact, rows = bag(breaks), operators.break_hotspots(reconciled).collect()
-    assert {row[:2] for row in rows} >= {pair for pair, count in exact.items() if count >= 0.001 * exact.total()}
+    all_breaks = exact.total()
+    assert {row[:2] for row in rows} >= {pair for pair, count in exact.items() if count >= 0.001 * all_breaks}
     for row in rows:
-        assert row.all_breaks == exact.total() and exact[row[:2]] >= 0.0005 * row.all_breaks
+        assert row.all_breaks == all_breaks and exact[row[:2]] >= 0.0005 * row.all_breaks
         assert abs(row.estimated_breaks - exact[row[:2]]) <= 0.0005 * row.all_breaks
 
 

@@ -100,6 +100,7 @@ def test_injection_needs_no_shuffle(source):
         ("null_amount", "n/a", None),
         ("date_future", "2000-02-29 10:00:00", "2100-02-28 10:00:00"),
         ("date_malformed", "yesterday", "yesterday"),
+        ("date_malformed", None, None),
         ("date_malformed", "2024-03-10 02:30:59", "10/03/2024 02:30"),
         ("card_out_of_range", "9223372036854775807", "9223372036855775807"),
         ("card_out_of_range", " +07", "1000007"),
@@ -107,7 +108,9 @@ def test_injection_needs_no_shuffle(source):
 )
 def test_faults_on_odd_values(spark, fault, old, new):
     column = COLUMN_OF[fault]
-    assert inject_faults(feed(spark, trade(1, **{column: old})), only(fault), SPEC).first()[column] == new
+    # Without the shuffle Spark would evaluate a literal row while planning, and generate no code.
+    row = feed(spark, trade(1, **{column: old})).repartition(1)
+    assert inject_faults(row, only(fault), SPEC).first()[column] == new
 
 
 def test_a_typed_column_cannot_be_malformed(spark, data_dirs):
@@ -154,6 +157,28 @@ def test_every_fault_is_detected_as_planned(spark, data_dirs, labelled):
     assert_same_rows(faults.fault_detection_matrix(spark, data_dirs["typical"]), planned)
 
 
+def test_a_remix_keeps_each_pools_total_and_follows_the_seed():
+    first, again, other = (TRADE_FAULTS.adjusted(seed).remixed() for seed in (1, 1, 2))
+    assert first == again and first.weights != other.weights
+    totals = Counter()
+    for fault in first.faults:
+        totals[fault.pool] += fault.weight
+    assert totals == pytest.approx({"keys": 0.005, "nulls": 0.02, "values": 0.725})
+
+
+def test_every_fault_of_a_random_mix_is_detected_as_planned(spark, data_dirs, source):
+    rows = faults.remixed_fault_detection(spark, data_dirs["typical"], seed=11).collect()
+    assert all(row.as_expected for row in rows)
+    labels = [row.fault for row in rows if row.outcome != "MISSING_IN_A" for _ in range(row.row_count)]
+    assert len(labels) == source.count()
+    assert_drawn_as_planned(labels, TRADE_FAULTS.adjusted(11).remixed())
+
+
+@pytest.mark.parametrize("query", [faults.inject_labelled_faults, faults.inject_reconcile_publish])
+def test_an_empty_source_gives_empty_feeds(spark, data_dirs, query):
+    assert query(spark, data_dirs["empty"]).collect() == []
+
+
 @pytest.mark.parametrize(("tables", "published"), [("typical", True), ("awkward", False)])
 def test_a_whole_run_is_published_only_from_a_clean_source(spark, data_dirs, tables, published):
     rows = faults.inject_reconcile_publish(spark, data_dirs[tables]).collect()

@@ -64,17 +64,21 @@ def test_greedy_matching_follows_chains_of_displaced_choices(spark, chain_length
     assert_same_rows(greedy_matching(table, ["cost", "id_a", "id_b"], task_limit), expected)
 
 
-@pytest.mark.parametrize("tables", ["typical", "awkward", "empty"])
-def test_one_to_one_matching_equals_walking_down_all_candidates(spark, data_dirs, tables):
-    _, candidates = run_sql(data_dirs[tables], matching_sql.ORPHAN_MATCH_CANDIDATES)
-    _, orphans = run_sql(data_dirs[tables], matching_sql.VALID_ORPHANS)
+def one_to_one(candidates, orphans):
     accepted = walk_down(sorted(candidates, key=lambda row: (row[2] != "MATCHED", row[3], row[0], row[1])))
     taken = {("a", row[0]) for row in accepted} | {("b", row[1]) for row in accepted}
     left_over = [
         (raw_id, None, "UNMATCHED", None) if side == "a" else (None, raw_id, "UNMATCHED", None)
         for side, raw_id in set(orphans) - taken
     ]
-    assert_same_rows(match_orphans_one_to_one(spark, data_dirs[tables]), accepted + left_over)
+    return accepted + left_over
+
+
+@pytest.mark.parametrize("tables", ["typical", "awkward", "empty"])
+def test_one_to_one_matching_equals_walking_down_all_candidates(spark, data_dirs, tables):
+    _, candidates = run_sql(data_dirs[tables], matching_sql.ORPHAN_MATCH_CANDIDATES)
+    _, orphans = run_sql(data_dirs[tables], matching_sql.VALID_ORPHANS)
+    assert_same_rows(match_orphans_one_to_one(spark, data_dirs[tables]), one_to_one(candidates, orphans))
 
 
 def booked(id_text, seconds, amount, **changes):
@@ -86,6 +90,25 @@ def orphans_of(spark, rows_a, rows_b):
     return matching.valid_orphans(feed(spark, *rows_a), feed(spark, *rows_b), SPEC)
 
 
+def test_equal_purchases_on_one_card_are_matched_without_forming_all_pairs(spark, monkeypatch):
+    draw, size = random.Random(3), 150
+    seconds = {str(number): draw.randrange(3_000_000) for number in range(1, 2 * size + 2)}
+    ids_a, ids_b = list(seconds)[:size], list(seconds)[size:]
+    gaps = {(a, b): abs(seconds[a] - seconds[b]) for a in ids_a for b in ids_b}
+    candidates = [(*ids, "DATE_BREAK" if gap > 60 else "MATCHED", gap) for ids, gap in gaps.items()]
+    formed = []
+
+    def counting(stage, rank):
+        formed.append(stage.count())
+        return greedy_matching(stage, rank)
+
+    monkeypatch.setattr(matching, "greedy_matching", counting)
+    orphaned = orphans_of(spark, *[[booked(one, seconds[one], "5.00") for one in ids] for ids in (ids_a, ids_b)])
+    expected = one_to_one(candidates, [("a", one) for one in ids_a] + [("b", one) for one in ids_b])
+    assert_same_rows(matching.match_one_to_one(orphaned, SPEC), expected)
+    assert sum(formed) < len(candidates) / 10
+
+
 def test_a_split_takes_all_pieces_within_a_quarter_of_an_hour(spark):
     wholes = [booked(1, 0, "10.00"), booked(2, 0, "10.00", card_id="21")]
     pieces = [booked(11, -900, "4.00"), booked(102, 900, "6.01"), booked(13, 901, "1.00")]
@@ -105,6 +128,17 @@ def test_netting_needs_equal_totals_of_different_trades(spark):
     assert_same_rows(found.select("group_id", "raw_id", "total_b"), [(10, f"1{at}", Decimal(20)) for at in range(4)])
 
 
+def test_looser_netting_rules_allow_for_another_outlet_or_a_wrong_clock(spark):
+    oddities = {"1": (0, "30"), "2": (0, "31"), "3": (14_400, "30"), "4": (14_400, "31")}
+    rows_a = [booked(f"{card}{at}", at, "10", card_id=card) for card in oddities for at in (0, 1)]
+    rows_b = [booked(f"{card}2", 0, "6", card_id=card) for card in oddities]
+    rows_b += [
+        booked(f"{card}3", late, "14", card_id=card, merchant_id=shop) for card, (late, shop) in oddities.items()
+    ]
+    found = netted_groups(orphans_of(spark, rows_a, rows_b), SPEC).groupBy("group_id", "rule").count()
+    assert_same_rows(found, [(10, "SAME_VISIT", 4), (20, "SAME_CARD", 4), (30, "SAME_DAY", 4)])
+
+
 def test_each_typing_slip_is_named_once(spark):
     typed = {
         "112233": "INSERTED",

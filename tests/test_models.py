@@ -28,7 +28,8 @@ def area_under_curve(scores, labels):
 def test_break_risk_beats_the_merchants_past_share_on_the_next_run(spark, data_dirs):
     statement = f"""WITH {OUTCOMES},
         past AS (SELECT merchant_id_a AS merchant_id, (status <> 'MATCHED')::INT AS broke FROM prior_reconciled)
-        SELECT raw_id, coalesce((SELECT avg(broke) FROM past WHERE past.merchant_id = checked.merchant_id), overall), overall
+        SELECT raw_id, coalesce((SELECT avg(broke) FROM past WHERE past.merchant_id = checked.merchant_id), overall),
+               overall
         FROM (SELECT *, (SELECT avg(broke) FROM past) AS overall FROM checked) checked
         WHERE side = 'a' AND key_issue IS NULL AND issue IS NULL"""
     _, records = run_sql(data_dirs["typical"], statement)
@@ -42,9 +43,11 @@ def test_break_risk_beats_the_merchants_past_share_on_the_next_run(spark, data_d
 
 def linkage_truth(data_dir):
     statement = f"""WITH {OUTCOMES},
-        usable AS (SELECT *, count(DISTINCT side) OVER (PARTITION BY id) = 1 AS orphan FROM checked WHERE key_issue IS NULL)
+        usable AS (SELECT *, count(DISTINCT side) OVER (PARTITION BY id) = 1 AS orphan
+                   FROM checked WHERE key_issue IS NULL)
         SELECT a.raw_id, b.raw_id,
-               CASE WHEN a.orphan AND b.orphan THEN 'OPEN' WHEN a.date < '2024-11-01' THEN 'TRAIN' ELSE 'TEST' END AS usage,
+               CASE WHEN a.orphan AND b.orphan THEN 'OPEN'
+                    WHEN a.date < '2024-11-01' THEN 'TRAIN' ELSE 'TEST' END AS usage,
                CASE WHEN usage <> 'OPEN' THEN a.id = b.id END, abs(epoch(a.date) - epoch(b.date)) AS seconds
         FROM usable a JOIN usable b USING (card_id)
         WHERE a.side = 'a' AND b.side = 'b' AND a.issue IS NULL AND b.issue IS NULL AND seconds <= 300"""

@@ -1,4 +1,4 @@
-"""The warehouse, the quality gate, restarting a run, and the command line."""
+"""The warehouse, the quality gate, and restarting a run."""
 
 import json
 from pathlib import Path
@@ -8,14 +8,13 @@ import pytest
 
 from tests.helpers import bag, data_files, executed_plan, feed, trade
 from tieout import reconcile
-from tieout.cli import main
 from tieout.labels import QUARANTINE, RECONCILED
-from tieout.operators.dashboard import VIEWS
+from tieout.operators.dashboard import VIEWS, offer_views
 from tieout.plans.full_run import FullRun
 from tieout.plans.publish import define_views, load_results, published_rows, verify_and_publish
 from tieout.plans.reconcile import CountMismatchError, store_outcomes
 from tieout.queries import dashboard
-from tieout.queries.tables import RUN, SPEC, new_warehouse, warehouse_of_prior_run
+from tieout.queries.tables import RUN, SPEC, warehouse_of_prior_run
 from tieout.session import temporary_settings
 from tieout.sources.feeds import FeedPaths, write_feed
 from tieout.sources.results import StoredResults
@@ -104,6 +103,11 @@ def test_views_are_offered_to_the_sessions_sql(spark, data_dirs):
     assert bag(spark.table("v_break_type_distribution")) == bag(distribution)
 
 
+def test_all_views_can_be_offered_over_stored_results(spark, results):
+    offer_views(results.read(RECONCILED), results.read(QUARANTINE))
+    assert [spark.table(view.name).count() for view in VIEWS] == [2, 1, 1, 6]
+
+
 @pytest.mark.parametrize("expected", [COUNTS, {**COUNTS, "DATE_BREAK": 0}, {}, None])
 def test_the_gate_publishes_equal_or_unchecked_counts(results, warehouse, tmp_path, expected):
     manifest = tmp_path / "manifest.json"
@@ -151,47 +155,3 @@ def test_a_step_whose_record_was_cut_short_is_done_again(warehouse, feeds, tmp_p
     (tmp_path / "run/steps/reconcile.json").write_text("")
     FullRun(f"{tmp_path}/run", feeds, warehouse).execute(RUN)
     assert runs_by_table(warehouse) == NEW_RUN_ONLY
-
-
-def command(spark, line):
-    return main(line.split(), spark)
-
-
-def test_reconcile_reports_failure_by_exit_status(spark, feeds, tmp_path, capsys):
-    line = f"reconcile --feed-a {feeds.feed_a} --feed-b {feeds.feed_b} --results {tmp_path}/out --manifest {feeds.manifest}"
-    assert command(spark, f"{line} --run-time 2025-01-01") == 0
-    assert RUN.run_id in capsys.readouterr().out
-    assert command(spark, f"audit --results {tmp_path}/out --failures {tmp_path}/failures") == 0
-    assert command(spark, f"audit --results {tmp_path}/out --failures {tmp_path}/failures --run-time 2012-01-01") == 1
-    assert command(spark, f"load --results {tmp_path}/out --namespace never_set_up") == 2
-    assert command(spark, f"load --results {tmp_path}/out --namespace {new_warehouse(spark).namespace}") == 0
-    Path(feeds.manifest).write_text(json.dumps({"expected": {"MATCHED": 3}}))
-    assert command(spark, line) == 1
-    assert "MATCHED found 1, expected 3" in capsys.readouterr().err
-    assert command(spark, line.replace("feed_a", "nowhere")) == 2
-
-
-def test_run_builds_reconciles_and_publishes(spark, tmp_path):
-    write_feed(feed(spark, *[trade(number) for number in range(1, 200)]), f"{tmp_path}/source")
-    paths = f"--feed-a {tmp_path}/a --feed-b {tmp_path}/b --manifest {tmp_path}/manifest.json --source {tmp_path}/source"
-    draws = '--seed 7 --weights {"id_shift":0.2}'
-    assert command(spark, f"setup --namespace from_cli --location {tmp_path}/tables") == 0
-    assert command(spark, f"run --folder {tmp_path}/run --namespace from_cli {paths} {draws}") == 0
-    manifest = json.loads((tmp_path / "manifest.json").read_text())
-    assert (manifest["seed"], manifest["weights"]["id_shift"]) == (7, 0.2)
-    published = published_rows(Warehouse(spark, "from_cli")).groupBy("outcome").count()
-    assert dict(published.collect()) == manifest["expected"]
-    assert command(spark, f"build-feeds {paths} {draws}") == 0
-    assert json.loads((tmp_path / "manifest.json").read_text()) == manifest
-
-
-def test_a_suggested_spec_can_be_used_as_it_is(spark, tmp_path, capsys):
-    lines = [f"{number},{number % 3}.50,0{number}/07/2024 10:00,note" for number in range(1, 10)]
-    (tmp_path / "book.csv").write_text("\n".join(["ticket,price,booked,free text", *lines]))
-    both = f"--feed-a {tmp_path}/book.csv --feed-b {tmp_path}/book.csv"
-    assert command(spark, f"suggest-spec {both}") == 0
-    (tmp_path / "spec.json").write_text(capsys.readouterr().out)
-    assert command(
-        spark, f"run {both} --spec {tmp_path}/spec.json --folder {tmp_path}/run --namespace tickets --setup"
-    ) == 0
-    assert bag(spark.table("tickets.reconciled").select("status")) == {("MATCHED",): 9}

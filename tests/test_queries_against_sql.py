@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.helpers import SPREAD_OUT, assert_same_rows, run_sql
+from tests.helpers import SPREAD_OUT, assert_same_rows, run_sql, treat_as_large
 from tieout.queries import (
     breaks,
     breaks_sql,
@@ -99,11 +99,20 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module", params=["typical", "awkward", "empty"])
+def tables(request):
+    """The awkward tables are sent down the routes of large ones: no broadcast, and many keys count as hot."""
+    with pytest.MonkeyPatch.context() as patched:
+        if request.param == "awkward":
+            treat_as_large(patched)
+        yield request.param
+
+
 @pytest.fixture(scope="module")
-def answers(request, spark, data_dirs):
+def answers(request, spark, data_dirs, tables):
     """The selected cases, computed a few at a time, because on small tables Spark mostly waits."""
 
-    def answer(query, tables):
+    def answer(query):
         session = spark.newSession()
         for key, value in SPREAD_OUT.items() if tables == "awkward" else ():
             session.conf.set(key, value)
@@ -112,15 +121,14 @@ def answers(request, spark, data_dirs):
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
-    yield {(case["query"], case["tables"]): pool.submit(answer, **case) for case in cases}
+    yield {case["query"]: pool.submit(answer, case["query"]) for case in cases if case["tables"] == tables}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["typical", "awkward", "empty"])
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_query_agrees_with_its_sql(answers, data_dirs, query, tables):
     expected_columns, expected_rows = run_sql(data_dirs[tables], STATEMENTS[query])
-    columns, rows = answers[query, tables].result()
+    columns, rows = answers[query].result()
     assert columns == expected_columns
     assert_same_rows(rows, expected_rows)
     assert rows or tables != "typical"

@@ -120,7 +120,8 @@ def test_running_a_day_again_replaces_that_day_only(spark, tmp_path):
     runs, rows = DailyRuns(spark, f"{tmp_path}/runs"), arrivals(spark, [1], [2], [3])
     runs.backfill(rows, arrivals(spark, [1], [], []), DAYS[0], DAYS[-1])
     rows.write.parquet(f"{tmp_path}/feed")
-    line = f"backfill --feed-a {tmp_path}/feed --feed-b {tmp_path}/feed --results {runs.root} --first {DAYS[1]} --last {DAYS[1]}"
+    both = f"--feed-a {tmp_path}/feed --feed-b {tmp_path}/feed"
+    line = f"backfill {both} --results {runs.root} --first {DAYS[1]} --last {DAYS[1]}"
     assert main([*line.split(), "--again"], spark) == 0
     outcomes = ["MATCHED", "MATCHED", "MISSING_IN_B"]
     assert_same_rows(

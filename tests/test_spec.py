@@ -33,6 +33,7 @@ def test_run_id_is_the_start_time_in_utc():
         lambda: ReconSpec(TRADES["amount"], TRADES.pick("date")),
         lambda: ReconSpec(TRADES.key, ()),
         lambda: ReconSpec(TRADES.key, (FieldSpec("id", INTEGER),)),
+        lambda: ReconSpec(TRADES.key, (FieldSpec("Slot", INTEGER),)),
         lambda: ReconSpec(TRADES.key, TRADES.fields, duplicates_on="raw"),
         lambda: ReconSpec.from_dict({"fields": []}),
         lambda: ReconSpec.from_dict({**TRADES.to_dict(), "tolerance": 1}),

@@ -5,12 +5,13 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import assert_same_rows, bag, feed, trade
+from tests.helpers import assert_same_rows, bag, feed, trade, treat_as_large
 from tieout import outcome_ledger, reconcile
+from tieout.operators.frames import both_sides
 from tieout.plans.revisions import RevisableResults
 from tieout.queries.tables import RUN, SPEC
 from tieout.sources.parquet import PartitionedTable
-from tieout.streaming import intake, monitoring, pairing
+from tieout.streaming import deadlines, intake, monitoring, reconciliation
 from tieout.streaming.runtime import Inbox, StreamJob, await_all
 
 START, DAY, TICK = datetime(2024, 7, 1), timedelta(hours=24), timedelta(microseconds=1)
@@ -58,7 +59,7 @@ def test_results_equal_a_full_reconciliation_after_every_batch_and_a_crash(spark
     ]
 
     def start():
-        return pairing.start_reconciliation(*[inbox.stream() for inbox in boxes], results, job, RUN)
+        return reconciliation.start_reconciliation(*[inbox.stream() for inbox in boxes], results, job, RUN)
 
     for number, batch in enumerate(batches, start=1):
         deliver(boxes, *batch)
@@ -75,8 +76,8 @@ def test_rows_wait_for_a_day_and_are_then_reported_and_forgotten(spark, job):
     heartbeats = 2
 
     def run():
-        held = work_off(pairing.start_deadline_matching(*[inbox.stream() for inbox in boxes], job, SPEC))
-        return held, bag(spark.read.parquet(job.path(pairing.MATCHES)).select("id", "outcome"))
+        held = work_off(deadlines.start_deadline_matching(*[inbox.stream() for inbox in boxes], job, SPEC))
+        return held, bag(deadlines.read_matches(spark, job).select("id", "outcome"))
 
     deliver(boxes, [trade(1), trade(2), trade(3), trade(4, amount=None)], [trade(1)])
     assert run() == (4, {(1, "MATCHED"): 1})
@@ -90,6 +91,34 @@ def test_rows_wait_for_a_day_and_are_then_reported_and_forgotten(spark, job):
     assert bag(spark.read.parquet(job.path("quarantine")).select("id", "reason_column")) == {("4", "amount_a"): 1}
 
 
+def test_a_hot_id_waits_under_several_salts_and_is_reported_exactly(spark, job, monkeypatch):
+    treat_as_large(monkeypatch)
+    times_a = [START, START + 9 * DAY, START + 9 * DAY, START + 20 * DAY]
+    times_b = [START + DAY * step / 10 for step in range(40)] + [START + 20 * DAY]
+    rows = [[trade(7, received_at=time) for time in times] for times in (times_a, times_b)]
+    boxes, history = inboxes(spark, job, heartbeats=True), both_sides(*[feed(spark, *side) for side in rows])
+    deliver(boxes, *rows)
+    held = work_off(deadlines.start_deadline_matching(*[inbox.stream() for inbox in boxes], job, SPEC, history))
+    assert held > 2
+    for inbox in boxes:
+        inbox.send_heartbeat()
+    work_off(deadlines.start_deadline_matching(*[inbox.stream() for inbox in boxes], job, SPEC))
+    pairs = [(7, a, b, "MATCHED") for a in times_a for b in times_b if abs(a - b) <= DAY]
+    only_a = [(7, a, None, "MISSING_IN_B") for a in times_a if a not in {pair[1] for pair in pairs}]
+    only_b = [(7, None, b, "MISSING_IN_A") for b in times_b if b not in {pair[2] for pair in pairs}]
+    assert_same_rows(deadlines.read_matches(spark, job), pairs + only_a + only_b)
+
+
+def test_a_heartbeat_does_not_bridge_two_deliveries_of_an_empty_row(spark, job):
+    inbox = inboxes(spark, job, heartbeats=True)[0]
+    deliver([inbox], [(*[None] * len(SPEC.names), time) for time in (START, START + DAY)])
+    inbox.send_heartbeat(START + DAY / 2)
+    inbox.send_heartbeat()
+    work_off(intake.start_collapsing_resends(inbox.stream(), job, SPEC))
+    deliveries = spark.read.parquet(job.path(intake.DELIVERIES)).select("first_received", "copies")
+    assert_same_rows(deliveries, [(START, 1), (START + DAY, 1)])
+
+
 def test_a_delivery_grows_across_restarts_until_a_full_pause(spark, job):
     inbox = inboxes(spark, job, heartbeats=True)[0]
     held = []

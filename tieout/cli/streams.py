@@ -6,33 +6,38 @@ from pyspark.sql import DataFrame
 
 from tieout.cli.command import Command, Invocation
 from tieout.labels import RECONCILED
+from tieout.operators.frames import both_sides
 from tieout.plans.revisions import RevisableResults
 from tieout.sources.results import result_schema
 from tieout.spec import TRADES
-from tieout.streaming import intake, monitoring, pairing
+from tieout.streaming import deadlines, intake, monitoring, reconciliation
 from tieout.streaming.runtime import Inbox, StreamJob, await_all
 
 
 def _stream_validate(call: Invocation) -> None:
     """Send a feed's valid rows to accepted/ and the others to quarantine/."""
-    await_all(*intake.start_validation(_feed(call, call.args.feed), call.args.side, _job(call), call.spec))
+    feed = _inbox(call, call.args.feed).stream()
+    await_all(*intake.start_validation(feed, call.args.side, _job(call), call.spec))
 
 
 def _stream_resends(call: Invocation) -> None:
     """Collapse a feed's unchanged resends into deliveries/."""
-    await_all(*intake.start_collapsing_resends(_feed(call, call.args.feed, heartbeats=True), _job(call), call.spec))
+    feed = _inbox(call, call.args.feed, heartbeats=True).stream()
+    await_all(*intake.start_collapsing_resends(feed, _job(call), call.spec))
 
 
 def _stream_reconcile(call: Invocation) -> None:
     """Keep results/ equal to a reconciliation of all rows that have landed."""
     job = _job(call)
     results = RevisableResults(call.spark, job.path("results"), call.spec)
-    await_all(*pairing.start_reconciliation(*_feeds(call), results, job))
+    await_all(*reconciliation.start_reconciliation(*_feeds(call), results, job))
 
 
 def _stream_match(call: Invocation) -> None:
     """Append pairs to matches/, and each row that has found no counterpart within a day."""
-    await_all(*pairing.start_deadline_matching(*_feeds(call, heartbeats=True), _job(call), call.spec))
+    a, b = (_inbox(call, path, heartbeats=True) for path in (call.args.feed_a, call.args.feed_b))
+    history = both_sides(a.landed(), b.landed())
+    await_all(*deadlines.start_deadline_matching(a.stream(), b.stream(), _job(call), call.spec, history))
 
 
 def _stream_health(call: Invocation) -> None:
@@ -50,14 +55,14 @@ def _job(call: Invocation) -> StreamJob:
     return StreamJob(call.args.folder, call.args.interval, getattr(call.args, "disorder", StreamJob.disorder))
 
 
-def _feed(call: Invocation, path: str, heartbeats: bool = False) -> DataFrame:
+def _inbox(call: Invocation, path: str, heartbeats: bool = False) -> Inbox:
     """Only Parquet inboxes can carry heartbeats, because a CSV header must name every column."""
     file_format = call.args.format
-    return Inbox.of_feed(call.spark, path, call.spec, file_format, heartbeats and file_format == "parquet").stream()
+    return Inbox.of_feed(call.spark, path, call.spec, file_format, heartbeats and file_format == "parquet")
 
 
-def _feeds(call: Invocation, heartbeats: bool = False) -> list[DataFrame]:
-    return [_feed(call, path, heartbeats) for path in (call.args.feed_a, call.args.feed_b)]
+def _feeds(call: Invocation) -> list[DataFrame]:
+    return [_inbox(call, path).stream() for path in (call.args.feed_a, call.args.feed_b)]
 
 
 COMMANDS = (

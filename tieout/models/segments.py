@@ -38,10 +38,8 @@ def client_segments(reconciled: DataFrame, segments: int = 4, seed: int = 42) ->
         row.cluster: {"segment": number, "mean": row.mean}
         for number, row in enumerate(sorted(clusters, key=lambda row: row.least), start=1)
     }
-    own = _constant(
-        described, "map<string, struct<segment: int, mean: array<double>>>"
-    )[F.col("cluster").cast("string")]
-    return assigned.withColumn("own", own).selectExpr(
+    by_cluster = _constant(described, "map<string, struct<segment: int, mean: array<double>>>")
+    return assigned.withColumn("own", by_cluster[F.col("cluster").cast("string")]).selectExpr(
         *profiles.columns, "own.segment", f"sqrt({_squared_distance_sql(SHARES, 'own.mean')}) AS distance"
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tieout.operators.frames import union_all
 from tieout.operators.graph import connected_components
-from tieout.operators.skew import salted_join
+from tieout.operators.skew import lookup_join
 from tieout.sources.scratch import materialize, materialize_counting
 
 ENDS = ("id_a", "id_b")
@@ -36,11 +36,11 @@ def greedy_matching(
         winners = materialize(_mutually_best(contested, rank), "accepted")
         accepted.append(winners)
         for end in ENDS:
-            contested = salted_join(contested, winners.select(end), [end], "left_anti")
+            contested = lookup_join(contested, winners.select(end), [end], "left_anti", size=count)
         count_before = count
         contested, count = materialize_counting(contested, "candidates")
         if 2 * count > count_before:
-            grouped = materialize(_with_groups(contested), "grouped-candidates")
+            grouped = materialize(_with_groups(contested, count), "grouped-candidates")
             accepted.append(_walk_groups(grouped.where(F.col("count") <= task_limit), rank).select(contested.columns))
             too_large = grouped.where(F.col("count") > task_limit).select(contested.columns)
             contested, count = materialize_counting(too_large, "candidates")
@@ -54,15 +54,15 @@ def _mutually_best(candidates: DataFrame, rank: Sequence[str]) -> DataFrame:
     return choices.groupBy("candidate").count().where("count = 2").select("candidate.*")
 
 
-def _with_groups(candidates: DataFrame) -> DataFrame:
-    """Add each candidate's ``component`` and that group's ``count`` of candidates.
+def _with_groups(candidates: DataFrame, size: int) -> DataFrame:
+    """Add to each of ``size`` candidates its ``component`` and that group's ``count`` of candidates.
 
     Ends are hashed to numbers. A collision would only put two groups into one task.
     """
     edges = candidates.withColumns({node: F.xxhash64(F.lit(end), end) for node, end in zip("uv", ENDS)})
     components = connected_components(edges.select("u", "v")).withColumnRenamed("node", "u")
-    grouped = materialize(salted_join(edges, components, ["u"]).drop("u", "v"), "candidate-groups")
-    return salted_join(grouped, grouped.groupBy("component").count(), ["component"])
+    grouped = materialize(lookup_join(edges, components, ["u"], size=2 * size).drop("u", "v"), "candidate-groups")
+    return lookup_join(grouped, grouped.groupBy("component").count(), ["component"], size=size)
 
 
 def _walk_groups(grouped: DataFrame, rank: Sequence[str]) -> DataFrame:

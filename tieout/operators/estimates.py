@@ -137,9 +137,8 @@ def audit_sample(ledger: DataFrame, size: int = 25, seed: int = 42) -> DataFrame
     )
     arrival = F.aggregate(F.sequence(F.lit(0), "turn"), F.lit(0.0), lambda waited, turn: waited + wait(turn))
     race = Window.partitionBy("outcome").orderBy("arrival", "identity")
-    drawn = turns.withColumn("arrival", arrival).withColumn("draw_no", F.row_number().over(race)).where(
-        f"draw_no <= {size}"
-    )
+    finish = turns.withColumn("arrival", arrival).withColumn("draw_no", F.row_number().over(race))
+    drawn = finish.where(F.col("draw_no") <= size)
     populations = distinct.groupBy("outcome").agg(F.sum("copies").alias("population"))
     return drawn.join(F.broadcast(populations), "outcome").selectExpr(
         "outcome",

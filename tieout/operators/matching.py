@@ -6,6 +6,8 @@ nearly imply a match, so the work follows the size of the answer and not the squ
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ UNMATCHED = "UNMATCHED"
 # What the pieces of a split, netted or reversed trade have in common.
 PARTIES = ("client_id", "card_id", "merchant_id")
 NEARBY_SECONDS = 15 * 60
+# More seconds than lie between any two dates.
+ANY_DATE = 2**40
 
 
 def valid_orphans(feed_a: DataFrame, feed_b: DataFrame, spec: ReconSpec) -> DataFrame:
@@ -39,47 +43,75 @@ def valid_orphans(feed_a: DataFrame, feed_b: DataFrame, spec: ReconSpec) -> Data
     return materialize(valid.select("side", "raw_id", *spec.names), "orphans")
 
 
-def match_candidates(orphaned: DataFrame, spec: ReconSpec) -> DataFrame:
+def match_candidates(orphaned: DataFrame, spec: ReconSpec, date_reach: int = ANY_DATE) -> DataFrame:
     """Every A and B orphan that differ in at most one field, with the status they would get as a pair.
 
     Each orphan is filed once per field, under its values with that field left out. A pair that
-    differs in one field is reported from that field's file, and a full match from the first.
+    differs in one field is reported from that field's file, and a full match from the first. Dates
+    that differ count only up to ``date_reach`` seconds apart.
     """
     cells = [f"{field.name}_cell" for field in spec.fields]
-
-    def filed(side: str) -> DataFrame:
-        left_out = F.explode(F.sequence(F.lit(0), F.lit(len(spec.fields) - 1)))
-        rows = _side(orphaned, side).withColumn("left_out", left_out)
-        for position, (field, cell) in enumerate(zip(spec.fields, cells)):
-            value, reach = units(field, f"{field.name}_{side}"), field.to_units(field.tolerance)
-            used = F.col("left_out") != position
-            if side == "a" and reach:
-                rows = rows.withColumn(
-                    cell, F.explode(F.when(used, reached_buckets(value, reach)).otherwise(F.lit([0])))
-                )
-            else:
-                rows = rows.withColumn(cell, F.when(used, home_bucket(value, reach)).otherwise(0))
-        return rows
-
+    a, b = (_filed(orphaned, side, spec, date_reach) for side in SIDES)
     first_differing = F.coalesce(*[F.when(differs(field), at) for at, field in enumerate(spec.fields)], F.lit(0))
-    met = filed("a").hint("merge").join(filed("b"), [*cells, "left_out"]).where(F.col("left_out") == first_differing)
+    met = a.hint("merge").join(b, [*cells, "left_out"]).where(F.col("left_out") == first_differing)
     return met.select(
         *_id_texts(), pair_status(spec.fields).alias("status"), F.abs(gap(spec["date"])).alias("date_gap_seconds")
-    ).where(F.col("status") != MULTI_BREAK)
+    ).where(f"status <> '{MULTI_BREAK}' AND date_gap_seconds <= {date_reach}")
+
+
+def _filed(orphaned: DataFrame, side: str, spec: ReconSpec, date_reach: int) -> DataFrame:
+    """A side's orphans once per field ``left_out``, with the cells in which they meet the other side's."""
+
+    def buckets(value: Column, reach: int) -> Column:
+        return reached_buckets(value, reach) if side == "a" else F.array(home_bucket(value, reach))
+
+    rows = _side(orphaned, side).withColumn("left_out", F.expr(f"explode(sequence(0, {len(spec.fields) - 1}))"))
+    for position, field in enumerate(spec.fields):
+        value, tolerance = units(field, f"{field.name}_{side}"), field.to_units(field.tolerance)
+        compared = F.col("left_out") != position
+        if field.name == "date" and date_reach < ANY_DATE:
+            cell = F.explode(F.when(compared, buckets(value, tolerance)).otherwise(buckets(value, date_reach)))
+        elif tolerance:
+            cell = F.explode(F.when(compared, buckets(value, tolerance)).otherwise(F.lit([0])))
+        else:
+            cell = F.when(compared, value).otherwise(0)
+        rows = rows.withColumn(f"{field.name}_cell", cell)
+    return rows
 
 
-def match_one_to_one(orphaned: DataFrame, spec: ReconSpec) -> DataFrame:
+def match_one_to_one(orphaned: DataFrame, spec: ReconSpec, candidates_per_orphan: float = 2) -> DataFrame:
     """At most one of its ``match_candidates`` for each orphan, and ``UNMATCHED`` for those left over.
 
-    Full matches go first, then smaller date gaps, then the ids as text.
+    Full matches go first, then smaller date gaps, then the ids as text. Equal purchases on a busy card
+    are all each other's candidates, whatever their dates. So the ranking is worked off in stages of
+    growing date gap, each among the orphans still free, and most distant pairs are never formed.
+    ``candidates_per_orphan`` sets the size of a stage, and has no effect on the result.
     """
-    candidates = match_candidates(orphaned, spec).withColumn("broken", F.col("status") != MATCHED)
-    accepted = greedy_matching(candidates, ["broken", "date_gap_seconds", "id_a", "id_b"]).drop("broken")
-    taken = accepted.select(one_row_each(record(side=side, raw_id=F.col(f"id_{side}")) for side in SIDES))
-    left_over = orphaned.join(taken, ["side", "raw_id"], "left_anti").selectExpr(
-        *[f"IF(side = '{side}', raw_id, NULL) AS id_{side}" for side in SIDES], f"'{UNMATCHED}' AS status"
+    tolerance = spec["date"].to_units(spec["date"].tolerance)
+    reaches = [*[reach for step in range(8) if (reach := max(tolerance, 1) * 8**step) < ANY_DATE], ANY_DATE]
+    stages = []
+    while reaches:
+        reach = _widest_affordable(orphaned, reaches, candidates_per_orphan)
+        reaches = reaches[reaches.index(reach) + 1 :]
+        candidates = match_candidates(orphaned, spec, reach).withColumn("broken", F.col("status") != MATCHED)
+        accepted = greedy_matching(candidates, ["broken", "date_gap_seconds", "id_a", "id_b"]).drop("broken")
+        stages.append(accepted)
+        taken = accepted.select(one_row_each(record(side=side, raw_id=F.col(f"id_{side}")) for side in SIDES))
+        free = orphaned.join(taken, ["side", "raw_id"], "left_anti")
+        orphaned = materialize(free, "orphans") if reaches else free
+    ids = [f"IF(side = '{side}', raw_id, NULL) AS id_{side}" for side in SIDES]
+    return union_all([*stages, orphaned.selectExpr(*ids, f"'{UNMATCHED}' AS status")])
+
+
+def _widest_affordable(orphaned: DataFrame, reaches: Sequence[int], candidates_per_orphan: float) -> int:
+    """The widest reach in which equal purchases make few enough pairs, going by counts; else the first."""
+    tried = orphaned.withColumn("reach", F.explode(F.lit(reaches)))
+    cells = tried.groupBy("reach", *PARTIES, "amount", F.expr("unix_seconds(date) DIV reach")).agg(
+        F.count("*").alias("orphans"), F.expr("double(count_if(side = 'a')) * count_if(side = 'b') AS pairs")
     )
-    return union_all([accepted, left_over])
+    loads = cells.groupBy("reach").agg(F.expr("sum(pairs) / sum(orphans)")).collect()
+    too_wide = {reach for reach, load in loads if load > candidates_per_orphan}
+    return max(set(reaches) - too_wide, default=reaches[0])
 
 
 def mistyped_ids(orphaned: DataFrame, spec: ReconSpec) -> DataFrame:

@@ -80,9 +80,4 @@ class FullRun:
 
         Every step overwrites its output, so one that stopped before leaving its record is done again.
         """
-        spark, path = self.warehouse.spark, f"{self.folder}/steps/{step}.json"
-        record = files.read_progress(spark, path)
-        if record is None:
-            record = {"result": action()}
-            files.write_json(spark, path, record)
-        return record["result"]
+        return files.once(self.warehouse.spark, f"{self.folder}/steps/{step}.json", action)

@@ -40,7 +40,8 @@ FROM (SELECT *, date_trunc('month', date_a)::DATE AS trade_month FROM prior)
 GROUP BY CUBE (trade_month, client_id, status) HAVING trades > 0"""
 
 EXPOSURE_CONCENTRATION = f"""WITH {PRIOR}
-SELECT id AS trade_id, break_amount_usd, rank() OVER larger AS place, sum(break_amount_usd) OVER larger AS cumulative_usd,
+SELECT id AS trade_id, break_amount_usd, rank() OVER larger AS place,
+       sum(break_amount_usd) OVER larger AS cumulative_usd,
        cumulative_usd::DOUBLE / (sum(break_amount_usd) OVER ())::DOUBLE AS cumulative_share
 FROM prior WHERE break_amount_usd > 0 WINDOW larger AS (ORDER BY break_amount_usd DESC)"""
 

@@ -47,7 +47,8 @@ _PURCHASE = "side, client_id, card_id, merchant_id, amount"
 
 DOUBLE_BOOKINGS = f"""WITH {FEEDS},
 paused AS (
-    SELECT *, coalesce(date_diff('second', lag(date) OVER (PARTITION BY {_PURCHASE} ORDER BY date), date) > 60, true) AS starts
+    SELECT *, lag(date) OVER (PARTITION BY {_PURCHASE} ORDER BY date) AS date_before,
+           coalesce(date_diff('second', date_before, date) > 60, true) AS starts
     FROM records WHERE {valid(*COLUMNS)})
 SELECT {_PURCHASE}, min(date) AS first_date, max(date) AS last_date, count(DISTINCT id) AS bookings,
        min(id) AS first_id, (amount * (bookings - 1))::DECIMAL(38,2) AS excess_usd
@@ -101,5 +102,6 @@ CLIENT_POSITION_GAPS = f"""WITH {FEEDS},
 days AS (
     SELECT client_id, date::DATE AS trade_day, {each("sum(if(side = '{}', amount, 0.00)) AS net_{}", "ab")}
     FROM records WHERE {valid("date", "client_id", "amount")} GROUP BY ALL)
-SELECT *, net_a - net_b AS gap_usd, sum(net_a - net_b) OVER (PARTITION BY client_id ORDER BY trade_day) AS running_gap_usd
+SELECT *, net_a - net_b AS gap_usd,
+       sum(net_a - net_b) OVER (PARTITION BY client_id ORDER BY trade_day) AS running_gap_usd
 FROM days"""

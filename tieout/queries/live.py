@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tieout.labels import QUARANTINE, RECONCILED, SIDES
 from tieout.operators.frames import union_all
 from tieout.plans.revisions import RevisableResults
-from tieout.queries.tables import RUN, SPEC, read_table
+from tieout.queries.tables import RUN, SPEC, read_both_sides, read_table
 from tieout.sources.results import result_schema
 from tieout.sources.scratch import scratch_folder
 from tieout.sources.stripes import Stripes
-from tieout.streaming import intake, monitoring, pairing
+from tieout.streaming import deadlines, intake, monitoring, reconciliation
 from tieout.streaming.replay import replay
 from tieout.streaming.runtime import Inbox, StreamJob
 
@@ -40,15 +40,16 @@ def stream_reconcile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Results kept current while both feeds arrive, revised when a counterpart or a copy turns up."""
     job, tables = _landing(spark, data_dir, *SIDES)
     results = RevisableResults(spark, job.path("results"), SPEC, Stripes.fitted(union_all(tables.values()), SPEC))
-    replay(tables, lambda a, b: pairing.start_reconciliation(a, b, results, job, RUN))
+    replay(tables, lambda a, b: reconciliation.start_reconciliation(a, b, results, job, RUN))
     return results.ledger().drop("revision")
 
 
 def stream_match_within_deadline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feeds matched, with a record missing once its counterpart is over a day away."""
     job, tables = _landing(spark, data_dir, *SIDES, heartbeats=True)
-    replay(tables, lambda a, b: pairing.start_deadline_matching(a, b, job, SPEC), close=True)
-    return spark.read.parquet(job.path(pairing.MATCHES))
+    history = read_both_sides(spark, data_dir)
+    replay(tables, lambda a, b: deadlines.start_deadline_matching(a, b, job, SPEC, history), close=True)
+    return deadlines.read_matches(spark, job)
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ STREAM_FEED_HEALTH = f"""WITH {FEEDS}
 SELECT side, time_bucket(INTERVAL 6 HOURS, received_at) - to_hours(hours_before) AS period_start, count(*) AS row_count,
        count(*) FILTER (reason = 'NULL_VALUE') AS null_values, count(*) FILTER (reason = 'UNPARSEABLE') AS unparseable,
        count(*) FILTER (reason = 'OUT_OF_DOMAIN') AS out_of_domain, count(reason) / count(*) AS invalid_share
-FROM (SELECT *, coalesce(id_issue, issue) AS reason, unnest([0, 6, 12, 18]) AS hours_before FROM records) GROUP BY ALL"""
+FROM (SELECT *, coalesce(id_issue, issue) AS reason, unnest([0, 6, 12, 18]) AS hours_before FROM records)
+GROUP BY ALL"""
 
 STREAM_COUNTERPARTY_RISK = f"""WITH {PRIOR}
 SELECT client_id, date_trunc('month', date_a)::DATE AS trade_month, count(*) AS total_trades,

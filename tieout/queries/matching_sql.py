@@ -62,7 +62,8 @@ MATCH_NETTED_GROUPS = f"""WITH {_ORPHANS},
 SELECT * FROM same_visit UNION ALL SELECT * FROM same_card UNION ALL SELECT * FROM same_day"""
 
 CANCEL_OFFSETTING_ORPHANS = f"""WITH {_ORPHANS},
-queued AS (SELECT *, row_number() OVER (PARTITION BY side, {_PARTIES}, amount ORDER BY date, raw_id) AS turn FROM orphans)
+queued AS (
+    SELECT *, row_number() OVER (PARTITION BY side, {_PARTIES}, amount ORDER BY date, raw_id) AS turn FROM orphans)
 SELECT side, booking.raw_id AS booking_id, reversal.raw_id AS reversal_id, booking.amount,
        date_diff('second', booking.date, reversal.date) AS gap_seconds
 FROM queued booking JOIN queued reversal USING (side, {_PARTIES}, turn)

@@ -33,9 +33,10 @@ _RECONCILED_TESTS = {
     "wrong_status": f"NOT ({_INCOMPLETE}) AND status <> {status('{}_a', '{}_b')}",
     "also_quarantined": f"id >= 1 AND id IN (SELECT {typed('id', 'q.id')} FROM prior_quarantine q)",
 }
+_MISSING = "reason IN ('MISSING_IN_A', 'MISSING_IN_B')"
 _QUARANTINE_TESTS = {
-    "unknown_reason": "NOT regexp_full_match(reason, 'MISSING_IN_[AB]|DUPLICATE_ID|NULL_VALUE|UNPARSEABLE|OUT_OF_DOMAIN')",
-    "wrong_reason_column": "if(reason IN ('MISSING_IN_A', 'MISSING_IN_B'), reason_column IS NOT NULL, reason_column IS NULL)",
+    "unknown_reason": f"NOT ({_MISSING} OR reason IN ('DUPLICATE_ID', 'NULL_VALUE', 'UNPARSEABLE', 'OUT_OF_DOMAIN'))",
+    "wrong_reason_column": f"if({_MISSING}, reason_column IS NOT NULL, reason_column IS NULL)",
 }
 
 AUDIT_RESULT_TABLES = f"WITH {PRIOR} " + " UNION ALL ".join(

@@ -74,7 +74,8 @@ waiting AS (
     SELECT *, lower(reason[-1]) AS awaited, {typed("id", "id")} AS trade
     FROM prior_quarantine WHERE reason IN ('MISSING_IN_A', 'MISSING_IN_B')),
 came AS (
-    SELECT side AS awaited, id AS trade, count(*) AS n, min(received_at) AS first_received, any_value(records) AS arrived
+    SELECT side AS awaited, id AS trade, count(*) AS n, min(received_at) AS first_received,
+           any_value(records) AS arrived
     FROM records WHERE id_issue IS NULL GROUP BY side, id),
 texts AS (
     SELECT id, reason, coalesce(n, 0) AS arrivals, first_received, {_ARRIVED_TEXTS}

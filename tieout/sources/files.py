@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -49,6 +50,15 @@ def read_progress(spark: SparkSession, path: str) -> Any:
         return None
 
 
+def once(spark: SparkSession, path: str, action: Callable[[], Any]) -> Any:
+    """The result recorded at ``path``. If there is none yet, do the action and record what it returns."""
+    record = read_progress(spark, path)
+    if record is None:
+        record = {"result": action()}
+        write_json(spark, path, record)
+    return record["result"]
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path in the form that it takes."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -35,9 +35,8 @@ class Stripes:
     def fitted(cls, feeds: DataFrame, spec: ReconSpec) -> Stripes:
         """Stripes that each get about ``ROWS_PER_STRIPE`` of these rows, in one run of ids."""
         key = spec.key.name
-        ids = feeds.sample(_SAMPLE_SHARE, seed=0).select(
-            parse(spec.key, F.col(key), dict(feeds.dtypes)[key]).alias(key)
-        )
+        typed = parse(spec.key, F.col(key), dict(feeds.dtypes)[key])
+        ids = feeds.sample(_SAMPLE_SHARE, seed=0).select(typed.alias(key))
         sampled, quartiles = ids.select(F.count("*"), F.percentile_approx(key, [0.25, 0.75], 100)).first()
         count = max(FEWEST_STRIPES, math.ceil(sampled / _SAMPLE_SHARE / ROWS_PER_STRIPE))
         lower, upper = quartiles or (0, 0)
@@ -45,11 +44,7 @@ class Stripes:
 
     def kept_at(self, spark: SparkSession, root: str) -> Stripes:
         """The stripes that the tables under ``root`` were created with; these, if they are new."""
-        path = f"{root}/stripes.json"
-        if recorded := files.read_progress(spark, path):
-            return Stripes(**recorded)
-        files.write_json(spark, path, asdict(self))
-        return self
+        return Stripes(**files.once(spark, f"{root}/stripes.json", lambda: asdict(self)))
 
     def of(self, trade: str) -> Column:
         """The stripe of the id in the named column; null if that is null."""

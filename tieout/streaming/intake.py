@@ -12,7 +12,7 @@ from tieout.functions.values import first_issue
 from tieout.labels import QUARANTINE
 from tieout.operators.validation import empty_as_null, parse_feed, valid_rows
 from tieout.spec import ReconSpec
-from tieout.streaming.runtime import StreamJob, with_heartbeat_flag
+from tieout.streaming.runtime import STATE_ON_DISK, StreamJob, with_heartbeat_flag
 
 ACCEPTED = "accepted"
 DELIVERIES = "deliveries"
@@ -55,4 +55,4 @@ def start_collapsing_resends(
     deliveries = rows.groupBy(*spec.names, "heartbeat", session).agg(F.count_if(~F.col("heartbeat")).alias("copies"))
     written = deliveries.where("copies > 0").selectExpr(*spec.names, "session_window.start AS first_received", "copies")
     merge_before_shuffle = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    return [job.append_to(DELIVERIES, written, merge_before_shuffle)]
+    return [job.append_to(DELIVERIES, written, STATE_ON_DISK | merge_before_shuffle)]
