@@ -2,7 +2,6 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tieout.functions.values import parse, render
 from tieout.operators.frames import literal_table
@@ -43,16 +42,16 @@ def texts(spark, values):
 
 @pytest.mark.parametrize(("name", "cases"), [("id", INTEGERS), ("amount", AMOUNTS), ("date", TIMES)])
 def test_text_is_parsed_strictly_and_never_fails(spark, name, cases):
-    assert dict(texts(spark, cases).select("text", parse(TRADES[name], F.col("text"))).collect()) == cases
+    assert dict(texts(spark, cases).select("text", parse(TRADES[name], "text")).collect()) == cases
 
 
 @pytest.mark.parametrize(("name", "text"), [("id", "42"), ("amount", "$-18.40"), ("date", "2024-03-10 02:30:00")])
 def test_rendering_gives_back_the_usual_text(spark, name, text):
     field = TRADES[name]
-    assert texts(spark, [text]).select(render(field, parse(field, F.col("text")))).first()[0] == text
+    assert texts(spark, [text]).select(render(field, parse(field, "text"))).first()[0] == text
 
 
 def test_a_declared_time_format_is_read_as_utc(spark):
     field = FieldSpec("booked", TIMESTAMP, time_format="dd.MM.yyyy HH:mm")
     cases = {"10.03.2024 02:30": datetime(2024, 3, 10, 2, 30), "2024-03-10 02:30:00": None, "1.3.2024 2:30": None}
-    assert dict(texts(spark, cases).select("text", parse(field, F.col("text"))).collect()) == cases
+    assert dict(texts(spark, cases).select("text", parse(field, "text")).collect()) == cases

@@ -1,6 +1,6 @@
 """Reading, checking and writing single values. Bad text gives null, never an error.
 
-The checks take column names and are put together as SQL text. A plan holds dozens of them, and one
+Parsers and checks take column names and are put together as SQL text. A plan holds dozens, and one
 expression string is much cheaper to hand to the JVM than the same tree built node by node.
 """
 
@@ -19,26 +19,30 @@ from tieout.spec import INTEGER, MONEY, NOW, STANDARD_TIME_FORMAT, TIMESTAMP, Fi
 # The accepted text forms. Testing them first keeps a cast from raising and catching an exception per
 # bad value, and from expanding an exponent of many digits, on which even try_cast fails.
 INTEGER_FORM = r"^\s*[+-]?\d+\s*\z"
-MONEY_FORM = r"^\$?\s*[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?0*\d{1,4})?\s*\z"
+MONEY_FORM = r"^\$?\s*[+-]?(?:\d++\.?\d*|\.\d+)\s*\z"
+SCIENTIFIC_MONEY_FORM = r"^\$?\s*[+-]?(?:\d++\.?\d*|\.\d+)[eE][+-]?0*\d{1,4}\s*\z"
 TIME_FORM = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 # Money that is zero to the cent, but has an exponent too large to cast.
 VANISHING_MONEY_FORM = r"^\$?\s*[+-]?(?:(?:0++\.?0*|\.0+)[eE][+-]?\d+|(?:\d++\.?\d*|\.\d+)[eE]-0*[1-9]\d{4,})\s*\z"
 
 
-def parse(field: FieldSpec, value: Column, stored_as: str = "string") -> Column:
-    """The typed value, in range or not, or null. ``stored_as`` is the SQL type that ``value`` has."""
+def parse(field: FieldSpec, column: str, stored_as: str = "string") -> Column:
+    """The typed value, in range or not, or null. ``stored_as`` is the SQL type that ``column`` has."""
     if stored_as != "string":
         if field.kind == TIMESTAMP and stored_as in ("date", "timestamp_ntz"):
-            return from_utc_clock(value.cast("timestamp_ntz"))
-        return value.try_cast(field.sql_type)
+            return from_utc_clock(F.col(column).cast("timestamp_ntz"))
+        return F.col(column).try_cast(field.sql_type)
     if field.kind == INTEGER:
-        return F.when(value.rlike(INTEGER_FORM), value.try_cast(field.sql_type))
+        return F.expr(f"IF({column} RLIKE r'{INTEGER_FORM}', try_cast({column} AS {field.sql_type}), NULL)")
     if field.kind == MONEY:
-        number = F.when(value.rlike(MONEY_FORM), F.replace(value, F.lit("$")).try_cast(field.sql_type))
-        return F.coalesce(number, F.when(value.rlike(VANISHING_MONEY_FORM), 0))
+        return F.expr(f"""CASE
+            WHEN {column} RLIKE r'{MONEY_FORM}' THEN try_cast(replace({column}, '$') AS {field.sql_type})
+            WHEN {column} RLIKE r'{VANISHING_MONEY_FORM}' THEN 0
+            WHEN {column} RLIKE r'{SCIENTIFIC_MONEY_FORM}' THEN try_cast(replace({column}, '$') AS {field.sql_type})
+        END""")
     if field.time_format == STANDARD_TIME_FORMAT:
-        return F.when(value.rlike(TIME_FORM), from_utc_clock(value.try_cast("timestamp_ntz")))
-    return F.try_to_timestamp(F.concat(value, F.lit(" Z")), F.lit(f"{field.time_format} X"))
+        return from_utc_clock(F.expr(f"IF({column} RLIKE r'{TIME_FORM}', try_cast({column} AS timestamp_ntz), NULL)"))
+    return F.try_to_timestamp(F.concat(column, F.lit(" Z")), F.lit(f"{field.time_format} X"))
 
 
 def render(field: FieldSpec, value: Column) -> Column:

@@ -109,19 +109,18 @@ def _forms(name: str) -> list[FieldSpec]:
 
 def _form_counts(texts: DataFrame) -> dict[str, Row]:
     """Per column with values: how many are ``present`` and ``distinct``, and ``parsed`` by each form."""
-    text = F.col("text")
 
     def parses(form: FieldSpec) -> Column:
         if form.kind != TIMESTAMP:
-            return parse(form, text).isNotNull()
+            return parse(form, "text").isNotNull()
         # A failed attempt to parse a time is slow, so texts of another shape are not tried.
         shape = re.sub("[yMdHms]", r"\\d", form.time_format.replace("'", ""))
-        return text.rlike(rf"^{shape}\z") & parse(form, text).isNotNull()
+        return F.col("text").rlike(rf"^{shape}\z") & parse(form, "text").isNotNull()
 
     values = texts.unpivot([], texts.columns, "column_name", "text").where("text <> ''")
     counts = values.groupBy("column_name").agg(
         F.count("*").alias("present"),
-        F.approx_count_distinct(text).alias("distinct"),
+        F.approx_count_distinct("text").alias("distinct"),
         F.array(*[F.count_if(parses(form)) for form in _forms("text")]).alias("parsed"),
     )
     return {row.column_name: row for row in counts.collect()}

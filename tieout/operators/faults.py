@@ -53,7 +53,7 @@ def inject_faults(source: DataFrame, plan: FaultPlan, spec: ReconSpec) -> DataFr
 
     def typed(name: str) -> Column:
         """Text is parsed only in the rows where a fault is about to change it."""
-        value = parse(spec[name], F.col(name), stored_as[name])
+        value = parse(spec[name], name, stored_as[name])
         return F.when(drew_one_of(faults_of[name]), value) if stored_as[name] == "string" else value
 
     def faulted(name: str) -> Column:

@@ -17,18 +17,26 @@ from tieout.spec import FieldSpec
 SAMPLE_SHARE = 0.01
 SAMPLED_ROWS_PER_SALT = 10
 MAX_SALTS = 4_096
-# Bounds the broadcast. A key beyond the hottest 10,000 holds at most about 1/10,000 of the rows,
+# These bound the broadcast. A key beyond the hottest 10,000 holds at most about 1/10,000 of the rows,
 # which the ordinary shuffle handles.
 MAX_HOT_KEYS = 10_000
+MAX_HOT_KEY_BYTES = 1_000
 # A table of a few numbers per row is broadcast up to this many rows: some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether Spark deems ``rows`` small enough to broadcast, so that no key of theirs can be a burden."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with about a thousand rows or more, and the number of ``salts`` to spread each over."""
     sampled = rows.select(*keys).sample(SAMPLE_SHARE, seed=0).groupBy(*keys).count()
+    short = [f"octet_length({key}) <= {MAX_HOT_KEY_BYTES}" for key, kind in sampled.dtypes if kind == "string"]
     return (
-        sampled.where(f"count >= {SAMPLED_ROWS_PER_SALT}")
+        sampled.where(" AND ".join([f"count >= {SAMPLED_ROWS_PER_SALT}", *short]))
         .orderBy(F.desc("count"), *keys)
         .limit(MAX_HOT_KEYS)
         .selectExpr(*keys, f"least(count DIV {SAMPLED_ROWS_PER_SALT}, {MAX_SALTS}) AS salts")
@@ -65,6 +73,8 @@ def salt_sides(
 
 def pinned_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """Find the hot keys now, as a fixed table of at most ``MAX_HOT_KEYS`` rows; ``None`` if none are."""
+    if fits_one_task(rows):
+        return None
     hot = hot_keys(rows, keys)
     found = hot.toArrow()
     return rows.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tieout.functions.values import all_in_domain, first_issue, if_valid, issue_of, parse
 from tieout.labels import DUPLICATE_ID
 from tieout.operators.frames import with_computed
-from tieout.operators.skew import hot_keys, scatter
+from tieout.operators.skew import fits_one_task, hot_keys, scatter
 from tieout.spec import FieldSpec, ReconSpec, require_columns
 
 # The column that holds a row's typed id if that is valid, and null otherwise.
@@ -40,7 +40,7 @@ def parse_values(rows: DataFrame, fields: Sequence[FieldSpec], suffixes: Sequenc
     """Add the typed column ``<name><suffix>`` for each ``raw_<name><suffix>``."""
     stored_as = dict(rows.dtypes)
     named = {field.name + suffix: field for suffix in suffixes for field in fields}
-    typed = {name: parse(field, F.col(f"raw_{name}"), stored_as[f"raw_{name}"]) for name, field in named.items()}
+    typed = {name: parse(field, f"raw_{name}", stored_as[f"raw_{name}"]) for name, field in named.items()}
     for step in batched(typed.items(), _VALUES_PER_STEP):
         rows = with_computed(rows, dict(step))
     return rows
@@ -59,7 +59,7 @@ def valid_rows(feed: DataFrame, fields: Sequence[FieldSpec], keep: Sequence[str]
 def with_trade(rows: DataFrame, spec: ReconSpec) -> DataFrame:
     """Add ``trade``, the typed id if it is valid, and leave all other columns as they are."""
     key = spec.key.name
-    typed = with_computed(rows, {f"{key}_typed": parse(spec.key, F.col(key), dict(rows.dtypes)[key])})
+    typed = with_computed(rows, {f"{key}_typed": parse(spec.key, key, dict(rows.dtypes)[key])})
     return typed.select(*rows.columns, if_valid(spec.key, "_typed").alias(TRADE))
 
 
@@ -109,6 +109,8 @@ def _prejudged(feed: DataFrame, spec: ReconSpec, keep: Sequence[str], within: Se
     A hot key was seen several times in a sample, so it is certainly a duplicate.
     """
     rows = parse_values(raw_values(feed, spec.columns, [*within, *keep]), [spec.key])
+    if fits_one_task(feed):
+        return rows.withColumn("key_issue", issue_of(spec.key))
     identity = [*within, _identity(spec)]
     rows = rows.join(F.broadcast(hot_keys(rows, identity)), identity, "left")
     hot = F.expr(f"IF(salts IS NOT NULL, '{DUPLICATE_ID}', NULL)")

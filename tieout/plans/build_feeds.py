@@ -26,12 +26,13 @@ def build_feeds(
     drawn = Observation()
     tallies = [F.expr(f"count_if(fault = '{fault}') AS {fault}") for fault in plan.weights]
     clean = assign_faults(source, plan, spec).observe(drawn, *tallies)
-    labelled = inject_faults(source, plan, spec)
-    concurrently(
-        spark,
-        lambda: write_feed(clean.select(spec.names), feeds.feed_a),
-        lambda: write_feed(labelled.select(spec.names), feeds.feed_b),
-    )
+
+    def write_faulted() -> DataFrame:
+        faulted = inject_faults(source, plan, spec)
+        write_feed(faulted.select(spec.names), feeds.feed_b)
+        return faulted
+
+    _, labelled = concurrently(spark, lambda: write_feed(clean.select(spec.names), feeds.feed_a), write_faulted)
     if feeds.manifest:
         write_manifest(spark, feeds.manifest, plan, drawn.get)
     return labelled

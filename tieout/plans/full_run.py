@@ -12,13 +12,15 @@ from tieout.labels import QUARANTINE, RECONCILED, TARGETS
 from tieout.plans.build_feeds import build_feeds
 from tieout.plans.publish import load_results
 from tieout.plans.reconcile import CountCheck, reconcile_files, verify_counts
+from tieout.session import concurrently
 from tieout.sources import files
 from tieout.sources.feeds import FeedPaths
 from tieout.sources.results import StoredResults
 from tieout.sources.warehouse import Warehouse
 from tieout.spec import Run
 
-STEPS = ("build", "reconcile", "check", "load_reconciled", "load_quarantine")
+_LOADS = ("load_reconciled", "load_quarantine")
+STEPS = ("build", "reconcile", "check", *_LOADS)
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,10 @@ class FullRun:
         return StoredResults(self.warehouse.spark, f"{self.folder}/results", self.warehouse.spec)
 
     def execute(self, run: Run | None = None, through: str = STEPS[-1]) -> RunReport:
-        """Do the unfinished steps in order, up to and including ``through``. A failure ends the run."""
+        """Do the unfinished steps in order, up to and including ``through``. A failure ends the run.
+
+        The two loads do not depend on each other, and go side by side when both are due.
+        """
         self.warehouse.require_tables(*TARGETS)
         started = Run(self._once("start", (run or Run()).started_at.isoformat))
         actions = {
@@ -60,7 +65,10 @@ class FullRun:
             "load_reconciled": partial(self._load, RECONCILED),
             "load_quarantine": partial(self._load, QUARANTINE),
         }
-        done = {step: self._once(step, actions[step]) for step in STEPS[: STEPS.index(through) + 1]}
+        due = {step: partial(self._once, step, actions[step]) for step in STEPS[: STEPS.index(through) + 1]}
+        loads = {step: due.pop(step) for step in _LOADS if step in due}
+        done = {step: action() for step, action in due.items()}
+        done.update(zip(loads, concurrently(self.warehouse.spark, *loads.values())))
         return RunReport(
             run=started,
             check=CountCheck(**done["check"]) if "check" in done else None,

@@ -35,7 +35,7 @@ class Stripes:
     def fitted(cls, feeds: DataFrame, spec: ReconSpec) -> Stripes:
         """Stripes that each get about ``ROWS_PER_STRIPE`` of these rows, in one run of ids."""
         key = spec.key.name
-        typed = parse(spec.key, F.col(key), dict(feeds.dtypes)[key])
+        typed = parse(spec.key, key, dict(feeds.dtypes)[key])
         ids = feeds.sample(_SAMPLE_SHARE, seed=0).select(typed.alias(key))
         sampled, quartiles = ids.select(F.count("*"), F.percentile_approx(key, [0.25, 0.75], 100)).first()
         count = max(FEWEST_STRIPES, math.ceil(sampled / _SAMPLE_SHARE / ROWS_PER_STRIPE))
