@@ -46,8 +46,12 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Share ``rows`` between the actions of a block. Lost blocks are rebuilt from their lineage."""
-    rows.persist(StorageLevel.MEMORY_AND_DISK)
+    """Share ``rows`` between the actions of a block. Lost blocks are rebuilt from their lineage.
+
+    They are read back only once or twice, which pays neither for heap space nor for compression.
+    """
+    with temporary_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        rows.persist(StorageLevel.DISK_ONLY)
     try:
         yield rows
     finally:
