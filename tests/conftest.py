@@ -14,7 +14,7 @@ _JVM_OPTIONS = ("-XX:+UseParallelGC", "-Xmn300m", "-XX:TieredStopAtLevel=1", "-X
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, which no result may depend on.
+    """A session in a zone with daylight saving, which no result may depend on, that tries tasks twice.
 
     Python itself runs in UTC, so collected timestamps read as UTC.
     """
@@ -23,7 +23,7 @@ def spark(tmp_path_factory):
     session = start_session(
         "tieout tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "3g",
             # Thousands of tiny jobs run fastest with a small heap in use and the quick compiler alone.
             "spark.driver.extraJavaOptions": " ".join(_JVM_OPTIONS),

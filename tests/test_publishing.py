@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests.helpers import bag, data_files, executed_plan, feed, trade
 from tieout import reconcile
@@ -80,6 +81,15 @@ def test_a_load_fails_without_its_table(spark, results):
         load_results(results.paths, Warehouse(spark, "never_set_up"))
 
 
+def test_a_load_of_unreadable_results_leaves_the_table_as_it_was(warehouse, tmp_path):
+    # Made up for the test: a file that is not Parquet.
+    (tmp_path / "part-0.parquet").write_text("cut short in transit")
+    before = runs_by_table(warehouse)
+    with pytest.raises(Py4JJavaError, match="part-0.parquet"):
+        load_results(dict.fromkeys([RECONCILED, QUARANTINE], str(tmp_path)), warehouse)
+    assert runs_by_table(warehouse) == before
+
+
 def test_setup_keeps_and_adopts_existing_data(spark, warehouse):
     before = runs_by_table(warehouse)
     adopted = Warehouse(spark, f"{warehouse.namespace}_again", warehouse.location)

@@ -114,8 +114,8 @@ def _form_counts(texts: DataFrame) -> dict[str, Row]:
         if form.kind != TIMESTAMP:
             return parse(form, "text").isNotNull()
         # A failed attempt to parse a time is slow, so texts of another shape are not tried.
-        shape = re.sub("[yMdHms]", r"\\d", form.time_format.replace("'", ""))
-        return F.col("text").rlike(rf"^{shape}\z") & parse(form, "text").isNotNull()
+        shape = re.sub("[yMdHms]", "_", form.time_format.replace("'", ""))
+        return F.expr(f"octet_length(text) = {len(shape)} AND text LIKE '{shape}'") & parse(form, "text").isNotNull()
 
     values = texts.unpivot([], texts.columns, "column_name", "text").where("text <> ''")
     counts = values.groupBy("column_name").agg(

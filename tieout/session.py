@@ -12,20 +12,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+_START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording call sites costs several trips to the JVM for every column expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.ui.enabled": "false",
     # The JVM never compiles a larger method. Spark then falls back to code that it can split.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Recording call sites costs several trips to the JVM for every column expression.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Some streams hold a day of rows as state, which need not fit into the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+_CACHE_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
 def start_session(name: str = "tieout", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master and resources come from ``spark-submit`` or ``settings``."""
-    return SparkSession.builder.appName(name).config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    """Start or join a session. ``settings`` and ``spark-submit`` options go before the SQL defaults."""
+    spark = SparkSession.builder.appName(name).config(map={**_START_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in _DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager
@@ -50,7 +65,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
     They are read back only once or twice, which pays neither for heap space nor for compression.
     """
-    with temporary_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+    with temporary_settings(rows.sparkSession, _CACHE_SETTINGS):
         rows.persist(StorageLevel.DISK_ONLY)
     try:
         yield rows

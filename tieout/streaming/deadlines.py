@@ -23,7 +23,7 @@ from tieout.sources import files
 from tieout.sources.parquet import write_parquet
 from tieout.spec import ReconSpec
 from tieout.streaming.intake import invalid_rows
-from tieout.streaming.runtime import STATE_ON_DISK, StreamJob, with_heartbeat_flag
+from tieout.streaming.runtime import StreamJob, with_heartbeat_flag
 
 MATCHES = "matches"
 
@@ -71,7 +71,7 @@ def start_deadline_matching(
             write_parquet(matches.drop("salt", "waits"), job.path(f"{MATCHES}/batch={batch_id}"))
 
     rejected = invalid_rows(both_sides(feed_a, feed_b).where("NOT heartbeat"), spec)
-    matching = job.start(spark, MATCHES, joined.writeStream.foreachBatch(append), STATE_ON_DISK)
+    matching = job.start(spark, MATCHES, joined.writeStream.foreachBatch(append))
     return [matching, job.append_to(QUARANTINE, rejected)]
 
 

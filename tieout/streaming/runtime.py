@@ -19,15 +19,6 @@ from tieout.spec import TRADES, ReconSpec
 # A heartbeat for this time says that nothing more will come.
 END_OF_TIME = datetime(9999, 1, 1, tzinfo=timezone.utc)
 
-# For jobs that hold a day of rows as state, which need not fit into the executors' heaps.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-}
-
 _CSV_OPTIONS = {**CSV_DIALECT, "multiLine": "true", "enforceSchema": "false", "timeZone": "UTC"}
 _CSV_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
