@@ -91,6 +91,27 @@ def test_rows_wait_for_a_day_and_are_then_reported_and_forgotten(spark, job):
     assert bag(spark.read.parquet(job.path("quarantine")).select("id", "reason_column")) == {("4", "amount_a"): 1}
 
 
+@pytest.mark.parametrize("first", [datetime(2024, 3, 9, 12), datetime(2024, 11, 2, 12), datetime(1969, 12, 31)])
+def test_a_deadline_is_24_hours_when_clocks_change_and_before_1970(spark, job, first):
+    boxes = inboxes(spark, job, heartbeats=True)
+    rows_a = [trade(1, received_at=first), trade(2, received_at=first)]
+    deliver(boxes, rows_a, [trade(1, received_at=first + DAY), trade(2, received_at=first + DAY + TICK)])
+    for inbox in boxes:
+        inbox.send_heartbeat()
+    work_off(deadlines.start_deadline_matching(*[inbox.stream() for inbox in boxes], job, SPEC))
+    expected = [(1, first, "MATCHED"), (2, first, "MISSING_IN_B"), (2, None, "MISSING_IN_A")]
+    assert_same_rows(deadlines.read_matches(spark, job).drop("received_b"), expected)
+
+
+def test_rows_behind_the_watermark_do_not_go_unnoticed(spark, job, caplog):
+    inbox = inboxes(spark, job)[0]
+    for received_at in (START, START - 2 * DAY):
+        assert "watermark" not in caplog.text
+        deliver([inbox], [trade(1, received_at=received_at)])
+        work_off(intake.start_collapsing_resends(inbox.stream(), job, SPEC))
+    assert "1 rows or groups came after the watermark" in caplog.text
+
+
 def test_a_hot_id_waits_under_several_salts_and_is_reported_exactly(spark, job, monkeypatch):
     treat_as_large(monkeypatch)
     times_a = [START, START + 9 * DAY, START + 9 * DAY, START + 20 * DAY]

@@ -39,7 +39,8 @@ def typed(column: str, text: str) -> str:
         form, value = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d", f"TRY_CAST({text} AS TIMESTAMP)"
     elif column == "amount":
         form = r"\$?[[:space:]]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[[:space:]]*"
-        value = f"TRY_CAST(regexp_replace({text}, '[$[:space:]]', '', 'g') AS DECIMAL(12,2))"
+        number = f"regexp_replace({text}, '[$[:space:]]', '', 'g')"
+        value = f"TRY_CAST(if(TRY_CAST({number} AS DOUBLE) = 0, '0', {number}) AS DECIMAL(12,2))"
     else:
         form = r"[[:space:]]*[+-]?\d+[[:space:]]*"
         value = f"TRY_CAST(regexp_replace({text}, '[[:space:]]', '', 'g') AS BIGINT)"

@@ -14,16 +14,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tieout.functions.comparison import pair_status
 from tieout.functions.values import all_in_domain
-from tieout.labels import MISSING, MISSING_IN_A, MISSING_IN_B, QUARANTINE
+from tieout.labels import MISSING, MISSING_IN_A, MISSING_IN_B, QUARANTINE, SIDES
 from tieout.operators.frames import both_sides, literal_table, suffixed
 from tieout.operators.skew import hot_keys, scatter
 from tieout.operators.validation import parse_feed, valid_rows
-from tieout.session import cached
+from tieout.session import cached, temporary_settings
 from tieout.sources import files
 from tieout.sources.parquet import write_parquet
 from tieout.spec import ReconSpec
 from tieout.streaming.intake import invalid_rows
-from tieout.streaming.runtime import StreamJob, with_heartbeat_flag
+from tieout.streaming.runtime import StreamJob, received_time, with_heartbeat_flag
 
 MATCHES = "matches"
 
@@ -46,23 +46,8 @@ def start_deadline_matching(
     feed_a, feed_b = with_heartbeat_flag(feed_a), with_heartbeat_flag(feed_b)
     hot_ids = _hot_ids(spark, job, history, spec)
     hot = literal_table(spark, hot_ids, f"{key} bigint, repeated_by string, salts bigint")
-    a, b = (
-        _waiting(feed, side, hot, spec).withWatermark(f"received_{side}", job.disorder)
-        for side, feed in (("a", feed_a), ("b", feed_b))
-    )
-    limit = f"INTERVAL {int(deadline.total_seconds())} SECONDS"
-    in_time = F.expr(f"received_b >= received_a - {limit} AND received_b <= received_a + {limit}")
-    outcome = (
-        F.when(F.isnull("received_a"), MISSING_IN_A)
-        .when(F.isnull("received_b"), MISSING_IN_B)
-        .otherwise(pair_status(spec.fields))
-    )
-    joined = a.join(b, F.expr(f"{key}_a = {key}_b AND salt_a = salt_b") & in_time, "full").select(
-        *[F.coalesce(f"{name}_a", f"{name}_b").alias(name) for name in (key, "salt", "waits")],
-        "received_a",
-        "received_b",
-        outcome.alias("outcome"),
-    )
+    waiting = _waiting(feed_a, "a", hot, job, spec), _waiting(feed_b, "b", hot, job, spec)
+    joined = _joined_in_time(*waiting, deadline, spec)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         """Heartbeats have no id. They are dropped only here, after they have moved the watermarks."""
@@ -92,18 +77,37 @@ def _hot_ids(spark: SparkSession, job: StreamJob, history: DataFrame | None, spe
     return files.once(spark, job.path("checkpoints/hot_ids.json"), learn)
 
 
-def _waiting(feed: DataFrame, side: str, hot: DataFrame, spec: ReconSpec) -> DataFrame:
+def _waiting(feed: DataFrame, side: str, hot: DataFrame, job: StreamJob, spec: ReconSpec) -> DataFrame:
     """A side's valid rows and heartbeats, each under as many salts as it ``waits``."""
     parsed = parse_feed(feed, spec.columns, ["received_at", "heartbeat"])
     usable = parsed.where(all_in_domain(spec.columns) | F.col("heartbeat"))
-    rows = usable.selectExpr(*spec.names, "received_at AS received")
+    rows = usable.select(*spec.names, "received_at")
     own_salt = F.array(F.pmod(scatter(rows.columns), F.expr("coalesce(salts, 1)")))
     salted = (
         rows.join(F.broadcast(hot), spec.key.name, "left")
         .withColumn("waits", F.expr(f"IF(repeated_by <> '{side}', salts, 1)"))
         .withColumn("under", F.when(F.col("waits") > 1, F.expr("sequence(0, waits - 1)")).otherwise(own_salt))
     )
-    return suffixed(salted.select(*rows.columns, "waits", F.explode("under").alias("salt")), side)
+    return suffixed(job.watermarked(salted.select(*rows.columns, "waits", F.explode("under").alias("salt"))), side)
+
+
+def _joined_in_time(a: DataFrame, b: DataFrame, deadline: timedelta, spec: ReconSpec) -> DataFrame:
+    """The full outer join of both sides' ``_waiting`` rows, with each result's ``outcome``."""
+    key, limit = spec.key.name, f"INTERVAL {int(deadline.total_seconds())} SECONDS"
+    in_time = f"event_time_b >= event_time_a - {limit} AND event_time_b <= event_time_a + {limit}"
+    # Spark adds the whole days of an interval by the session's calendar, where a day may have 23 hours.
+    with temporary_settings(a.sparkSession, {"spark.sql.session.timeZone": "UTC"}):
+        joined = a.join(b, F.expr(f"{key}_a = {key}_b AND salt_a = salt_b AND {in_time}"), "full")
+    outcome = (
+        F.when(F.isnull("event_time_a"), MISSING_IN_A)
+        .when(F.isnull("event_time_b"), MISSING_IN_B)
+        .otherwise(pair_status(spec.fields))
+    )
+    return joined.select(
+        *[F.coalesce(f"{name}_a", f"{name}_b").alias(name) for name in (key, "salt", "waits")],
+        *[received_time(f"event_time_{side}").alias(f"received_{side}") for side in SIDES],
+        outcome.alias("outcome"),
+    )
 
 
 def _without_repeated_waits(rows: DataFrame, key: str) -> DataFrame:

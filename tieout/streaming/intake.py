@@ -12,7 +12,7 @@ from tieout.functions.values import first_issue
 from tieout.labels import QUARANTINE
 from tieout.operators.validation import empty_as_null, parse_feed, valid_rows
 from tieout.spec import ReconSpec
-from tieout.streaming.runtime import StreamJob, with_heartbeat_flag
+from tieout.streaming.runtime import StreamJob, received_time, with_heartbeat_flag
 
 ACCEPTED = "accepted"
 DELIVERIES = "deliveries"
@@ -49,10 +49,11 @@ def start_collapsing_resends(
     A delivery is written, and forgotten, once the watermark shows that it cannot grow.
     """
     # Spark also merges sessions that merely touch, whereas a full pause must part them.
-    session = F.session_window("received_at", f"{pause // timedelta(microseconds=1) - 1} microseconds")
-    rows = empty_as_null(with_heartbeat_flag(feed)).withWatermark("received_at", job.disorder)
+    session = F.session_window("event_time", f"{pause // timedelta(microseconds=1) - 1} microseconds")
+    rows = job.watermarked(empty_as_null(with_heartbeat_flag(feed)))
     # Heartbeats are dropped by their count: a filter on the flag would be pushed below the watermark.
     deliveries = rows.groupBy(*spec.names, "heartbeat", session).agg(F.count_if(~F.col("heartbeat")).alias("copies"))
-    written = deliveries.where("copies > 0").selectExpr(*spec.names, "session_window.start AS first_received", "copies")
+    first_received = received_time("session_window.start").alias("first_received")
+    written = deliveries.where("copies > 0").select(*spec.names, first_received, "copies")
     merge_before_shuffle = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
     return [job.append_to(DELIVERIES, written, merge_before_shuffle)]

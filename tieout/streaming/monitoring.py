@@ -18,7 +18,7 @@ from tieout.operators.validation import parse_feed
 from tieout.session import cached
 from tieout.sources.parquet import PartitionedTable
 from tieout.spec import ReconSpec
-from tieout.streaming.runtime import StreamJob
+from tieout.streaming.runtime import StreamJob, received_time
 
 _HEALTH_SCHEMA = """side string, period_start timestamp, row_count bigint, null_values bigint, unparseable bigint,
     out_of_domain bigint, invalid_share double, period_month date"""
@@ -46,16 +46,16 @@ def start_feed_health(
 
     Each feed has its own watermark, so a period stays open until the slower one has passed it.
     """
-    feeds = both_sides(*[feed.withWatermark("received_at", job.disorder) for feed in (feed_a, feed_b)])
-    rows = parse_feed(feeds, spec.columns, ["side", "received_at"]).withColumn(
-        "issue", first_issue(spec.columns)["reason"]
-    )
-    periods = rows.groupBy("side", F.window("received_at", period, every)).agg(
+    feeds = both_sides(job.watermarked(feed_a), job.watermarked(feed_b))
+    parsed = parse_feed(feeds, spec.columns, ["side", "event_time"])
+    rows = parsed.withColumn("issue", first_issue(spec.columns)["reason"])
+    periods = rows.groupBy("side", F.window("event_time", period, every)).agg(
         F.count("*").alias("row_count"),
         *[F.count_if(F.col("issue") == issue).alias(name) for issue, name in ISSUE_COUNTERS.items()],
         F.expr("count(issue) / count(*) AS invalid_share"),
     )
-    figures = periods.withColumns({"period_start": F.col("window.start"), "period_month": utc_month("window.start")})
+    start = received_time("window.start")
+    figures = periods.withColumns({"period_start": start, "period_month": utc_month(start)})
     table = health_table(feed_a.sparkSession, job)
     return [_keep_current(figures.drop("window"), table, ["side", "period_start"], job, "feed_health")]
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -16,9 +17,15 @@ from tieout.sources.feeds import CSV_DIALECT
 from tieout.sources.parquet import use_microsecond_timestamps
 from tieout.spec import TRADES, ReconSpec
 
+log = logging.getLogger(__name__)
+
 # A heartbeat for this time says that nothing more will come.
 END_OF_TIME = datetime(9999, 1, 1, tzinfo=timezone.utc)
 
+# Spark's first watermark is 1970, so it would drop a row with a placeholder time at or before that.
+# Event time therefore runs 2,000 calendar years ahead of ``received_at``.
+_EVENT_TIME_LEAD_MICROS = timedelta(days=730_485) // timedelta(microseconds=1)
+
 _CSV_OPTIONS = {**CSV_DIALECT, "multiLine": "true", "enforceSchema": "false", "timeZone": "UTC"}
 _CSV_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -89,6 +96,11 @@ class StreamJob:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def watermarked(self, feed: DataFrame) -> DataFrame:
+        """Put ``event_time``, with this job's watermark, in the place of ``received_at``."""
+        event_time = F.timestamp_micros(F.unix_micros("received_at") + _EVENT_TIME_LEAD_MICROS)
+        return feed.withColumn("event_time", event_time).drop("received_at").withWatermark("event_time", self.disorder)
+
     def append_to(self, table: str, rows: DataFrame, settings: Mapping[str, str] | None = None) -> StreamingQuery:
         """Append a stream to a Parquet folder. The sink's log makes every row appear exactly once."""
         use_microsecond_timestamps(rows.sparkSession)
@@ -105,6 +117,11 @@ class StreamJob:
             return writer.trigger(**trigger).option("checkpointLocation", self.path(f"checkpoints/{name}")).start()
 
 
+def received_time(event_time: str) -> Column:
+    """The time of receipt that an event time of ``StreamJob.watermarked`` stands for."""
+    return F.timestamp_micros(F.unix_micros(event_time) - _EVENT_TIME_LEAD_MICROS)
+
+
 def with_heartbeat_flag(feed: DataFrame) -> DataFrame:
     """Make ``heartbeat`` true or false on every row, also for a source that sends none."""
     flag = F.expr("heartbeat IS TRUE") if "heartbeat" in feed.columns else F.lit(False)
@@ -119,3 +136,6 @@ def await_all(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+    steps = [step for query in queries for batch in query.recentProgress for step in batch.stateOperators]
+    if too_late := sum(step.numRowsDroppedByWatermark for step in steps):
+        log.warning("%d rows or groups came after the watermark and were left out; allow more disorder", too_late)
