@@ -80,6 +80,23 @@ def test_every_command_explains_itself(name, capsys):
     assert f"usage: tieout {name}" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "build-feeds --source {0}/feed_a --feed-a {0}/feed_a/ --feed-b {0}/b --manifest {0}/manifest.json",
+        "reconcile --feed-a {0}/feed_a --feed-b {0}/feed_b --results {0}/out --ledger {0}",
+        "load --results {0} --namespace in_place --location file://{0} --setup",
+        "repair --results {0} --output {0}/feed_a/..",
+        "report --name dashboard_kpis --tables {0} --output {0}",
+    ],
+)
+def test_no_command_overwrites_its_own_input(spark, feeds, tmp_path, capsys, line):
+    before = data_files(tmp_path)
+    assert command(spark, line.format(tmp_path)) == 2
+    assert "is overwritten" in capsys.readouterr().err
+    assert data_files(tmp_path) == before
+
+
 def test_a_remix_draws_new_weights_and_its_seed_repeats_them(spark, feeds, tmp_path):
     def manifest(options):
         outputs = f"--feed-a {tmp_path}/a --feed-b {tmp_path}/b --manifest {feeds.manifest}"

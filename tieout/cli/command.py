@@ -16,36 +16,39 @@ from tieout.labels import SIDES
 from tieout.plans.full_run import STEPS
 from tieout.sources import files
 from tieout.sources.results import StoredResults
-from tieout.spec import TRADES, ReconSpec, Run, as_utc
+from tieout.spec import TRADES, ReconSpec, Run, SpecError, as_utc
 from tieout.streaming.runtime import StreamJob
 
 CHECK_FAILED = 1
 BAD_INPUT = 2
 
+# The options that name a file or folder.
+PATHS = {
+    "source": "headered CSV of clean trades",
+    "feed": "folder of one feed",
+    "feed-a": "folder of side A's feed",
+    "feed-b": "folder of side B's feed",
+    "lines": "Parquet folder of delivered lines: file_name, line_no, line_text",
+    "corrections": "Parquet folder of amendments and cancellations",
+    "pairs": "folder in which Parquet files of reconciled pairs land",
+    "tables": "folder with the <name>.parquet tables that the report reads",
+    "spec": "JSON file with key, fields, ranges and tolerances (default: card trades)",
+    "manifest": "JSON file with the expected rows per outcome",
+    "results": "folder that holds reconciled/ and quarantine/",
+    "ledger": "folder for a brief list of every record's outcome",
+    "failures": "folder for the rows that fail a data test",
+    "rejects": "folder for the list of rejected files",
+    "output": "folder for the result",
+    "folder": "the job's own folder, for its tables and its record of progress",
+    "location": "folder of the published tables (default: the catalog's choice)",
+}
+
 OPTIONS = {
-    # Inputs
-    "source": {"help": "headered CSV of clean trades"},
-    "feed": {"help": "folder of one feed"},
-    "feed-a": {"help": "folder of side A's feed"},
-    "feed-b": {"help": "folder of side B's feed"},
-    "side": {"choices": SIDES, "default": "b", "help": "whose feed it is (default: b)"},
-    "lines": {"help": "Parquet folder of delivered lines: file_name, line_no, line_text"},
-    "corrections": {"help": "Parquet folder of amendments and cancellations"},
-    "pairs": {"help": "folder in which Parquet files of reconciled pairs land"},
-    "tables": {"help": "folder with the <name>.parquet tables that the report reads"},
-    "manifest": {"help": "JSON file with the expected rows per outcome"},
-    # Outputs
-    "results": {"help": "folder that holds reconciled/ and quarantine/"},
-    "ledger": {"help": "folder for a brief list of every record's outcome"},
-    "failures": {"help": "folder for the rows that fail a data test"},
-    "rejects": {"help": "folder for the list of rejected files"},
-    "output": {"help": "folder for the result"},
-    "folder": {"help": "the job's own folder, for its tables and its record of progress"},
+    **{option: {"help": meaning} for option, meaning in PATHS.items()},
+    # Warehouse
     "namespace": {"help": "catalog namespace of the published tables"},
-    "location": {"help": "folder of the published tables (default: the catalog's choice)"},
     "setup": {"action": "store_true", "help": "do the setup step first, as a catalog without metastore needs"},
     # Rules
-    "spec": {"help": "JSON file with key, fields, ranges and tolerances (default: card trades)"},
     "run-time": {"type": as_utc, "help": "the run's stamp and latest valid date, in UTC (default: now)"},
     "seed": {"type": int, "help": f"seed of the fault draws (default: {TRADE_FAULTS.seed}, or a new one with --remix)"},
     "remix": {"action": "store_true", "help": "draw the faults' shares at random; the manifest records them"},
@@ -57,9 +60,11 @@ OPTIONS = {
     "last": {"type": date.fromisoformat, "help": "last day, included"},
     "again": {"action": "store_true", "help": "also run the days that are already finished"},
     # Streams
+    "side": {"choices": SIDES, "default": "b", "help": "whose feed it is (default: b)"},
     "format": {"choices": ("parquet", "csv"), "default": "parquet", "help": "format of the arriving files"},
     "interval": {"help": "keep running, with a batch this often, as in '1 minute' (default: catch up, then stop)"},
     "disorder": {"default": StreamJob.disorder, "help": "how far received_at may lag (default: %(default)s)"},
+    "state-partitions": {"type": int, "help": "tasks per batch, fixed at the first start (default: one per core)"},
 }
 
 
@@ -86,6 +91,15 @@ class Invocation:
     def results(self) -> StoredResults:
         return StoredResults(self.spark, self.args.results, self.spec)
 
+    def to_overwrite(self, option: str) -> str | None:
+        """The folder given for an option, unless overwriting it would destroy another of the given paths."""
+        paths = {name: path for name in PATHS if (path := getattr(self.args, name.replace("-", "_"), None))}
+        folder = paths.pop(option, None)
+        for name, path in paths.items():
+            if folder and files.contains(self.spark, folder, path):
+                raise SpecError(f"--{option} is overwritten, so it cannot be or hold --{name}")
+        return folder
+
     def parquet_feeds(self) -> list[DataFrame]:
         return [self.spark.read.parquet(path) for path in (self.args.feed_a, self.args.feed_b)]
 

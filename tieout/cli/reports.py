@@ -25,11 +25,12 @@ def _report(call: Invocation) -> None:
     query = REPORTS.get(call.args.name)
     if query is None:
         raise SpecError(f"there is no report {call.args.name!r}; list-reports shows them all")
+    output = call.to_overwrite("output")
     wanted = inspect.signature(query).parameters
     rules = {name: value for name, value in (("spec", call.spec_at_run), ("run", call.run)) if name in wanted}
     rows = query(call.spark, call.args.tables, **rules)
-    if call.args.output:
-        write_parquet(rows, call.args.output)
+    if output:
+        write_parquet(rows, output)
     else:
         rows.show(truncate=40)
 

@@ -23,7 +23,7 @@ def _build_feeds(call: Invocation) -> None:
 
 def _reconcile(call: Invocation) -> None:
     """Reconcile two CSV feeds into Parquet results, and check them against the manifest if there is one."""
-    reconcile_files(_feed_paths(call), call.results, call.run, call.args.ledger)
+    reconcile_files(_feed_paths(call), call.results, call.run, call.to_overwrite("ledger"))
     print(f"run {call.run.run_id}")
     print(verify_counts(call.results, call.args.manifest))
 
@@ -50,13 +50,16 @@ def _run(call: Invocation) -> None:
 
 def _audit(call: Invocation) -> int:
     """Run the data tests on stored results, and write the rows that fail them."""
-    report = audit_tables(*map(call.results.read, TARGETS), call.spec_at_run, call.args.failures).collect()
+    report = audit_tables(*map(call.results.read, TARGETS), call.spec_at_run, call.to_overwrite("failures")).collect()
     for test in report:
         print(f"{test.test_name}: {test.failing_rows} of {test.checked_rows} rows fail")
     return 0 if all(test.passed for test in report) else CHECK_FAILED
 
 
 def _feed_paths(call: Invocation) -> FeedPaths:
+    """Given a source, the feeds are built from it; otherwise they are only read."""
+    if getattr(call.args, "source", None):
+        return FeedPaths(call.to_overwrite("feed-a"), call.to_overwrite("feed-b"), call.args.manifest)
     return FeedPaths(call.args.feed_a, call.args.feed_b, call.args.manifest)
 
 
@@ -67,7 +70,7 @@ def _plan(call: Invocation) -> FaultPlan:
 
 
 def _warehouse(call: Invocation, set_up: bool) -> Warehouse:
-    warehouse = Warehouse(call.spark, call.args.namespace, call.args.location, call.spec)
+    warehouse = Warehouse(call.spark, call.args.namespace, call.to_overwrite("location"), call.spec)
     if set_up:
         warehouse.create_tables()
         if set(TRADES.names) <= set(call.spec.names):

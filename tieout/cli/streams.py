@@ -52,7 +52,8 @@ def _stream_risk(call: Invocation) -> None:
 
 
 def _job(call: Invocation) -> StreamJob:
-    return StreamJob(call.args.folder, call.args.interval, getattr(call.args, "disorder", StreamJob.disorder))
+    disorder = getattr(call.args, "disorder", StreamJob.disorder)
+    return StreamJob(call.args.folder, call.args.interval, disorder, call.args.state_partitions)
 
 
 def _inbox(call: Invocation, path: str, heartbeats: bool = False) -> Inbox:
@@ -66,10 +67,10 @@ def _feeds(call: Invocation) -> list[DataFrame]:
 
 
 COMMANDS = (
-    Command(_stream_validate, required="feed folder", optional="side format interval spec"),
-    Command(_stream_resends, required="feed folder", optional="format interval disorder spec"),
-    Command(_stream_reconcile, required="feed-a feed-b folder", optional="format interval spec"),
-    Command(_stream_match, required="feed-a feed-b folder", optional="format interval disorder spec"),
-    Command(_stream_health, required="feed-a feed-b folder", optional="format interval disorder spec"),
-    Command(_stream_risk, required="pairs folder", optional="interval"),
+    Command(_stream_validate, required="feed folder", optional="side format interval state-partitions spec"),
+    Command(_stream_resends, required="feed folder", optional="format interval state-partitions disorder spec"),
+    Command(_stream_reconcile, required="feed-a feed-b folder", optional="format interval state-partitions spec"),
+    Command(_stream_match, required="feed-a feed-b folder", optional="format interval state-partitions disorder spec"),
+    Command(_stream_health, required="feed-a feed-b folder", optional="format interval state-partitions disorder spec"),
+    Command(_stream_risk, required="pairs folder", optional="interval state-partitions"),
 )

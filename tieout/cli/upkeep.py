@@ -14,7 +14,8 @@ from tieout.sources.results import StoredResults
 
 def _land(call: Invocation) -> None:
     """Land delivered CSV files with differing headers as one CSV feed, and list those rejected."""
-    land_deliveries(call.spark.read.parquet(call.args.lines), call.args.feed, call.args.rejects, call.spec)
+    lines = call.spark.read.parquet(call.args.lines)
+    land_deliveries(lines, call.to_overwrite("feed"), call.to_overwrite("rejects"), call.spec)
 
 
 def _backfill(call: Invocation) -> None:
@@ -48,14 +49,15 @@ def _merge_run(call: Invocation) -> None:
 def _clear_orphans(call: Invocation) -> None:
     """Settle an earlier run's orphans against two Parquet feeds, and write those that stay open."""
     feeds = both_sides(*call.parquet_feeds())
-    settled = clear_orphans(call.results.read(QUARANTINE), feeds, call.args.output, call.spec_at_run)
+    settled = clear_orphans(call.results.read(QUARANTINE), feeds, call.to_overwrite("output"), call.spec_at_run)
     for outcome, rows in sorted(settled.groupBy("outcome").count().collect()):
         print(f"{outcome}: {rows} rows")
 
 
 def _repair(call: Invocation) -> None:
     """Repair foreign formats in a run's quarantine, and write the released pairs and the rest."""
-    release_repaired(call.results.read(QUARANTINE), StoredResults(call.spark, call.args.output, call.spec), call.run)
+    repaired = StoredResults(call.spark, call.to_overwrite("output"), call.spec)
+    release_repaired(call.results.read(QUARANTINE), repaired, call.run)
 
 
 COMMANDS = (

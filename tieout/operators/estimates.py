@@ -20,20 +20,22 @@ from tieout.spec import ReconSpec
 
 ALL_PERIODS = "ALL"
 
-# Sketches of input partitions are merged in this many groups first, so no task takes all of them.
-MERGE_GROUPS = 64
+# One task merges all of a group's partial sketches, so at most this many tasks build them.
+MAX_SKETCHING_TASKS = 8_192
 
 # 2^18 registers: 256 KB per sketch and a standard error of about 0.2%.
 ID_SKETCH_BITS = 18
 # A rank error of at most 1/2000 of the rows.
 QUANTILE_ACCURACY = 2_000
+# With this many counters per possible hot spot, at most one rare combination in 64 shares a full one.
+COUNTERS_PER_HOTSPOT = 64
 
 
 def gap_quantiles(reconciled: DataFrame, spec: ReconSpec, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Typical sizes of the non-zero amount and date differences, per month of ``date_a`` and overall."""
     sizes = [record(field=field.name, size=F.abs(gap(field)).cast("double")) for field in spec.pick("amount", "date")]
     gaps = reconciled.select(utc_month("date_a").alias("month"), one_row_each(sizes)).where("size > 0")
-    summaries = _per_period(gaps).groupBy("period", "field").agg(
+    summaries = _per_period(gaps).coalesce(MAX_SKETCHING_TASKS).groupBy("period", "field").agg(
         F.count("*").alias("gaps"),
         F.percentile_approx("size", [percent / 100 for percent in percents], QUANTILE_ACCURACY).alias("estimates"),
     )
@@ -43,14 +45,10 @@ def gap_quantiles(reconciled: DataFrame, spec: ReconSpec, percents: Sequence[int
 
 def id_sketches(feeds: DataFrame, spec: ReconSpec) -> DataFrame:
     """Per side and month of arrival: the ``row_count`` and a HyperLogLog ``sketch`` of the valid ids."""
-    ids = valid_rows(feeds, [spec.key], ["side", "received_at"])
-    merge_group = F.spark_partition_id() % MERGE_GROUPS
-    partial = ids.groupBy("side", utc_month("received_at").alias("month"), merge_group).agg(
+    ids = valid_rows(feeds, [spec.key], ["side", "received_at"]).coalesce(MAX_SKETCHING_TASKS)
+    return ids.groupBy("side", utc_month("received_at").alias("month")).agg(
         F.count("*").alias("row_count"), F.hll_sketch_agg(spec.key.name, ID_SKETCH_BITS).alias("sketch")
     )
-    return partial.groupBy("side", "month").agg(
-        F.sum("row_count").alias("row_count"), F.hll_union_agg("sketch").alias("sketch")
-    )
 
 
 def feed_overlap(sketches: DataFrame) -> DataFrame:
@@ -72,23 +70,23 @@ def feed_overlap(sketches: DataFrame) -> DataFrame:
 def break_hotspots(reconciled: DataFrame, one_in: int = 1_000) -> DataFrame:
     """The combinations of client and merchant that have at least one in ``one_in`` of all breaks.
 
-    A Misra-Gries summary of ``2 * one_in`` counters names every such combination, and some others.
-    A second scan counts just those, so the many rare combinations are never shuffled.
+    The first scan hashes combinations to a fixed number of counters, as one row of a count-min sketch
+    does. A hot spot fills its counter to that share, and at most ``one_in`` counters can be so full.
+    The second scan counts only their combinations, exactly, so the many rare ones are never shuffled.
     """
     breaks = (
         reconciled.where(is_break())
-        .selectExpr("client_id_a", "merchant_id_a", "concat(client_id_a, ' ', merchant_id_a) AS combination")
-        .where("combination IS NOT NULL")
+        .selectExpr("client_id_a AS client_id", "merchant_id_a AS merchant_id")
+        .dropna()
+        .withColumn("counter", F.pmod(F.xxhash64("client_id", "merchant_id"), COUNTERS_PER_HOTSPOT * one_in))
     )
-    summary = breaks.freqItems(["combination"], support=1 / (2 * one_in))
-    suspects = summary.select(F.explode(summary.columns[0]).alias("combination"))
-    counted = (
-        breaks.join(F.broadcast(suspects), "combination", "left_semi")
-        .groupBy(F.col("client_id_a").alias("client_id"), F.col("merchant_id_a").alias("merchant_id"))
-        .agg(F.count("*").alias("estimated_breaks"))
-        .withColumn("all_breaks", breaks.select(F.count("*")).scalar())
+    counters = materialize(breaks.groupBy("counter").count(), "break-counters")
+    totalled = counters.withColumn("all_breaks", counters.select(F.sum("count")).scalar())
+    full = totalled.where(f"count * {one_in} >= all_breaks").drop("count")
+    counted = breaks.join(F.broadcast(full), "counter").groupBy("client_id", "merchant_id").agg(
+        F.count("*").alias("estimated_breaks"), F.max("all_breaks").alias("all_breaks")
     )
-    return counted.where(F.col("estimated_breaks") * one_in >= F.col("all_breaks"))
+    return counted.where(f"estimated_breaks * {one_in} >= all_breaks")
 
 
 def sample_trades(feeds: DataFrame, spec: ReconSpec, one_in: int, seed: int) -> DataFrame:

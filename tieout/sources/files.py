@@ -15,6 +15,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def contains(spark: SparkSession, folder: str, path: str) -> bool:
+    """Whether a path is the folder or lies under it, however the two are spelled."""
+
+    def qualified(spelled: str) -> str:
+        file_system, located = locate(spark, spelled)
+        return file_system.makeQualified(located).toString().rstrip("/") + "/"
+
+    return qualified(path).startswith(qualified(folder))
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of all files at or under a path, which may be a glob pattern."""
     file_system, located = locate(spark, path)

@@ -49,14 +49,16 @@ def start_deadline_matching(
     waiting = _waiting(feed_a, "a", hot, job, spec), _waiting(feed_b, "b", hot, job, spec)
     joined = _joined_in_time(*waiting, deadline, spec)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
+    def store(matches: DataFrame, batch_id: int) -> None:
         """Heartbeats have no id. They are dropped only here, after they have moved the watermarks."""
-        with cached(batch.where(F.isnotnull(key))) as rows:
-            matches = _without_repeated_waits(rows, key) if hot_ids else rows
-            write_parquet(matches.drop("salt", "waits"), job.path(f"{MATCHES}/batch={batch_id}"))
+        write_parquet(matches.where(F.isnotnull(key)).drop("salt", "waits"), job.path(f"{MATCHES}/batch={batch_id}"))
+
+    def store_salted(matches: DataFrame, batch_id: int) -> None:
+        with cached(matches):
+            store(_without_repeated_waits(matches, key), batch_id)
 
     rejected = invalid_rows(both_sides(feed_a, feed_b).where("NOT heartbeat"), spec)
-    matching = job.start(spark, MATCHES, joined.writeStream.foreachBatch(append))
+    matching = job.start(spark, MATCHES, joined.writeStream.foreachBatch(store_salted if hot_ids else store))
     return [matching, job.append_to(QUARANTINE, rejected)]
 
 
