@@ -53,7 +53,7 @@ def test_components_of_paths_stars_and_loose_edges(spark):
     assert sorted(map(sorted, groups.values())) == [[-2, -1], path, star, [5_000]]
 
 
-@pytest.mark.parametrize(("chain_length", "task_limit"), [(400, 10_000), (9, 3)])
+@pytest.mark.parametrize(("chain_length", "task_limit"), [(400, 10_000), (400, 398), (9, 3)])
 def test_greedy_matching_follows_chains_of_displaced_choices(spark, chain_length, task_limit):
     draw = random.Random(2)
     chain = [(f"a{(step + 1) // 2}", f"b{step // 2}", step) for step in range(chain_length)]

@@ -109,8 +109,8 @@ def test_replacing_partitions_empties_those_without_rows_and_spares_the_rest(spa
 
 
 def test_upsert_matches_null_keys_and_can_be_repeated(spark, table):
-    for _ in range(2):
-        table.upsert(literal_table(spark, [(None, 30, None), ("z", 4, MONDAY)], SCHEMA), ["name", "day"])
+    for change_no in (0, 0, 1):
+        table.upsert(literal_table(spark, [(None, 30, None), ("z", 4, MONDAY)], SCHEMA), ["name", "day"], change_no)
     assert_same_rows(table.read(), [("x", 1, MONDAY), ("z", 4, MONDAY), ("y", 2, TUESDAY), (None, 30, None)])
 
 

@@ -1,11 +1,12 @@
 """The streaming jobs batch by batch: what is stored in between, what is forgotten, and crashes."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import assert_same_rows, bag, feed, trade, treat_as_large
+from tests.helpers import assert_same_rows, bag, data_files, feed, trade, treat_as_large
 from tieout import outcome_ledger, reconcile
 from tieout.operators.frames import both_sides
 from tieout.plans.revisions import RevisableResults
@@ -37,20 +38,28 @@ def work_off(queries):
     return sum(operator.numRowsTotal for operator in queries[0].lastProgress.stateOperators)
 
 
-def crash_after_writing(monkeypatch, start):
-    """Run a job that dies after storing a batch and before its checkpoint records that."""
-    write = PartitionedTable.replace_partitions
+def crash_after_writing(monkeypatch, start, method, mid_swap):
+    """Run a job that dies after storing a batch and before its checkpoint records that.
 
-    def write_then_die(*arguments):
-        write(*arguments)
+    With ``mid_swap`` it leaves what a crash during the swap would: old files gone, new ones not there.
+    """
+    write = getattr(PartitionedTable, method)
+
+    def write_then_die(table, *arguments):
+        before = data_files(table.path)
+        write(table, *arguments)
+        for name in data_files(table.path) - before if mid_swap else ():
+            if name.startswith(table.partition_column):
+                Path(table.path, name).unlink()
         raise ConnectionError("power cut")
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="power cut"):
-        patched.setattr(PartitionedTable, "replace_partitions", write_then_die)
+        patched.setattr(PartitionedTable, method, write_then_die)
         work_off(start())
 
 
-def test_results_equal_a_full_reconciliation_after_every_batch_and_a_crash(spark, job, monkeypatch):
+@pytest.mark.parametrize("mid_swap", [False, True])
+def test_results_equal_a_full_reconciliation_after_every_batch_and_a_crash(spark, job, monkeypatch, mid_swap):
     boxes, results = inboxes(spark, job), RevisableResults(spark, job.path("results"))
     batches = [
         ([trade(1), trade(2), trade(None)], [trade(2)]),
@@ -64,7 +73,7 @@ def test_results_equal_a_full_reconciliation_after_every_batch_and_a_crash(spark
     for number, batch in enumerate(batches, start=1):
         deliver(boxes, *batch)
         if number == 2:
-            crash_after_writing(monkeypatch, start)
+            crash_after_writing(monkeypatch, start, "replace_partitions", mid_swap)
         work_off(start())
         seen = [feed(spark, *[row for earlier in batches[:number] for row in earlier[side]]) for side in (0, 1)]
         assert_same_rows(results.ledger().drop("revision"), outcome_ledger(reconcile(*seen, SPEC), SPEC))
@@ -154,7 +163,8 @@ def test_a_delivery_grows_across_restarts_until_a_full_pause(spark, job):
     assert held == [1, 1, 2, 1]
 
 
-def test_health_figures_are_current_after_each_batch_and_a_crash(spark, job, monkeypatch):
+@pytest.mark.parametrize("mid_swap", [False, True])
+def test_health_figures_are_current_after_each_batch_and_a_crash(spark, job, monkeypatch, mid_swap):
     boxes = inboxes(spark, job)
 
     def start():
@@ -167,8 +177,10 @@ def test_health_figures_are_current_after_each_batch_and_a_crash(spark, job, mon
     deliver(boxes, [trade(1)], [trade(0)])
     assert figures() == {("a", 1, 0.0): 4, ("b", 1, 1.0): 4}
     deliver(boxes, [], [trade(2, received_at=START + DAY / 4)])
-    crash_after_writing(monkeypatch, start)
+    crash_after_writing(monkeypatch, start, "upsert", mid_swap)
     assert figures() == {("a", 1, 0.0): 4, ("b", 1, 1.0): 1, ("b", 2, 0.5): 3, ("b", 1, 0.0): 1}
+    deliver(boxes, [], [trade(3, received_at=START + DAY / 4)] * 2)
+    assert figures() == {("a", 1, 0.0): 4, ("b", 1, 1.0): 1, ("b", 4, 0.25): 3, ("b", 3, 0.0): 1}
 
 
 def test_a_running_validation_takes_files_as_they_land(spark, tmp_path):

@@ -26,9 +26,10 @@ def greedy_matching(
 
     A candidate that is the best of both its ends is accepted whatever happens elsewhere, so each pass
     takes all of those at once and strikes out their rivals. Where choices displace each other in a
-    long chain, passes achieve little. The rest is then split into groups that do not compete with
-    each other, and each group within ``task_limit`` is settled in one go. Larger groups go on with
-    passes, so no candidate is ever left out. The ``rank`` columns must tell all candidates apart.
+    long chain, passes achieve little. What is left is then settled in one go if it is within
+    ``task_limit``, and otherwise split into groups that do not compete with each other. Groups that are
+    still too large go on with passes, so no candidate is ever left out. The ``rank`` columns must tell
+    all candidates apart.
     """
     contested, count = materialize_counting(candidates, "candidates")
     accepted = [contested.where("false")]
@@ -39,11 +40,15 @@ def greedy_matching(
             contested = lookup_join(contested, winners.select(end), [end], "left_anti", size=count)
         count_before = count
         contested, count = materialize_counting(contested, "candidates")
-        if 2 * count > count_before:
-            grouped = materialize(_with_groups(contested, count), "grouped-candidates")
-            accepted.append(_walk_groups(grouped.where(F.col("count") <= task_limit), rank).select(contested.columns))
-            too_large = grouped.where(F.col("count") > task_limit).select(contested.columns)
-            contested, count = materialize_counting(too_large, "candidates")
+        if 2 * count <= count_before:
+            continue
+        if count <= task_limit:
+            accepted.append(_walk_groups(contested.withColumn("component", F.lit(0)), rank))
+            break
+        grouped = materialize(_with_groups(contested, count), "grouped-candidates")
+        accepted.append(_walk_groups(grouped.where(F.col("count") <= task_limit), rank))
+        too_large = grouped.where(F.col("count") > task_limit).select(contested.columns)
+        contested, count = materialize_counting(too_large, "candidates")
     return union_all(accepted).select(candidates.columns)
 
 

@@ -16,6 +16,8 @@ _START_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording call sites costs several trips to the JVM for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A class loader per session slows code generation, and one application has no use for it.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _DEFAULT_SETTINGS = {

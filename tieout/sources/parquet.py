@@ -83,12 +83,19 @@ class PartitionedTable:
             if files.exists(self.spark, folder):
                 write_parquet(self.read(()).drop(self.partition_column), folder)
 
-    def upsert(self, rows: DataFrame, key: Collection[str]) -> None:
-        """Add ``rows`` in place of the stored rows with their key. A key keeps to one partition."""
-        partitions = self.partitions_of(rows)
-        same_key = F.expr(" AND ".join(f"stored.{name} <=> fresh.{name}" for name in key))
-        kept = self.read(partitions).alias("stored").join(rows.alias("fresh"), same_key, "left_anti")
-        self.replace_partitions(partitions, kept.unionByName(rows))
+    def upsert(self, rows: DataFrame, key: Collection[str], change_no: int) -> None:
+        """Add ``rows`` in place of the stored rows with their key. A key keeps to one partition.
+
+        The new partitions are staged first, so repeating the same ``change_no`` also mends a swap
+        that was cut short after old files had gone.
+        """
+        staged, record = f"{self.path}/_staged/rows", f"{self.path}/_staged/change_no.json"
+        if files.read_progress(self.spark, record) != change_no:
+            same_key = F.expr(" AND ".join(f"stored.{name} <=> fresh.{name}" for name in key))
+            kept = self.read(self.partitions_of(rows)).alias("stored").join(rows.alias("fresh"), same_key, "left_anti")
+            write_parquet(kept.unionByName(rows), staged)
+            files.write_json(self.spark, record, change_no)
+        self._writer(self._arranged(read_or_empty(self.spark, staged, self.schema)), "dynamic").parquet(self.path)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small partition one file and splits a large one over many tasks."""

@@ -80,8 +80,10 @@ def _keep_current(
 ) -> StreamingQuery:
     """Upsert the changed groups after each batch. They are totals, so a replayed batch does no harm."""
 
-    def upsert(changed: DataFrame, _batch_id: int) -> None:
+    def upsert(changed: DataFrame, batch_id: int) -> None:
         with cached(changed):
-            table.upsert(changed, key)
+            # Computing the batch is what saves the stream's state, also when a replay finds it staged.
+            changed.count()
+            table.upsert(changed, key, batch_id)
 
     return job.start(table.spark, name, figures.writeStream.outputMode("update").foreachBatch(upsert))

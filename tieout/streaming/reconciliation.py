@@ -12,6 +12,7 @@ from tieout.operators.skew import lookup_join
 from tieout.operators.validation import TRADE, with_trade
 from tieout.plans.revisions import RevisableResults
 from tieout.session import cached
+from tieout.sources import files
 from tieout.sources.parquet import PartitionedTable
 from tieout.sources.stripes import STRIPE
 from tieout.spec import Run
@@ -25,8 +26,8 @@ def start_reconciliation(
 
     Any row, however late, can change an old outcome, so the rows are kept in a table and not in
     stream state. Each batch is filed there, and the trades it mentions are reconciled again from all
-    their rows. Every write replaces what the same batch wrote before, which makes a replay harmless.
-    Without a fixed ``run`` each batch is a run of its own.
+    their rows. A batch that is replayed after a crash rebuilds its stripes whole, whatever state the
+    crash left them in. Without a fixed ``run`` each batch is a run of its own.
     """
     spark = results.spark
     arriving = with_trade(both_sides(feed_a, feed_b).select("side", *results.spec.names), results.spec)
@@ -35,12 +36,13 @@ def start_reconciliation(
     def revise(batch: DataFrame, batch_id: int) -> None:
         this_run = run or Run()
         latest = PartitionedTable(spark, job.path(f"seen/batch={batch_id}"), batch.schema, STRIPE)
+        replayed = files.exists(spark, latest.path)
         latest.overwrite(batch)
         arrived = latest.read()
-        trades = arrived.select(TRADE).distinct()
         stripes = latest.partitions_of(arrived)
         seen = PartitionedTable(spark, job.path("seen"), batch.schema, STRIPE).read(stripes.keys() - {None})
-        mentioned = lookup_join(seen, trades, [TRADE], "left_semi", size=stripes.total())
+        trades = (arrived.unionByName(seen) if replayed else arrived).select(TRADE).distinct()
+        mentioned = seen if replayed else lookup_join(seen, trades, [TRADE], "left_semi", size=stripes.total())
         with cached(mentioned.unionByName(arrived.where(F.col(TRADE).isNull()))) as affected:
             outcomes = reconcile(*each_side(affected), results.spec.at(this_run.started_at))
             results.replace(trades, outcomes, this_run, batch_id)
