@@ -8,7 +8,7 @@ from itertools import pairwise
 import pytest
 
 from tests.helpers import assert_same_rows, feed, run_sql, trade
-from tieout.operators import matching
+from tieout.operators import matching, one_to_one
 from tieout.operators.assignment import greedy_matching
 from tieout.operators.frames import literal_table
 from tieout.operators.graph import connected_components, follow_links
@@ -64,7 +64,13 @@ def test_greedy_matching_follows_chains_of_displaced_choices(spark, chain_length
     assert_same_rows(greedy_matching(table, ["cost", "id_a", "id_b"], task_limit), expected)
 
 
-def one_to_one(candidates, orphans):
+def test_a_group_of_rivals_too_large_for_one_task_is_walked_head_by_head(spark):
+    everyone = spark.range(100 * 100).selectExpr("string(id DIV 100) AS id_a", "string(id % 100) AS id_b")
+    accepted = greedy_matching(everyone, ["id_a", "id_b"], task_limit=4_000)
+    assert_same_rows(accepted, [(str(number), str(number)) for number in range(100)])
+
+
+def walked_result(candidates, orphans):
     accepted = walk_down(sorted(candidates, key=lambda row: (row[2] != "MATCHED", row[3], row[0], row[1])))
     taken = {("a", row[0]) for row in accepted} | {("b", row[1]) for row in accepted}
     left_over = [
@@ -78,7 +84,7 @@ def one_to_one(candidates, orphans):
 def test_one_to_one_matching_equals_walking_down_all_candidates(spark, data_dirs, tables):
     _, candidates = run_sql(data_dirs[tables], matching_sql.ORPHAN_MATCH_CANDIDATES)
     _, orphans = run_sql(data_dirs[tables], matching_sql.VALID_ORPHANS)
-    assert_same_rows(match_orphans_one_to_one(spark, data_dirs[tables]), one_to_one(candidates, orphans))
+    assert_same_rows(match_orphans_one_to_one(spark, data_dirs[tables]), walked_result(candidates, orphans))
 
 
 def booked(id_text, seconds, amount, **changes):
@@ -90,10 +96,13 @@ def orphans_of(spark, rows_a, rows_b):
     return matching.valid_orphans(feed(spark, *rows_a), feed(spark, *rows_b), SPEC)
 
 
-def test_equal_purchases_on_one_card_are_matched_without_forming_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize(
+    ("times_a", "times_b"), [(range(3_000_000), range(3_000_000)), ([0], [0]), ([0, 0, 90_000], [18_000])]
+)
+def test_equal_purchases_on_one_card_are_matched_without_forming_all_pairs(spark, monkeypatch, times_a, times_b):
     draw, size = random.Random(3), 150
-    seconds = {str(number): draw.randrange(3_000_000) for number in range(1, 2 * size + 2)}
-    ids_a, ids_b = list(seconds)[:size], list(seconds)[size:]
+    ids_a, ids_b = list(map(str, range(1, size + 1))), list(map(str, range(size + 1, 2 * size + 2)))
+    seconds = {one: draw.choice(times) for ids, times in ((ids_a, times_a), (ids_b, times_b)) for one in ids}
     gaps = {(a, b): abs(seconds[a] - seconds[b]) for a in ids_a for b in ids_b}
     candidates = [(*ids, "DATE_BREAK" if gap > 60 else "MATCHED", gap) for ids, gap in gaps.items()]
     formed = []
@@ -102,10 +111,10 @@ def test_equal_purchases_on_one_card_are_matched_without_forming_all_pairs(spark
         formed.append(stage.count())
         return greedy_matching(stage, rank)
 
-    monkeypatch.setattr(matching, "greedy_matching", counting)
+    monkeypatch.setattr(one_to_one, "greedy_matching", counting)
     orphaned = orphans_of(spark, *[[booked(one, seconds[one], "5.00") for one in ids] for ids in (ids_a, ids_b)])
-    expected = one_to_one(candidates, [("a", one) for one in ids_a] + [("b", one) for one in ids_b])
-    assert_same_rows(matching.match_one_to_one(orphaned, SPEC), expected)
+    expected = walked_result(candidates, [("a", one) for one in ids_a] + [("b", one) for one in ids_b])
+    assert_same_rows(one_to_one.match_one_to_one(orphaned, SPEC), expected)
     assert sum(formed) < len(candidates) / 10
 
 

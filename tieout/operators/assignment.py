@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import pandas as pd
@@ -17,6 +18,7 @@ ENDS = ("id_a", "id_b")
 
 # A group of competing candidates is walked in one task only up to this size.
 MAX_CANDIDATES_PER_TASK = 1_000_000
+_SAMPLED_PER_LIMIT = 1_000
 
 
 def greedy_matching(
@@ -24,34 +26,41 @@ def greedy_matching(
 ) -> DataFrame:
     """The candidates that share ``id_a`` or ``id_b`` with no accepted candidate of better ``rank``.
 
-    A candidate that is the best of both its ends is accepted whatever happens elsewhere, so each pass
-    takes all of those at once and strikes out their rivals. Where choices displace each other in a
-    long chain, passes achieve little. What is left is then settled in one go if it is within
-    ``task_limit``, and otherwise split into groups that do not compete with each other. Groups that are
-    still too large go on with passes, so no candidate is ever left out. The ``rank`` columns must tell
-    all candidates apart.
+    Each pass accepts candidates that are certain to win, and strikes out their rivals. Normally those
+    are the ones that are the best of both their ends. Where choices displace each other in a long
+    chain that achieves little, and candidates are walked in order instead: every group of rivals
+    within ``task_limit`` in a task of its own, and the rest a head of the ranking at a time. No
+    candidate is ever left out. The ``rank`` columns must tell all candidates apart.
     """
     contested, count = materialize_counting(candidates, "candidates")
-    accepted = [contested.where("false")]
+    accepted, stalled, split_up_to = [contested.where("false")], False, count
     while count:
-        winners = materialize(_mutually_best(contested, rank), "accepted")
+        if not stalled:
+            certain = _mutually_best(contested, rank)
+        elif task_limit < count <= split_up_to:
+            certain = _walk_groups(_with_groups(contested, count).where(F.col("count") <= task_limit), rank)
+            split_up_to = count // 2
+        else:
+            certain = _walk_groups(_head(contested, count, rank, task_limit).withColumn("component", F.lit(0)), rank)
+        winners, size = materialize_counting(certain.select(candidates.columns), "accepted")
         accepted.append(winners)
         for end in ENDS:
-            contested = lookup_join(contested, winners.select(end), [end], "left_anti", size=count)
-        count_before = count
-        contested, count = materialize_counting(contested, "candidates")
-        if 2 * count <= count_before:
-            continue
-        if count <= task_limit:
-            accepted.append(_walk_groups(contested.withColumn("component", F.lit(0)), rank))
-            break
-        grouped = materialize(_with_groups(contested, count), "grouped-candidates")
-        accepted.append(_walk_groups(grouped.where(F.col("count") <= task_limit), rank))
-        too_large = grouped.where(F.col("count") > task_limit).select(contested.columns)
-        contested, count = materialize_counting(too_large, "candidates")
+            contested = lookup_join(contested, winners.select(end), [end], "left_anti", size=size)
+        contested, left = materialize_counting(contested, "candidates")
+        count, stalled = left, 2 * left > count
     return union_all(accepted).select(candidates.columns)
 
 
+def undisputed(candidates: DataFrame, rank: Sequence[str]) -> DataFrame:
+    """The candidates that are better than all others of both their ends, where ``rank`` may tie."""
+    per_end = candidates.select(
+        *rank, F.struct("*").alias("candidate"), F.posexplode(F.array(*ENDS)).alias("side", "id")
+    )
+    levels = per_end.groupBy("side", "id", *rank).agg(F.count("*").alias("ties"), F.min("candidate").alias("candidate"))
+    choices = levels.groupBy("side", "id").agg(F.min(F.struct(*rank, "ties", "candidate")).alias("best"))
+    return choices.where("best.ties = 1").groupBy("best.candidate").count().where("count = 2").select("candidate.*")
+
+
 def _mutually_best(candidates: DataFrame, rank: Sequence[str]) -> DataFrame:
     ranked = F.struct(*rank, *[name for name in candidates.columns if name not in rank])
     per_end = candidates.select(ranked.alias("candidate"), F.posexplode(F.array(*ENDS)).alias("side", "id"))
@@ -59,6 +68,15 @@ def _mutually_best(candidates: DataFrame, rank: Sequence[str]) -> DataFrame:
     return choices.groupBy("candidate").count().where("count = 2").select("candidate.*")
 
 
+def _head(candidates: DataFrame, size: int, rank: Sequence[str], limit: int) -> DataFrame:
+    """All ``size`` candidates if they are within ``limit``, or else about the best ``limit / 2``."""
+    if size <= limit:
+        return candidates
+    share = min(1.0, _SAMPLED_PER_LIMIT / limit)
+    sampled = candidates.select(*rank).sample(share, seed=0).orderBy(*rank).limit(math.ceil(share * limit / 2))
+    return candidates.where(F.struct(*rank) <= sampled.select(F.max(F.struct(*rank))).scalar())
+
+
 def _with_groups(candidates: DataFrame, size: int) -> DataFrame:
     """Add to each of ``size`` candidates its ``component`` and that group's ``count`` of candidates.
 
@@ -81,4 +99,4 @@ def _walk_groups(grouped: DataFrame, rank: Sequence[str]) -> DataFrame:
                 chosen.append(row)
         return ranking.loc[chosen]
 
-    return materialize(grouped.groupBy("component").applyInPandas(walk, grouped.schema), "accepted")
+    return grouped.groupBy("component").applyInPandas(walk, grouped.schema)

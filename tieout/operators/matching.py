@@ -6,8 +6,6 @@ nearly imply a match, so the work follows the size of the answer and not the squ
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,17 +14,14 @@ from tieout.functions.digits import slip_between, with_deletions
 from tieout.functions.measures import TOTAL_TYPE
 from tieout.functions.proximity import home_bucket, reached_buckets
 from tieout.functions.values import all_in_domain, units
-from tieout.labels import MATCHED, MULTI_BREAK, SIDES
-from tieout.operators.assignment import greedy_matching
-from tieout.operators.frames import one_row_each, record, suffixed, union_all
+from tieout.labels import MULTI_BREAK, SIDES
+from tieout.operators.frames import one_row_each, record, suffixed
 from tieout.operators.ordered import running
 from tieout.operators.reconciliation import orphans
 from tieout.operators.skew import salted_join
 from tieout.sources.scratch import materialize
 from tieout.spec import ReconSpec
 
-UNMATCHED = "UNMATCHED"
-
 # What the pieces of a split, netted or reversed trade have in common.
 PARTIES = ("client_id", "card_id", "merchant_id")
 NEARBY_SECONDS = 15 * 60
@@ -79,41 +74,6 @@ def _filed(orphaned: DataFrame, side: str, spec: ReconSpec, date_reach: int) ->
     return rows
 
 
-def match_one_to_one(orphaned: DataFrame, spec: ReconSpec, candidates_per_orphan: float = 2) -> DataFrame:
-    """At most one of its ``match_candidates`` for each orphan, and ``UNMATCHED`` for those left over.
-
-    Full matches go first, then smaller date gaps, then the ids as text. Equal purchases on a busy card
-    are all each other's candidates, whatever their dates. So the ranking is worked off in stages of
-    growing date gap, each among the orphans still free, and most distant pairs are never formed.
-    ``candidates_per_orphan`` sets the size of a stage, and has no effect on the result.
-    """
-    tolerance = spec["date"].to_units(spec["date"].tolerance)
-    reaches = [*[reach for step in range(8) if (reach := max(tolerance, 1) * 8**step) < ANY_DATE], ANY_DATE]
-    stages = []
-    while reaches:
-        reach = _widest_affordable(orphaned, reaches, candidates_per_orphan)
-        reaches = reaches[reaches.index(reach) + 1 :]
-        candidates = match_candidates(orphaned, spec, reach).withColumn("broken", F.col("status") != MATCHED)
-        accepted = greedy_matching(candidates, ["broken", "date_gap_seconds", "id_a", "id_b"]).drop("broken")
-        stages.append(accepted)
-        taken = accepted.select(one_row_each(record(side=side, raw_id=F.col(f"id_{side}")) for side in SIDES))
-        free = orphaned.join(taken, ["side", "raw_id"], "left_anti")
-        orphaned = materialize(free, "orphans") if reaches else free
-    ids = [f"IF(side = '{side}', raw_id, NULL) AS id_{side}" for side in SIDES]
-    return union_all([*stages, orphaned.selectExpr(*ids, f"'{UNMATCHED}' AS status")])
-
-
-def _widest_affordable(orphaned: DataFrame, reaches: Sequence[int], candidates_per_orphan: float) -> int:
-    """The widest reach in which equal purchases make few enough pairs, going by counts; else the first."""
-    tried = orphaned.withColumn("reach", F.explode(F.lit(reaches)))
-    cells = tried.groupBy("reach", *PARTIES, "amount", F.expr("unix_seconds(date) DIV reach")).agg(
-        F.count("*").alias("orphans"), F.expr("double(count_if(side = 'a')) * count_if(side = 'b') AS pairs")
-    )
-    loads = cells.groupBy("reach").agg(F.expr("sum(pairs) / sum(orphans)")).collect()
-    too_wide = {reach for reach, load in loads if load > candidates_per_orphan}
-    return max(set(reaches) - too_wide, default=reaches[0])
-
-
 def mistyped_ids(orphaned: DataFrame, spec: ReconSpec) -> DataFrame:
     """Orphans of one client whose ids are a single typing slip apart.
 

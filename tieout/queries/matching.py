@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.operators import matching, netting, renumbering
+from tieout.operators import matching, netting, one_to_one, renumbering
 from tieout.operators.reconciliation import outcome_ledger
 from tieout.queries.tables import SPEC, read_feeds, read_table
 from tieout.spec import ReconSpec
@@ -17,7 +17,7 @@ def orphan_match_candidates(spark: SparkSession, data_dir: str, spec: ReconSpec
 
 def match_orphans_one_to_one(spark: SparkSession, data_dir: str, spec: ReconSpec = SPEC) -> DataFrame:
     """At most one counterpart for each orphan, best candidates first, and those that stay unmatched."""
-    return matching.match_one_to_one(_orphans(spark, data_dir, spec), spec)
+    return one_to_one.match_one_to_one(_orphans(spark, data_dir, spec), spec)
 
 
 def match_mistyped_ids(spark: SparkSession, data_dir: str, spec: ReconSpec = SPEC) -> DataFrame:

@@ -27,6 +27,8 @@ from tieout.streaming.runtime import StreamJob, received_time, with_heartbeat_fl
 
 MATCHES = "matches"
 
+_SALTS_PER_TASK = 16
+
 
 def start_deadline_matching(
     feed_a: DataFrame,
@@ -74,7 +76,8 @@ def _hot_ids(spark: SparkSession, job: StreamJob, history: DataFrame | None, spe
             return []
         key = spec.key.name
         hot = hot_keys(valid_rows(history, [spec.key], ["side"]), [key, "side"])
-        return list(map(list, hot.groupBy(key).agg(F.max_by("side", "salts"), F.max("salts")).collect()))
+        salts = F.least(F.max("salts"), F.lit(_SALTS_PER_TASK * job.tasks(spark)))
+        return list(map(list, hot.groupBy(key).agg(F.max_by("side", "salts"), salts).collect()))
 
     return files.once(spark, job.path("checkpoints/hot_ids.json"), learn)
 

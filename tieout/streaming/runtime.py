@@ -96,6 +96,9 @@ class StreamJob:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def tasks(self, spark: SparkSession) -> int:
+        return self.state_partitions or spark.sparkContext.defaultParallelism
+
     def watermarked(self, feed: DataFrame) -> DataFrame:
         """Put ``event_time``, with this job's watermark, in the place of ``received_at``."""
         event_time = F.timestamp_micros(F.unix_micros("received_at") + _EVENT_TIME_LEAD_MICROS)
@@ -112,8 +115,7 @@ class StreamJob:
     ) -> StreamingQuery:
         """Start a query on the checkpoint of that name. It keeps the ``settings`` it is started with."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
-        with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions), **(settings or {})}):
+        with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(self.tasks(spark)), **(settings or {})}):
             return writer.trigger(**trigger).option("checkpointLocation", self.path(f"checkpoints/{name}")).start()
 
 
