@@ -10,8 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from tieout.sources.scratch import materialize_counting
+from tieout.sources.scratch import materialize_summing
 from tieout.spec import FieldSpec
 
 SAMPLE_SHARE = 0.01
@@ -23,6 +24,8 @@ MAX_HOT_KEYS = 10_000
 MAX_HOT_KEY_BYTES = 1_000
 # A table of a few numbers per row is broadcast up to this many rows: some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
+# A table with texts or lists is broadcast up to this many bytes of values.
+MAX_BROADCAST_BYTES = 24 << 20
 
 
 def fits_one_task(rows: DataFrame) -> bool:
@@ -65,8 +68,9 @@ def salt_sides(
     same_key = F.expr(" AND ".join(f"rows.{key} <=> hot.{key}" for key in keys))
     spread = rows.alias("rows").join(F.broadcast(hot.alias("hot")), same_key, "left").select("rows.*", "salts")
     repeated = other.join(F.broadcast(hot), list(keys), "left")
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
     return (
-        spread.withColumn("salt", F.pmod(scatter(rows.columns), salts)),
+        spread.withColumn("salt", F.pmod(scatter(hashable), salts)),
         repeated.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))),
     )
 
@@ -103,10 +107,29 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return salted_join(rows, lookup, keys, how)
 
 
+def measured_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like ``lookup_join``, for a ``lookup`` of unknown length or width, which is stored and measured first."""
+    stored, size = materialize_summing(lookup, "lookup", _bytes_of(F.struct("*"), lookup.schema))
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return salted_join(rows, stored, keys, how)
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About the room that a value takes in one of Spark's rows."""
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(slot + F.octet_length(value), slot)
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, slot, lambda total, item: total + _bytes_of(item, kind.elementType)), slot)
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot)
+    return slot
+
+
 def with_key_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The ``rows`` that equal some row of ``wanted`` in all of its columns."""
-    keys, size = materialize_counting(wanted.distinct(), "wanted-keys")
-    return lookup_join(rows, keys, keys.columns, "left_semi", size=size)
+    return measured_join(rows, wanted.distinct(), wanted.columns, "left_semi")
 
 
 def join_per_id(rows: DataFrame, per_id: DataFrame, field: FieldSpec, how: str = "inner") -> DataFrame:

@@ -15,14 +15,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
-def contains(spark: SparkSession, folder: str, path: str) -> bool:
-    """Whether a path is the folder or lies under it, however the two are spelled."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system."""
+    file_system, located = locate(spark, path)
+    return file_system.makeQualified(located).toString().rstrip("/")
 
-    def qualified(spelled: str) -> str:
-        file_system, located = locate(spark, spelled)
-        return file_system.makeQualified(located).toString().rstrip("/") + "/"
 
-    return qualified(path).startswith(qualified(folder))
+def contains(spark: SparkSession, folder: str, path: str) -> bool:
+    """Whether a path is the folder or lies under it, however the two are spelled."""
+    return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder)}/")
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
@@ -32,15 +33,19 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, located = locate(spark, path)
     stream = file_system.create(located, True)
     try:
-        stream.write(bytearray(json.dumps(content, indent=2), "utf-8"))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    write_bytes(spark, path, json.dumps(content, indent=2).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     file_system, located = locate(spark, path)
     if not file_system.exists(located):

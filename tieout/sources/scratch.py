@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.sources import files
@@ -18,10 +18,14 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _open_scopes: list[list[str]] = []
 
 
+def application_folder(spark: SparkSession) -> str:
+    """This application's part of the shared folder, named after its id so that it is easy to expire."""
+    return f"{_shared_root(spark).rstrip('/')}/tieout-{spark.sparkContext.applicationId}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path in the shared folder, under the application's id so that it is easy to expire."""
-    application = spark.sparkContext.applicationId
-    path = f"{_shared_root(spark).rstrip('/')}/tieout-{application}/{purpose}-{uuid.uuid4().hex}"
+    """A new path in the ``application_folder``."""
+    path = f"{application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
     if _open_scopes:
         _open_scopes[-1].append(path)
     return path
@@ -55,9 +59,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 def materialize_counting(rows: DataFrame, purpose: str, condition: str = "true") -> tuple[DataFrame, int]:
     """``materialize``, and count the rows that meet a SQL condition while they are being written."""
+    return materialize_summing(rows, purpose, F.expr(condition).cast("long"))
+
+
+def materialize_summing(rows: DataFrame, purpose: str, amount: Column) -> tuple[DataFrame, int]:
+    """``materialize``, and add up an amount per row while the rows are being written."""
     written = Observation()
-    stored = materialize(rows.observe(written, F.count_if(F.expr(condition)).alias("rows")), purpose)
-    return stored, written.get["rows"]
+    stored = materialize(rows.observe(written, F.sum(amount).alias("total")), purpose)
+    return stored, written.get["total"] or 0
 
 
 def _shared_root(spark: SparkSession) -> str:
