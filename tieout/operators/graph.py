@@ -12,6 +12,8 @@ from tieout.operators.frames import one_row_each, record
 from tieout.operators.skew import lookup_join
 from tieout.sources.scratch import materialize_counting
 
+_ORDERED_PASSES = 2
+
 
 def follow_links(links: DataFrame) -> DataFrame:
     """Where each ``node`` ends up by following its one link to ``target``, and then the target's.
@@ -43,7 +45,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each pass gives every node the label of whichever neighbour, or itself, has the least hash, and
     merges nodes with one label. A fresh hash per pass shrinks the graph by a constant factor on
     average, whatever its shape (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). The labels are then composed from the last pass back to the first.
+    analysis", 2020). The first passes go by the nodes' own order instead, which merges a star around
+    its least node at once. The labels are then composed from the last pass back to the first.
     """
     labellings = []
     remaining = None
@@ -69,7 +72,9 @@ def both_directions() -> Column:
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    nearest = edges.select(both_directions()).groupBy("node").agg(
-        F.expr(f"min_by(neighbour, xxhash64({seed}, neighbour)) AS best")
-    )
-    return nearest.selectExpr("node", f"IF(xxhash64({seed}, best) < xxhash64({seed}, node), best, node) AS component")
+    def rank(node: str) -> str:
+        return node if seed < _ORDERED_PASSES else f"xxhash64({seed}, {node})"
+
+    best = F.expr(f"min_by(neighbour, {rank('neighbour')}) AS best")
+    nearest = edges.select(both_directions()).groupBy("node").agg(best)
+    return nearest.selectExpr("node", f"IF({rank('best')} < {rank('node')}, best, node) AS component")
