@@ -45,7 +45,7 @@ def find_similar_vectors(
     these nor ``block_width`` change the result.
     """
     search = _Search(min_cosine, block_width)
-    digest = F.expr("struct(xxhash64(1, label, embedding) AS high, xxhash64(2, label, embedding) AS low)")
+    digest = F.unhex(F.format_string("%016x%016x", *[F.xxhash64(F.lit(seed), "label", "embedding") for seed in (1, 2)]))
     rows = embeddings.select("vec_id", "label", "embedding", F.when(F.expr(_USABLE), digest).alias("digest"))
     nodes = _nodes(rows.where(_USABLE), cell_rows)
 
