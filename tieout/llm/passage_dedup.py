@@ -35,7 +35,7 @@ STRETCHES_PER_MERGE = 2_000
 _MAX_STRETCH = 256
 _WINDOWS_PER_PORTION = 50_000
 _PIECE = ("digest", "offset")
-_STRETCH = ("anchor", "first", "size", "salts")
+_STRETCH = ("anchor", "first", "size", "salt_count")
 _SPAN = "digest binary, start long, end long"
 
 
@@ -109,10 +109,10 @@ def _distinct_pieces(pieces: DataFrame, length: int) -> DataFrame:
 
 
 def _routes(distinct: DataFrame, stretches_per_merge: int) -> DataFrame:
-    """Per piece, the stretches whose anchor occurs again. The windows of a hot anchor spread over ``salts``."""
+    """Per piece, the stretches whose anchor occurs again. The windows of a hot anchor spread over salts."""
     stretches = distinct.select(*_PIECE, F.inline("stretches"))
     counts = stretches.groupBy("anchor").count().where("count > 1")
-    repeated = counts.selectExpr("anchor", f"ceil(count / {stretches_per_merge}) AS salts")
+    repeated = counts.selectExpr("anchor", f"ceil(count / {stretches_per_merge}) AS salt_count")
     shared = measured_join(stretches, repeated, ["anchor"]).groupBy(*_PIECE)
     copied = distinct.where("copies > 1").selectExpr(*_PIECE, "true AS copied", "first_id")
     return shared.agg(F.collect_list(F.struct(*_STRETCH)).alias("stretches")).join(copied, list(_PIECE), "full")
