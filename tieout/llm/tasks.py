@@ -26,6 +26,7 @@ Columns = dict[str, np.ndarray]
 
 # Work arrays take some tens of bytes per byte of text. At this size they stay in the processor's cache.
 PORTION_BYTES = 1 << 19
+_SLICE_BYTES = 1 << 22
 _BYTES_PER_ROW = 64
 _ROWS_PER_BATCH = 10_000
 
@@ -39,15 +40,15 @@ def annotate(docs: DataFrame, compute: Callable[..., Sequence], schema: str, *mo
     declared = StructType.fromDDL(schema)
     layout = to_arrow_schema(declared)
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        texts, *others = columns
-        results = [pa.array([], pa.struct(layout))]
-        for part in portions(pc.binary_length(texts).to_numpy() + _BYTES_PER_ROW, PORTION_BYTES):
-            values = compute(texts[part].to_numpy(zero_copy_only=False), *[other[part] for other in others])
-            results.append(_batch(values, layout).to_struct_array())
-        return pa.concat_arrays(results)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            texts, *others = batch.flatten()
+            for part in portions(pc.binary_length(texts).to_numpy() + _BYTES_PER_ROW, PORTION_BYTES):
+                values = compute(texts[part].to_numpy(zero_copy_only=False), *[other[part] for other in others])
+                yield _batch(values, layout).to_struct_array()
+        _release_memory()
 
-    return with_fields(docs, F.arrow_udf(apply, declared)(text_bytes(), *more), declared.names)
+    return with_fields(docs, F.arrow_udf(apply, declared)(F.struct(text_bytes(), *more)), declared.names)
 
 
 def map_batches(
@@ -58,7 +59,9 @@ def map_batches(
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_batch(values, layout) for values in compute(_columns(batch) for batch in batches if batch.num_rows))
+        for values in compute(_columns(part) for batch in batches for part in _slices(batch)):
+            yield _batch(values, layout)
+        _release_memory()
 
     return rows.mapInArrow(apply, schema)
 
@@ -111,6 +114,17 @@ def _group_pieces(batches: Iterable[Columns], keys: Sequence[str]) -> Iterator[t
             yield tuple(batch[key][start] for key in keys), take(batch, slice(start, end))
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that only a small part of it is held as Python objects at a time."""
+    rows = 1 + batch.num_rows * _SLICE_BYTES // (1 + batch.nbytes)
+    return (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
+
+
+def _release_memory() -> None:
+    """Spark keeps idle workers alive, and Arrow would have each hold on to its largest batch."""
+    pa.default_memory_pool().release_unused()
+
+
 def _columns(batch: pa.RecordBatch) -> Columns:
     return {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
 
