@@ -26,7 +26,7 @@ from tieout.llm.rows import attach, text_bytes, text_digest
 from tieout.llm.suffix_arrays import MAX_BYTES, common_prefixes, merge_runs, suffix_array
 from tieout.llm.tasks import Columns, annotate, lists_of, map_batches, structs_of, take, text_portions
 from tieout.operators.frames import union_all
-from tieout.operators.skew import measured_join
+from tieout.operators.skew import measured_join, salted_join
 from tieout.sources.scratch import materialize
 
 SHARD_BYTES = 1 << 18
@@ -53,8 +53,8 @@ def find_repeated_passages(
         raise ValueError(f"a shard must hold two windows of two or more bytes, and at most {MAX_BYTES} bytes")
     pieces = _pieces(docs, length, shard_bytes)
     distinct = _distinct_pieces(pieces, length)
-    routes = _routes(distinct, stretches_per_merge)
-    sharded = measured_join(pieces, routes, _PIECE, "left").where("copied IS NOT TRUE OR doc_id <=> first_id")
+    routes = materialize(_routes(distinct, stretches_per_merge), "routes")
+    sharded = salted_join(pieces, routes, _PIECE, "left").where("copied IS NOT TRUE OR doc_id <=> first_id")
     listed = [F.coalesce(f"stretches.{name}", F.array()).alias(name) for name in _STRETCH]
     findings = map_batches(
         sharded.select(*_PIECE, "text", *listed),
