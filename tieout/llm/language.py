@@ -168,12 +168,13 @@ class _LetterWords:
     def features(self, words: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
         """The hashed features of some words, and for each feature the place of its word among them.
 
-        N-grams include the space on either side of the word.
+        N-grams include the space on either side of the word, though a space alone is none.
         """
         starts, ends, places = self._starts[words], self._ends[words], np.arange(len(words))
         if level != _WORD_LEVEL:
-            counts = (ends - starts + 3 - level).clip(0)
-            starts, places = ranges(starts - 1, counts), owners_of(counts)
+            margin = int(level > 1)
+            counts = (ends - starts + 2 * margin + 1 - level).clip(0)
+            starts, places = ranges(starts - margin, counts), owners_of(counts)
             ends = starts + level
         return self._hashes.between(starts, ends).view(np.int64) ^ level, places
 
