@@ -44,10 +44,17 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+class _Folders(dict):
+    """Looks for the ``typical`` tables only when a test asks for them, so that the others need no setting."""
+
+    def __missing__(self, name):
+        return str(Path(os.environ["TEST_DATA_DIR"], {"typical": "sf0.01"}[name]))
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
     """Folders of tables: ``typical`` ones, small ``awkward`` ones, and ``empty`` ones."""
     awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
     write_awkward_tables(awkward)
     write_awkward_tables(empty, size=0)
-    return {"typical": str(Path(os.environ["TEST_DATA_DIR"], "sf0.01")), "awkward": str(awkward), "empty": str(empty)}
+    return _Folders(awkward=str(awkward), empty=str(empty))

@@ -3,6 +3,7 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 
 from tieout.operators import skew
 from tieout.operators.frames import literal_table
@@ -24,7 +25,8 @@ FEED_SCHEMA = ", ".join(f"{name} string" for name in TRADES.names) + ", received
 
 def treat_as_large(monkeypatch):
     """Make no lookup small enough to broadcast, and a key of a few rows likely to count as hot."""
-    for name, value in {"MAX_BROADCAST_ROWS": 0, "SAMPLE_SHARE": 0.5, "SAMPLED_ROWS_PER_SALT": 2}.items():
+    limits = {"MAX_BROADCAST_ROWS": 0, "MAX_BROADCAST_BYTES": 0, "SAMPLE_SHARE": 0.5, "SAMPLED_ROWS_PER_SALT": 2}
+    for name, value in limits.items():
         monkeypatch.setattr(skew, name, value)
 
 
@@ -69,6 +71,11 @@ def data_files(folder):
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*")}
 
 
+def written_rows(folder, before):
+    """The rows of the data files under a folder that are not among those ``before``."""
+    return [row for name in data_files(folder) - before for row in pq.ParquetFile(Path(folder, name)).read().to_pylist()]
+
+
 def executed_plan(rows):
     """The physical plan that computing ``rows`` ends up with."""
     rows.collect()

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import StorageLevel, inheritable_thread_target
@@ -24,10 +26,6 @@ _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM never compiles a larger method. Spark then falls back to code that it can split.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Some streams hold a day of rows as state, which need not fit into the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 _CACHE_SETTINGS = {
@@ -35,6 +33,10 @@ _CACHE_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# Per session and setting, the values of the open ``temporary_settings``, the newest first, and then the caller's.
+_applied_values: dict[tuple[SparkSession, str], list[str | None]] = {}
+_settings_lock = threading.Lock()
+
 
 def start_session(name: str = "tieout", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. ``settings`` and ``spark-submit`` options go before the SQL defaults."""
@@ -47,18 +49,31 @@ def start_session(name: str = "tieout", settings: Mapping[str, str] | None = Non
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put the caller's values back."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Apply SQL settings for the length of a block, then put the caller's values back.
+
+    Blocks in several threads may overlap. The caller's value returns when the last of them ends.
+    """
+    with _settings_lock:
+        for key, value in settings.items():
+            _applied_values.setdefault((spark, key), [spark.conf.get(key, None)]).insert(0, value)
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _settings_lock:
+            for key, value in settings.items():
+                _withdraw(spark, key, value)
+
+
+def _withdraw(spark: SparkSession, key: str, value: str) -> None:
+    values = _applied_values[spark, key]
+    values.remove(value)
+    if values[0] is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, values[0])
+    if len(values) == 1:
+        del _applied_values[spark, key]
 
 
 @contextmanager
@@ -77,7 +92,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that neither leaves executors idle."""
+    return [attempt.result() for attempt in attempt_all(spark, *actions)]
+
+
+def attempt_all(spark: SparkSession, *actions: Callable[[], T]) -> list[Future[T]]:
+    """Like ``concurrently``, but return how each action ended instead of raising the first failure."""
     inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions) or 1) as pool:
-        started = [pool.submit(inheriting(action)) for action in actions]
-    return [action.result() for action in started]
+        return [pool.submit(copy_context().run, inheriting(action)) for action in actions]

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from dataclasses import dataclass
 from typing import Any
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -26,11 +28,15 @@ def contains(spark: SparkSession, folder: str, path: str) -> bool:
     return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder)}/")
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of all files at or under a path, which may be a glob pattern."""
+def folder_of(spark: SparkSession, path: str) -> str:
+    """The path itself if it is a folder, or else the folder that the file or pattern lies in."""
     file_system, located = locate(spark, path)
-    matches = file_system.globStatus(located) or []
-    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+    return path if file_system.isDirectory(located) else file_system.makeQualified(located).getParent().toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, located = locate(spark, path)
+    file_system.mkdirs(located)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
@@ -63,6 +69,10 @@ def read_progress(spark: SparkSession, path: str) -> Any:
         return read_json(spark, path)
     except (FileNotFoundError, json.JSONDecodeError):
         return None
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+            raise
+        return None
 
 
 def once(spark: SparkSession, path: str, action: Callable[[], Any]) -> Any:
@@ -74,6 +84,31 @@ def once(spark: SparkSession, path: str, action: Callable[[], Any]) -> Any:
     return record["result"]
 
 
+@dataclass(frozen=True)
+class Register:
+    """A value that is replaced wholly or not at all, on any file system.
+
+    Two numbered files are written in turn, so a write that is cut short leaves the last value in the other.
+    """
+
+    spark: SparkSession
+    path: str
+
+    def get(self, default: Any = None) -> Any:
+        return self._latest().get("value", default)
+
+    def set(self, value: Any) -> None:
+        number = self._latest()["number"] + 1
+        write_json(self.spark, self._file(number), {"number": number, "value": value})
+
+    def _file(self, number: int) -> str:
+        return f"{self.path}-{number % 2}.json"
+
+    def _latest(self) -> dict[str, Any]:
+        records = [read_progress(self.spark, self._file(number)) or {"number": -1} for number in (0, 1)]
+        return max(records, key=lambda record: record["number"])
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path in the form that it takes."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)

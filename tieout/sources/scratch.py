@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from tieout.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# For each open ``scratch_scope``, the folders handed out since it began.
-_open_scopes: list[list[str]] = []
+# The folders handed out since the innermost open ``scratch_scope`` of this line of work began.
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
 def application_folder(spark: SparkSession) -> str:
@@ -26,22 +27,24 @@ def application_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the ``application_folder``."""
     path = f"{application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-    if _open_scopes:
-        _open_scopes[-1].append(path)
+    _made_in_scope.get([]).append(path)
     return path
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders that this process makes within a block, and no others, at its end.
+    """Remove the scratch folders that a block makes, and no others, at its end.
 
-    Wrap a whole job in it: DataFrames built in the block may read from those folders.
+    Wrap a whole job in it: DataFrames built in the block may read from those folders. It covers what
+    the block runs ``concurrently``, but not other threads.
     """
-    _open_scopes.append([])
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
     try:
         yield
     finally:
-        for path in _open_scopes.pop():
+        _made_in_scope.reset(outer)
+        for path in made:
             file_system, own_folder = files.locate(spark, path)
             file_system.delete(own_folder, True)
 
