@@ -137,10 +137,16 @@ def test_corrections_are_merged_call_by_call(spark, data_dirs, tmp_path):
         assert command(spark, f"correct-feeds {both} --corrections {tmp_path}/batch{batch} --folder {tmp_path}/f") == 0
     _, corrected = run_sql(tables, revisions_sql.APPLY_FEED_CORRECTIONS)
     assert_same_rows(CorrectedFeeds(spark, f"{tmp_path}/f").read(), corrected)
+    assert command(spark, f"export-feeds --folder {tmp_path}/f --feed-a {tmp_path}/a --feed-b {tmp_path}/b") == 0
+    assert_same_rows(read_feed(spark, f"{tmp_path}/b"), [row[1:-1] for row in corrected if row[0] == "b"])
     line = f"correct-results {both} --corrections {tmp_path}/batch* --folder {tmp_path}/r --run-time 2025-01-01"
     assert command(spark, line) == 0
     _, revised = run_sql(tables, revisions_sql.RECONCILE_AFTER_CORRECTIONS)
     assert_same_rows(RevisableResults(spark, f"{tmp_path}/r").ledger().drop("revision"), [row[:-1] for row in revised])
+    exports = [f"export-results --folder {tmp_path}/{folder} --output {tmp_path}/plain" for folder in ("r", "nowhere")]
+    assert [command(spark, export) for export in exports] == [0, 2]
+    statuses = [(row[3],) for row in revised if row[2] == "reconciled"]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/plain/reconciled").select("status"), statuses)
 
 
 def test_a_runs_results_are_repaired_carried_over_and_merged(spark, tmp_path, capsys):
@@ -167,7 +173,8 @@ def test_a_runs_results_are_repaired_carried_over_and_merged(spark, tmp_path, ca
     [
         ("stream-validate --feed {}/a --side a", "accepted", 4),
         ("stream-resends --feed {}/b", "deliveries", 2),
-        ("stream-reconcile --feed-a {0}/a --feed-b {0}/b", "results/reconciled", 3),
+        ("stream-resends --feed {}/b --close", "deliveries", 3),
+        ("stream-reconcile --feed-a {0}/a --feed-b {0}/b", "plain/reconciled", 3),
         ("stream-match --feed-a {0}/a --feed-b {0}/b", "matches", 4),
         ("stream-health --feed-a {0}/a --feed-b {0}/b", "feed_health", 16),
     ],
@@ -177,4 +184,6 @@ def test_a_stream_works_off_the_csv_files_that_have_landed(spark, tmp_path, line
         inbox = Inbox.of_feed(spark, f"{tmp_path}/{side}", file_format="csv")
         inbox.deliver(feed(spark, *early, trade(9, received_at=datetime(2024, 8, 1))))
     assert command(spark, f"{line.format(tmp_path)} --format csv --folder {tmp_path}/job") == 0
+    if line.startswith("stream-reconcile"):
+        assert command(spark, f"export-results --folder {tmp_path}/job/results --output {tmp_path}/job/plain") == 0
     assert spark.read.parquet(f"{tmp_path}/job/{table}").count() == rows

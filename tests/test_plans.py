@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tests.helpers import executed_plan
 from tieout import TRADE_FAULTS, inject_faults, quarantined_rows, reconcile, stamp_run
 from tieout.operators.reconciliation import compared_pairs
 from tieout.operators.rework import repair_pairs
@@ -42,6 +43,11 @@ def test_row_work_stays_in_compiled_jvm_code(spark, data_dirs, capsys, name):
         assert not re.search("Python|Pandas|CartesianProduct|NestedLoopJoin", explained(rows, "simple", capsys))
 
 
+def test_each_feed_is_sorted_and_windowed_once(spark, data_dirs):
+    plan = executed_plan(PLANS["outcomes"](spark, data_dirs["awkward"]))
+    assert [len(re.findall(rf"\b{node} \[", plan)) for node in ("Sort", "Window", "SortMergeJoin")] == [2, 2, 1]
+
+
 def test_client_risk_reads_only_the_columns_that_it_needs(spark, data_dirs, capsys):
     plan = explained(dashboard.counterparty_risk(spark, data_dirs["awkward"]), "formatted", capsys)
     read = re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", plan)[1])

@@ -20,6 +20,7 @@ from tieout.session import temporary_settings
 from tieout.sources.feeds import FeedPaths, write_feed
 from tieout.sources.results import StoredResults
 from tieout.sources.warehouse import MissingTableError, Warehouse
+from tieout.spec import SpecError
 
 ROWS_A = [trade(1), trade(2), trade(3)]
 ROWS_B = [trade(1), trade(2, amount="$1.00")]
@@ -90,6 +91,25 @@ def test_a_load_of_unreadable_results_leaves_the_table_as_it_was(warehouse, tmp_
     assert runs_by_table(warehouse) == before
 
 
+@pytest.mark.parametrize("failing", [RECONCILED, QUARANTINE])
+def test_a_write_that_fails_halfway_leaves_its_table_and_later_ones_as_they_were(results, warehouse, monkeypatch, failing):
+    lay_out, before = Warehouse.lay_out, runs_by_table(warehouse)
+
+    def dying_on_the_second_row(self, target, rows):
+        if target != failing:
+            return lay_out(self, target, rows)
+        return lay_out(self, target, rows.union(rows)).where("monotonically_increasing_id() = 0 OR raise_error('disk lost')")
+
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="disk lost"):
+        patched.setattr(Warehouse, "lay_out", dying_on_the_second_row)
+        load_results(results.paths, warehouse)
+    loaded = [RECONCILED] if failing == QUARANTINE else []
+    expected = {run: rows for run, rows in before.items() if run[0] not in loaded}
+    assert runs_by_table(warehouse) == expected | {run: rows for run, rows in NEW_RUN_ONLY.items() if run[0] in loaded}
+    load_results(results.paths, warehouse)
+    assert runs_by_table(warehouse) == NEW_RUN_ONLY
+
+
 def test_setup_keeps_and_adopts_existing_data(spark, warehouse):
     before = runs_by_table(warehouse)
     adopted = Warehouse(spark, f"{warehouse.namespace}_again", warehouse.location)
@@ -150,7 +170,11 @@ def test_a_restart_finishes_the_run_without_the_feeds(warehouse, feeds, tmp_path
     assert (QUARANTINE, RUN.run_id) not in runs_by_table(warehouse)
     loaded_first = data_files(f"{warehouse.location}/{RECONCILED}")
 
-    restart = FullRun(f"{tmp_path}/run", FeedPaths.under(f"{tmp_path}/nowhere"), warehouse)
+    with pytest.raises(SpecError, match="folder of its own"):
+        FullRun(f"{tmp_path}/run", FeedPaths(feeds.feed_a, f"{tmp_path}/other"), warehouse).execute()
+    for path in (feeds.feed_a, feeds.feed_b):
+        write_feed(warehouse.spark.range(0).toDF("gone"), path)
+    restart = FullRun(f"{tmp_path}/run", feeds, warehouse)
     assert restart.execute().run == RUN
     assert runs_by_table(warehouse) == NEW_RUN_ONLY
     assert data_files(f"{warehouse.location}/{RECONCILED}") == loaded_first

@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, bag, data_files, feed, run_sql, trade
+from tests.helpers import assert_same_rows, bag, data_files, feed, run_sql, trade, written_rows
 from tieout import outcome_ledger, reconcile, reconciled_rows, stamp_run
 from tieout.cli import main
 from tieout.labels import QUARANTINE, RECONCILED
@@ -15,6 +15,7 @@ from tieout.plans.carry_over import ReconciledHistory, clear_orphans, release_re
 from tieout.plans.revisions import CorrectedFeeds, RevisableResults, reconcile_corrected_trades
 from tieout.queries import revisions_sql
 from tieout.queries.tables import RUN, SPEC, read_both_sides, read_table
+from tieout.sources.parquet import PartitionedTable
 from tieout.sources.results import StoredResults
 from tieout.sources.stripes import Stripes
 
@@ -22,23 +23,25 @@ DAYS = [date(2024, 7, day) for day in (1, 2, 3)]
 
 
 def rewritten(before, after):
-    """The folders whose files differ."""
-    return {path.rpartition("/")[0] for path in before ^ after}
+    """The partitions whose files differ."""
+    return {path.rpartition("/")[0] for path in before ^ after if "=" in path}
 
 
 def test_corrections_merge_alike_in_any_order_and_when_replayed(spark, data_dirs, tmp_path):
     stored = CorrectedFeeds(spark, str(tmp_path), stripes=Stripes(count=3, width=10))
     stored.load(read_both_sides(spark, data_dirs["awkward"]))
     messages = read_table(spark, data_dirs["awkward"], "feed_corrections")
-    for batch in (2, 0, 1, 2):
-        stored.merge(messages.where(F.pmod(F.hash("correction_id"), 3) == batch))
+    for number, is_replay in ((2, False), (0, False), (1, False), (2, True)):
+        batch, before = messages.where(F.pmod(F.hash("correction_id"), 3) == number), data_files(tmp_path)
+        stored.merge(batch)
+        assert len(written_rows(tmp_path, before)) <= (0 if is_replay else 2 * batch.count())
     assert_same_rows(stored.read(), run_sql(data_dirs["awkward"], revisions_sql.APPLY_FEED_CORRECTIONS)[1])
     rejected = bag(spark.read.parquet(stored.rejects_path))
     assert set(rejected.values()) == {1}
     assert set(bag(messages.where("side = 'A' OR change_type IS NULL"))) < set(rejected) < set(bag(messages))
 
 
-def test_corrected_trades_move_between_tables_and_other_stripes_are_spared(spark, tmp_path):
+def test_corrected_trades_in_all_stripes_move_between_tables_and_only_their_rows_are_written(spark, tmp_path):
     feeds = feed(spark, trade(1), trade(2), trade(3), trade(11)), feed(
         spark, trade(1, amount=None), trade(2), trade(11), trade(None)
     )
@@ -47,7 +50,7 @@ def test_corrected_trades_move_between_tables_and_other_stripes_are_spared(spark
         spark.createDataFrame(changes, "correction_id bigint, side string, change_type string"),
         F.expr("id = correction_id"),
     )
-    results = RevisableResults(spark, str(tmp_path), stripes=Stripes(count=2, width=10))
+    results = RevisableResults(spark, str(tmp_path), stripes=Stripes(count=3, width=1))
     results.load(both_sides(*feeds), RUN)
     before = data_files(tmp_path)
     afresh = reconcile(feed(spark, trade(1), trade(2), trade(11)), feed(spark, trade(1), trade(11), trade(None)), SPEC)
@@ -56,7 +59,8 @@ def test_corrected_trades_move_between_tables_and_other_stripes_are_spared(spark
             results, both_sides(*feeds), messages.withColumnRenamed("received_at", "issued_at"), RUN
         )
         assert_same_rows(results.ledger().drop("revision"), outcome_ledger(afresh, SPEC))
-    assert rewritten(before, data_files(tmp_path)) == {"reconciled/stripe=0", "quarantine/stripe=0"}
+    assert before <= data_files(tmp_path)
+    assert {row["trade"] for row in written_rows(tmp_path, before)} == {1, 2, 3}
 
 
 def pairs_in(spark, months_by_id):
@@ -77,6 +81,22 @@ def test_a_merge_writes_only_changed_months_and_nothing_when_repeated(spark, tmp
     assert data_files(tmp_path) == after
 
 
+def test_a_merge_that_stops_in_mid_swap_is_mended_by_repeating_it(spark, tmp_path, monkeypatch):
+    history, restated = ReconciledHistory(spark, str(tmp_path)), pairs_in(spark, {2: 2, 4: 1})
+    history.load(pairs_in(spark, {1: 1, 2: 1, 3: 3}))
+
+    def die_with_the_old_files_gone(*_):
+        for path in tmp_path.glob("trade_month=2024-01-01/part-*"):
+            path.unlink()
+        raise ConnectionError("power cut")
+
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(PartitionedTable, "_swap", die_with_the_old_files_gone)
+        history.merge(restated)
+    history.merge(restated)
+    assert_same_rows(history.read().select("id", F.month("date_a")), [(1, 1), (2, 2), (3, 3), (4, 1)])
+
+
 def test_orphans_still_open_are_stored_for_the_next_run(spark, data_dirs, tmp_path):
     quarantine, feeds = read_table(spark, data_dirs["awkward"], "prior_quarantine"), read_both_sides(
         spark, data_dirs["awkward"]

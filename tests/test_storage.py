@@ -1,9 +1,12 @@
 """CSV feeds, partitioned tables and scratch space."""
 
+import random
 from datetime import date
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql.types import StructType
@@ -13,50 +16,41 @@ from tests.helpers import assert_same_rows, bag, data_files
 from tieout.operators.frames import literal_table
 from tieout.plans.intake import land_deliveries
 from tieout.queries.tables import SPEC, read_table
-from tieout.session import temporary_settings
-from tieout.sources import feeds
+from tieout.session import concurrently, temporary_settings
+from tieout.sources import feeds, files, segments
 from tieout.sources.feeds import read_feed, write_feed
-from tieout.sources.parquet import PartitionedTable
+from tieout.sources.parquet import PartitionedTable, write_parquet
 from tieout.sources.scratch import materialize, materialize_counting, scratch_folder, scratch_scope
+from tieout.sources.segments import SegmentedTable
 from tieout.sources.stripes import Stripes
 from tieout.spec import SpecError
+from tieout.streaming.runtime import Inbox, StreamJob, await_all
 
 SCHEMA = "name string, score int, day date"
 MONDAY, TUESDAY = date(2024, 7, 1), date(2024, 7, 2)
 
 
-def test_any_text_survives_a_feed(spark, tmp_path):
+@pytest.mark.parametrize("line_breaks", [False, True])
+def test_any_text_survives_a_feed(spark, tmp_path, line_breaks):
     # Made up for the test: texts that CSV libraries tend to change.
-    texts = [text for text in JUNK if text != ""] + [
-        '"',
-        '""',
-        "\r",
-        "a\rb",
-        "\r\n",
-        "\x00",
-        "\x00x",
-        "﻿x",
-        "x",
-        "\\N",
-        "y" * 50_000,
-    ]
-    rows = literal_table(spark, [(text, text) for text in texts], "x string, y string")
+    awkward = [*JUNK, '"', '""', "\r", "a\rb", "\r\n", "\x00", "\x00x", "\ufeffx", "x", "\\N", "y" * 50_000]
+    texts = [text for text in awkward if text != "" and (line_breaks or not set(text or "") & set("\r\n"))]
+    rows = literal_table(spark, [("x", "y"), *[(text, text) for text in texts]], "x string, y string")
     write_feed(rows.coalesce(1), str(tmp_path))
+    assert (tmp_path / feeds.MULTI_LINE_MARKER).exists() == line_breaks
     assert_same_rows(read_feed(spark, str(tmp_path)), rows)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [feeds.WHOLE_FILE_BYTES, 0])
-def test_columns_are_found_by_header_name(spark, tmp_path, monkeypatch, whole_file_bytes):
-    monkeypatch.setattr(feeds, "WHOLE_FILE_BYTES", whole_file_bytes)
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_columns_are_found_by_header_name(spark, tmp_path, multi_line):
     (tmp_path / "extract.csv").write_bytes(b'note,AMOUNT,id\r\n"a, b",$1,7\r\n')
-    assert bag(read_feed(spark, str(tmp_path), ["id", "amount"])) == {("7", "$1"): 1}
+    assert bag(read_feed(spark, str(tmp_path), ["id", "amount"], multi_line)) == {("7", "$1"): 1}
     with pytest.raises(SpecError, match="date"):
-        read_feed(spark, str(tmp_path), ["id", "date"])
+        read_feed(spark, str(tmp_path), ["id", "date"], multi_line)
 
 
 @pytest.mark.parametrize(("note", "is_split"), [('say "no", twice', True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, monkeypatch, note, is_split):
-    monkeypatch.setattr(feeds, "WHOLE_FILE_BYTES", 1_000)
+def test_a_file_is_split_unless_a_value_spans_lines(spark, tmp_path, note, is_split):
     rows = [(str(number), note if number == 400 else "plain") for number in range(500)]
     write_feed(literal_table(spark, rows, "id string, note string").coalesce(1), str(tmp_path))
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
@@ -65,6 +59,32 @@ def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, monke
         assert (len(bag(read.selectExpr("spark_partition_id()"))) > 1) == is_split
 
 
+# Made up for the test: line ends by line number, damaged on purpose.
+DAMAGE = {
+    "unclosed quote": {10: '"open\n'},
+    "two stray quotes": {10: 'x"x,"x\n'},
+    "mixed line ends": dict.fromkeys(range(500), "plain\r\n"),
+}
+
+
+@pytest.mark.parametrize("damage", DAMAGE)
+def test_a_damaged_line_harms_one_row_in_batch_and_stream(spark, tmp_path, damage):
+    lines = [f"{number}," + DAMAGE[damage].get(number, "plain\n") for number in range(1_000)]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/delivery.csv").write_bytes("".join(["id,note\r\n", *lines]).encode())
+    job = StreamJob(str(tmp_path))
+    await_all(job.append_to("out", Inbox(spark, job.path("in"), "id string, note string", "csv").stream()))
+    for rows in (read_feed(spark, job.path("in")).collect(), spark.read.parquet(job.path("out")).collect()):
+        assert sorted(int(row.id) for row in rows) == list(range(1_000))
+        assert {row.note for row in rows if row.id != "10"} == {"plain"}
+
+
+def test_delivered_values_span_lines_only_when_that_is_declared(spark, tmp_path):
+    (tmp_path / "delivery.csv").write_text('id,note\n1,"two\nlines"\n')
+    assert bag(read_feed(spark, str(tmp_path), multi_line=True)) == {("1", "two\nlines"): 1}
+    assert len(read_feed(spark, str(tmp_path)).collect()) == 2
+
+
 def test_a_file_with_another_header_fails_the_read(spark, tmp_path):
     (tmp_path / "one.csv").write_text("id,amount\n1,$1\n")
     (tmp_path / "two.csv").write_text("amount,id\n$2,2\n")
@@ -108,6 +128,42 @@ def test_replacing_partitions_empties_those_without_rows_and_spares_the_rest(spa
     assert data_files(f"{table.path}/day={TUESDAY}") == spared
 
 
+def test_writing_leaves_the_sessions_timestamp_setting_as_it_was(spark, tmp_path):
+    setting = "spark.sql.parquet.outputTimestampType"
+    before, times = spark.conf.get(setting, None), spark.range(1).selectExpr("timestamp(id) AS time")
+    concurrently(spark, *[partial(write_parquet, times, f"{tmp_path}/{number}") for number in range(4)])
+    assert {pq.read_schema(path).field("time").type.unit for path in tmp_path.rglob("*.parquet")} == {"us"}
+    assert spark.conf.get(setting, None) == before
+
+
+def test_segments_stay_few_and_spare_the_large_one_while_rows_are_replaced(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_SEGMENTS", 3)
+    stored = SegmentedTable(spark, str(tmp_path), StructType.fromDDL("name int, score int"), ["name"])
+    expected, draw = dict.fromkeys(range(60), 0), random.Random(0)
+    stored.overwrite(literal_table(spark, expected.items(), "name int, score int"))
+    loaded = data_files(tmp_path)
+    for change, size in enumerate([3, 3, 3, 3, 3, 40, 40], start=1):
+        names = draw.sample(range(-4, 2 * size), size)
+        fresh = dict.fromkeys(names[1:], change)
+        expected = {name: score for name, score in expected.items() if name not in names} | fresh
+        replaced = literal_table(spark, zip(names), "name int")
+        stored.change(literal_table(spark, fresh.items(), "name int, score int"), replaced, note=change)
+        assert_same_rows(stored.read(), expected.items())
+        assert len(list(tmp_path.glob("segment_*"))) <= 5 and (size > 3 or loaded <= data_files(tmp_path))
+    assert stored.note() == 7
+    assert not any(path.endswith(name) for path in stored.read().inputFiles() for name in loaded)
+
+
+def test_a_record_that_is_cut_short_leaves_the_value_before_it(spark, tmp_path):
+    register = files.Register(spark, f"{tmp_path}/record")
+    for value in ("first", "second", "third"):
+        register.set(value)
+    (tmp_path / "record-0.json").write_text('{"number": 2, "val')
+    assert register.get() == "second"
+    register.set("fourth")
+    assert register.get() == "fourth"
+
+
 def test_upsert_matches_null_keys_and_can_be_repeated(spark, table):
     for change_no in (0, 0, 1):
         table.upsert(literal_table(spark, [(None, 30, None), ("z", 4, MONDAY)], SCHEMA), ["name", "day"], change_no)

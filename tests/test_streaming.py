@@ -3,19 +3,24 @@
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import assert_same_rows, bag, data_files, feed, trade, treat_as_large
+from tests.helpers import assert_same_rows, bag, data_files, feed, trade, written_rows
 from tieout import outcome_ledger, reconcile
-from tieout.operators.frames import both_sides
+from tieout.operators import skew
 from tieout.plans.revisions import RevisableResults
 from tieout.queries.tables import RUN, SPEC
+from tieout.sources import segments
+from tieout.sources.files import Register
 from tieout.sources.parquet import PartitionedTable
 from tieout.streaming import deadlines, intake, monitoring, reconciliation
 from tieout.streaming.runtime import Inbox, StreamJob, await_all
+from tieout.streaming.watermarks import LATE
 
 START, DAY, TICK = datetime(2024, 7, 1), timedelta(hours=24), timedelta(microseconds=1)
+PLACEHOLDER = datetime(9999, 12, 31)
 
 
 @pytest.fixture
@@ -33,9 +38,22 @@ def deliver(boxes, *batches):
 
 
 def work_off(queries):
-    """Run the queries to their end, and return the rows that the first still holds as state."""
     await_all(*queries)
-    return sum(operator.numRowsTotal for operator in queries[0].lastProgress.stateOperators)
+
+
+def crash_at_record(monkeypatch, start, table, recorded):
+    """Run a job that dies with a batch's files written, just before or just after ``table`` has recorded them."""
+    record = Register.set
+
+    def die(register, value):
+        if recorded or f"/{table}/" not in register.path:
+            record(register, value)
+        if f"/{table}/" in register.path:
+            raise ConnectionError("power cut")
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="power cut"):
+        patched.setattr(Register, "set", die)
+        work_off(start())
 
 
 def crash_after_writing(monkeypatch, start, method, mid_swap):
@@ -58,8 +76,8 @@ def crash_after_writing(monkeypatch, start, method, mid_swap):
         work_off(start())
 
 
-@pytest.mark.parametrize("mid_swap", [False, True])
-def test_results_equal_a_full_reconciliation_after_every_batch_and_a_crash(spark, job, monkeypatch, mid_swap):
+@pytest.mark.parametrize("recorded", [False, True])
+def test_results_equal_a_full_reconciliation_after_every_batch_and_a_crash(spark, job, monkeypatch, recorded):
     boxes, results = inboxes(spark, job), RevisableResults(spark, job.path("results"))
     batches = [
         ([trade(1), trade(2), trade(None)], [trade(2)]),
@@ -73,30 +91,48 @@ def test_results_equal_a_full_reconciliation_after_every_batch_and_a_crash(spark
     for number, batch in enumerate(batches, start=1):
         deliver(boxes, *batch)
         if number == 2:
-            crash_after_writing(monkeypatch, start, "replace_partitions", mid_swap)
+            crash_at_record(monkeypatch, start, "quarantine", recorded)
         work_off(start())
         seen = [feed(spark, *[row for earlier in batches[:number] for row in earlier[side]]) for side in (0, 1)]
         assert_same_rows(results.ledger().drop("revision"), outcome_ledger(reconcile(*seen, SPEC), SPEC))
 
 
-def test_rows_wait_for_a_day_and_are_then_reported_and_forgotten(spark, job):
+def test_many_batches_leave_few_folders_and_do_not_rewrite_earlier_trades(spark, job, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_SEGMENTS", 2)
+    boxes, results = inboxes(spark, job), RevisableResults(spark, job.path("results"))
+    first = map(trade, range(1, 200)), map(trade, range(100, 200))
+    for number, batch in enumerate([first, *[([], [trade(late)]) for late in range(1, 6)]]):
+        deliver(boxes, *batch)
+        before = data_files(job.root)
+        work_off(reconciliation.start_reconciliation(*[inbox.stream() for inbox in boxes], results, job, RUN))
+        assert not number or {row["trade"] for row in written_rows(job.root, before)} <= set(range(number + 1))
+    assert len(list(Path(job.path("seen")).glob("segment_*"))) <= 4
+    assert bag(results.ledger().select("outcome")) == {("MATCHED",): 105, ("MISSING_IN_B",): 94}
+
+
+def test_rows_wait_for_a_day_and_are_then_reported_and_forgotten(spark, job, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_SEGMENTS", 1)
     boxes = inboxes(spark, job, heartbeats=True)
-    # The latest heartbeat of each side waits in the state like any other row.
-    heartbeats = 2
+
+    def start():
+        return deadlines.start_deadline_matching(*[inbox.stream() for inbox in boxes], job, SPEC)
 
     def run():
-        held = work_off(deadlines.start_deadline_matching(*[inbox.stream() for inbox in boxes], job, SPEC))
+        work_off(start())
+        held = sorted(row.id for row in deadlines.waiting_table(spark, job, SPEC).read().collect())
         return held, bag(deadlines.read_matches(spark, job).select("id", "outcome"))
 
     deliver(boxes, [trade(1), trade(2), trade(3), trade(4, amount=None)], [trade(1)])
-    assert run() == (4, {(1, "MATCHED"): 1})
+    assert run() == ([1, 1, 2, 3], {(1, "MATCHED"): 1})
     deliver(boxes, [], [trade(2, received_at=START + DAY), trade(3, received_at=START + DAY + TICK)])
     for inbox in boxes:
         inbox.send_heartbeat(START + 1.5 * DAY)
-    assert run() == (2 + heartbeats, {(1, "MATCHED"): 1, (2, "MATCHED"): 1, (3, "MISSING_IN_B"): 1})
-    for inbox in boxes:
-        inbox.send_heartbeat()
-    assert run() == (heartbeats, {(1, "MATCHED"): 1, (2, "MATCHED"): 1, (3, "MISSING_IN_B"): 1, (3, "MISSING_IN_A"): 1})
+    crash_at_record(monkeypatch, start, "waiting", recorded=False)
+    reported = {(1, "MATCHED"): 1, (2, "MATCHED"): 1, (3, "MISSING_IN_B"): 1}
+    assert run() == ([1, 1, 2, 2, 3, 3], reported)
+    deliver(boxes, *[[trade(5, received_at=START + 4 * DAY)]] * 2)
+    crash_at_record(monkeypatch, start, "waiting", recorded=True)
+    assert run() == ([5, 5], {**reported, (3, "MISSING_IN_A"): 1, (5, "MATCHED"): 1})
     assert bag(spark.read.parquet(job.path("quarantine")).select("id", "reason_column")) == {("4", "amount_a"): 1}
 
 
@@ -112,31 +148,48 @@ def test_a_deadline_is_24_hours_when_clocks_change_and_before_1970(spark, job, f
     assert_same_rows(deadlines.read_matches(spark, job).drop("received_b"), expected)
 
 
-def test_rows_behind_the_watermark_do_not_go_unnoticed(spark, job, caplog):
-    inbox = inboxes(spark, job)[0]
-    for received_at in (START, START - 2 * DAY):
-        assert "watermark" not in caplog.text
-        deliver([inbox], [trade(1, received_at=received_at)])
+def test_every_row_of_a_csv_inbox_is_delivered_or_kept_as_late(spark, job, caplog):
+    inbox = inboxes(spark, job, file_format="csv", heartbeats=True)[0]
+    first = [trade(1), trade(2, received_at=PLACEHOLDER)]
+    second = [trade(3, received_at=START - 2 * DAY), trade(4, received_at=None), trade(5, received_at=START + DAY)]
+    for rows in (first, second, None):
+        if rows:
+            deliver([inbox], rows)
+        else:
+            inbox.send_heartbeat()
         work_off(intake.start_collapsing_resends(inbox.stream(), job, SPEC))
-    assert "1 rows or groups came after the watermark" in caplog.text
-
-
-def test_a_hot_id_waits_under_several_salts_and_is_reported_exactly(spark, job, monkeypatch):
-    treat_as_large(monkeypatch)
-    times_a = [START, START + 9 * DAY, START + 9 * DAY, START + 20 * DAY]
-    times_b = [START + DAY * step / 10 for step in range(40)] + [START + 20 * DAY]
-    rows = [[trade(7, received_at=time) for time in times] for times in (times_a, times_b)]
-    boxes, history = inboxes(spark, job, heartbeats=True), both_sides(*[feed(spark, *side) for side in rows])
-    deliver(boxes, *rows)
-    held = work_off(deadlines.start_deadline_matching(*[inbox.stream() for inbox in boxes], job, SPEC, history))
-    assert held > 2
-    for inbox in boxes:
-        inbox.send_heartbeat()
-    work_off(deadlines.start_deadline_matching(*[inbox.stream() for inbox in boxes], job, SPEC))
+    assert_same_rows(job.read_reported(spark, intake.DELIVERIES).select("id"), "125")
+    assert_same_rows(job.read_reported(spark, LATE).drop("side"), second[:2])
+    assert "batch 1: 2 rows came after the watermark" in caplog.text
+
+
+def test_closing_reports_a_placeholder_stamp_and_later_rows_are_kept_as_late(spark, job):
+    boxes = inboxes(spark, job, heartbeats=True)
+    for batch in (([trade(1, received_at=PLACEHOLDER)], [trade(2)]), ([trade(2)], [])):
+        deliver(boxes, *batch)
+        for inbox in boxes:
+            inbox.send_heartbeat()
+        work_off(deadlines.start_deadline_matching(*[inbox.stream() for inbox in boxes], job, SPEC))
+    assert_same_rows(deadlines.read_matches(spark, job).select("id", "outcome"), [(1, "MISSING_IN_B"), (2, "MISSING_IN_A")])
+    assert_same_rows(job.read_reported(spark, LATE).select("side", "id"), [("a", 2)])
+
+
+def test_an_id_that_turns_hot_is_spread_over_tasks_and_reported_exactly(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "TILE_ROWS", 10)
+    job = StreamJob(str(tmp_path), state_partitions=16)
+    crowd = [START + DAY / 2 + TICK * step for step in range(100)]
+    times_a = [START, *crowd, START + 9 * DAY, START + 9 * DAY, START + 20 * DAY]
+    times_b = [START, *crowd, *[START + DAY * step / 10 for step in range(40)], START + 20 * DAY]
+    boxes = inboxes(spark, job, heartbeats=True)
+    for batch in (slice(1), slice(1, None)):
+        deliver(boxes, *[[trade(7, received_at=time) for time in times[batch]] for times in (times_a, times_b)])
+        work_off(deadlines.start_deadline_matching(*[inbox.stream() for inbox in boxes], job, SPEC))
     pairs = [(7, a, b, "MATCHED") for a in times_a for b in times_b if abs(a - b) <= DAY]
     only_a = [(7, a, None, "MISSING_IN_B") for a in times_a if a not in {pair[1] for pair in pairs}]
     only_b = [(7, None, b, "MISSING_IN_A") for b in times_b if b not in {pair[2] for pair in pairs}]
     assert_same_rows(deadlines.read_matches(spark, job), pairs + only_a + only_b)
+    per_task = [pq.read_metadata(path).num_rows for path in Path(job.path(deadlines.MATCHES)).rglob("*.parquet")]
+    assert 4 * max(per_task) < len(pairs)
 
 
 def test_a_heartbeat_does_not_bridge_two_deliveries_of_an_empty_row(spark, job):
@@ -145,7 +198,7 @@ def test_a_heartbeat_does_not_bridge_two_deliveries_of_an_empty_row(spark, job):
     inbox.send_heartbeat(START + DAY / 2)
     inbox.send_heartbeat()
     work_off(intake.start_collapsing_resends(inbox.stream(), job, SPEC))
-    deliveries = spark.read.parquet(job.path(intake.DELIVERIES)).select("first_received", "copies")
+    deliveries = job.read_reported(spark, intake.DELIVERIES).select("first_received", "copies")
     assert_same_rows(deliveries, [(START, 1), (START + DAY, 1)])
 
 
@@ -157,10 +210,11 @@ def test_a_delivery_grows_across_restarts_until_a_full_pause(spark, job):
             deliver([inbox], [trade(1, received_at=received_at)])
         else:
             inbox.send_heartbeat()
-        held.append(work_off(intake.start_collapsing_resends(inbox.stream(), job, SPEC)))
-    deliveries = spark.read.parquet(job.path(intake.DELIVERIES)).select("first_received", "copies")
+        work_off(intake.start_collapsing_resends(inbox.stream(), job, SPEC))
+        held.append(intake.open_deliveries(spark, job, SPEC).read().count())
+    deliveries = job.read_reported(spark, intake.DELIVERIES).select("first_received", "copies")
     assert_same_rows(deliveries, [(START, 2), (START + 2 * DAY - TICK, 1)])
-    assert held == [1, 1, 2, 1]
+    assert held == [1, 1, 2, 0]
 
 
 @pytest.mark.parametrize("mid_swap", [False, True])

@@ -45,6 +45,7 @@ PATHS = {
 
 OPTIONS = {
     **{option: {"help": meaning} for option, meaning in PATHS.items()},
+    "multi-line": {"action": "store_true", "help": "let quoted CSV values span lines; only for well-formed files"},
     # Warehouse
     "namespace": {"help": "catalog namespace of the published tables"},
     "setup": {"action": "store_true", "help": "do the setup step first, as a catalog without metastore needs"},
@@ -64,6 +65,7 @@ OPTIONS = {
     "format": {"choices": ("parquet", "csv"), "default": "parquet", "help": "format of the arriving files"},
     "interval": {"help": "keep running, with a batch this often, as in '1 minute' (default: catch up, then stop)"},
     "disorder": {"default": StreamJob.disorder, "help": "how far received_at may lag (default: %(default)s)"},
+    "close": {"action": "store_true", "help": "declare that nothing more will land, and report all that still waits"},
     "state-partitions": {"type": int, "help": "tasks per batch, fixed at the first start (default: one per core)"},
 }
 

@@ -43,12 +43,13 @@ def _list_reports(_call: Invocation) -> None:
 
 def _suggest_spec(call: Invocation) -> None:
     """Print a spec for two CSV feeds, as JSON that --spec accepts."""
-    texts = [read_feed(call.spark, path) for path in (call.args.feed_a, call.args.feed_b)]
+    paths = call.args.feed_a, call.args.feed_b
+    texts = [read_feed(call.spark, path, multi_line=call.args.multi_line) for path in paths]
     print(json.dumps(suggested_spec(suggest_fields(*texts)).to_dict(), indent=2))
 
 
 COMMANDS = (
     Command(_report, required="name tables", optional="output spec run-time"),
     Command(_list_reports),
-    Command(_suggest_spec, required="feed-a feed-b"),
+    Command(_suggest_spec, required="feed-a feed-b", optional="multi-line"),
 )

@@ -58,9 +58,9 @@ def _audit(call: Invocation) -> int:
 
 def _feed_paths(call: Invocation) -> FeedPaths:
     """Given a source, the feeds are built from it; otherwise they are only read."""
-    if getattr(call.args, "source", None):
-        return FeedPaths(call.to_overwrite("feed-a"), call.to_overwrite("feed-b"), call.args.manifest)
-    return FeedPaths(call.args.feed_a, call.args.feed_b, call.args.manifest)
+    built = getattr(call.args, "source", None)
+    sides = map(call.to_overwrite, ("feed-a", "feed-b")) if built else (call.args.feed_a, call.args.feed_b)
+    return FeedPaths(*sides, call.args.manifest, call.args.multi_line)
 
 
 def _plan(call: Invocation) -> FaultPlan:
@@ -82,10 +82,10 @@ COMMANDS = (
     Command(
         _run,
         required="folder feed-a feed-b namespace",
-        optional="source manifest seed remix weights location spec setup run-time through",
+        optional="source manifest seed remix weights location spec setup run-time through multi-line",
     ),
-    Command(_build_feeds, required="source feed-a feed-b manifest", optional="seed remix weights"),
-    Command(_reconcile, required="feed-a feed-b results", optional="manifest ledger spec run-time"),
+    Command(_build_feeds, required="source feed-a feed-b manifest", optional="seed remix weights multi-line"),
+    Command(_reconcile, required="feed-a feed-b results", optional="manifest ledger spec run-time multi-line"),
     Command(_setup, required="namespace", optional="location spec"),
     Command(_load, required="results namespace", optional="manifest location spec setup"),
     Command(_audit, required="results failures", optional="spec run-time"),

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from tieout.cli.command import Command, Invocation
 from tieout.labels import RECONCILED
-from tieout.operators.frames import both_sides
 from tieout.plans.revisions import RevisableResults
+from tieout.sources import files
 from tieout.sources.results import result_schema
 from tieout.spec import TRADES
 from tieout.streaming import deadlines, intake, monitoring, reconciliation
@@ -22,8 +22,8 @@ def _stream_validate(call: Invocation) -> None:
 
 def _stream_resends(call: Invocation) -> None:
     """Collapse a feed's unchanged resends into deliveries/."""
-    feed = _inbox(call, call.args.feed, heartbeats=True).stream()
-    await_all(*intake.start_collapsing_resends(feed, _job(call), call.spec))
+    feed = _closable_stream(call, call.args.feed)
+    await_all(*intake.start_collapsing_resends(feed, _job(call), call.spec, side=call.args.side))
 
 
 def _stream_reconcile(call: Invocation) -> None:
@@ -35,9 +35,8 @@ def _stream_reconcile(call: Invocation) -> None:
 
 def _stream_match(call: Invocation) -> None:
     """Append pairs to matches/, and each row that has found no counterpart within a day."""
-    a, b = (_inbox(call, path, heartbeats=True) for path in (call.args.feed_a, call.args.feed_b))
-    history = both_sides(a.landed(), b.landed())
-    await_all(*deadlines.start_deadline_matching(a.stream(), b.stream(), _job(call), call.spec, history))
+    a, b = (_closable_stream(call, path) for path in (call.args.feed_a, call.args.feed_b))
+    await_all(*deadlines.start_deadline_matching(a, b, _job(call), call.spec))
 
 
 def _stream_health(call: Invocation) -> None:
@@ -57,20 +56,31 @@ def _job(call: Invocation) -> StreamJob:
 
 
 def _inbox(call: Invocation, path: str, heartbeats: bool = False) -> Inbox:
-    """Only Parquet inboxes can carry heartbeats, because a CSV header must name every column."""
-    file_format = call.args.format
-    return Inbox.of_feed(call.spark, path, call.spec, file_format, heartbeats and file_format == "parquet")
+    form = {"file_format": call.args.format, "multi_line": call.args.multi_line, "heartbeats": heartbeats}
+    return Inbox.of_feed(call.spark, path, call.spec, **form)
+
+
+def _closable_stream(call: Invocation, path: str) -> DataFrame:
+    """A feed with its heartbeats, of which ``--close`` sends the last."""
+    if not files.exists(call.spark, path):
+        raise FileNotFoundError(f"{path} does not exist")
+    inbox = _inbox(call, path, heartbeats=True)
+    if call.args.close:
+        inbox.send_heartbeat()
+    return inbox.stream()
 
 
 def _feeds(call: Invocation) -> list[DataFrame]:
     return [_inbox(call, path).stream() for path in (call.args.feed_a, call.args.feed_b)]
 
 
+_FEED_OPTIONS = "format multi-line interval state-partitions spec"
+
 COMMANDS = (
-    Command(_stream_validate, required="feed folder", optional="side format interval state-partitions spec"),
-    Command(_stream_resends, required="feed folder", optional="format interval state-partitions disorder spec"),
-    Command(_stream_reconcile, required="feed-a feed-b folder", optional="format interval state-partitions spec"),
-    Command(_stream_match, required="feed-a feed-b folder", optional="format interval state-partitions disorder spec"),
-    Command(_stream_health, required="feed-a feed-b folder", optional="format interval state-partitions disorder spec"),
+    Command(_stream_validate, required="feed folder", optional=f"side {_FEED_OPTIONS}"),
+    Command(_stream_resends, required="feed folder", optional=f"side disorder close {_FEED_OPTIONS}"),
+    Command(_stream_reconcile, required="feed-a feed-b folder", optional=_FEED_OPTIONS),
+    Command(_stream_match, required="feed-a feed-b folder", optional=f"disorder close {_FEED_OPTIONS}"),
+    Command(_stream_health, required="feed-a feed-b folder", optional=_FEED_OPTIONS),
     Command(_stream_risk, required="pairs folder", optional="interval state-partitions"),
 )

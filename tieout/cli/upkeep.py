@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from tieout.cli.command import Command, Invocation
 from tieout.labels import QUARANTINE, RECONCILED
-from tieout.operators.frames import both_sides
+from tieout.operators.frames import both_sides, each_side
 from tieout.plans.backfill import DailyRuns
 from tieout.plans.carry_over import ReconciledHistory, clear_orphans, release_repaired
 from tieout.plans.intake import land_deliveries
 from tieout.plans.revisions import CorrectedFeeds, RevisableResults, reconcile_corrected_trades
+from tieout.sources import files
+from tieout.sources.feeds import write_feed
 from tieout.sources.results import StoredResults
 
 
@@ -41,6 +43,23 @@ def _correct_results(call: Invocation) -> None:
     reconcile_corrected_trades(results, feeds, call.spark.read.parquet(call.args.corrections), call.run)
 
 
+def _export_feeds(call: Invocation) -> None:
+    """Write the feeds that correct-feeds keeps as two CSV feeds."""
+    stored = CorrectedFeeds(call.spark, call.args.folder, call.spec)
+    if not stored.is_loaded():
+        raise FileNotFoundError(f"{stored.root} holds no corrected feeds")
+    for rows, option in zip(each_side(stored.read()), ("feed-a", "feed-b")):
+        write_feed(rows.select(call.spec.names), call.to_overwrite(option))
+
+
+def _export_results(call: Invocation) -> None:
+    """Write the results that correct-results or stream-reconcile keep as plain result folders."""
+    stored = RevisableResults(call.spark, call.args.folder, call.spec)
+    if not files.exists(call.spark, stored.table(RECONCILED).path):
+        raise FileNotFoundError(f"{stored.root} holds no results")
+    stored.export(call.to_overwrite("output"))
+
+
 def _merge_run(call: Invocation) -> None:
     """Merge a run's reconciled trades into a table of all runs, replacing those that it restates."""
     ReconciledHistory(call.spark, call.args.folder).merge(StoredResults(call.spark, call.args.results).read(RECONCILED))
@@ -65,6 +84,8 @@ COMMANDS = (
     Command(_backfill, required="feed-a feed-b results first last", optional="again spec"),
     Command(_correct_feeds, required="feed-a feed-b corrections folder", optional="spec"),
     Command(_correct_results, required="feed-a feed-b corrections folder", optional="spec run-time"),
+    Command(_export_feeds, required="folder feed-a feed-b", optional="spec"),
+    Command(_export_results, required="folder output", optional="spec"),
     Command(_merge_run, required="results folder"),
     Command(_clear_orphans, required="results feed-a feed-b output", optional="spec run-time"),
     Command(_repair, required="results output", optional="spec run-time"),

@@ -23,6 +23,7 @@ AMEND = "AMEND"
 CANCEL = "CANCEL"
 ABSENT = "ABSENT"
 
+RECORD_KEY = ["side", TRADE]
 CORRECTION_COLUMNS = {"issued_at": "timestamp", "correction_id": "bigint", "change_type": "string"}
 
 
@@ -50,16 +51,19 @@ def apply_corrections(state: DataFrame, usable: DataFrame, size: int) -> DataFra
 
     Earlier winners compete again, so order, batching and repeats make no difference.
     """
-    record_key = ["side", TRADE]
-    rest = [name for name in usable.columns if name not in (*record_key, *CORRECTION_COLUMNS)]
-    latest = F.max(F.struct(*CORRECTION_COLUMNS, *rest)).alias("latest")
-    contenders = state.where("correction_id IS NOT NULL").unionByName(usable)
-    winners = contenders.groupBy(record_key).agg(latest).select(*record_key, "latest.*")
-    corrected = usable.select(record_key).distinct()
-    untouched = lookup_join(state.where("correction_id IS NULL"), corrected, record_key, "left_anti", size=size)
+    winners = latest_corrections(state.where("correction_id IS NOT NULL").unionByName(usable))
+    corrected = usable.select(RECORD_KEY).distinct()
+    untouched = lookup_join(state.where("correction_id IS NULL"), corrected, RECORD_KEY, "left_anti", size=size)
     return untouched.unionByName(winners).select(state.columns)
 
 
+def latest_corrections(usable: DataFrame) -> DataFrame:
+    """Per side and trade, the correction that was issued last, or of those the one with the greater id."""
+    rest = [name for name in usable.columns if name not in (*RECORD_KEY, *CORRECTION_COLUMNS)]
+    latest = F.max(F.struct(*CORRECTION_COLUMNS, *rest)).alias("latest")
+    return usable.groupBy(RECORD_KEY).agg(latest).select(*RECORD_KEY, "latest.*")
+
+
 def standing_rows(state: DataFrame) -> DataFrame:
     """The feed state without its cancellation markers."""
     return state.where(f"change_type IS DISTINCT FROM '{CANCEL}'")

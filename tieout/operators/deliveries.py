@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.skew import lookup_join
+from tieout.operators.skew import measured_join
 
 # After each comma: a properly quoted cell, or else everything up to the next comma. The possessive
 # quantifiers keep matching linear and the stack flat on cells of any length.
@@ -37,10 +37,10 @@ def rejected_files(lines: DataFrame, headers: DataFrame, columns: Sequence[str])
     )
 
 
-def landed_rows(lines: DataFrame, headers: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
-    """``file_name``, ``line_no`` and the wanted cells of each data line of at most ``files`` files."""
+def landed_rows(lines: DataFrame, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``file_name``, ``line_no`` and the wanted cells of each data line of the files that have them all."""
     complete = headers.where(" AND ".join(f"at_{name} > 0" for name in columns))
-    body = lookup_join(lines.where("line_no > 1 AND line_text <> ''"), complete, ["file_name"], size=files)
+    body = measured_join(lines.where("line_no > 1 AND line_text <> ''"), complete, ["file_name"])
     picked = {name: F.expr(f"try_element_at(cells, int(at_{name}))") for name in columns}
     rows = body.withColumn("cells", _cells(F.col("line_text"))).withColumns(picked)
     return rows.select("file_name", "line_no", *[_value(F.col(name)).alias(name) for name in columns])

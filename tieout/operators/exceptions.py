@@ -17,10 +17,11 @@ from tieout.functions.comparison import differs, gap
 from tieout.functions.measures import is_break, total_usd
 from tieout.functions.utc import utc_day
 from tieout.functions.values import if_valid
-from tieout.labels import MISSING_IN_A, MISSING_IN_B, SIDES
-from tieout.operators.frames import both_sides, literal_table, one_row_each, record, union_all
-from tieout.operators.reconciliation import orphans
-from tieout.operators.validation import valid_rows
+from tieout.labels import DUPLICATE_ID, MISSING_IN_A, MISSING_IN_B, SIDES
+from tieout.operators.frames import literal_table, one_row_each, record, union_all
+from tieout.operators.reconciliation import meet_feeds, one_sided
+from tieout.operators.validation import parse_values
+from tieout.sources.scratch import materialize
 from tieout.spec import INTEGER, FieldSpec, ReconSpec
 
 DATE_TOLERANCES = (0, 60, 300, 3_600, 86_400)
@@ -34,23 +35,20 @@ OLDEST_BAND = "91+"
 def explained_orphans(feed_a: DataFrame, feed_b: DataFrame, spec: ReconSpec) -> DataFrame:
     """Each orphan, and whether its counterpart is ``ABSENT`` or was only set aside as ``DUPLICATED``."""
     key = spec.key.name
-    ids = valid_rows(both_sides(feed_a, feed_b), [spec.key], ["side"])
-    repeated = (
-        ids.groupBy(F.expr("IF(side = 'a', 'b', 'a') AS side"), key)
-        .agg(F.count("*").alias("other_rows"))
-        .where("other_rows > 1")
-    )
+    valid_ids = f"key_issue IS NULL OR key_issue = '{DUPLICATE_ID}'"
+    alone = materialize(one_sided(meet_feeds(feed_a, feed_b, spec), spec, ["key_issue"]).where(valid_ids), "unpaired")
+    copies = alone.where("key_issue IS NOT NULL").groupBy(F.expr("IF(side = 'a', 'b', 'a') AS side"), key).count()
     return (
-        orphans(feed_a, feed_b, spec)
-        .join(repeated, ["side", key], "left")
+        parse_values(alone.where("key_issue IS NULL"), spec.fields)
+        .join(copies, ["side", key], "left")
         .selectExpr(
             f"IF(side = 'a', '{MISSING_IN_B}', '{MISSING_IN_A}') AS reason",
             f"raw_{key}",
             key,
             "date",
             "amount",
-            "coalesce(other_rows, 0) AS other_rows",
-            "IF(other_rows IS NULL, 'ABSENT', 'DUPLICATED') AS cause",
+            "coalesce(count, 0) AS other_rows",
+            "IF(count IS NULL, 'ABSENT', 'DUPLICATED') AS cause",
         )
     )
 

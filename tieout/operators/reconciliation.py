@@ -18,7 +18,7 @@ from tieout.functions.comparison import pair_status
 from tieout.functions.values import all_in_domain, first_issue
 from tieout.labels import MISSING_IN_A, MISSING_IN_B, QUARANTINE, RECONCILED, SIDES
 from tieout.operators.frames import suffixed, union_all, with_computed
-from tieout.operators.validation import check_keys, pairable_rows, parse_values, split_by_key
+from tieout.operators.validation import check_keys, pairable_rows, parse_values
 from tieout.spec import ReconSpec, Run
 
 SIDE_SUFFIXES = ("_a", "_b")
@@ -33,10 +33,18 @@ def reconcile(
     ``keep`` names further columns of both feeds to carry along, suffixed by side. ``within`` names
     non-null columns that divide the feeds into independent runs, such as the day of arrival.
     """
-    pairable_a, rejected_a = split_by_key(check_keys(feed_a, spec, keep, within))
-    pairable_b, rejected_b = split_by_key(check_keys(feed_b, spec, keep, within))
-    pairs = pair_feeds(pairable_a, pairable_b, within=within)
-    return judge(append_rejected(pairs, rejected_a, rejected_b, within), spec)
+    return judge(meet_feeds(feed_a, feed_b, spec, keep, within), spec)
+
+
+def meet_feeds(
+    feed_a: DataFrame, feed_b: DataFrame, spec: ReconSpec, keep: Sequence[str] = (), within: Sequence[str] = ()
+) -> DataFrame:
+    """Pairs, orphans and the rows with a ``key_issue``, all from one join, with their values still unparsed.
+
+    The last pass through it under a condition that they cannot meet, so each feed is sorted only once.
+    """
+    a, b = (check_keys(feed, spec, keep, within, seed) for seed, feed in enumerate((feed_a, feed_b)))
+    return pair_feeds(a, b, within=within, only_if="key_issue_a IS NULL AND key_issue_b IS NULL")
 
 
 def compared_pairs(feed_a: DataFrame, feed_b: DataFrame, spec: ReconSpec) -> DataFrame:
@@ -49,19 +57,23 @@ def compared_pairs(feed_a: DataFrame, feed_b: DataFrame, spec: ReconSpec) -> Dat
 def orphans(feed_a: DataFrame, feed_b: DataFrame, spec: ReconSpec) -> DataFrame:
     """The pairable rows without a counterpart, parsed, with the ``side`` that holds them."""
     pairs = pair_feeds(pairable_rows(feed_a, spec), pairable_rows(feed_b, spec))
-    columns = [spec.key.name, *[f"raw_{name}" for name in spec.names]]
-    alone = pairs.where("slot_a IS NULL OR slot_b IS NULL").selectExpr(
+    return parse_values(one_sided(pairs, spec), spec.fields)
+
+
+def one_sided(pairs: DataFrame, spec: ReconSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """The joined rows that hold one ``side`` only, with its typed key, raw values and ``keep`` columns."""
+    columns = [spec.key.name, *[f"raw_{name}" for name in spec.names], *keep]
+    return pairs.where("slot_a IS NULL OR slot_b IS NULL").selectExpr(
         "IF(slot_b IS NULL, 'a', 'b') AS side", *[f"coalesce({name}_a, {name}_b) AS {name}" for name in columns]
     )
-    return parse_values(alone, spec.fields)
 
 
 def pair_feeds(
-    pairable_a: DataFrame, pairable_b: DataFrame, how: str = "full", within: Sequence[str] = ()
+    checked_a: DataFrame, checked_b: DataFrame, how: str = "full", within: Sequence[str] = (), only_if: str = "true"
 ) -> DataFrame:
-    """Join pairable rows on their typed key. Both sides are already sorted by it, hence the hint."""
-    same_key = F.expr(" AND ".join(f"{name}_a = {name}_b" for name in ("slot", *within)))
-    pairs = suffixed(pairable_a, "a").hint("merge").join(suffixed(pairable_b, "b"), same_key, how)
+    """Join checked rows on their typed key. Both sides are already sorted by it, hence the hint."""
+    same_key = F.expr(" AND ".join([*[f"{name}_a = {name}_b" for name in ("slot", *within)], only_if]))
+    pairs = suffixed(checked_a, "a").hint("merge").join(suffixed(checked_b, "b"), same_key, how)
     for name in within:
         pairs = pairs.withColumn(name, F.coalesce(f"{name}_a", f"{name}_b")).drop(f"{name}_a", f"{name}_b")
     return pairs
@@ -75,7 +87,7 @@ def append_rejected(
 
 
 def judge(rows: DataFrame, spec: ReconSpec) -> DataFrame:
-    """Turn the result of ``append_rejected`` into outcome rows.
+    """Turn the result of ``meet_feeds`` or ``append_rejected`` into outcome rows.
 
     An unusable key comes first, then a missing counterpart, whatever else is wrong with the row.
     """

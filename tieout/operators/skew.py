@@ -26,12 +26,8 @@ MAX_HOT_KEY_BYTES = 1_000
 MAX_BROADCAST_ROWS = 1_000_000
 # A table with texts or lists is broadcast up to this many bytes of values.
 MAX_BROADCAST_BYTES = 24 << 20
-
-
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether Spark deems ``rows`` small enough to broadcast, so that no key of theirs can be a burden."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+# A key that is frequent on both sides of a join is cut into tiles of about so many rows a side.
+TILE_ROWS = 200
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -46,13 +42,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def scatter(columns: Sequence[str]) -> Column:
+def scatter(columns: Sequence[str], seed: int = 0) -> Column:
     """A number that spreads the rows of one key, even identical ones, and is the same on a retry.
 
     Identical rows stay together only within one input partition, which a task has already coped
     with. Nothing depends on row order, so recomputing a lost map output routes every row as before.
     """
-    return F.xxhash64(F.spark_partition_id(), *columns)
+    return F.xxhash64(F.lit(seed), F.spark_partition_id(), *columns)
 
 
 def salt_sides(
@@ -77,8 +73,6 @@ def salt_sides(
 
 def pinned_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """Find the hot keys now, as a fixed table of at most ``MAX_HOT_KEYS`` rows; ``None`` if none are."""
-    if fits_one_task(rows):
-        return None
     hot = hot_keys(rows, keys)
     found = hot.toArrow()
     return rows.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
@@ -97,6 +91,35 @@ def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     return spread.join(repeated, [*keys, "salt"], how).drop("salt")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join whose keys may be frequent on both sides, so that few rows make very many pairs.
+
+    Such keys are found by counting. Each side of one is dealt into parts, and every two parts meet in a
+    tile of their own. Adaptive execution goes by input bytes, so it would neither split such a key nor
+    leave its small tiles apart; hence the fixed number of partitions. Both sides are read twice.
+    """
+    spark, key = left.sparkSession, F.xxhash64(*keys).alias("key_hash")
+    counts = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False))).groupBy("key_hash")
+    grids = counts.agg(
+        F.expr(f"ceil(count_if(is_left) / {TILE_ROWS}) AS left_parts"),
+        F.expr(f"ceil(count_if(NOT is_left) / {TILE_ROWS}) AS right_parts"),
+    )
+    tiles = F.expr("double(left_parts) * right_parts")
+    found = grids.where(tiles > 1).orderBy(tiles.desc()).limit(MAX_HOT_KEYS).toArrow()
+    if not found.num_rows:
+        return left.hint("merge").join(right, list(keys))
+    dense, tile = F.broadcast(spark.createDataFrame(found)), [*keys, "left_part", "right_part"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sized = rows.select("*", key).join(dense, "key_hash", "left").fillna(1, ["left_parts", "right_parts"])
+        own_part = F.pmod(scatter(rows.columns), f"{own}_parts").alias(f"{own}_part")
+        placed = sized.select(*rows.columns, own_part, f"{other}_parts")
+        repeated = placed.withColumn(f"{other}_part", F.expr(f"explode(sequence(0, {other}_parts - 1))"))
+        return repeated.drop(f"{other}_parts").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *tile)
+
+    return dealt(left, "left", "right").hint("merge").join(dealt(right, "right", "left"), tile).drop(*tile[-2:])
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, size: int) -> DataFrame:
     """Join a ``lookup`` that is known to have at most ``size`` narrow rows.
 

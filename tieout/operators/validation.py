@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tieout.functions.values import all_in_domain, first_issue, if_valid, issue_of, parse
 from tieout.labels import DUPLICATE_ID
 from tieout.operators.frames import with_computed
-from tieout.operators.skew import fits_one_task, hot_keys, scatter
+from tieout.operators.skew import hot_keys, scatter
 from tieout.spec import FieldSpec, ReconSpec, require_columns
 
 # The column that holds a row's typed id if that is valid, and null otherwise.
@@ -63,14 +63,17 @@ def with_trade(rows: DataFrame, spec: ReconSpec) -> DataFrame:
     return typed.select(*rows.columns, if_valid(spec.key, "_typed").alias(TRADE))
 
 
-def check_keys(feed: DataFrame, spec: ReconSpec, keep: Sequence[str] = (), within: Sequence[str] = ()) -> DataFrame:
+def check_keys(
+    feed: DataFrame, spec: ReconSpec, keep: Sequence[str] = (), within: Sequence[str] = (), seed: int = 0
+) -> DataFrame:
     """Every row with its raw values, its typed key and ``key_issue``, which is null if it can pair.
 
     ``key_issue`` is the key's own issue, else ``DUPLICATE_ID`` for every copy of a key that repeats
     among rows equal in the ``within`` columns. Rows come back partitioned and sorted by ``slot``,
     the typed key of a pairable row, and by ``within``, so joining on those needs no second shuffle.
+    Invalid and hot keys are scattered over all slots, differently for each ``seed``.
     """
-    return _flag_duplicates(_prejudged(feed, spec, keep, within), spec, within)
+    return _flag_duplicates(_prejudged(feed, spec, keep, within), spec, within, seed)
 
 
 def pairable_rows(feed: DataFrame, spec: ReconSpec, keep: Sequence[str] = ()) -> DataFrame:
@@ -109,17 +112,15 @@ def _prejudged(feed: DataFrame, spec: ReconSpec, keep: Sequence[str], within: Se
     A hot key was seen several times in a sample, so it is certainly a duplicate.
     """
     rows = parse_values(raw_values(feed, spec.columns, [*within, *keep]), [spec.key])
-    if fits_one_task(feed):
-        return rows.withColumn("key_issue", issue_of(spec.key))
     identity = [*within, _identity(spec)]
     rows = rows.join(F.broadcast(hot_keys(rows, identity)), identity, "left")
     hot = F.expr(f"IF(salts IS NOT NULL, '{DUPLICATE_ID}', NULL)")
     return rows.withColumn("key_issue", F.coalesce(issue_of(spec.key), hot)).drop("salts")
 
 
-def _flag_duplicates(rows: DataFrame, spec: ReconSpec, within: Sequence[str]) -> DataFrame:
+def _flag_duplicates(rows: DataFrame, spec: ReconSpec, within: Sequence[str], seed: int = 0) -> DataFrame:
     """Bring the copies of each undecided key together. Rows already judged are scattered instead."""
-    anywhere = scatter([f"raw_{name}" for name in spec.names])
+    anywhere = scatter([f"raw_{name}" for name in spec.names], seed)
     slot = F.coalesce(F.expr(f"IF(key_issue IS NULL, {spec.key.name}, NULL)"), anywhere)
     copies = F.count("*").over(Window.partitionBy("slot", *within, _identity(spec)))
     routed = rows.withColumn("slot", slot).repartition("slot", *within)

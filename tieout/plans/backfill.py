@@ -103,8 +103,8 @@ class DailyRuns:
             stamped, keep = shared.withColumns(stamp), [*STAMP_COLUMNS, RUN_DAY]
             concurrently(
                 self.spark,
-                partial(self.table(RECONCILED).replace_partitions, days, reconciled_rows(stamped, spec, keep)),
-                partial(self.table(QUARANTINE).replace_partitions, days, quarantined_rows(stamped, spec, keep)),
+                partial(self.table(RECONCILED).overwrite_partitions, days, reconciled_rows(stamped, spec, keep)),
+                partial(self.table(QUARANTINE).overwrite_partitions, days, quarantined_rows(stamped, spec, keep)),
             )
 
 

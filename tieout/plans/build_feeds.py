@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tieout.fault_plan import TRADE_FAULTS, FaultPlan
 from tieout.operators.faults import assign_faults, fault_counts, inject_faults
 from tieout.operators.frames import one_row_each, record
-from tieout.session import concurrently
 from tieout.sources.feeds import FeedPaths, read_feed, write_feed
 from tieout.sources.manifest import read_manifest, write_manifest
 from tieout.spec import TRADES, ReconSpec
@@ -19,20 +18,16 @@ def build_feeds(
 ) -> DataFrame:
     """Write the source unchanged as feed A, with faults as feed B, and the manifest of those faults.
 
-    The faults are counted while feed A is being written, and the manifest comes last. Returns feed B
-    with its ground truth, ``source_id`` and ``fault``, which the files do not hold.
+    The source, which may be much wider, is parsed once: faults are counted while feed A is being written,
+    and feed B is made from feed A. The manifest comes last. Returns feed B with its ground truth,
+    ``source_id`` and ``fault``, which the files do not hold.
     """
-    source = read_feed(spark, source_path, spec.names)
+    source = read_feed(spark, source_path, spec.names, feeds.multi_line)
     drawn = Observation()
     tallies = [F.expr(f"count_if(fault = '{fault}') AS {fault}") for fault in plan.weights]
-    clean = assign_faults(source, plan, spec).observe(drawn, *tallies)
-
-    def write_faulted() -> DataFrame:
-        faulted = inject_faults(source, plan, spec)
-        write_feed(faulted.select(spec.names), feeds.feed_b)
-        return faulted
-
-    _, labelled = concurrently(spark, lambda: write_feed(clean.select(spec.names), feeds.feed_a), write_faulted)
+    write_feed(assign_faults(source, plan, spec).observe(drawn, *tallies).select(spec.names), feeds.feed_a)
+    labelled = inject_faults(read_feed(spark, feeds.feed_a), plan, spec)
+    write_feed(labelled.select(spec.names), feeds.feed_b)
     if feeds.manifest:
         write_manifest(spark, feeds.manifest, plan, drawn.get)
     return labelled

@@ -43,10 +43,12 @@ class ReconciledHistory:
     def merge(self, reconciled: DataFrame) -> DataFrame:
         """Put a run's pairs in place of all stored rows with their ids, in whatever month those lie.
 
-        Only months whose rows would differ are written, so merging a run again writes nothing.
+        Only months whose rows would differ are written, so merging a run again writes nothing. A merge
+        that was cut short is finished first.
         Returns the table afterwards with each row's ``origin``: ``KEPT``, ``REPLACED`` or ``INSERTED``.
         """
         table = self._table
+        table.finish_swap()
         incoming, size = materialize_counting(_with_month(reconciled), "incoming-pairs")
         ids = incoming.select("id").distinct()
         restated = lookup_join(table.read(), ids, ["id"], "left_semi", size=size)
@@ -92,7 +94,7 @@ def release_repaired(quarantine: DataFrame, results: StoredResults, run: Run) ->
     Released pairs get the stamp of this run; all other rows stay exactly as they were.
     """
     spec = results.spec.at(run.started_at)
-    repaired = repair_pairs(quarantine, spec)
+    repaired = materialize(repair_pairs(quarantine, spec), "repaired-pairs")
     remaining = quarantine.where(~is_repairable(spec)).unionByName(repaired.where("NOT released").select("stored.*"))
     concurrently(
         results.spark,

@@ -17,7 +17,7 @@ from tieout.sources import files
 from tieout.sources.feeds import FeedPaths
 from tieout.sources.results import StoredResults
 from tieout.sources.warehouse import Warehouse
-from tieout.spec import Run
+from tieout.spec import Run, SpecError
 
 _LOADS = ("load_reconciled", "load_quarantine")
 STEPS = ("build", "reconcile", "check", *_LOADS)
@@ -38,7 +38,7 @@ class FullRun:
 
     Steps hand over only through files, and each leaves a record under ``folder`` when it is done.
     Executing the same folder again skips those steps and keeps the first attempt's run id, so every
-    new run needs a folder of its own.
+    new run needs a folder of its own. A folder that was begun with other inputs is refused.
     """
 
     folder: str
@@ -57,6 +57,7 @@ class FullRun:
         The two loads do not depend on each other, and go side by side when both are due.
         """
         self.warehouse.require_tables(*TARGETS)
+        self._require_same_inputs()
         started = Run(self._once("start", (run or Run()).started_at.isoformat))
         actions = {
             "build": self._build,
@@ -75,6 +76,13 @@ class FullRun:
             loaded={target: done[f"load_{target}"] for target in TARGETS if f"load_{target}" in done},
         )
 
+    def _require_same_inputs(self) -> None:
+        paths = {"feed A": self.feeds.feed_a, "feed B": self.feeds.feed_b, "source": self.source_path}
+        given = {name: path and files.qualified(self.warehouse.spark, path) for name, path in paths.items()}
+        for name, first in self._once("inputs", lambda: given).items():
+            if given[name] != first:
+                raise SpecError(f"{self.folder} holds a run whose {name} is {first}; give this run a folder of its own")
+
     def _build(self) -> None:
         if self.source_path:
             spark, spec = self.warehouse.spark, self.warehouse.spec

@@ -9,7 +9,7 @@ from tieout.operators.source_checks import amount_outliers, merchant_limits
 from tieout.session import concurrently
 from tieout.sources.feeds import write_feed
 from tieout.sources.parquet import store, write_parquet
-from tieout.sources.scratch import materialize_counting
+from tieout.sources.scratch import materialize
 from tieout.spec import TRADES, ReconSpec
 
 
@@ -18,8 +18,8 @@ def land_deliveries(lines: DataFrame, feed_path: str, rejects_path: str, spec: R
 
     Returns the feed's rows with the file and line that each came from.
     """
-    headers, files = materialize_counting(header_positions(lines, spec.names), "headers")
-    rows = landed_rows(lines, headers, spec.names, files)
+    headers = materialize(header_positions(lines, spec.names), "headers")
+    rows = landed_rows(lines, headers, spec.names)
     concurrently(
         lines.sparkSession,
         lambda: write_feed(rows.select(spec.names), feed_path),

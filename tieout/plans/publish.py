@@ -13,7 +13,7 @@ from tieout.operators.controls import data_test_report, failing_quarantine, fail
 from tieout.operators.dashboard import VIEWS
 from tieout.operators.frames import union_all
 from tieout.plans.reconcile import verify_counts
-from tieout.session import concurrently
+from tieout.session import attempt_all, concurrently
 from tieout.sources.parquet import store
 from tieout.sources.results import StoredResults, read_results
 from tieout.sources.warehouse import MONTH_COLUMN, Warehouse
@@ -32,15 +32,17 @@ def define_views(warehouse: Warehouse) -> None:
 def load_results(paths: Mapping[str, str], warehouse: Warehouse) -> dict[str, int]:
     """Replace each named table with the results stored at its path, and return the rows loaded.
 
-    No table is touched unless all of them and all paths exist. Each replacement is a commit of its
-    own; readers can tell a half-loaded run by the tables' differing ``run_id``.
+    No table is touched unless all of them and all paths exist. The new rows are staged side by side,
+    and the tables then switch in the order given, up to the first whose write failed. Readers can tell
+    such a half-loaded run by the tables' differing ``run_id``.
     """
     warehouse.require_tables(*paths)
     stored = {target: read_results(warehouse.spark, path, target, warehouse.spec) for target, path in paths.items()}
-    loads = [partial(warehouse.publish, target, rows) for target, rows in stored.items()]
-    loaded = dict(zip(paths, concurrently(warehouse.spark, *loads)))
-    for target, rows in loaded.items():
-        log.info("%s: %d rows loaded", warehouse.qualified(target), rows)
+    writes = attempt_all(warehouse.spark, *[partial(warehouse.stage, target, rows) for target, rows in stored.items()])
+    loaded = {}
+    for target, write in zip(paths, writes):
+        loaded[target] = warehouse.switch(target, write.result())
+        log.info("%s: %d rows loaded", warehouse.qualified(target), loaded[target])
     return loaded
 
 

@@ -59,8 +59,8 @@ class CountMismatchError(RuntimeError):
 def reconcile_files(feeds: FeedPaths, results: StoredResults, run: Run, ledger_path: str | None = None) -> None:
     """Read both feeds as text, reconcile them as of the run's time, and store the results."""
     spec = results.spec.at(run.started_at)
-    feed_a, feed_b = (read_feed(results.spark, path, spec.names) for path in (feeds.feed_a, feeds.feed_b))
-    store_outcomes(reconcile(feed_a, feed_b, spec), results, run, ledger_path)
+    sides = [read_feed(results.spark, path, spec.names, feeds.multi_line) for path in (feeds.feed_a, feeds.feed_b)]
+    store_outcomes(reconcile(*sides, spec), results, run, ledger_path)
 
 
 def store_outcomes(outcomes: DataFrame, results: StoredResults, run: Run, ledger_path: str | None = None) -> None:

@@ -1,8 +1,8 @@
-"""Keeping stored feeds and results up to date as corrections come in."""
+"""Keeping stored feeds and results up to date as corrections come in. A change writes only its own rows."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -15,7 +15,9 @@ from tieout.functions.values import if_valid
 from tieout.labels import LABEL_COLUMN, QUARANTINE, RECONCILED, SIDES, TARGETS
 from tieout.operators.corrections import (
     CORRECTION_COLUMNS,
+    RECORD_KEY,
     apply_corrections,
+    latest_corrections,
     split_corrections,
     standing_rows,
     uncorrected_state,
@@ -33,10 +35,11 @@ from tieout.operators.skew import lookup_join
 from tieout.operators.validation import TRADE
 from tieout.session import cached, concurrently
 from tieout.sources import files
-from tieout.sources.parquet import PartitionedTable, read_or_empty, write_parquet
-from tieout.sources.results import result_columns
+from tieout.sources.parquet import read_or_empty, write_parquet
+from tieout.sources.results import StoredResults, result_columns
 from tieout.sources.scratch import materialize, materialize_counting
-from tieout.sources.stripes import STRIPE, Stripes
+from tieout.sources.segments import SegmentedTable
+from tieout.sources.stripes import STRIPE, Stripes, stripes_of
 from tieout.spec import TRADES, ReconSpec, Run
 
 
@@ -67,10 +70,10 @@ class _StripedStore:
         yield
         files.write_json(self.spark, f"{self.root}/loaded.json", True)
 
-    def _striped_table(self, name: str, columns: Mapping[str, str]) -> PartitionedTable:
+    def _striped_table(self, name: str, columns: Mapping[str, str], key: Sequence[str]) -> SegmentedTable:
         declared = {**columns, TRADE: "bigint", STRIPE: "int"}
         schema = StructType.fromDDL(", ".join(map(" ".join, declared.items())))
-        return PartitionedTable(self.spark, f"{self.root}/{name}", schema, STRIPE)
+        return SegmentedTable(self.spark, f"{self.root}/{name}", schema, key, [STRIPE])
 
 
 class CorrectedFeeds(_StripedStore):
@@ -81,9 +84,9 @@ class CorrectedFeeds(_StripedStore):
         return f"{self.root}/rejected_corrections"
 
     @property
-    def _table(self) -> PartitionedTable:
+    def _table(self) -> SegmentedTable:
         texts = dict.fromkeys(["side", *self.spec.names], "string")
-        return self._striped_table("feeds", {**texts, **CORRECTION_COLUMNS})
+        return self._striped_table("feeds", {**texts, **CORRECTION_COLUMNS}, RECORD_KEY)
 
     def load(self, feeds: DataFrame) -> None:
         """Start over from the result of ``both_sides``."""
@@ -100,9 +103,14 @@ class CorrectedFeeds(_StripedStore):
         return standing_rows(self._table.read()).select("side", *self.spec.names, "correction_id")
 
     def _apply(self, usable: DataFrame) -> None:
-        table, striped = self._table, usable.withColumn(STRIPE, self.stripe)
-        touched = table.partitions_of(striped)
-        table.replace_partitions(touched, apply_corrections(table.read(touched), striped, touched.total()))
+        """Store the corrections that beat all others of their record, those of earlier batches included."""
+        striped = materialize(usable.withColumn(STRIPE, self.stripe), "usable-corrections")
+        touched, size = stripes_of(striped)
+        corrected = self._table.read(touched).where("correction_id IS NOT NULL")
+        standing = lookup_join(corrected, striped.select(RECORD_KEY).distinct(), RECORD_KEY, "left_semi", size=size)
+        latest = latest_corrections(standing.unionByName(striped))
+        winners = materialize(latest.join(standing, [*RECORD_KEY, "correction_id"], "left_anti"), "winners")
+        self._table.change(winners, replaced=winners)
 
     def _reject(self, unusable: DataFrame) -> None:
         known = read_or_empty(self.spark, self.rejects_path, unusable.schema)
@@ -116,9 +124,9 @@ class RevisableResults(_StripedStore):
     ``revision`` that wrote the row. Rows without a valid id have no trade and are never revised.
     """
 
-    def table(self, target: str) -> PartitionedTable:
+    def table(self, target: str) -> SegmentedTable:
         extras = {**dict.fromkeys(self._id_texts, "string"), "revision": "bigint"}
-        return self._striped_table(target, {**result_columns(target, self.spec), **extras})
+        return self._striped_table(target, {**result_columns(target, self.spec), **extras}, [TRADE])
 
     def load(self, feeds: DataFrame, run: Run) -> None:
         """Start over from a full reconciliation of ``both_sides``, as revision 0."""
@@ -127,18 +135,26 @@ class RevisableResults(_StripedStore):
             for target, rows in self._rows(shared, run, 0).items():
                 self.table(target).overwrite(rows)
 
-    def replace(self, trades: DataFrame, outcomes: DataFrame, run: Run, revision: int) -> None:
-        """Drop all rows of the distinct ``trades`` from both tables, and add ``outcomes`` instead."""
-        stripes = self.table(RECONCILED).partitions_of(trades.withColumn(STRIPE, self._stripe_in(revision)))
+    def next_revision(self) -> int:
+        return 1 + max(self.table(target).note() or 0 for target in TARGETS)
 
-        def swap(table: PartitionedTable, rows: DataFrame) -> None:
-            revisable = table.read([stripe for stripe in stripes if stripe >= 0])
-            kept = lookup_join(revisable, trades, [TRADE], "left_anti", size=stripes.total())
-            table.replace_partitions(stripes, kept.unionByName(rows))
+    def replace(self, trades: DataFrame, outcomes: DataFrame, run: Run, revision: int) -> None:
+        """Drop all rows of the distinct ``trades`` from both tables, and add ``outcomes`` instead.
 
+        A table whose last change was this ``revision`` is left alone, so a stopped call can be repeated.
+        """
+        replaced = trades.withColumn(STRIPE, self.stripe)
+        due = [target for target in TARGETS if self.table(target).note() != revision]
         with cached(without_unstored_values(outcomes, self.spec)) as shared:
             fresh = self._rows(shared, run, revision)
-            concurrently(self.spark, *[partial(swap, self.table(target), fresh[target]) for target in TARGETS])
+            changes = [partial(self.table(target).change, fresh[target], replaced, revision) for target in due]
+            concurrently(self.spark, *changes)
+
+    def export(self, root: str) -> StoredResults:
+        """Write the current rows as plain result folders, which can be checked and loaded like those of any run."""
+        results = StoredResults(self.spark, root, self.spec)
+        concurrently(self.spark, *[partial(results.write, target, self.table(target).read()) for target in TARGETS])
+        return results
 
     def ledger(self) -> DataFrame:
         """The stored rows of both tables in the form of ``outcome_ledger``, with their ``revision``."""
@@ -155,14 +171,10 @@ class RevisableResults(_StripedStore):
     def _id_texts(self) -> list[str]:
         return [f"raw_{self.spec.key.name}_{side}" for side in SIDES]
 
-    def _stripe_in(self, revision: int) -> Column:
-        """Rows without a trade get a negative stripe per revision, so a repeat overwrites them."""
-        return F.coalesce(self.stripe, F.lit(-1 - revision))
-
     def _rows(self, outcomes: DataFrame, run: Run, revision: int) -> dict[str, DataFrame]:
         trade = F.coalesce(if_valid(self.spec.key, "_a"), if_valid(self.spec.key, "_b"))
         placed = stamp_run(outcomes, run).withColumns({TRADE: trade, "revision": F.lit(revision).cast("bigint")})
-        placed = placed.withColumn(STRIPE, self._stripe_in(revision))
+        placed = placed.withColumn(STRIPE, self.stripe)
         keep = [*STAMP_COLUMNS, *self._id_texts, TRADE, "revision", STRIPE]
         return {
             QUARANTINE: quarantined_rows(placed, self.spec, keep),
@@ -170,9 +182,7 @@ class RevisableResults(_StripedStore):
         }
 
 
-def reconcile_corrected_trades(
-    results: RevisableResults, feeds: DataFrame, corrections: DataFrame, run: Run, revision: int = 1
-) -> None:
+def reconcile_corrected_trades(results: RevisableResults, feeds: DataFrame, corrections: DataFrame, run: Run) -> None:
     """Reconcile again only the trades that have a usable correction, and replace their stored rows.
 
     ``feeds`` is ``both_sides`` of the uncorrected feeds, and ``corrections`` holds all corrections
@@ -183,4 +193,4 @@ def reconcile_corrected_trades(
     trades = usable.select(TRADE).distinct()
     affected = lookup_join(uncorrected_state(feeds, spec), trades, [TRADE], "left_semi", size=size)
     corrected = materialize(standing_rows(apply_corrections(affected, usable, size)), "corrected-rows")
-    results.replace(trades, reconcile(*each_side(corrected), spec), run, revision)
+    results.replace(trades, reconcile(*each_side(corrected), spec), run, results.next_revision())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tieout.labels import QUARANTINE, RECONCILED, SIDES
 from tieout.operators.frames import union_all
 from tieout.plans.revisions import RevisableResults
-from tieout.queries.tables import RUN, SPEC, read_both_sides, read_table
+from tieout.queries.tables import RUN, SPEC, read_table
 from tieout.sources.results import result_schema
 from tieout.sources.scratch import scratch_folder
 from tieout.sources.stripes import Stripes
@@ -19,7 +19,7 @@ from tieout.streaming.runtime import Inbox, StreamJob
 
 def stream_validate_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed B validated as its CSV files land: where each row went, and why."""
-    job, tables = _landing(spark, data_dir, "b", file_format="csv")
+    job, tables = _landing(spark, data_dir, "b", file_format="csv", multi_line=True)
     replay(tables, lambda feed: intake.start_validation(feed, "b", job, SPEC))
     accepted, rejected = (
         spark.read.parquet(job.path(target)).withColumn("target", F.lit(target))
@@ -33,7 +33,7 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed B with unchanged resends collapsed, so that retries do not end up as duplicate ids."""
     job, tables = _landing(spark, data_dir, "b", heartbeats=True)
     replay(tables, lambda feed: intake.start_collapsing_resends(feed, job, SPEC), close=True)
-    return spark.read.parquet(job.path(intake.DELIVERIES))
+    return job.read_reported(spark, intake.DELIVERIES)
 
 
 def stream_reconcile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +47,7 @@ def stream_reconcile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_match_within_deadline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feeds matched, with a record missing once its counterpart is over a day away."""
     job, tables = _landing(spark, data_dir, *SIDES, heartbeats=True)
-    history = read_both_sides(spark, data_dir)
-    replay(tables, lambda a, b: deadlines.start_deadline_matching(a, b, job, SPEC, history), close=True)
+    replay(tables, lambda a, b: deadlines.start_deadline_matching(a, b, job, SPEC), close=True)
     return deadlines.read_matches(spark, job)
 
 

@@ -1,11 +1,16 @@
-"""Feeds as folders of headered CSV. Every value is text and survives a round trip unchanged."""
+"""Feeds as folders of headered CSV. Every value is text and survives a round trip unchanged.
+
+Files are read line by line, so that a damaged line harms one row and any file can be split over tasks.
+A value may span lines only where that is declared: by an argument, or by the marker that ``write_feed``
+leaves beside such files. In that mode one stray quote can swallow the lines after it.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.sources import files
@@ -19,48 +24,41 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Files are written at about the size of an input split. One task may read a file of twice that whole.
+# Files are written at about the size of an input split, since those with multi-line values cannot be split.
 ROWS_PER_FILE = 2_000_000
-WHOLE_FILE_BYTES = 256 * 2**20
+MULTI_LINE_MARKER = "_MULTI_LINE"
 
 
 @dataclass(frozen=True)
 class FeedPaths:
-    """Where the two CSV feeds lie, and their manifest if they have one."""
+    """Where the two CSV feeds lie, their manifest if they have one, and whether delivered values may span lines."""
 
     feed_a: str
     feed_b: str
     manifest: str | None = None
+    multi_line: bool = False
 
     @classmethod
     def under(cls, root: str) -> FeedPaths:
         return cls(f"{root}/feed_a", f"{root}/feed_b", f"{root}/manifest.json")
 
 
-def read_feed(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> DataFrame:
+def read_feed(spark: SparkSession, path: str, columns: Sequence[str] = (), multi_line: bool = False) -> DataFrame:
     """Read the named columns of a file or folder, found by header name, or all if none are named.
 
     A file whose header differs from the rest of the folder fails the read instead of shifting values
     into the wrong column; ``operators.deliveries`` lands such files.
     """
-    rows = spark.read.options(**CSV_DIALECT, enforceSchema=False, multiLine=not _should_split(spark, path)).csv(path)
+    multi_line = multi_line or files.exists(spark, f"{files.folder_of(spark, path)}/{MULTI_LINE_MARKER}")
+    rows = spark.read.options(**CSV_DIALECT, enforceSchema=False, multiLine=multi_line).csv(path)
     require_columns(rows.columns, columns)
     return rows.select(*columns) if columns else rows
 
 
-def write_feed(feed: DataFrame, path: str, mode: str = "overwrite") -> None:
-    feed.write.options(**CSV_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode=mode)
-
-
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether some file is too large for one task, and cutting files at line ends is safe.
-
-    It is safe unless a value spans lines, which leaves a line with an odd number of quotes.
-    """
-    if files.total_bytes(spark, path) <= WHOLE_FILE_BYTES:
-        return False
-    lines = spark.read.text(path)
-    if lines.where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES).isEmpty():
-        return False
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return lines.where(quotes % 2 == 1).count() == 0
+def write_feed(feed: DataFrame, path: str) -> None:
+    """Overwrite a folder with a feed, and mark it if some value that passed held a line break."""
+    written, texts = Observation(), F.concat_ws("", *[feed[f"`{name}`"].cast("string") for name in feed.columns])
+    watched = feed.observe(written, F.bool_or(texts.contains("\n") | texts.contains("\r")).alias("spans_lines"))
+    watched.write.options(**CSV_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode="overwrite")
+    if written.get["spans_lines"]:
+        files.write_bytes(feed.sparkSession, f"{path}/{MULTI_LINE_MARKER}", b"")

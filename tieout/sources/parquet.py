@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Collection
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tieout.session import temporary_settings
 from tieout.sources import files
 
 Partition = int | date | None
@@ -18,14 +20,14 @@ Partition = int | date | None
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def use_microsecond_timestamps(spark: SparkSession) -> None:
-    """Store standard timestamps instead of legacy INT96. Spark takes this from the session only."""
-    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+def microsecond_timestamps(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, store standard timestamps instead of legacy INT96. Spark takes this from the session only."""
+    return temporary_settings(spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"})
 
 
 def write_parquet(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
-    use_microsecond_timestamps(rows.sparkSession)
-    rows.write.parquet(path, mode=mode)
+    with microsecond_timestamps(rows.sparkSession):
+        rows.write.parquet(path, mode=mode)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -38,6 +40,10 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     """The rows of a folder, or none if it has not been written yet."""
     if files.exists(spark, path):
         return spark.read.schema(schema).parquet(path)
+    return no_rows(spark, schema)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
 
 
@@ -69,19 +75,32 @@ class PartitionedTable:
         return Counter(dict(rows.groupBy(self.partition_column).count().collect()))
 
     def overwrite(self, rows: DataFrame) -> None:
-        self._writer(self._arranged(rows), "static").parquet(self.path)
+        self._write(self._arranged(rows), "static")
+
+    def overwrite_partitions(self, partitions: Collection[Partition], rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the given partitions, some of which may end up empty.
+
+        A crash can leave these partitions incomplete, so ``rows`` must not depend on the table.
+        """
+        self._swap(list(map(self._folder, partitions)), rows)
 
     def replace_partitions(self, partitions: Collection[Partition], rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the given partitions, some of which may end up empty."""
-        if not partitions:
-            return
-        written = Observation()
-        filled = F.collect_set(F.struct(self.partition_column)).alias("filled")
-        self._writer(self._arranged(rows).observe(written, filled), "dynamic").parquet(self.path)
-        for emptied in set(partitions) - {row[0] for row in written.get["filled"]}:
-            folder = f"{self.path}/{self.partition_column}={_NULL_PARTITION if emptied is None else emptied}"
-            if files.exists(self.spark, folder):
-                write_parquet(self.read(()).drop(self.partition_column), folder)
+        """Like ``overwrite_partitions``, for ``rows`` that are made from the table itself.
+
+        They are staged first, so a swap that is cut short loses nothing. Call ``finish_swap`` before
+        reading the table for the next change.
+        """
+        self.finish_swap()
+        if partitions:
+            write_parquet(rows, self._staged)
+            self._unfinished.set(list(map(self._folder, partitions)))
+            self.finish_swap()
+
+    def finish_swap(self) -> None:
+        """Swap in the staged partitions, if that has not been done to its end."""
+        if folders := self._unfinished.get():
+            self._swap(folders, read_or_empty(self.spark, self._staged, self.schema))
+            self._unfinished.set(None)
 
     def upsert(self, rows: DataFrame, key: Collection[str], change_no: int) -> None:
         """Add ``rows`` in place of the stored rows with their key. A key keeps to one partition.
@@ -89,19 +108,39 @@ class PartitionedTable:
         The new partitions are staged first, so repeating the same ``change_no`` also mends a swap
         that was cut short after old files had gone.
         """
-        staged, record = f"{self.path}/_staged/rows", f"{self.path}/_staged/change_no.json"
+        record = f"{self.path}/_staged/change_no.json"
         if files.read_progress(self.spark, record) != change_no:
             same_key = F.expr(" AND ".join(f"stored.{name} <=> fresh.{name}" for name in key))
             kept = self.read(self.partitions_of(rows)).alias("stored").join(rows.alias("fresh"), same_key, "left_anti")
-            write_parquet(kept.unionByName(rows), staged)
+            write_parquet(kept.unionByName(rows), self._staged)
             files.write_json(self.spark, record, change_no)
-        self._writer(self._arranged(read_or_empty(self.spark, staged, self.schema)), "dynamic").parquet(self.path)
+        self._swap([], read_or_empty(self.spark, self._staged, self.schema))
+
+    @property
+    def _staged(self) -> str:
+        return f"{self.path}/_staged/rows"
+
+    @property
+    def _unfinished(self) -> files.Register:
+        return files.Register(self.spark, f"{self.path}/_staged/unfinished")
+
+    def _folder(self, partition: Partition) -> str:
+        return f"{self.partition_column}={_NULL_PARTITION if partition is None else partition}"
+
+    def _swap(self, folders: Collection[str], rows: DataFrame) -> None:
+        """Overwrite the partitions that ``rows`` fill, and leave the rest of ``folders`` without rows."""
+        written = Observation()
+        filled = F.collect_set(F.struct(self.partition_column)).alias("filled")
+        self._write(self._arranged(rows).observe(written, filled), "dynamic")
+        for emptied in set(folders) - {self._folder(row[0]) for row in written.get["filled"]}:
+            if files.exists(self.spark, f"{self.path}/{emptied}"):
+                write_parquet(no_rows(self.spark, self.schema).drop(self.partition_column), f"{self.path}/{emptied}")
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small partition one file and splits a large one over many tasks."""
         return rows.selectExpr(*self.schema.names).hint("rebalance", self.partition_column)
 
-    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        use_microsecond_timestamps(rows.sparkSession)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        return writer.partitionBy(self.partition_column)
+    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        with microsecond_timestamps(rows.sparkSession):
+            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+            writer.partitionBy(self.partition_column).parquet(self.path)

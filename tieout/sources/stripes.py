@@ -1,4 +1,4 @@
-"""Partitioning a table by trade id, so that changing some trades rewrites only a part of it."""
+"""Partitioning a table by trade id, so that looking up some trades reads only a part of it."""
 
 from __future__ import annotations
 
@@ -49,3 +49,9 @@ class Stripes:
     def of(self, trade: str) -> Column:
         """The stripe of the id in the named column; null if that is null."""
         return F.expr(f"int(pmod({trade} DIV {self.width}, {self.count}))")
+
+
+def stripes_of(rows: DataFrame) -> tuple[Column, int]:
+    """A condition for the stripes that ``rows`` lie in, and the number of rows."""
+    sizes = dict(rows.groupBy(STRIPE).count().collect())
+    return F.col(STRIPE).isin(list(sizes)), sum(sizes.values())

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.functions.utc import utc_month
 from tieout.labels import LABEL_COLUMN, RECONCILED, TARGETS
 from tieout.sources import files
-from tieout.sources.parquet import use_microsecond_timestamps
+from tieout.sources.parquet import microsecond_timestamps
 from tieout.sources.results import result_columns, result_schema
 from tieout.spec import TIMESTAMP, TRADES, ReconSpec, plain_name
 
 MONTH_COLUMN = "trade_month"
+_RECORD_PROPERTY = "tieout.live_copy_record"
 
 
 class MissingTableError(LookupError):
@@ -26,6 +28,10 @@ class Warehouse:
 
     ``reconciled`` is partitioned by the month of A's first timestamp. Both tables are clustered by
     their label, so that a read of one status or reason skips most files and row groups.
+
+    Each is stored twice, as ``<name>_0`` and ``<name>_1``, and its own name is a view of the live copy. A
+    load fills the other copy and then switches the view in one step, so readers see either all the old
+    rows or all the new ones, whenever the load may fail.
     """
 
     spark: SparkSession
@@ -45,7 +51,8 @@ class Warehouse:
 
     def create_tables(self) -> None:
         """Create the namespace and whichever table is absent, adopting data already at its location."""
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} {_location_clause(self.location)}")
+        location = f"LOCATION {_quoted(files.qualified(self.spark, self.location))}" if self.location else ""
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} {location}")
         for target in TARGETS:
             if not self.spark.catalog.tableExists(self.qualified(target)):
                 self._create_table(target)
@@ -57,9 +64,24 @@ class Warehouse:
 
     def publish(self, target: str, rows: DataFrame) -> int:
         """Replace all content of an existing table, and return the number of rows that it now holds."""
+        return self.switch(target, self.stage(target, rows))
+
+    def stage(self, target: str, rows: DataFrame) -> int:
+        """Write ``rows`` into the copy that readers do not see, and return its number."""
         self.require_tables(target)
-        use_microsecond_timestamps(self.spark)
-        self.lay_out(target, rows).write.insertInto(self.qualified(target), overwrite=True)
+        live = self._live_copy(target).get(0)
+        self._show(target, live)
+        with microsecond_timestamps(rows.sparkSession):
+            self.lay_out(target, rows).write.insertInto(self._copy(target, 1 - live), overwrite=True)
+        return 1 - live
+
+    def switch(self, target: str, copy: int) -> int:
+        """Make a staged copy the live one, and return its number of rows.
+
+        The stored record goes first. If the view is then left behind, the next load brings it into line.
+        """
+        self._live_copy(target).set(copy)
+        self._show(target, copy)
         return self.table(target).count()
 
     def lay_out(self, target: str, rows: DataFrame) -> DataFrame:
@@ -75,21 +97,38 @@ class Warehouse:
         times = [f"{field.name}_a" for field in self.spec.fields if field.kind == TIMESTAMP]
         return times[0] if times and target == RECONCILED else None
 
+    def _copy(self, target: str, copy: int) -> str:
+        return self.qualified(f"{target}_{copy}")
+
+    def _live_copy(self, target: str) -> files.Register:
+        """Which copy is live. It is recorded beside the data, so that a new catalog can adopt both."""
+        record = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(target)} ('{_RECORD_PROPERTY}')").collect()
+        return files.Register(self.spark, record[0].value)
+
+    def _show(self, target: str, copy: int) -> None:
+        self.spark.sql(f"ALTER VIEW {self.qualified(target)} AS SELECT * FROM {self._copy(target, copy)}")
+
     def _create_table(self, target: str) -> None:
-        """Static overwrite is fixed on the table, so that no session can leave old months behind."""
-        path = self.location and f"{self.location}/{target}"
+        """Static overwrite is fixed on each copy, so that no session can leave old months behind."""
+        root = self.location or unquote(self.spark.catalog.getDatabase(self.namespace).locationUri)
+        folder = files.qualified(self.spark, f"{root}/{target}")
         partitioning = f"PARTITIONED BY ({MONTH_COLUMN} date)" if self._dated_by(target) else ""
-        has_partitions = bool(partitioning and path and files.exists(self.spark, path))
+        for copy in (0, 1):
+            path = f"{folder}/copy_{copy}"
+            has_partitions = partitioning and files.exists(self.spark, path)
+            self.spark.sql(f"""
+                CREATE TABLE IF NOT EXISTS {self._copy(target, copy)} ({result_schema(target, self.spec)})
+                USING parquet OPTIONS (partitionOverwriteMode 'static') {partitioning} LOCATION {_quoted(path)}
+            """)
+            if has_partitions:
+                self.spark.catalog.recoverPartitions(self._copy(target, copy))
+        live = files.Register(self.spark, f"{folder}/live")
         self.spark.sql(f"""
-            CREATE TABLE IF NOT EXISTS {self.qualified(target)} ({result_schema(target, self.spec)})
-            USING parquet OPTIONS (partitionOverwriteMode 'static') {partitioning} {_location_clause(path)}
+            CREATE VIEW {self.qualified(target)} TBLPROPERTIES ('{_RECORD_PROPERTY}' = {_quoted(live.path)})
+            AS SELECT * FROM {self._copy(target, live.get(0))}
         """)
-        if has_partitions:
-            self.spark.catalog.recoverPartitions(self.qualified(target))
 
 
-def _location_clause(path: str | None) -> str:
-    if path is None:
-        return ""
-    escaped = path.replace("\\", "\\\\").replace("'", "\\'")
-    return f"LOCATION '{escaped}'"
+def _quoted(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"

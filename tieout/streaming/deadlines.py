@@ -1,127 +1,112 @@
 """Matching the two live feeds, and reporting a row as missing once its deadline has passed.
 
-Adaptive execution does not split a stream join, so hot ids are salted here: the rows of the side
-that repeats the id are spread over its salts, and the other side's rows wait under every one of them.
+Recent rows wait in a table, and each batch is joined to those with its ids. Dense ids are counted afresh
+for every batch, so an id is spread over tasks from the moment at which it turns hot.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tieout.functions.comparison import pair_status
+from tieout.functions.proximity import home_bucket, reached_buckets
 from tieout.functions.values import all_in_domain
-from tieout.labels import MISSING, MISSING_IN_A, MISSING_IN_B, QUARANTINE, SIDES
-from tieout.operators.frames import both_sides, literal_table, suffixed
-from tieout.operators.skew import hot_keys, scatter
-from tieout.operators.validation import parse_feed, valid_rows
-from tieout.session import cached, temporary_settings
-from tieout.sources import files
-from tieout.sources.parquet import write_parquet
+from tieout.labels import MISSING_IN_A, MISSING_IN_B, QUARANTINE, SIDES
+from tieout.operators.frames import both_sides, each_side, suffixed
+from tieout.operators.skew import salted_join, tiled_join, with_key_in
+from tieout.operators.validation import parse_feed
+from tieout.sources.scratch import materialize
+from tieout.sources.segments import SegmentedTable
 from tieout.spec import ReconSpec
 from tieout.streaming.intake import invalid_rows
-from tieout.streaming.runtime import StreamJob, received_time, with_heartbeat_flag
+from tieout.streaming.runtime import StreamJob, with_heartbeat_flag
+from tieout.streaming.watermarks import TimelyBatch, micros, start_timely
 
 MATCHES = "matches"
 
-_SALTS_PER_TASK = 16
+_RECEIVED = "unix_micros(received_at)"
 
 
 def start_deadline_matching(
-    feed_a: DataFrame,
-    feed_b: DataFrame,
-    job: StreamJob,
-    spec: ReconSpec,
-    history: DataFrame | None = None,
-    deadline: timedelta = timedelta(hours=24),
+    feed_a: DataFrame, feed_b: DataFrame, job: StreamJob, spec: ReconSpec, deadline: timedelta = timedelta(hours=24)
 ) -> list[StreamingQuery]:
     """Append to ``matches`` each pair received within ``deadline``, and each row that found no partner.
 
-    A row waits in the join's state until the watermark passes its deadline. Invalid rows go to
-    ``quarantine`` at once. ``history`` is ``both_sides`` of stored rows like those to come; the first
-    start learns the hot ids from it, which affects only how evenly the work is spread.
+    A row is reported missing when the watermark passes its deadline, and forgotten when that of every
+    possible partner has passed too. Invalid rows go to ``quarantine`` at once, however late they are.
     """
-    spark, key = feed_a.sparkSession, spec.key.name
-    feed_a, feed_b = with_heartbeat_flag(feed_a), with_heartbeat_flag(feed_b)
-    hot_ids = _hot_ids(spark, job, history, spec)
-    hot = literal_table(spark, hot_ids, f"{key} bigint, repeated_by string, salts bigint")
-    waiting = _waiting(feed_a, "a", hot, job, spec), _waiting(feed_b, "b", hot, job, spec)
-    joined = _joined_in_time(*waiting, deadline, spec)
-
-    def store(matches: DataFrame, batch_id: int) -> None:
-        """Heartbeats have no id. They are dropped only here, after they have moved the watermarks."""
-        write_parquet(matches.where(F.isnotnull(key)).drop("salt", "waits"), job.path(f"{MATCHES}/batch={batch_id}"))
-
-    def store_salted(matches: DataFrame, batch_id: int) -> None:
-        with cached(matches):
-            store(_without_repeated_waits(matches, key), batch_id)
-
-    rejected = invalid_rows(both_sides(feed_a, feed_b).where("NOT heartbeat"), spec)
-    matching = job.start(spark, MATCHES, joined.writeStream.foreachBatch(store_salted if hot_ids else store))
-    return [matching, job.append_to(QUARANTINE, rejected)]
+    feeds = both_sides(with_heartbeat_flag(feed_a), with_heartbeat_flag(feed_b))
+    carried = ["side", "received_at", "heartbeat"]
+    usable = parse_feed(feeds, spec.columns, carried).where(all_in_domain(spec.columns) | F.col("heartbeat"))
+    matching = start_timely(
+        usable.select(*spec.names, *carried),
+        SIDES,
+        job,
+        MATCHES,
+        partial(waiting_table, job=job, spec=spec),
+        partial(_match, spec=spec, deadline=micros(deadline)),
+    )
+    return [matching, job.append_to(QUARANTINE, invalid_rows(feeds.where("NOT heartbeat"), spec))]
 
 
 def read_matches(spark: SparkSession, job: StreamJob) -> DataFrame:
-    return spark.read.parquet(job.path(MATCHES)).drop("batch")
-
-
-def _hot_ids(spark: SparkSession, job: StreamJob, history: DataFrame | None, spec: ReconSpec) -> list[list]:
-    """Each hot id, the side that repeats it most, and its salts. State depends on them, so they are kept."""
-
-    def learn() -> list[list]:
-        if history is None:
-            return []
-        key = spec.key.name
-        hot = hot_keys(valid_rows(history, [spec.key], ["side"]), [key, "side"])
-        salts = F.least(F.max("salts"), F.lit(_SALTS_PER_TASK * job.tasks(spark)))
-        return list(map(list, hot.groupBy(key).agg(F.max_by("side", "salts"), salts).collect()))
-
-    return files.once(spark, job.path("checkpoints/hot_ids.json"), learn)
-
-
-def _waiting(feed: DataFrame, side: str, hot: DataFrame, job: StreamJob, spec: ReconSpec) -> DataFrame:
-    """A side's valid rows and heartbeats, each under as many salts as it ``waits``."""
-    parsed = parse_feed(feed, spec.columns, ["received_at", "heartbeat"])
-    usable = parsed.where(all_in_domain(spec.columns) | F.col("heartbeat"))
-    rows = usable.select(*spec.names, "received_at")
-    own_salt = F.array(F.pmod(scatter(rows.columns), F.expr("coalesce(salts, 1)")))
-    salted = (
-        rows.join(F.broadcast(hot), spec.key.name, "left")
-        .withColumn("waits", F.expr(f"IF(repeated_by <> '{side}', salts, 1)"))
-        .withColumn("under", F.when(F.col("waits") > 1, F.expr("sequence(0, waits - 1)")).otherwise(own_salt))
-    )
-    return suffixed(job.watermarked(salted.select(*rows.columns, "waits", F.explode("under").alias("salt"))), side)
-
-
-def _joined_in_time(a: DataFrame, b: DataFrame, deadline: timedelta, spec: ReconSpec) -> DataFrame:
-    """The full outer join of both sides' ``_waiting`` rows, with each result's ``outcome``."""
-    key, limit = spec.key.name, f"INTERVAL {int(deadline.total_seconds())} SECONDS"
-    in_time = f"event_time_b >= event_time_a - {limit} AND event_time_b <= event_time_a + {limit}"
-    # Spark adds the whole days of an interval by the session's calendar, where a day may have 23 hours.
-    with temporary_settings(a.sparkSession, {"spark.sql.session.timeZone": "UTC"}):
-        joined = a.join(b, F.expr(f"{key}_a = {key}_b AND salt_a = salt_b AND {in_time}"), "full")
-    outcome = (
-        F.when(F.isnull("event_time_a"), MISSING_IN_A)
-        .when(F.isnull("event_time_b"), MISSING_IN_B)
-        .otherwise(pair_status(spec.fields))
-    )
-    return joined.select(
-        *[F.coalesce(f"{name}_a", f"{name}_b").alias(name) for name in (key, "salt", "waits")],
-        *[received_time(f"event_time_{side}").alias(f"received_{side}") for side in SIDES],
-        outcome.alias("outcome"),
+    return job.read_reported(spark, MATCHES)
+
+
+def waiting_table(spark: SparkSession, job: StreamJob, spec: ReconSpec) -> SegmentedTable:
+    values = ", ".join(f"{field.name} {field.sql_type}" for field in spec.columns)
+    return SegmentedTable(spark, job.path("waiting"), StructType.fromDDL(f"{values}, side string, received_at timestamp"))
+
+
+def _match(batch: TimelyBatch, spec: ReconSpec, deadline: int) -> None:
+    key = spec.key.name
+    waiting = batch.state.read().where(f"{_RECEIVED} >= {batch.before - 2 * deadline}")
+    recent = waiting.withColumn("is_new", F.lit(False)).unionByName(batch.rows.withColumn("is_new", F.lit(True)))
+    is_due = f"{_RECEIVED} >= {batch.before - deadline} AND {_RECEIVED} < {batch.after - deadline}"
+    concerned = materialize(with_key_in(recent, recent.where(f"is_new OR {is_due}").select(key)), "concerned-rows")
+    missing = _without_partner(concerned.where(is_due), concerned, key, deadline)
+    batch.report(MATCHES, _new_pairs(concerned, spec, deadline).unionByName(missing))
+    batch.finish(batch.rows, needed=f"{_RECEIVED} >= {batch.after - 2 * deadline}")
+
+
+def _new_pairs(rows: DataFrame, spec: ReconSpec, deadline: int) -> DataFrame:
+    """The pairs with at least one new row: new rows of A meet all of B, and the others only the new ones."""
+    key, second, reach = spec.key.name, F.unix_seconds("received_at"), deadline // 10**6 + 1
+    a, b = each_side(rows)
+    a = a.withColumns({"bucket": F.explode(reached_buckets(second, reach)), "a_is_new": F.col("is_new")})
+    either = F.expr("explode(IF(is_new, array(true, false), array(true)))")
+    b = b.withColumns({"bucket": home_bucket(second, reach), "a_is_new": either})
+    shared = [key, "bucket", "a_is_new"]
+    met = tiled_join(suffixed(a, "a", shared), suffixed(b, "b", shared), shared)
+    return met.where(f"abs(unix_micros(received_at_a) - unix_micros(received_at_b)) <= {deadline}").select(
+        key,
+        *[F.col(f"received_at_{side}").alias(f"received_{side}") for side in SIDES],
+        pair_status(spec.fields).alias("outcome"),
     )
 
 
-def _without_repeated_waits(rows: DataFrame, key: str) -> DataFrame:
-    """Report a row that waited under several salts once, and only if it found no partner under any.
+def _without_partner(due: DataFrame, rows: DataFrame, key: str, deadline: int) -> DataFrame:
+    """The ``due`` rows that none of ``rows`` pairs with, found without forming pairs.
 
-    All its waits have one deadline, so they end in the same batch.
+    Time is cut into cells as long as the deadline. A partner is any row in the same cell, one at the same
+    or a later phase of the cell before, or one at the same or an earlier phase of the cell after.
     """
-    doubtful = F.col("outcome").isin(*MISSING) & (F.col("waits") > 1)
-    unmatched = rows.where(doubtful).withColumn("received", F.coalesce("received_a", "received_b"))
-    tried = unmatched.groupBy(key, "received", "waits").agg(F.count_distinct("salt").alias("in_vain"))
-    missing = unmatched.where("salt = 0").join(tried.where("in_vain = waits"), [key, "received"], "left_semi")
-    return rows.where(~doubtful).unionByName(missing.drop("received"))
+    phase = f"pmod({_RECEIVED}, {deadline})"
+    placed = {"phase": F.expr(phase), "cell": F.expr(f"({_RECEIVED} - {phase}) DIV {deadline}")}
+    offers = rows.withColumns({**placed, "step": F.explode(F.lit([-1, 0, 1]))})
+    covered = offers.groupBy(key, F.expr("IF(side = 'a', 'b', 'a') AS side"), F.expr("cell + step AS cell")).agg(
+        F.expr(f"max(CASE step WHEN 0 THEN {deadline} WHEN 1 THEN phase END) AS covered_until"),
+        F.expr("min(IF(step = -1, phase, NULL)) AS covered_from"),
+    )
+    met = salted_join(due.withColumns(placed), covered, [key, "side", "cell"], "left")
+    return met.where("(phase <= covered_until OR phase >= covered_from) IS NOT TRUE").selectExpr(
+        key,
+        *[f"IF(side = '{side}', received_at, NULL) AS received_{side}" for side in SIDES],
+        f"IF(side = 'a', '{MISSING_IN_B}', '{MISSING_IN_A}') AS outcome",
+    )

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tieout.functions.values import first_issue
 from tieout.labels import QUARANTINE
+from tieout.operators.skew import with_key_in
 from tieout.operators.validation import empty_as_null, parse_feed, valid_rows
+from tieout.sources.scratch import materialize
+from tieout.sources.segments import SegmentedTable
 from tieout.spec import ReconSpec
-from tieout.streaming.runtime import StreamJob, received_time, with_heartbeat_flag
+from tieout.streaming.runtime import StreamJob, with_heartbeat_flag
+from tieout.streaming.watermarks import TimelyBatch, micros, start_timely
 
 ACCEPTED = "accepted"
 DELIVERIES = "deliveries"
@@ -42,18 +49,46 @@ def start_validation(feed: DataFrame, side: str, job: StreamJob, spec: ReconSpec
 
 
 def start_collapsing_resends(
-    feed: DataFrame, job: StreamJob, spec: ReconSpec, pause: timedelta = timedelta(hours=24)
+    feed: DataFrame, job: StreamJob, spec: ReconSpec, pause: timedelta = timedelta(hours=24), side: str = "b"
 ) -> list[StreamingQuery]:
     """Append one row to ``deliveries`` for each run of equal rows that come less than ``pause`` apart.
 
     A delivery is written, and forgotten, once the watermark shows that it cannot grow.
     """
-    # Spark also merges sessions that merely touch, whereas a full pause must part them.
-    session = F.session_window("event_time", f"{pause // timedelta(microseconds=1) - 1} microseconds")
-    rows = job.watermarked(empty_as_null(with_heartbeat_flag(feed)))
-    # Heartbeats are dropped by their count: a filter on the flag would be pushed below the watermark.
-    deliveries = rows.groupBy(*spec.names, "heartbeat", session).agg(F.count_if(~F.col("heartbeat")).alias("copies"))
-    first_received = received_time("session_window.start").alias("first_received")
-    written = deliveries.where("copies > 0").select(*spec.names, first_received, "copies")
-    merge_before_shuffle = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    return [job.append_to(DELIVERIES, written, merge_before_shuffle)]
+    rows = empty_as_null(with_heartbeat_flag(feed)).withColumn("side", F.lit(side))
+    collapse = partial(_collapse, spec=spec, pause=micros(pause))
+    return [start_timely(rows, [side], job, DELIVERIES, partial(open_deliveries, job=job, spec=spec), collapse)]
+
+
+def open_deliveries(spark: SparkSession, job: StreamJob, spec: ReconSpec) -> SegmentedTable:
+    """The deliveries that may still grow, from ``first`` to ``last`` microsecond, under a hash of their texts."""
+    texts = ", ".join(f"{name} string" for name in spec.names)
+    schema = StructType.fromDDL(f"content bigint, {texts}, first bigint, last bigint, copies bigint")
+    return SegmentedTable(spark, job.path("open"), schema, ["content"])
+
+
+def _collapse(batch: TimelyBatch, spec: ReconSpec, pause: int) -> None:
+    received = F.unix_micros("received_at")
+    single = {"content": F.xxhash64(*spec.names), "first": received, "last": received, "copies": F.lit(1)}
+    arrived = batch.rows.withColumns(single).select(batch.state.schema.names)
+    still_open = batch.state.read().where(f"last > {batch.before - pause}")
+    can_grow = f"last > {batch.after - pause}"
+    concerned = with_key_in(still_open, arrived.union(still_open.where(f"NOT {can_grow}")).select("content"))
+    deliveries = materialize(_chained(concerned.union(arrived), ["content", *spec.names], pause), "deliveries")
+    closed = deliveries.where(f"NOT {can_grow}")
+    batch.report(DELIVERIES, closed.selectExpr(*spec.names, "timestamp_micros(first) AS first_received", "copies"))
+    batch.finish(deliveries, needed=can_grow, replaced=concerned)
+
+
+def _chained(deliveries: DataFrame, alike: Sequence[str], pause: int) -> DataFrame:
+    """Join the deliveries of one content that are less than ``pause`` apart.
+
+    Those that begin in one cell of that length always join. So they are summed up before the shuffle, and
+    the window sees one row per cell, however often a row is sent.
+    """
+    totals = [F.min("first").alias("first"), F.max("last").alias("last"), F.sum("copies").alias("copies")]
+    cells = deliveries.groupBy(*alike, F.expr(f"first - pmod(first, {pause}) AS cell")).agg(*totals)
+    in_order = Window.partitionBy(*alike).orderBy("cell")
+    quiet = F.try_subtract("first", F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+    begun = cells.withColumn("begins", F.when(quiet < pause, 0).otherwise(1))
+    return begun.withColumn("turn", F.sum("begins").over(in_order)).groupBy(*alike, "turn").agg(*totals).drop("turn")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from tieout.operators.validation import parse_feed
 from tieout.session import cached
 from tieout.sources.parquet import PartitionedTable
 from tieout.spec import ReconSpec
-from tieout.streaming.runtime import StreamJob, received_time
+from tieout.streaming.runtime import StreamJob
 
 _HEALTH_SCHEMA = """side string, period_start timestamp, row_count bigint, null_values bigint, unparseable bigint,
     out_of_domain bigint, invalid_share double, period_month date"""
@@ -39,25 +40,27 @@ def start_feed_health(
     feed_b: DataFrame,
     job: StreamJob,
     spec: ReconSpec,
-    period: str = "24 hours",
-    every: str = "6 hours",
+    period: timedelta = timedelta(hours=24),
+    every: timedelta = timedelta(hours=6),
 ) -> list[StreamingQuery]:
     """Keep each side's rows and first issues per sliding period in ``health_table``.
 
-    Each feed has its own watermark, so a period stays open until the slower one has passed it.
+    There is no watermark, so that no row is ever too late. State is one row per side and period. Rows
+    without a time of receipt count under a null period.
     """
-    feeds = both_sides(job.watermarked(feed_a), job.watermarked(feed_b))
-    parsed = parse_feed(feeds, spec.columns, ["side", "event_time"])
-    rows = parsed.withColumn("issue", first_issue(spec.columns)["reason"])
-    periods = rows.groupBy("side", F.window("event_time", period, every)).agg(
+    parsed = parse_feed(both_sides(feed_a, feed_b), spec.columns, ["side", "received_at"])
+    second, length, step = F.unix_seconds("received_at"), int(period.total_seconds()), int(every.total_seconds())
+    latest = second - F.pmod(second, step)
+    starts = F.filter(F.sequence(latest, latest - length, F.lit(-step)), lambda start: start > second - length)
+    rows = parsed.withColumns({"issue": first_issue(spec.columns)["reason"], "start": F.explode_outer(starts)})
+    periods = rows.groupBy("side", F.timestamp_seconds("start").alias("period_start")).agg(
         F.count("*").alias("row_count"),
         *[F.count_if(F.col("issue") == issue).alias(name) for issue, name in ISSUE_COUNTERS.items()],
         F.expr("count(issue) / count(*) AS invalid_share"),
     )
-    start = received_time("window.start")
-    figures = periods.withColumns({"period_start": start, "period_month": utc_month(start)})
+    figures = periods.withColumn("period_month", utc_month("period_start"))
     table = health_table(feed_a.sparkSession, job)
-    return [_keep_current(figures.drop("window"), table, ["side", "period_start"], job, "feed_health")]
+    return [_keep_current(figures, table, ["side", "period_start"], job, "feed_health")]
 
 
 def start_monthly_risk(reconciled: DataFrame, job: StreamJob) -> list[StreamingQuery]:

@@ -12,9 +12,8 @@ from tieout.operators.skew import lookup_join
 from tieout.operators.validation import TRADE, with_trade
 from tieout.plans.revisions import RevisableResults
 from tieout.session import cached
-from tieout.sources import files
-from tieout.sources.parquet import PartitionedTable
-from tieout.sources.stripes import STRIPE
+from tieout.sources.segments import SegmentedTable
+from tieout.sources.stripes import STRIPE, stripes_of
 from tieout.spec import Run
 from tieout.streaming.runtime import StreamJob
 
@@ -26,25 +25,24 @@ def start_reconciliation(
 
     Any row, however late, can change an old outcome, so the rows are kept in a table and not in
     stream state. Each batch is filed there, and the trades it mentions are reconciled again from all
-    their rows. A batch that is replayed after a crash rebuilds its stripes whole, whatever state the
-    crash left them in. Without a fixed ``run`` each batch is a run of its own.
+    their rows. Only the batch and the results of those trades are written. Each table notes the last
+    batch that it took, so a replay after a crash adds nothing twice. Without a fixed ``run`` each batch
+    is a run of its own.
     """
-    spark = results.spark
     arriving = with_trade(both_sides(feed_a, feed_b).select("side", *results.spec.names), results.spec)
     striped = arriving.withColumn(STRIPE, results.stripe)
+    seen = SegmentedTable(results.spark, job.path("seen"), striped.schema, partitioned_by=[STRIPE])
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         this_run = run or Run()
-        latest = PartitionedTable(spark, job.path(f"seen/batch={batch_id}"), batch.schema, STRIPE)
-        replayed = files.exists(spark, latest.path)
-        latest.overwrite(batch)
-        arrived = latest.read()
-        stripes = latest.partitions_of(arrived)
-        seen = PartitionedTable(spark, job.path("seen"), batch.schema, STRIPE).read(stripes.keys() - {None})
-        trades = (arrived.unionByName(seen) if replayed else arrived).select(TRADE).distinct()
-        mentioned = seen if replayed else lookup_join(seen, trades, [TRADE], "left_semi", size=stripes.total())
-        with cached(mentioned.unionByName(arrived.where(F.col(TRADE).isNull()))) as affected:
-            outcomes = reconcile(*each_side(affected), results.spec.at(this_run.started_at))
-            results.replace(trades, outcomes, this_run, batch_id)
-
-    return [job.start(spark, "reconciliation", striped.writeStream.foreachBatch(revise))]
+        with cached(batch):
+            if seen.note() != batch_id:
+                seen.change(batch, note=batch_id)
+            trades = batch.where(F.col(TRADE).isNotNull()).select(TRADE, STRIPE).distinct()
+            touched, size = stripes_of(trades)
+            mentioned = lookup_join(seen.read(touched), trades.select(TRADE), [TRADE], "left_semi", size=size)
+            with cached(mentioned.unionByName(batch.where(F.col(TRADE).isNull()))) as affected:
+                outcomes = reconcile(*each_side(affected), results.spec.at(this_run.started_at))
+                results.replace(trades, outcomes, this_run, batch_id)
+
+    return [job.start(results.spark, "reconciliation", striped.writeStream.foreachBatch(revise))]

@@ -2,81 +2,76 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime, timedelta, timezone
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tieout.operators.frames import literal_table
+from tieout.operators.frames import literal_table, union_all
 from tieout.session import temporary_settings
+from tieout.sources import files
 from tieout.sources.feeds import CSV_DIALECT
-from tieout.sources.parquet import use_microsecond_timestamps
+from tieout.sources.parquet import microsecond_timestamps, write_parquet
 from tieout.spec import TRADES, ReconSpec
 
-log = logging.getLogger(__name__)
-
-# A heartbeat for this time says that nothing more will come.
-END_OF_TIME = datetime(9999, 1, 1, tzinfo=timezone.utc)
-
-# Spark's first watermark is 1970, so it would drop a row with a placeholder time at or before that.
-# Event time therefore runs 2,000 calendar years ahead of ``received_at``.
-_EVENT_TIME_LEAD_MICROS = timedelta(days=730_485) // timedelta(microseconds=1)
-
-_CSV_OPTIONS = {**CSV_DIALECT, "multiLine": "true", "enforceSchema": "false", "timeZone": "UTC"}
+_CSV_OPTIONS = {**CSV_DIALECT, "enforceSchema": "false", "timeZone": "UTC"}
 _CSV_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_HEARTBEAT_SCHEMA = "received_at timestamp, heartbeat boolean"
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder in which files of a declared schema land, as Parquet or as headered CSV."""
+    """A folder in which files of a declared schema land, as Parquet or as headered CSV.
+
+    CSV is read line by line, so that a damaged line harms one row, unless ``multi_line`` declares that
+    the files are well-formed and their values may span lines. With ``heartbeats`` the stream also has
+    the rows of ``send_heartbeat``, told apart by a column ``heartbeat``.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     file_format: str = "parquet"
+    multi_line: bool = False
+    heartbeats: bool = False
 
     @classmethod
-    def of_feed(
-        cls,
-        spark: SparkSession,
-        path: str,
-        spec: ReconSpec = TRADES,
-        file_format: str = "parquet",
-        heartbeats: bool = False,
-    ) -> Inbox:
-        """An inbox of feed rows: the spec's columns as text, then ``received_at``.
-
-        With ``heartbeats`` there is a further column, ``heartbeat``, that Parquet files may lack.
-        """
-        columns = [*[f"{name} string" for name in spec.names], "received_at timestamp"]
-        return cls(spark, path, ", ".join(columns + ["heartbeat boolean"] * heartbeats), file_format)
+    def of_feed(cls, spark: SparkSession, path: str, spec: ReconSpec = TRADES, **form: str | bool) -> Inbox:
+        """An inbox of feed rows: the spec's columns as text, then ``received_at``."""
+        return cls(spark, path, ", ".join([*[f"{name} string" for name in spec.names], "received_at timestamp"]), **form)
 
     def stream(self) -> DataFrame:
-        return self.spark.readStream.load(self.path, self.file_format, self.schema, **self._options)
-
-    def landed(self) -> DataFrame:
-        """The rows that have landed so far."""
-        return self.spark.read.load(self.path, self.file_format, self.schema, **self._options)
+        if self.heartbeats:
+            files.make_folder(self.spark, self._heartbeat_path)
+        sources = [self.spark.readStream.load(self.path, self.file_format, self.schema, **self._options)]
+        if self.heartbeats:
+            sources.append(self.spark.readStream.load(self._heartbeat_path, "parquet", _HEARTBEAT_SCHEMA))
+        return union_all(sources)
 
     def deliver(self, rows: DataFrame) -> None:
-        use_microsecond_timestamps(self.spark)
-        rows.write.save(self.path, self.file_format, "append", timestampFormat=_CSV_TIME_FORMAT, **self._options)
+        with microsecond_timestamps(rows.sparkSession):
+            rows.write.save(self.path, self.file_format, "append", timestampFormat=_CSV_TIME_FORMAT, **self._options)
 
-    def send_heartbeat(self, complete_until: datetime = END_OF_TIME) -> None:
-        """Promise that all rows received before a time have landed; by default, all rows ever.
+    def send_heartbeat(self, complete_until: datetime | None = None) -> None:
+        """Promise that all rows received before a time have landed. Without a time, close the feed for good.
 
         A watermark moves only when rows arrive. Without heartbeats a feed that falls silent would
         keep the last rows waiting for ever.
         """
-        self.deliver(literal_table(self.spark, [(complete_until, True)], "received_at timestamp, heartbeat boolean"))
+        heartbeat = literal_table(self.spark, [(complete_until, True)], _HEARTBEAT_SCHEMA)
+        write_parquet(heartbeat, self._heartbeat_path, "append")
+
+    @property
+    def _heartbeat_path(self) -> str:
+        """Spark takes nothing under a name with a leading underscore for a delivery, whatever the format."""
+        return f"{self.path}/_control/heartbeats"
 
     @property
-    def _options(self) -> Mapping[str, str]:
-        return _CSV_OPTIONS if self.file_format == "csv" else {}
+    def _options(self) -> Mapping[str, str | bool]:
+        return {**_CSV_OPTIONS, "multiLine": self.multi_line} if self.file_format == "csv" else {}
 
 
 @dataclass(frozen=True)
@@ -99,16 +94,15 @@ class StreamJob:
     def tasks(self, spark: SparkSession) -> int:
         return self.state_partitions or spark.sparkContext.defaultParallelism
 
-    def watermarked(self, feed: DataFrame) -> DataFrame:
-        """Put ``event_time``, with this job's watermark, in the place of ``received_at``."""
-        event_time = F.timestamp_micros(F.unix_micros("received_at") + _EVENT_TIME_LEAD_MICROS)
-        return feed.withColumn("event_time", event_time).drop("received_at").withWatermark("event_time", self.disorder)
+    def read_reported(self, spark: SparkSession, table: str) -> DataFrame:
+        """The rows of a table that has one folder per batch."""
+        return spark.read.parquet(self.path(table)).drop("batch")
 
-    def append_to(self, table: str, rows: DataFrame, settings: Mapping[str, str] | None = None) -> StreamingQuery:
+    def append_to(self, table: str, rows: DataFrame) -> StreamingQuery:
         """Append a stream to a Parquet folder. The sink's log makes every row appear exactly once."""
-        use_microsecond_timestamps(rows.sparkSession)
         writer = rows.writeStream.format("parquet").option("path", self.path(table))
-        return self.start(rows.sparkSession, table, writer, settings)
+        with microsecond_timestamps(rows.sparkSession):
+            return self.start(rows.sparkSession, table, writer)
 
     def start(
         self, spark: SparkSession, name: str, writer: DataStreamWriter, settings: Mapping[str, str] | None = None
@@ -119,11 +113,6 @@ class StreamJob:
             return writer.trigger(**trigger).option("checkpointLocation", self.path(f"checkpoints/{name}")).start()
 
 
-def received_time(event_time: str) -> Column:
-    """The time of receipt that an event time of ``StreamJob.watermarked`` stands for."""
-    return F.timestamp_micros(F.unix_micros(event_time) - _EVENT_TIME_LEAD_MICROS)
-
-
 def with_heartbeat_flag(feed: DataFrame) -> DataFrame:
     """Make ``heartbeat`` true or false on every row, also for a source that sends none."""
     flag = F.expr("heartbeat IS TRUE") if "heartbeat" in feed.columns else F.lit(False)
@@ -138,6 +127,3 @@ def await_all(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
-    steps = [step for query in queries for batch in query.recentProgress for step in batch.stateOperators]
-    if too_late := sum(step.numRowsDroppedByWatermark for step in steps):
-        log.warning("%d rows or groups came after the watermark and were left out; allow more disorder", too_late)
