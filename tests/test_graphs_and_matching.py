@@ -6,10 +6,11 @@ from decimal import Decimal
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, feed, run_sql, trade
-from tieout.operators import matching, one_to_one
-from tieout.operators.assignment import greedy_matching
+from tieout.operators import assignment, matching, one_to_one
+from tieout.operators.assignment import greedy_matching, undisputed_crowds
 from tieout.operators.frames import literal_table
 from tieout.operators.graph import connected_components, follow_links
 from tieout.operators.netting import netted_groups
@@ -70,6 +71,29 @@ def test_a_group_of_rivals_too_large_for_one_task_is_walked_head_by_head(spark):
     assert_same_rows(accepted, [(str(number), str(number)) for number in range(100)])
 
 
+def test_unrelated_chains_are_walked_side_by_side(spark, monkeypatch):
+    groups, walk_groups = [], assignment._walk_groups
+
+    def counting(grouped, rank):
+        groups.append(grouped.select("component").distinct().count())
+        return walk_groups(grouped, rank)
+
+    monkeypatch.setattr(assignment, "_walk_groups", counting)
+    steps = spark.range(1_000 * 18).selectExpr("id DIV 18 AS chain", "id % 18 AS cost")
+    chains = steps.selectExpr("concat(chain, '/', (cost + 1) DIV 2) AS id_a", "concat(chain, '/', cost DIV 2) AS id_b", "cost")
+    assert_same_rows(greedy_matching(chains, ["cost", "id_a", "id_b"]), chains.where("cost % 2 = 0"))
+    assert groups == [1_000]
+
+
+def test_a_crowd_is_undisputed_only_if_all_its_members_choose_each_other_alone(spark):
+    whole = [(a, b, 0) for a in "pq" for b in "pqr"] + [("p", "s", 1)]
+    path = [("t", "t", 0), ("u", "t", 0), ("u", "u", 0)]
+    lured = [("v", "v", 1), ("w", "v", 1), ("w", "w", 0)]
+    crowds = undisputed_crowds(literal_table(spark, whole + path + lured, "id_a string, id_b string, cost int"), ["cost"])
+    members = crowds.groupBy("crowd").agg(F.expr("array_join(sort_array(collect_list(concat(side, id))), ' ')"))
+    assert_same_rows(members.drop("crowd"), [("ap aq bp bq br",), ("aw bw",)])
+
+
 def walked_result(candidates, orphans):
     accepted = walk_down(sorted(candidates, key=lambda row: (row[2] != "MATCHED", row[3], row[0], row[1])))
     taken = {("a", row[0]) for row in accepted} | {("b", row[1]) for row in accepted}
@@ -97,9 +121,15 @@ def orphans_of(spark, rows_a, rows_b):
 
 
 @pytest.mark.parametrize(
-    ("times_a", "times_b"), [(range(3_000_000), range(3_000_000)), ([0], [0]), ([0, 0, 90_000], [18_000])]
+    ("times_a", "times_b", "amounts"),
+    [
+        (range(3_000_000), range(3_000_000), ["5.00"]),
+        ([0], [0], ["5.00"]),
+        ([0, 0, 90_000], [18_000], ["5.00"]),
+        (range(0, 60, 10), range(0, 60, 10), ["5.00", "5.01"]),
+    ],
 )
-def test_equal_purchases_on_one_card_are_matched_without_forming_all_pairs(spark, monkeypatch, times_a, times_b):
+def test_like_purchases_on_one_card_are_matched_without_forming_all_pairs(spark, monkeypatch, times_a, times_b, amounts):
     draw, size = random.Random(3), 150
     ids_a, ids_b = list(map(str, range(1, size + 1))), list(map(str, range(size + 1, 2 * size + 2)))
     seconds = {one: draw.choice(times) for ids, times in ((ids_a, times_a), (ids_b, times_b)) for one in ids}
@@ -112,7 +142,8 @@ def test_equal_purchases_on_one_card_are_matched_without_forming_all_pairs(spark
         return greedy_matching(stage, rank)
 
     monkeypatch.setattr(one_to_one, "greedy_matching", counting)
-    orphaned = orphans_of(spark, *[[booked(one, seconds[one], "5.00") for one in ids] for ids in (ids_a, ids_b)])
+    sides = [[booked(one, seconds[one], draw.choice(amounts)) for one in ids] for ids in (ids_a, ids_b)]
+    orphaned = orphans_of(spark, *sides)
     expected = walked_result(candidates, [("a", one) for one in ids_a] + [("b", one) for one in ids_b])
     assert_same_rows(one_to_one.match_one_to_one(orphaned, SPEC), expected)
     assert sum(formed) < len(candidates) / 10

@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 
 from tests.helpers import SPREAD_OUT, assert_same_rows, bag, executed_plan
 from tieout import reconcile
+from tieout.models.linkage import linkage_candidates
 from tieout.operators import skew
 from tieout.operators.break_analysis import client_break_worklist
 from tieout.operators.feed_quality import duplicate_ids
 from tieout.operators.frames import both_sides
+from tieout.operators.matching import match_candidates, valid_orphans
 from tieout.operators.ordered import exact_quantiles, running
 from tieout.operators.renumbering import reconcile_renumbered
 from tieout.operators.validation import check_keys
-from tieout.queries.tables import SPEC, read_table
+from tieout.queries.tables import RUN, SPEC, read_table
 from tieout.session import temporary_settings
+from tieout.sources.scratch import materialize
 from tieout.spec import INTEGER, FieldSpec
 
 ROWS = 60_000
@@ -82,6 +85,29 @@ def test_a_salted_join_spreads_a_hot_key(spark, hot):
     assert largest_share(joined) < 0.25
 
 
+def test_a_tiled_join_equals_the_plain_one(spark):
+    left = numbers(spark, "IF(n % 3 = 0, 0, n DIV 2) AS k", "n").where("n < 1500")
+    right = numbers(spark, "CASE n % 3 WHEN 0 THEN 0 WHEN 1 THEN n END AS k", "n AS m").where("n < 700")
+    assert_same_rows(skew.tiled_join(left, right, ["k"]), left.join(right, "k"))
+
+
+def test_the_pairs_of_a_crowd_on_one_card_are_made_by_many_tasks(spark):
+    size, crowd = 1_600, feed_with(spark, "string(n)")
+    a, b = (materialize(crowd.where(f"id > {start} AND id <= {start + size}"), "crowd") for start in (0, size))
+    coalescing = {"spark.sql.adaptive.coalescePartitions.enabled": "true", "spark.sql.shuffle.partitions": "16"}
+    with temporary_settings(spark, coalescing):
+        for pairs in (match_candidates(valid_orphans(a, b, SPEC), SPEC), linkage_candidates(a, b, SPEC, RUN.started_at)):
+            made = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(made) == size**2 > 4 * max(made)
+
+
+def test_a_lookup_of_few_but_wide_rows_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 10_000)
+    for length, join in ((10, "BroadcastHashJoin"), (2_000, "SortMergeJoin")):
+        lookup = spark.range(10).selectExpr("id AS n", f"array(named_struct('text', repeat('x', {length}))) AS notes")
+        assert join in executed_plan(skew.measured_join(numbers(spark, "n"), lookup, ["n"]))
+
+
 def test_only_a_small_id_range_is_broadcast(spark):
     rows, per_id = numbers(spark, "n % 100 AS shop"), numbers(spark, "n AS shop", "-n AS m").where("shop < 100")
     bounded, unbounded = FieldSpec("shop", INTEGER, 0, 99), FieldSpec("shop", INTEGER, 0)

@@ -16,7 +16,8 @@ from tieout.functions.proximity import home_bucket, reached_buckets
 from tieout.functions.values import all_in_domain
 from tieout.labels import SIDES
 from tieout.models.scorecard import Scorecard
-from tieout.operators.frames import suffixed
+from tieout.operators.frames import both_sides, each_side, suffixed
+from tieout.operators.skew import tiled_join
 from tieout.operators.validation import pairable_rows, parse_values
 from tieout.sources.scratch import materialize
 from tieout.spec import ReconSpec
@@ -48,17 +49,19 @@ def linkage_candidates(
         counterparts = pairable[other].select("slot").distinct().withColumn("paired", F.lit(True))
         flagged = pairable[side].hint("merge").join(counterparts, "slot", "left")
         valid = parse_values(flagged, spec.fields).where(all_in_domain(spec.fields))
-        return suffixed(valid.select("raw_id", "paired", *spec.names), side)
+        return valid.select("raw_id", "paired", *spec.names, F.col("card_id").alias("card"))
 
-    a = records("a", "b").withColumn("bucket_a", F.explode(reached_buckets(F.unix_seconds("date_a"), reach)))
-    b = records("b", "a").withColumn("bucket_b", home_bucket(F.unix_seconds("date_b"), reach))
-    close = F.expr("bucket_a = bucket_b AND card_id_a = card_id_b") & (F.abs(gap(spec["date"])) <= reach)
+    stored = materialize(both_sides(records("a", "b"), records("b", "a")), "linkage-records")
+    a, b = (suffixed(rows, side, ["card"]) for rows, side in zip(each_side(stored), SIDES))
+    a = a.withColumn("bucket", F.explode(reached_buckets(F.unix_seconds("date_a"), reach)))
+    b = b.withColumn("bucket", home_bucket(F.unix_seconds("date_b"), reach))
+    close = tiled_join(a, b, ["card", "bucket"]).where(F.abs(gap(spec["date"])) <= reach)
     known = F.expr("coalesce(paired_a, paired_b, false)")
     labels = {
         "usage": F.when(~known, OPEN).when(F.col("date_a") < test_from, TRAIN).otherwise(TEST),
         "same_trade": F.when(known, F.col("id_a") == F.col("id_b")),
     }
-    return a.hint("merge").join(b, close).withColumns(labels).drop("bucket_a", "bucket_b", "paired_a", "paired_b")
+    return close.withColumns(labels).drop("card", "bucket", "paired_a", "paired_b")
 
 
 def link_records(candidates: DataFrame, model: Scorecard) -> DataFrame:

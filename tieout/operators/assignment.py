@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import pandas as pd
@@ -11,14 +10,14 @@ from pyspark.sql import functions as F
 
 from tieout.operators.frames import union_all
 from tieout.operators.graph import connected_components
-from tieout.operators.skew import lookup_join
+from tieout.operators.ordered import running
+from tieout.operators.skew import lookup_join, measured_join
 from tieout.sources.scratch import materialize, materialize_counting
 
 ENDS = ("id_a", "id_b")
 
-# A group of competing candidates is walked in one task only up to this size.
+# So many candidates of one group of rivals are walked in one task at a time.
 MAX_CANDIDATES_PER_TASK = 1_000_000
-_SAMPLED_PER_LIMIT = 1_000
 
 
 def greedy_matching(
@@ -27,38 +26,47 @@ def greedy_matching(
     """The candidates that share ``id_a`` or ``id_b`` with no accepted candidate of better ``rank``.
 
     Each pass accepts candidates that are certain to win, and strikes out their rivals. Normally those
-    are the ones that are the best of both their ends. Where choices displace each other in a long
-    chain that achieves little, and candidates are walked in order instead: every group of rivals
-    within ``task_limit`` in a task of its own, and the rest a head of the ranking at a time. No
-    candidate is ever left out. The ``rank`` columns must tell all candidates apart.
+    are the ones that are the best of both their ends. Where choices displace each other in long chains
+    that achieves little. The candidates are then split into connected groups of rivals, and every group
+    is walked in order, all side by side. A group beyond ``task_limit`` gives only its best candidates,
+    and the rest of it is split afresh in the next pass. No candidate is ever left out. The ``rank``
+    columns must tell all candidates apart.
     """
     contested, count = materialize_counting(candidates, "candidates")
-    accepted, stalled, split_up_to = [contested.where("false")], False, count
+    accepted, stalled = [contested.where("false")], False
     while count:
-        if not stalled:
-            certain = _mutually_best(contested, rank)
-        elif task_limit < count <= split_up_to:
-            certain = _walk_groups(_with_groups(contested, count).where(F.col("count") <= task_limit), rank)
-            split_up_to = count // 2
+        if stalled:
+            certain = _walk_groups(_heads_of_groups(contested, count, rank, task_limit), rank)
         else:
-            certain = _walk_groups(_head(contested, count, rank, task_limit).withColumn("component", F.lit(0)), rank)
-        winners, size = materialize_counting(certain.select(candidates.columns), "accepted")
-        accepted.append(winners)
+            certain = _mutually_best(contested, rank)
+        accepted.append(materialize(certain.select(candidates.columns), "accepted"))
         for end in ENDS:
-            contested = lookup_join(contested, winners.select(end), [end], "left_anti", size=size)
+            contested = measured_join(contested, accepted[-1].select(end), [end], "left_anti")
         contested, left = materialize_counting(contested, "candidates")
         count, stalled = left, 2 * left > count
     return union_all(accepted).select(candidates.columns)
 
 
-def undisputed(candidates: DataFrame, rank: Sequence[str]) -> DataFrame:
-    """The candidates that are better than all others of both their ends, where ``rank`` may tie."""
-    per_end = candidates.select(
-        *rank, F.struct("*").alias("candidate"), F.posexplode(F.array(*ENDS)).alias("side", "id")
+def undisputed_crowds(candidates: DataFrame, merit: Sequence[str]) -> DataFrame:
+    """The ends, as ``side`` and ``id``, that form a ``crowd``: each has just those of the other side as best choice.
+
+    Unlike a rank, ``merit`` may tie. The members of a crowd all name the same first choices, so these
+    identify it, and counting shows whether every two of them choose each other and nobody else.
+    """
+    best = materialize(candidates.select(*ENDS, F.struct(*merit).alias("merit")), "candidates")
+    choices = {}
+    for end, other in (ENDS, ENDS[::-1]):
+        levels = best.groupBy(end, "merit").agg(F.count("*").alias(f"ties_of_{end}"), F.min(other).alias(f"first_{other}"))
+        choices[end] = levels.groupBy(end).agg(F.min(F.struct(*levels.columns[1:])).alias("best")).select(end, "best.*")
+    for end in ENDS:
+        best = measured_join(best, choices[end], [end, "merit"])
+    mutual = best.withColumn("crowd", F.to_json(F.struct("first_id_a", "first_id_b", "ties_of_id_a", "ties_of_id_b")))
+    sized = mutual.groupBy("crowd", "ties_of_id_a", "ties_of_id_b").agg(
+        F.count("*").alias("links"), *[F.count_distinct(end).alias(end) for end in ENDS]
     )
-    levels = per_end.groupBy("side", "id", *rank).agg(F.count("*").alias("ties"), F.min("candidate").alias("candidate"))
-    choices = levels.groupBy("side", "id").agg(F.min(F.struct(*rank, "ties", "candidate")).alias("best"))
-    return choices.where("best.ties = 1").groupBy("best.candidate").count().where("count = 2").select("candidate.*")
+    complete = sized.where("id_a = ties_of_id_b AND id_b = ties_of_id_a AND links = id_a * id_b").select("crowd")
+    members = mutual.selectExpr("crowd", "explode(map('a', id_a, 'b', id_b)) AS (side, id)").distinct()
+    return members.join(complete, "crowd")
 
 
 def _mutually_best(candidates: DataFrame, rank: Sequence[str]) -> DataFrame:
@@ -68,24 +76,16 @@ def _mutually_best(candidates: DataFrame, rank: Sequence[str]) -> DataFrame:
     return choices.groupBy("candidate").count().where("count = 2").select("candidate.*")
 
 
-def _head(candidates: DataFrame, size: int, rank: Sequence[str], limit: int) -> DataFrame:
-    """All ``size`` candidates if they are within ``limit``, or else about the best ``limit / 2``."""
-    if size <= limit:
-        return candidates
-    share = min(1.0, _SAMPLED_PER_LIMIT / limit)
-    sampled = candidates.select(*rank).sample(share, seed=0).orderBy(*rank).limit(math.ceil(share * limit / 2))
-    return candidates.where(F.struct(*rank) <= sampled.select(F.max(F.struct(*rank))).scalar())
-
-
-def _with_groups(candidates: DataFrame, size: int) -> DataFrame:
-    """Add to each of ``size`` candidates its ``component`` and that group's ``count`` of candidates.
+def _heads_of_groups(candidates: DataFrame, size: int, rank: Sequence[str], limit: int) -> DataFrame:
+    """Of ``size`` candidates, the best ``limit`` in each connected ``component``. Worse ones cannot affect them.
 
     Ends are hashed to numbers. A collision would only put two groups into one task.
     """
     edges = candidates.withColumns({node: F.xxhash64(F.lit(end), end) for node, end in zip("uv", ENDS)})
     components = connected_components(edges.select("u", "v")).withColumnRenamed("node", "u")
-    grouped = materialize(lookup_join(edges, components, ["u"], size=2 * size).drop("u", "v"), "candidate-groups")
-    return lookup_join(grouped, grouped.groupBy("component").count(), ["component"], size=size)
+    grouped = lookup_join(edges, components, ["u"], size=2 * size).withColumn("place", F.lit(1))
+    placed = running(grouped, ["component"], rank, sums=["place"])
+    return placed.where(F.col("running_place") <= limit).select(*candidates.columns, "component")
 
 
 def _walk_groups(grouped: DataFrame, rank: Sequence[str]) -> DataFrame:

@@ -18,7 +18,7 @@ from tieout.labels import MULTI_BREAK, SIDES
 from tieout.operators.frames import one_row_each, record, suffixed
 from tieout.operators.ordered import running
 from tieout.operators.reconciliation import orphans
-from tieout.operators.skew import salted_join
+from tieout.operators.skew import salted_join, tiled_join
 from tieout.sources.scratch import materialize
 from tieout.spec import ReconSpec
 
@@ -43,15 +43,18 @@ def match_candidates(orphaned: DataFrame, spec: ReconSpec, date_reach: int = ANY
 
     Each orphan is filed once per field, under its values with that field left out. A pair that
     differs in one field is reported from that field's file, and a full match from the first. Dates
-    that differ count only up to ``date_reach`` seconds apart.
+    count only up to ``date_reach`` seconds apart.
     """
     cells = [f"{field.name}_cell" for field in spec.fields]
     a, b = (_filed(orphaned, side, spec, date_reach) for side in SIDES)
     first_differing = F.coalesce(*[F.when(differs(field), at) for at, field in enumerate(spec.fields)], F.lit(0))
-    met = a.hint("merge").join(b, [*cells, "left_out"]).where(F.col("left_out") == first_differing)
-    return met.select(
-        *_id_texts(), pair_status(spec.fields).alias("status"), F.abs(gap(spec["date"])).alias("date_gap_seconds")
-    ).where(f"status <> '{MULTI_BREAK}' AND date_gap_seconds <= {date_reach}")
+    met = tiled_join(a, b, [*cells, "left_out"]).where(F.col("left_out") == first_differing)
+    return met.select(*described_pair(spec)).where(f"status <> '{MULTI_BREAK}' AND date_gap_seconds <= {date_reach}")
+
+
+def described_pair(spec: ReconSpec) -> list[Column]:
+    """The id texts, ``status`` and ``date_gap_seconds`` of two orphans whose columns are suffixed by side."""
+    return [*_id_texts(), pair_status(spec.fields).alias("status"), F.abs(gap(spec["date"])).alias("date_gap_seconds")]
 
 
 def _filed(orphaned: DataFrame, side: str, spec: ReconSpec, date_reach: int) -> DataFrame:
@@ -65,7 +68,8 @@ def _filed(orphaned: DataFrame, side: str, spec: ReconSpec, date_reach: int) ->
         value, tolerance = units(field, f"{field.name}_{side}"), field.to_units(field.tolerance)
         compared = F.col("left_out") != position
         if field.name == "date" and date_reach < ANY_DATE:
-            cell = F.explode(F.when(compared, buckets(value, tolerance)).otherwise(buckets(value, date_reach)))
+            agreeing = buckets(value, min(tolerance, date_reach))
+            cell = F.explode(F.when(compared, agreeing).otherwise(buckets(value, date_reach)))
         elif tolerance:
             cell = F.explode(F.when(compared, buckets(value, tolerance)).otherwise(F.lit([0])))
         else:
@@ -98,9 +102,8 @@ def split_trades(orphaned: DataFrame, spec: ReconSpec, reach: int = NEARBY_SECON
     """
     timed = orphaned.withColumn("second", F.unix_seconds("date"))
     moment = [*PARTIES, "side", "second"]
-    wholes = salted_join(timed, _nearby_totals(timed, reach), moment).where(
-        F.abs(F.col("pieces_usd") - F.col("amount")) <= spec["amount"].tolerance
-    )
+    adds_up = F.abs(F.col("pieces_usd") - F.col("amount")) <= spec["amount"].tolerance
+    wholes = materialize(salted_join(timed, _nearby_totals(timed, reach), moment).where(adds_up), "whole-trades")
     pieces = timed.select(
         *PARTIES,
         F.expr("IF(side = 'a', 'b', 'a') AS side"),
@@ -108,11 +111,8 @@ def split_trades(orphaned: DataFrame, spec: ReconSpec, reach: int = NEARBY_SECON
         F.col("second").alias("piece_second"),
         F.col("raw_id").alias("piece_id"),
     )
-    named = (
-        wholes.withColumn("bucket", F.explode(reached_buckets(F.col("second"), reach)))
-        .join(pieces, [*PARTIES, "side", "bucket"])
-        .where(f"abs(piece_second - second) <= {reach}")
-    )
+    reaching = wholes.withColumn("bucket", F.explode(reached_buckets(F.col("second"), reach)))
+    named = tiled_join(reaching, pieces, [*PARTIES, "side", "bucket"]).where(f"abs(piece_second - second) <= {reach}")
     return named.groupBy("side", "raw_id", "amount", "pieces", "pieces_usd").agg(
         F.sort_array(F.collect_list("piece_id")).alias("piece_ids")
     )

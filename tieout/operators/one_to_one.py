@@ -1,26 +1,26 @@
 """Giving each of the ``valid_orphans`` at most one counterpart, without forming every candidate pair.
 
 Equal purchases on a busy card are all each other's candidates, whatever their dates. So the ranking
-is worked off in stages of growing date gap, each among the orphans still free, and large sets of
-identical orphans are paired off by position.
+is worked off in stages of growing date gap, each among the orphans still free, and crowds of
+orphans that are equally good for each other are paired off by position.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.values import units
 from tieout.labels import MATCHED, SIDES
-from tieout.operators.assignment import ENDS, greedy_matching, undisputed
-from tieout.operators.frames import each_side, one_row_each, record, union_all
-from tieout.operators.matching import ANY_DATE, PARTIES, match_candidates
+from tieout.operators.assignment import ENDS, greedy_matching, undisputed_crowds
+from tieout.operators.frames import each_side, one_row_each, record, suffixed, union_all
+from tieout.operators.matching import ANY_DATE, PARTIES, described_pair, match_candidates
 from tieout.operators.ordered import running
-from tieout.operators.skew import lookup_join
-from tieout.sources.scratch import materialize, materialize_counting
-from tieout.spec import ReconSpec
+from tieout.operators.skew import measured_join
+from tieout.sources.scratch import materialize
+from tieout.spec import FieldSpec, ReconSpec
 
 UNMATCHED = "UNMATCHED"
 
@@ -34,15 +34,15 @@ def match_one_to_one(orphaned: DataFrame, spec: ReconSpec, pairs_per_orphan: flo
     Full matches go first, then smaller date gaps, then the ids as text. ``pairs_per_orphan`` sets the
     size of a stage, and has no effect on the result.
     """
-    tolerance = spec["date"].to_units(spec["date"].tolerance)
-    reaches = [*[reach for step in range(8) if (reach := max(tolerance, 1) * 8**step) < ANY_DATE], ANY_DATE]
+    steps = (int(max(_tolerance(spec["date"]), 1) * 8**step) for step in range(-1, 8))
+    reaches = sorted({0, *[reach for reach in steps if reach < ANY_DATE], ANY_DATE})
     accepted = []
     while reaches:
-        affordable = _affordable(orphaned, reaches, pairs_per_orphan)
+        affordable = _affordable(orphaned, spec, reaches, pairs_per_orphan)
         reach = max(affordable, default=reaches[0])
         reaches = reaches[reaches.index(reach) + 1 :]
         if not affordable:
-            accepted.append(materialize(_paired_copies(orphaned, spec, reach), "accepted"))
+            accepted.append(materialize(_paired_crowds(orphaned, spec, reach), "accepted"))
             orphaned = materialize(_still_free(orphaned, accepted[-1]), "orphans")
         accepted.append(greedy_matching(_candidates(orphaned, spec, reach), [*_MERIT, *ENDS]))
         orphaned = _still_free(orphaned, accepted[-1])
@@ -53,8 +53,14 @@ def match_one_to_one(orphaned: DataFrame, spec: ReconSpec, pairs_per_orphan: flo
     return union_all([*accepted, left_over]).select(*ENDS, "status", "date_gap_seconds")
 
 
+def _tolerance(field: FieldSpec) -> int:
+    return field.to_units(field.tolerance)
+
+
 def _candidates(orphaned: DataFrame, spec: ReconSpec, reach: int) -> DataFrame:
-    return match_candidates(orphaned, spec, reach).withColumn("broken", F.col("status") != MATCHED)
+    """The head of the ranking, up to a date gap. Breaks rank after all full matches, so they wait for those."""
+    candidates = match_candidates(orphaned, spec, reach).withColumn("broken", F.col("status") != MATCHED)
+    return candidates if reach >= _tolerance(spec["date"]) else candidates.where("NOT broken")
 
 
 def _still_free(orphaned: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -62,34 +68,39 @@ def _still_free(orphaned: DataFrame, accepted: DataFrame) -> DataFrame:
     return orphaned.join(taken, ["side", "raw_id"], "left_anti")
 
 
-def _affordable(orphaned: DataFrame, reaches: Sequence[int], pairs_per_orphan: float) -> set[int]:
-    """The reaches within which equal purchases make few enough pairs, going by counts alone.
+def _affordable(orphaned: DataFrame, spec: ReconSpec, reaches: Sequence[int], pairs_per_orphan: float) -> set[int]:
+    """The reaches within which like purchases make few enough pairs, going by counts alone.
 
-    Orphans are counted in overlapping cells of twice the reach, so that no close pair is missed.
+    Orphans are counted in overlapping cells of twice the reach and twice the amounts' tolerance, so that
+    no close pair is missed.
     """
-    tried = orphaned.withColumn("reach", F.explode(F.lit(list(reaches))))
-    placed = tried.withColumn("overlap", F.explode(F.lit([0, 1])))
-    cells = placed.groupBy("reach", *PARTIES, "amount", F.expr("unix_seconds(date) DIV reach + overlap")).agg(
+
+    def cells(value: Column, reach: Column) -> Column:
+        cell = F.floor(value / F.greatest(reach, F.lit(1)))
+        return F.explode(F.sequence(cell, cell + F.sign(reach).cast("int")))
+
+    placed = (
+        orphaned.withColumn("reach", F.explode(F.lit(list(reaches))))
+        .withColumn("time_cell", cells(F.unix_seconds("date"), F.col("reach")))
+        .withColumn("amount_cell", cells(units(spec["amount"], "amount"), F.lit(_tolerance(spec["amount"]))))
+    )
+    counts = placed.groupBy("reach", *PARTIES, "time_cell", "amount_cell").agg(
         F.count("*").alias("orphans"), F.expr("double(count_if(side = 'a')) * count_if(side = 'b') AS pairs")
     )
-    loads = cells.groupBy("reach").agg(F.expr("sum(pairs) / sum(orphans)")).collect()
+    loads = counts.groupBy("reach").agg(F.expr("sum(pairs) / sum(orphans)")).collect()
     return set(reaches) - {reach for reach, load in loads if load > pairs_per_orphan}
 
 
-def _paired_copies(orphaned: DataFrame, spec: ReconSpec, reach: int) -> DataFrame:
-    """Where two sets of identical orphans are each other's only best choice, the n-th of each by id.
+def _paired_crowds(orphaned: DataFrame, spec: ReconSpec, reach: int) -> DataFrame:
+    """In each of the ``undisputed_crowds``, the n-th orphan of A with the n-th of B, by id.
 
-    Going down the ranking would give just these pairs, since within a set only the ids differ.
+    Going down the ranking would give just these pairs, since only the ids tell a crowd's candidates apart.
+    Crowds are found among the distinct contents, so identical orphans form no pairs.
     """
-    content = F.concat_ws(" ", "side", *[units(field, field.name).cast("string") for field in spec.fields])
-    sets = orphaned.withColumn("raw_id", content).drop(spec.key.name).distinct()
-    links, size = materialize_counting(undisputed(_candidates(sets, spec, reach), _MERIT), "paired-sets")
-    members = orphaned.select("side", "raw_id", content.alias("content"), F.lit(1).alias("turn"))
-    queued = running(members, ["content"], ["raw_id"], sums=["turn"])
-    a, b = (
-        rows.selectExpr(f"content AS content_{side}", "running_turn", f"raw_id AS id_{side}")
-        for side, rows in zip(SIDES, each_side(queued))
-    )
-    partners = links.withColumnsRenamed({f"id_{side}": f"content_{side}" for side in SIDES})
-    addressed = lookup_join(a, partners, ["content_a"], size=size)
-    return addressed.join(b, ["content_b", "running_turn"]).select(links.columns)
+    content = F.concat_ws(" ", *[units(field, field.name).cast("string") for field in spec.fields])
+    contents = materialize(orphaned.withColumn("raw_id", content).drop(spec.key.name).distinct(), "contents")
+    crowds = undisputed_crowds(_candidates(contents, spec, reach), _MERIT).withColumnRenamed("id", "content")
+    members = measured_join(orphaned.withColumns({"content": content, "turn": F.lit(1)}), crowds, ["side", "content"])
+    queued, turn = running(members, ["crowd", "side"], ["raw_id"], sums=["turn"]), ["crowd", "running_turn"]
+    a, b = (suffixed(rows, side, turn) for rows, side in zip(each_side(queued), SIDES))
+    return a.join(b, turn).select(*described_pair(spec))
