@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.values import parse, units
+from tieout.operators.estimates import MAX_SKETCHING_TASKS
 from tieout.operators.frames import literal_table, union_all, with_computed
 from tieout.operators.reconciliation import SIDE_SUFFIXES, pair_feeds
 from tieout.operators.validation import pairable_rows, parse_values
@@ -153,7 +154,8 @@ def _agreement(feed_a: DataFrame, feed_b: DataFrame, spec: ReconSpec) -> Row:
         extremes = F.percentile_approx(agreed, [TAIL_SHARE, 1 - TAIL_SHARE], round(2 / TAIL_SHARE))
         return F.struct(F.count(size).alias("compared"), within.alias("within"), extremes.alias("extremes"))
 
-    return pairs.select(*[figures(field).alias(field.name) for field in spec.columns]).first()
+    sketched = pairs.coalesce(MAX_SKETCHING_TASKS)
+    return sketched.select(*[figures(field).alias(field.name) for field in spec.columns]).first()
 
 
 def _with_limits(suggestion: Suggestion, figures: Row, is_key: bool) -> Suggestion:

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.measures import TOTAL_TYPE, total_usd
 from tieout.functions.utc import utc_day
-from tieout.functions.values import in_domain
+from tieout.functions.values import if_valid
 from tieout.labels import SIDES
+from tieout.operators.frames import both_sides
+from tieout.operators.skew import with_key_in
 from tieout.operators.validation import parse_feed, valid_rows
-from tieout.spec import ReconSpec
+from tieout.spec import ReconSpec, SpecError
 
 
 def content_differences(feeds: DataFrame, spec: ReconSpec) -> DataFrame:
@@ -35,24 +40,37 @@ def position_gaps(feeds: DataFrame, spec: ReconSpec) -> DataFrame:
     return days.withColumn("running_gap_usd", F.sum("gap_usd").over(so_far))
 
 
-def differing_id_ranges(feeds: DataFrame, spec: ReconSpec, width: int) -> DataFrame:
-    """The runs of ``width`` ids in which the sides are not exactly equal, and the fields that differ.
+def differing_id_ranges(book: DataFrame, feed: DataFrame, spec: ReconSpec, widths: Sequence[int]) -> DataFrame:
+    """The short runs of ids in which a feed is not exactly equal to the book, and the fields that differ.
 
-    Each side is reduced to one checksum per run and field before the shuffle, so two nearly equal
-    copies of a table are compared for little more than the cost of scanning them. Typed values are
-    compared without tolerance, and rows with an invalid id are left out.
+    Both are reduced to one checksum per field and run of ``widths[0]`` ids before the shuffle. Only the
+    runs that differ are summed again with the next width, so two nearly equal copies of a table are
+    compared for little more than the cost of scanning them. Typed values are compared without tolerance.
+    Rows with an invalid id are counted in one last row, which has no ``first_id`` and names the id as its field.
     """
+    if any(wide % narrow for wide, narrow in pairwise(widths)):
+        raise SpecError("each width must be a multiple of the next")
     key = spec.key.name
-    rows = parse_feed(feeds, spec.columns, ["side"]).where(in_domain(spec.key))
+    rows = parse_feed(both_sides(book, feed), spec.columns, ["side"]).withColumn(key, if_valid(spec.key))
 
     def unless_balanced(name: str) -> Column:
         checksum = F.expr(f"sum(IF(side = 'a', 1, -1) * CAST(xxhash64({key}, {name}) AS decimal(19,0)))")
         return F.when(checksum != 0, name)
 
-    ranges = rows.groupBy(F.expr(f"{key} DIV {width} AS run")).agg(
-        F.min(key).alias("first_id"),
-        F.max(key).alias("last_id"),
-        *[F.expr(f"count_if(side = '{side}') AS rows_{side}") for side in SIDES],
-        F.array_compact(F.array(*[unless_balanced(field.name) for field in spec.fields])).alias("fields"),
-    )
-    return ranges.where("size(fields) > 0").drop("run")
+    def in_runs(suspects: DataFrame, width: int) -> DataFrame:
+        return suspects.withColumn("run", F.expr(f"struct({key} DIV {width} AS number)"))
+
+    def differing(suspects: DataFrame) -> DataFrame:
+        unbalanced = F.array_compact(F.array(*[unless_balanced(field.name) for field in spec.fields]))
+        summed = suspects.groupBy("run").agg(
+            F.min(key).alias("first_id"),
+            F.max(key).alias("last_id"),
+            F.expr("count_if(side = 'a') AS book_rows"),
+            F.expr("count_if(side = 'b') AS feed_rows"),
+            F.when(F.count(key) > 0, unbalanced).otherwise(F.lit([key])).alias("fields"),
+        )
+        return summed.where("size(fields) > 0")
+
+    for width in widths[:-1]:
+        rows = with_key_in(in_runs(rows, width), differing(in_runs(rows, width)).select("run"))
+    return differing(in_runs(rows, widths[-1])).drop("run")

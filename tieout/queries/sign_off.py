@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.operators import balances, controls, run_comparison
-from tieout.operators.frames import both_sides
 from tieout.operators.reconciliation import compared_pairs, reconcile, reconciled_rows
 from tieout.queries.tables import SPEC, read_feeds, read_prior_results, read_table
 from tieout.spec import ReconSpec
@@ -38,7 +39,9 @@ def month_end_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return controls.cutoff_differences(read_table(spark, data_dir, "prior_reconciled"))
 
 
-def differing_id_ranges(spark: SparkSession, data_dir: str, spec: ReconSpec = SPEC, width: int = 64) -> DataFrame:
-    """Where feed A (side ``b`` here) departs from the book of record, found by checksums alone."""
+def differing_id_ranges(
+    spark: SparkSession, data_dir: str, spec: ReconSpec = SPEC, widths: Sequence[int] = (4_096, 64, 4)
+) -> DataFrame:
+    """Where feed A departs from the book of record, narrowed down to a few ids by checksums alone."""
     book, feed = (read_table(spark, data_dir, name) for name in ("source_txns", "feed_a"))
-    return balances.differing_id_ranges(both_sides(book, feed), spec, width)
+    return balances.differing_id_ranges(book, feed, spec, widths)

@@ -43,8 +43,9 @@ FROM prior WHERE month_a <> month_b GROUP BY ALL"""
 _VALUES = "list((id, {}) ORDER BY id, {}) FILTER"
 _DIFFERING = each(f"if({_VALUES} (booked) IS DISTINCT FROM {_VALUES} (NOT booked), ['{{}}'], [])", FIELDS, " || ")
 
-DIFFERING_ID_RANGES = f"""WITH {FEEDS}, {SOURCE}
-SELECT min(id) AS first_id, max(id) AS last_id, count(*) FILTER (booked) AS rows_a,
-       count(*) FILTER (NOT booked) AS rows_b, {_DIFFERING} AS fields
-FROM (SELECT true AS booked, * FROM source UNION ALL BY NAME SELECT false AS booked, * FROM records WHERE side = 'a')
-WHERE id >= 1 GROUP BY id // 64 HAVING len(fields) > 0"""
+DIFFERING_ID_RANGES = f"""WITH {FEEDS}, {SOURCE},
+copies AS (
+    SELECT true AS booked, * FROM source UNION ALL BY NAME SELECT false AS booked, * FROM records WHERE side = 'a')
+SELECT min(id) AS first_id, max(id) AS last_id, count(*) FILTER (booked) AS book_rows,
+       count(*) FILTER (NOT booked) AS feed_rows, if(first_id IS NULL, ['id'], {_DIFFERING}) AS fields
+FROM (SELECT * REPLACE (if(id >= 1, id, NULL) AS id) FROM copies) GROUP BY id // 4 HAVING len(fields) > 0"""
