@@ -30,6 +30,7 @@ PATHS = {
     "feed-b": "folder of side B's feed",
     "lines": "Parquet folder of delivered lines: file_name, line_no, line_text",
     "corrections": "Parquet folder of amendments and cancellations",
+    "notices": "Parquet folder of B's renumbering notices: old_id, new_id, changed_at",
     "pairs": "folder in which Parquet files of reconciled pairs land",
     "tables": "folder with the <name>.parquet tables that the report reads",
     "spec": "JSON file with key, fields, ranges and tolerances (default: card trades)",

@@ -9,8 +9,10 @@ from tieout.plans.backfill import DailyRuns
 from tieout.plans.carry_over import ReconciledHistory, clear_orphans, release_repaired
 from tieout.plans.intake import land_deliveries
 from tieout.plans.revisions import CorrectedFeeds, RevisableResults, reconcile_corrected_trades
+from tieout.plans.second_pass import run_second_pass
 from tieout.sources import files
 from tieout.sources.feeds import write_feed
+from tieout.sources.parquet import write_parquet
 from tieout.sources.results import StoredResults
 
 
@@ -73,6 +75,13 @@ def _clear_orphans(call: Invocation) -> None:
         print(f"{outcome}: {rows} rows")
 
 
+def _explain_orphans(call: Invocation) -> None:
+    """Try every way of matching on the orphans of two Parquet feeds; write explanations/ and those still open/."""
+    output, notices = call.to_overwrite("output"), call.spark.read.parquet(call.args.notices)
+    explained = run_second_pass(*call.parquet_feeds(), notices, f"{output}/open", call.spec_at_run)
+    write_parquet(explained, f"{output}/explanations")
+
+
 def _repair(call: Invocation) -> None:
     """Repair foreign formats in a run's quarantine, and write the released pairs and the rest."""
     repaired = StoredResults(call.spark, call.to_overwrite("output"), call.spec)
@@ -88,5 +97,6 @@ COMMANDS = (
     Command(_export_results, required="folder output", optional="spec"),
     Command(_merge_run, required="results folder"),
     Command(_clear_orphans, required="results feed-a feed-b output", optional="spec run-time"),
+    Command(_explain_orphans, required="feed-a feed-b notices output", optional="spec run-time"),
     Command(_repair, required="results output", optional="spec run-time"),
 )

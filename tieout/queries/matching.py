@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.operators import matching, netting, one_to_one, renumbering
+from tieout.operators import matcher_trials, matching, netting, one_to_one, renumbering
 from tieout.operators.reconciliation import outcome_ledger
+from tieout.plans.second_pass import run_second_pass
 from tieout.queries.tables import SPEC, read_feeds, read_table
+from tieout.sources.scratch import materialize, scratch_folder
 from tieout.spec import ReconSpec
 
 
@@ -52,5 +54,17 @@ def reconcile_renumbered(spark: SparkSession, data_dir: str, spec: ReconSpec = S
     return outcome_ledger(outcomes, spec, keep=["hops"]).drop("target")
 
 
+def explain_orphans(spark: SparkSession, data_dir: str, spec: ReconSpec = SPEC) -> DataFrame:
+    """Every way of matching in turn, so that each orphan has one explanation and few are left to chase."""
+    notices = read_table(spark, data_dir, "id_changes")
+    return run_second_pass(*read_feeds(spark, data_dir), notices, scratch_folder(spark, "open-orphans"), spec)
+
+
+def score_orphan_matchers(spark: SparkSession, data_dir: str, spec: ReconSpec = SPEC) -> DataFrame:
+    """Each matcher's precision and recall on labelled cases planted in a copy of the book of record."""
+    planted = matcher_trials.plant_cases(read_table(spark, data_dir, "source_txns"), spec)
+    return matcher_trials.score_matchers(materialize(planted, "planted-feeds"), spec)
+
+
 def _orphans(spark: SparkSession, data_dir: str, spec: ReconSpec) -> DataFrame:
     return matching.valid_orphans(*read_feeds(spark, data_dir), spec)
