@@ -101,7 +101,7 @@ def validate_feeds(feeds: DataFrame, spec: ReconSpec) -> DataFrame:
     )
 
 
-def _identity(spec: ReconSpec) -> str:
+def copy_identity(spec: ReconSpec) -> str:
     """The column in which two rows must be equal to count as copies of one id."""
     return f"raw_{spec.key.name}" if spec.duplicates_on == "text" else spec.key.name
 
@@ -112,7 +112,7 @@ def _prejudged(feed: DataFrame, spec: ReconSpec, keep: Sequence[str], within: Se
     A hot key was seen several times in a sample, so it is certainly a duplicate.
     """
     rows = parse_values(raw_values(feed, spec.columns, [*within, *keep]), [spec.key])
-    identity = [*within, _identity(spec)]
+    identity = [*within, copy_identity(spec)]
     rows = rows.join(F.broadcast(hot_keys(rows, identity)), identity, "left")
     hot = F.expr(f"IF(salts IS NOT NULL, '{DUPLICATE_ID}', NULL)")
     return rows.withColumn("key_issue", F.coalesce(issue_of(spec.key), hot)).drop("salts")
@@ -122,6 +122,6 @@ def _flag_duplicates(rows: DataFrame, spec: ReconSpec, within: Sequence[str], se
     """Bring the copies of each undecided key together. Rows already judged are scattered instead."""
     anywhere = scatter([f"raw_{name}" for name in spec.names], seed)
     slot = F.coalesce(F.expr(f"IF(key_issue IS NULL, {spec.key.name}, NULL)"), anywhere)
-    copies = F.count("*").over(Window.partitionBy("slot", *within, _identity(spec)))
+    copies = F.count("*").over(Window.partitionBy("slot", *within, copy_identity(spec)))
     routed = rows.withColumn("slot", slot).repartition("slot", *within)
     return routed.withColumn("key_issue", F.coalesce("key_issue", F.when(copies > 1, DUPLICATE_ID)))

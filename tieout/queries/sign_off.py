@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.operators import balances, controls, run_comparison
 from tieout.operators.reconciliation import compared_pairs, reconcile, reconciled_rows
-from tieout.queries.tables import SPEC, read_feeds, read_prior_results, read_table
+from tieout.operators.roll_forward import roll_forward
+from tieout.queries.tables import SPEC, read_both_sides, read_feeds, read_prior_results, read_table
 from tieout.spec import ReconSpec
 
 
@@ -34,6 +35,11 @@ def balance_bridge(spark: SparkSession, data_dir: str, spec: ReconSpec = SPEC) -
     return controls.balance_bridge(reconcile(*read_feeds(spark, data_dir), spec), spec)
 
 
+def exception_roll_forward(spark: SparkSession, data_dir: str, spec: ReconSpec = SPEC) -> DataFrame:
+    """The open breaks and quarantined records of each day: brought forward, opened, cleared and carried on."""
+    return roll_forward(read_both_sides(spark, data_dir), spec)
+
+
 def month_end_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The previous run's pairs that the sides book in different months, matched ones included."""
     return controls.cutoff_differences(read_table(spark, data_dir, "prior_reconciled"))

@@ -1,6 +1,6 @@
 """The results of ``queries.sign_off`` in DuckDB SQL."""
 
-from tieout.queries.tables_sql import FEEDS, FIELDS, OUTCOMES, PRIOR, RANGES, SOURCE, each
+from tieout.queries.tables_sql import FEEDS, FIELDS, OUTCOMES, PRIOR, RANGES, SOURCE, each, reconciled
 
 PRIOR_OUTCOME_COUNTS = """
 SELECT outcome, count(*) AS row_count
@@ -35,6 +35,30 @@ SELECT outcome, count(*) AS row_count, sum(usd_a) AS total_a_usd, sum(usd_b) AS
 FROM (SELECT outcome, {each("if({}.amount " + RANGES["amount"] + ", {}.amount, 0.00) AS usd_{}", "ab")} FROM outcomes)
 GROUP BY ALL"""
 
+_EXCEPTIONS = [f"{kind}_BREAK" for kind in ("DATE", "AMOUNT", "CLIENT", "CARD", "MERCHANT", "MULTI")]
+_EXCEPTIONS += ["MISSING_IN_A", "MISSING_IN_B", "DUPLICATE_ID", "NULL_VALUE", "UNPARSEABLE", "OUT_OF_DOMAIN"]
+
+EXCEPTION_ROLL_FORWARD = f"""WITH {FEEDS},
+days AS (
+    SELECT arrival_day, lead(arrival_day) OVER (ORDER BY arrival_day) AS next_day
+    FROM (SELECT DISTINCT received_at::DATE AS arrival_day FROM feeds)),
+so_far AS (SELECT * EXCLUDE ({each("raw_{}", FIELDS)}) FROM records JOIN days ON received_at::DATE <= arrival_day),
+{reconciled("so_far", "arrival_day, raw_id", "a.id = b.id AND a.arrival_day = b.arrival_day")},
+moves AS (
+    SELECT id_a, id_b, outcome, reason_column, unnest([1, -1]) AS change,
+           unnest([coalesce(a.arrival_day, b.arrival_day), coalesce(a.next_day, b.next_day)]) AS arrival_day,
+           abs(coalesce({each("if({}.amount " + RANGES["amount"] + ", {}.amount, NULL)", "ab")})) AS usd
+    FROM outcomes WHERE outcome <> 'MATCHED'),
+alike AS (
+    SELECT arrival_day, outcome, count(*) FILTER (change < 0) AS was, count(*) FILTER (change > 0) AS now,
+           sum(usd) FILTER (change > 0) AS usd
+    FROM moves GROUP BY arrival_day, outcome, id_a, id_b, reason_column)
+SELECT arrival_day, outcome, coalesce(sum(was), 0)::BIGINT AS opening, sum(greatest(now - was, 0))::BIGINT AS opened,
+       sum(greatest(was - now, 0))::BIGINT AS cleared, coalesce(sum(now), 0)::BIGINT AS closing,
+       coalesce(sum(usd), 0.00) AS closing_usd
+FROM (SELECT arrival_day, unnest({_EXCEPTIONS}) AS outcome FROM days) LEFT JOIN alike USING (arrival_day, outcome)
+GROUP BY ALL"""
+
 MONTH_END_CUTOFF = f"""WITH {PRIOR}
 SELECT {each("date_trunc('month', date_{})::DATE AS month_{}", "ab")}, count(*) AS trades,
        count(*) FILTER (NOT broke) AS matched_trades, {each("coalesce(sum(amount_{}), 0.00) AS total_{}_usd", "ab")}
