@@ -149,6 +149,19 @@ def test_corrections_are_merged_call_by_call(spark, data_dirs, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/plain/reconciled").select("status"), statuses)
 
 
+def test_an_update_pairs_late_rows_with_published_ones_and_can_be_repeated(spark, feeds, data_dirs, tmp_path):
+    warehouse = new_warehouse(spark)
+    first = f"run --feed-a {feeds.feed_a} --feed-b {feeds.feed_b} --folder {tmp_path}/first --run-time 2024-07-01"
+    assert command(spark, f"{first} --namespace {warehouse.namespace}") == 0
+    feed(spark).write.parquet(f"{tmp_path}/a")
+    feed(spark, trade(2), trade("03"), trade(None)).write.parquet(f"{tmp_path}/b")
+    inputs = f"--feed-a {tmp_path}/a --feed-b {tmp_path}/b --corrections {data_dirs['empty']}/feed_corrections.parquet"
+    line = f"update {inputs} --folder {tmp_path}/second --namespace {warehouse.namespace} --run-time"
+    assert [command(spark, f"{line} {day}") for day in ("2025-01-01", "2025-01-01", "2025-01-02")] == [0, 0, 2]
+    expected = [("20240701T000000Z", "MATCHED"), (RUN.run_id, "NULL_VALUE"), *[(RUN.run_id, "MATCHED")] * 2]
+    assert_same_rows(published_rows(warehouse).select("run_id", "outcome"), expected)
+
+
 def test_a_runs_results_are_repaired_carried_over_and_merged(spark, tmp_path, capsys):
     write_feed(feed(spark, *map(trade, (1, 2, 3, 4))), f"{tmp_path}/a")
     write_feed(feed(spark, trade(1), trade(2, card_id="20.0")), f"{tmp_path}/b")

@@ -43,6 +43,7 @@ STATEMENTS = {
     publishing.load_result_tables: publishing_sql.LOAD_RESULT_TABLES,
     publishing.resume_stopped_run: publishing_sql.RESUME_STOPPED_RUN,
     publishing.refresh_dashboard_from_feeds: publishing_sql.REFRESH_DASHBOARD_FROM_FEEDS,
+    publishing.reconcile_against_published: publishing_sql.RECONCILE_AGAINST_PUBLISHED,
     publishing.audit_result_tables: publishing_sql.AUDIT_RESULT_TABLES,
     dashboard.pair_exposure: dashboard_sql.PAIR_EXPOSURE,
     dashboard.quarantine_exceptions: dashboard_sql.QUARANTINE_EXCEPTIONS,
@@ -88,6 +89,7 @@ STATEMENTS = {
     sign_off.outcome_drift: sign_off_sql.OUTCOME_DRIFT,
     sign_off.restated_trades: sign_off_sql.RESTATED_TRADES,
     sign_off.balance_bridge: sign_off_sql.BALANCE_BRIDGE,
+    sign_off.exception_roll_forward: sign_off_sql.EXCEPTION_ROLL_FORWARD,
     sign_off.month_end_cutoff: sign_off_sql.MONTH_END_CUTOFF,
     sign_off.differing_id_ranges: sign_off_sql.DIFFERING_ID_RANGES,
     live.stream_validate_feed: live_sql.STREAM_VALIDATE_FEED,

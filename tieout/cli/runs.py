@@ -7,10 +7,12 @@ import secrets
 from tieout.cli.command import CHECK_FAILED, Command, Invocation
 from tieout.fault_plan import TRADE_FAULTS, FaultPlan
 from tieout.labels import TARGETS
+from tieout.operators.frames import both_sides
 from tieout.plans.build_feeds import build_feeds
 from tieout.plans.full_run import FullRun
 from tieout.plans.publish import audit_tables, define_views, verify_and_publish
 from tieout.plans.reconcile import reconcile_files, verify_counts
+from tieout.plans.scheduled_run import ScheduledRun
 from tieout.sources.feeds import FeedPaths
 from tieout.sources.warehouse import Warehouse
 from tieout.spec import TRADES
@@ -48,6 +50,14 @@ def _run(call: Invocation) -> None:
         print(report.check)
 
 
+def _update(call: Invocation) -> None:
+    """Correct two Parquet feeds, reconcile them with the published counterparts, and merge the results in."""
+    run = ScheduledRun(call.args.folder, _warehouse(call, call.args.setup), call.run)
+    held = run.execute(both_sides(*call.parquet_feeds()), call.spark.read.parquet(call.args.corrections))
+    for target, rows in held.items():
+        print(f"{target}: {rows} rows")
+
+
 def _audit(call: Invocation) -> int:
     """Run the data tests on stored results, and write the rows that fail them."""
     report = audit_tables(*map(call.results.read, TARGETS), call.spec_at_run, call.to_overwrite("failures")).collect()
@@ -88,5 +98,6 @@ COMMANDS = (
     Command(_reconcile, required="feed-a feed-b results", optional="manifest ledger spec run-time multi-line"),
     Command(_setup, required="namespace", optional="location spec"),
     Command(_load, required="results namespace", optional="manifest location spec setup"),
+    Command(_update, required="folder feed-a feed-b corrections namespace run-time", optional="location spec setup"),
     Command(_audit, required="results failures", optional="spec run-time"),
 )

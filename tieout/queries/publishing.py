@@ -5,10 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.labels import LABEL_COLUMN, QUARANTINE, TARGETS
 from tieout.operators.dashboard import counterparty_risk
+from tieout.operators.frames import union_all
 from tieout.plans.full_run import FullRun
 from tieout.plans.publish import audit_tables, define_views, published_rows
-from tieout.queries.tables import RUN, SPEC, export_feeds, new_warehouse, read_prior_results, warehouse_of_prior_run
+from tieout.plans.scheduled_run import ScheduledRun
+from tieout.queries.tables import (
+    RUN,
+    SPEC,
+    export_feeds,
+    new_warehouse,
+    read_both_sides,
+    read_prior_results,
+    read_table,
+    warehouse_of_prior_run,
+)
 from tieout.sources.scratch import materialize, scratch_folder
 from tieout.sources.warehouse import Warehouse
 
@@ -36,6 +48,20 @@ def refresh_dashboard_from_feeds(spark: SparkSession, data_dir: str) -> DataFram
     return warehouse.table(counterparty_risk.name)
 
 
+def reconcile_against_published(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is published once the corrected feeds have been reconciled with, and merged into, the previous run."""
+    warehouse = warehouse_of_prior_run(spark, data_dir)
+    corrections = read_table(spark, data_dir, "feed_corrections")
+    ScheduledRun(scratch_folder(spark, "run"), warehouse, RUN).execute(read_both_sides(spark, data_dir), corrections)
+
+    def brief(target: str) -> DataFrame:
+        at_fault = "reason_column" if target == QUARANTINE else "string(NULL) AS reason_column"
+        columns = [f"'{target}' AS table_name", "string(id) AS id", f"{LABEL_COLUMN[target]} AS outcome", at_fault]
+        return warehouse.table(target).selectExpr(*columns, "run_id")
+
+    return union_all(map(brief, TARGETS))
+
+
 def audit_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight data tests on the previous run's tables; the failing rows are stored for inspection."""
     return audit_tables(*read_prior_results(spark, data_dir), SPEC, scratch_folder(spark, "failed-tests"))

@@ -1,7 +1,8 @@
 """The results of ``queries.publishing`` in DuckDB SQL."""
 
 from tieout.queries.dashboard_sql import client_risk
-from tieout.queries.tables_sql import FIELDS, OUTCOMES, PRIOR, RANGES, each, status, typed
+from tieout.queries.revisions_sql import CORRECTED
+from tieout.queries.tables_sql import FIELDS, OUTCOMES, PRIOR, RANGES, each, parsed, reconciled, status, typed
 
 LOAD_RESULT_TABLES = f"""WITH {PRIOR}
 SELECT 'reconciled' AS table_name, date_trunc('month', date_a)::DATE AS trade_month, status AS outcome,
@@ -22,6 +23,28 @@ pairs AS (SELECT a.client_id AS client_id, outcome AS status, abs(a.amount - b.a
           FROM outcomes WHERE target = 'reconciled')
 {client_risk("pairs")}"""
 
+RECONCILE_AGAINST_PUBLISHED = f"""WITH {CORRECTED}, {PRIOR},
+stored AS MATERIALIZED (
+    SELECT *, {typed("id", "id")} AS trade
+    FROM (SELECT 'reconciled' AS table_name, COLUMNS(*)::VARCHAR
+          FROM (SELECT id, status AS reason, run_id, COLUMNS('^(client_id|card_id|amount|merchant_id)_[ab]$'),
+                       {each("strftime(date_{}, '%Y-%m-%d %H:%M:%S') AS date_{}", "ab")}
+                FROM prior)
+          UNION ALL BY NAME SELECT 'quarantine' AS table_name, * EXCLUDE (loaded_at) FROM prior_quarantine)),
+one_sided AS (
+    SELECT id AS trade, if(min(side) = 'a', 'b', 'a') AS side FROM corrected
+    WHERE id >= 1 GROUP BY id HAVING count(DISTINCT corrected.side) = 1),
+lent AS (
+    SELECT side, id, {each("nullif(if(side = 'a', {}_a, {}_b), '') AS {}", FIELDS)}
+    FROM stored JOIN one_sided USING (trade) WHERE coalesce({", ".join(FIELDS)}) IS NOT NULL),
+completed AS (SELECT * FROM corrected UNION ALL BY NAME {parsed("lent")}),
+{reconciled("completed")}
+SELECT table_name, id, reason AS outcome, reason_column, run_id FROM stored
+WHERE (trade IN (SELECT id FROM completed WHERE id >= 1)) IS NOT TRUE
+UNION ALL
+SELECT target, if(reason IS NULL, a.id::VARCHAR, coalesce(id_a, id_b)), outcome, reason_column, '20250101T000000Z'
+FROM outcomes"""
+
 _INCOMPLETE = each("{}_a IS NULL OR {}_b IS NULL", FIELDS, " OR ")
 _RECONCILED_TESTS = {
     "null_value": _INCOMPLETE,

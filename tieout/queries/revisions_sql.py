@@ -21,7 +21,7 @@ _SIDE_FIELDS = [(field, side) for field in FIELDS for side in "ab"]
 _PAIR_ISSUE = first_issue(FIELDS, ("_a", "_b"))
 _PAIR_OUTCOME = f"coalesce(issue, {status('{}_a', '{}_b')})"
 
-_CORRECTED = f"""{FEEDS},
+CORRECTED = f"""{FEEDS},
 usable AS MATERIALIZED (
     SELECT DISTINCT * REPLACE ({utc("issued_at")}) FROM ({parsed("feed_corrections")})
     WHERE side IN ('a', 'b') AND change_type IN ('AMEND', 'CANCEL') AND id_issue IS NULL),
@@ -32,12 +32,12 @@ corrected AS (
     SELECT * FROM records ANTI JOIN winners USING (side, id)
     UNION ALL BY NAME SELECT * FROM winners WHERE change_type = 'AMEND')"""
 
-APPLY_FEED_CORRECTIONS = f"WITH {_CORRECTED} SELECT side, {each('raw_{} AS {}', COLUMNS)}, correction_id FROM corrected"
+APPLY_FEED_CORRECTIONS = f"WITH {CORRECTED} SELECT side, {each('raw_{} AS {}', COLUMNS)}, correction_id FROM corrected"
 
-RECONCILE_AFTER_CORRECTIONS = f"""WITH {_CORRECTED}, {reconciled("corrected")}
+RECONCILE_AFTER_CORRECTIONS = f"""WITH {CORRECTED}, {reconciled("corrected")}
 SELECT {LEDGER_COLUMNS}, (coalesce(a.id, b.id) IN (SELECT id FROM usable)) IS TRUE AS touched FROM outcomes"""
 
-OUTCOME_HISTORY = f"""WITH {_CORRECTED},
+OUTCOME_HISTORY = f"""WITH {CORRECTED},
 moments AS (SELECT id, issued_at AS moment FROM usable UNION SELECT id, TIMESTAMP '-infinity' FROM usable),
 in_force AS (
     SELECT * FROM moments JOIN usable USING (id) WHERE issued_at <= moment
