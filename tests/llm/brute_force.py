@@ -43,7 +43,8 @@ def components(count, links):
 
 def near_duplicate_groups(texts, percent):
     pairs = combinations(enumerate(map(shingles, texts)), 2)
-    return components(len(texts), [(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= percent * len(a | b)])
+    links = [(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= percent * len(a | b)]
+    return components(len(texts), links)
 
 
 def mix_targets(sizes, weights=(5, 2, 1), share=Fraction(3, 2)):

@@ -39,8 +39,8 @@ ODD_TEXTS = [
 # Every name that some operator adds or uses while it works.
 _CLASHING = """anchor bucket block common_tokens component_id contaminated copies copy count digest document draw
     dropped_lines first_id hash has_letter holder home host item_ids keeper kept lang_pred leads line lines n_bytes
-    n_dropped n_hit n_lines n_shingles n_tokens n_words node offset origin part path place prefix quota rare row rule salt
-    salts score shard sketch source_size space spans target tied verdict weight"""
+    n_dropped n_hit n_lines n_shingles n_tokens n_words node offset origin part path place prefix quota
+    rare row rule salt salts score shard sketch source_size space spans target tied verdict weight"""
 
 
 def prose(draw, words, lang="aa"):
@@ -117,8 +117,8 @@ def _documents(draw, quotes):
 
 
 def _pages():
-    hosts = ["example.org", "A.b.EXAMPLE.org", "notexample.org", "org", ".org", "x.com", "xcom", "x.com:80", "É.net", ""]
-    paths = ["", "/", "/es", "/es/", "/ES/", "/en/1", "/en/12?x", "/en/2#/es/", "/fr/é", "/de/\n", "?/de/", "/a://b.com/de/"]
+    hosts = ["", *"example.org A.b.EXAMPLE.org notexample.org org .org x.com xcom x.com:80 É.net".split()]
+    paths = ["", "/de/\n", *"/ /es /es/ /ES/ /en/1 /en/12?x /en/2#/es/ /fr/é ?/de/ /a://b.com/de/".split()]
     urls = [f"http://{host}{path}" for host in hosts for path in paths] + [None, "", "example.org/es/", "://"]
     return [*enumerate(urls), (0, urls[3]), (0, urls[3]), (None, f"a://{'b.' * 5_000}com/de/{'c' * 50_000}")]
 
@@ -129,7 +129,7 @@ def _embeddings():
     spread = [centres[number % 12] + 0.13 * draw.standard_normal(20) for number in range(150)]
     first = centres[0].tolist()
     odd = [None, [], [0.0] * 20, [0.0] * 20, first, first, [3 * value for value in first], first[:19], first[:19]]
-    odd += [[flaw, *first[1:]] for flaw in (None, float("nan"), float("inf")) for _ in range(2)] + [[1.0], [2.0], [-1.0]]
+    odd += [[flaw, *first[1:]] for flaw in (None, float("nan"), float("inf"))] * 2 + [[1.0], [2.0], [-1.0]]
     rows = [(number, vector.tolist(), number % 24 // 20) for number, vector in enumerate(spread)]
     rows += [(-number, vector, 0) for number, vector in enumerate(odd, 1)]
     return [*rows, rows[5], (900, first, None), (901, first, None), (None, first, 0), (None, first, 5)]

@@ -13,7 +13,8 @@ def benchmark(spark, *items):
 
 
 def test_spans_point_into_the_original_text(spark):
-    items = literal_table(spark, [(10, QUESTION, "Größe 42"), (9, None, "42")], "item_id long, question string, answer string")
+    columns = "item_id long, question string, answer string"
+    items = literal_table(spark, [(10, QUESTION, "Größe 42"), (9, None, "42")], columns)
     quote = QUESTION.upper().replace(" ", " -\n")
     text = f"Üb😀er: «x» {quote}; the GRößE...42! 142 q0 q1"
     found = find_contamination(documents(spark, [text]), items, fields=["question", "answer"]).first()

@@ -16,7 +16,8 @@ TRAINING = [(prose(random.Random(number), 12, lang), lang) for number in range(1
 
 
 def labelled(spark, rows):
-    return literal_table(spark, [(number, *row) for number, row in enumerate(rows)], "doc_id long, text string, lang string")
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    return literal_table(spark, numbered, "doc_id long, text string, lang string")
 
 
 @pytest.fixture(scope="module")

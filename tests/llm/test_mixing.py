@@ -56,7 +56,8 @@ def test_targets_are_capped_reshared_and_met_the_same_way_on_every_run(spark):
     weights = weights_of(spark, ("small", 6), ("large", 2), ("large", 1), (None, 1), ("absent", 50))
 
     def planned(table, seed):
-        return lambda: plan_mix(table, weights, seed=seed).select("doc_id", "source", "size", "target", "copies").collect()
+        columns = ["doc_id", "source", "size", "target", "copies"]
+        return lambda: plan_mix(table, weights, seed=seed).select(columns).collect()
 
     first, again, other = side_by_side(planned(docs, 0), planned(docs.repartition(7), 0), planned(docs, 1))
     assert bag(first) == bag(again) != bag(other)

@@ -34,7 +34,8 @@ def test_what_counts_as_a_repeat(spark):
 def test_results_do_not_depend_on_shards_batches_or_salts(spark):
     draw = random.Random(1)
     passage, almost, long = prose(draw, 12), prose(draw, 40)[:29], prose(draw, 900)
-    texts = [f"{prose(draw, draw.randint(0, 20))}{draw.choice([passage, almost, ''])}{prose(draw, 9)}" for _ in range(300)]
+    middles = draw.choices([passage, almost, ""], k=300)
+    texts = [prose(draw, draw.randint(0, 20)) + middle + prose(draw, 9) for middle in middles]
     texts += [*ODD_TEXTS, long, long, long[700:1_900], prose(draw, 300) * 2, "ab" * 20, "x" * 30, *texts[:5]]
     texts += ["".join(draw.choices("\x00a", [9, 1], k=draw.randrange(200))) for _ in range(40)]
     docs = documents(spark, [(number % 250 or None, text) for number, text in enumerate(texts)]).repartition(5)

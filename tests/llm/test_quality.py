@@ -25,7 +25,8 @@ def test_marginals_equal_the_sum_over_all_labellings():
     field, lengths = ChainField(np.array([1.5, -0.7]), 0.3, 1.2), np.array([3, 1, 7, 2])
     features = np.random.default_rng(0).standard_normal((lengths.sum(), 2))
     listed = [labellings(field, features[start:end]) for start, end in pairwise([0, *np.cumsum(lengths)])]
-    assert field.marginals(features, lengths) == pytest.approx(np.concatenate([chance @ every for every, chance in listed]))
+    expected = np.concatenate([chance @ every for every, chance in listed])
+    assert field.marginals(features, lengths) == pytest.approx(expected)
 
 
 def test_fitting_recovers_the_field_that_drew_the_labels():
@@ -52,10 +53,12 @@ def test_lines_are_labelled_one_by_one_and_count_by_their_length(spark):
     docs = with_clashing_columns(documents(spark, [(article if number % 2 else junk)(draw) for number in range(400)]))
     model = fit_quality_model(docs, labels_of(spark, [(number, number % 2) for number in range(400)]), max_passages=300)
     good, bad = "\n".join(article(draw) for _ in range(5)), article(draw).upper().replace(" ", "!! ")
-    scored = score_quality(with_clashing_columns(documents(spark, [good, bad, f"{good}\n{bad}", "", None])), model).collect()
+    unseen = with_clashing_columns(documents(spark, [good, bad, f"{good}\n{bad}", "", None]))
+    scored = score_quality(unseen, model).collect()
     assert scored[0].score > 0.95 and scored[1].score < 0.05
     assert scored[2].score == pytest.approx(len(good) / len(good + bad), abs=0.05)
-    assert [chance > 0.5 for chance in scored[2].line_scores] == ["!!" not in line for line in scored[2].text.split("\n")]
+    unspoilt = ["!!" not in line for line in scored[2].text.split("\n")]
+    assert [chance > 0.5 for chance in scored[2].line_scores] == unspoilt
     assert 0 <= scored[3].score == scored[4].score <= 1
 
 

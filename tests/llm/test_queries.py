@@ -74,7 +74,8 @@ def test_query_agrees_with_its_sql(answers, corpus_dir, tables, query):
 
 def test_token_counts_equal_those_of_the_tokenizer(answers, docs):
     tokenizer = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
-    counts = [(doc["doc_id"], len((doc["text"] or "").encode()), len(tokenizer.encode(doc["text"] or ""))) for doc in docs]
+    texts = [(doc["doc_id"], doc["text"] or "") for doc in docs]
+    counts = [(doc_id, len(text.encode()), len(tokenizer.encode(text))) for doc_id, text in texts]
     assert_same_rows(answers(queries.token_counts)[1], [(*row, row[2] > 4_096) for row in counts])
 
 
@@ -93,7 +94,8 @@ def test_held_out_languages_are_recognised(answers, docs):
     letterless = {doc["doc_id"] for doc in docs if not any(map(str.isalpha, doc["text"] or ""))}
     assert {row.doc_id for row in rows if row.lang_pred == "und"} == letterless
     truth = {doc["doc_id"]: doc["lang"] for doc in docs}
-    assert not rows or mean(row.lang_pred == truth[row.doc_id] for row in rows if row.held_out and row.doc_id >= 0) > 0.9
+    articles = [row for row in rows if row.held_out and row.doc_id >= 0]
+    assert not rows or mean(row.lang_pred == truth[row.doc_id] for row in articles) > 0.9
 
 
 def test_held_out_quality_is_recognised(answers, docs, corpus_dir, tables):

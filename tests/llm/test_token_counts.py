@@ -16,7 +16,7 @@ from tieout.llm.token_counts import count_tokens
 from tieout.llm.vocabularies import load_vocabulary
 
 FILES = ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"]
-FRAGMENTS = [" ", "    ", "▁", "\r", "\n", ");", "the", "ing", "'s", "12", "<s>", "<|endoftext|>", "<|STARTOFTEXT|>", "é"]
+FRAGMENTS = [" ", "    ", "\r", "\n", *"▁ ); the ing 's 12 <s> <|endoftext|> <|STARTOFTEXT|> é".split()]
 
 
 def path_of(name):

@@ -48,7 +48,8 @@ def test_the_longest_rule_wins_even_where_hash_prefixes_collide(spark, pages, mo
 
 
 def test_without_usable_rules_the_default_applies(spark, pages):
-    rules = literal_table(spark, [(None, "/", "block"), ("test", "/", None)], "host string, path string, verdict string")
+    incomplete = [(None, "/", "block"), ("test", "/", None)]
+    rules = literal_table(spark, incomplete, "host string, path string, verdict string")
     assert_same_rows(judge_urls(pages, rules).select("rule", "verdict"), [(None, "allow")] * len(VERDICTS))
 
 

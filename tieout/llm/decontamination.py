@@ -105,7 +105,8 @@ def _scan(docs: DataFrame, patterns: DataFrame) -> DataFrame:
     def scan(texts: Sequence[bytes], item_ids: pa.Array, spans: pa.Array) -> list:
         return list(zip(*map(scanner.value.scan, texts, item_ids.to_pylist(), spans.to_pylist())))
 
-    return annotate(docs, scan, f"n_words long, n_hit long, item_ids array<string>, spans {_SPANS}", "item_ids", "spans")
+    found = f"n_words long, n_hit long, item_ids array<string>, spans {_SPANS}"
+    return annotate(docs, scan, found, "item_ids", "spans")
 
 
 class _Scanner:

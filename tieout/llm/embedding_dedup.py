@@ -57,11 +57,12 @@ def find_similar_vectors(
     )
     proposed = map_groups(_tiles(placed, part_rows), [*_CELL, *TILE], search.range_join, cell)
     candidates = _tiles(materialize(proposed.distinct(), "candidates"), part_rows)
-    in_full = candidates.join(nodes.select("node", "dimensions", "halvings", "copies", "coordinates", "embedding"), "node")
+    vectors = nodes.select("node", "dimensions", "halvings", "copies", "coordinates", "embedding")
+    in_full = candidates.join(vectors, "node")
     verified = materialize(map_groups(in_full, [*_CELL, *TILE], search.verify, "u long, v long, links long"), "links")
 
     degrees = verified.groupBy(F.col("u").alias("node")).agg(F.sum("links").alias("links"))
-    groups = find_groups(nodes.select("node", "digest", "copies", "first_id"), verified.where("u <> v").select("u", "v"))
+    groups = find_groups(nodes, verified.where("u <> v").select("u", "v"))
     findings = groups.join(degrees, "node", "left").selectExpr(
         "digest", "component_id", "copies - 1 + coalesce(links, 0) AS n_links"
     )
@@ -80,7 +81,8 @@ def _nodes(rows: DataFrame, cell_rows: int) -> DataFrame:
         F.expr(f"int(greatest(0, ceil(log2(count(*) / {cell_rows})))) AS halvings")
     )
     distinct = merge_copies(sized, "vec_id", ["label", "dimensions", "embedding"])
-    located = measured_join(distinct, spaces.withColumn("space", F.monotonically_increasing_id()), ["label", "dimensions"])
+    numbered = spaces.withColumn("space", F.monotonically_increasing_id())
+    located = measured_join(distinct, numbered, ["label", "dimensions"])
     return materialize(located.withColumn("coordinates", F.arrow_udf(_coordinates, "binary")("embedding")), "vectors")
 
 

@@ -20,7 +20,9 @@ from tieout.sources.scratch import materialize
 def merge_copies(rows: DataFrame, id_column: str, content: Sequence[str]) -> DataFrame:
     """One node per ``digest``, with the ``content`` columns. Store it once, or its numbers may change."""
     merged = rows.groupBy("digest").agg(
-        F.count("*").alias("copies"), F.min(id_column).alias("first_id"), *[F.first(name).alias(name) for name in content]
+        F.count("*").alias("copies"),
+        F.min(id_column).alias("first_id"),
+        *[F.first(name).alias(name) for name in content],
     )
     return merged.withColumn("node", F.monotonically_increasing_id())
 
@@ -30,12 +32,13 @@ def find_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     Exactly one node of each group ``leads``: one that holds that id. Null ids come last.
     """
-    reached = nodes.join(connected_components(links), "node", "left").where("component IS NOT NULL OR copies > 1")
+    labelled = nodes.select("node", "digest", "copies", "first_id").join(connected_components(links), "node", "left")
+    reached = labelled.where("component IS NOT NULL OR copies > 1")
     members = materialize(reached.withColumn("component", F.coalesce("component", "node")), "members")
     precedence = F.expr("struct(first_id IS NULL AS unnamed, first_id, digest)")
     leaders = members.groupBy("component").agg(F.min(precedence).alias("leader"))
     return measured_join(members, leaders, ["component"]).selectExpr(
-        *nodes.columns, "leader.first_id AS component_id", "digest = leader.digest AS leads"
+        "node", "digest", "copies", "leader.first_id AS component_id", "digest = leader.digest AS leads"
     )
 
 

@@ -96,7 +96,8 @@ def fit_language_model(
     )
     sized = measured_join(rows, rows.groupBy("lang").agg(F.count("*").alias("documents")), ["lang"])
     sample = sized.where(F.pmod("draw", "documents") < documents_per_language).select("lang", "text")
-    counted = map_batches(sample, partial(_count_features, longest_gram), "lang string, level int, feature long, n long")
+    tallies = "lang string, level int, feature long, n long"
+    counted = map_batches(sample, partial(_count_features, longest_gram), tallies)
     counts = materialize(counted.groupBy("lang", "level", "feature").agg(F.sum("n").alias("n")), "features")
     totals = counts.groupBy("lang", "level").agg(F.sum("n").alias("total"))
     entries = (
@@ -110,7 +111,11 @@ def fit_language_model(
     )
     numbers, languages = pd.factorize(entries["lang"].to_pandas(), sort=True)
     return LanguageModel(
-        tuple(languages), longest_gram, entries["feature"].to_numpy(), numbers.astype(np.int32), entries["gain"].to_numpy()
+        languages=tuple(languages),
+        longest_gram=longest_gram,
+        features=entries["feature"].to_numpy(),
+        language_numbers=numbers.astype(np.int32),
+        gains=entries["gain"].to_numpy(),
     )
 
 
@@ -121,7 +126,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     has learned nothing. A tie goes to the language that sorts first.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return annotate(docs, lambda texts: shared.value.predict(texts), "lang_pred string, score double, has_letter boolean")
+    predicted = "lang_pred string, score double, has_letter boolean"
+    return annotate(docs, lambda texts: shared.value.predict(texts), predicted)
 
 
 def keep_languages(

@@ -55,7 +55,7 @@ def build_line_index(docs: DataFrame, min_length: int = 20, lines_per_shard: int
     shards = (
         repeated.withColumn("shard", F.pmod("hash", F.lit(shard_count)))
         .groupBy("shard")
-        .applyInArrow(_Shard.build, "shard long, levels array<binary>, fingerprints binary, counts binary, keepers binary")
+        .applyInArrow(_Shard.build, _Shard.SCHEMA)
     )
     return LineIndex(materialize(shards, "line-index"), shard_count, line_count, min_length)
 
@@ -132,6 +132,8 @@ def _probe_at_shards(docs: DataFrame, index: LineIndex, min_documents: int) -> D
 class _Shard:
     """The perfect hash and the arrays in one row of a ``LineIndex``."""
 
+    SCHEMA = "shard long, levels array<binary>, fingerprints binary, counts binary, keepers binary"
+
     def __init__(self, row: dict):
         self._hash = PerfectHash(row["levels"])
         self._fingerprints = np.frombuffer(row["fingerprints"], np.int64)

@@ -56,7 +56,8 @@ def _own_features(texts: Sequence[bytes], text_of_line: np.ndarray) -> tuple[np.
     word_counts = np.diff(np.searchsorted(words.starts, ends), prepend=0)
     line_of_word, hashes, letters = owners_of(word_counts), words.hashes(), words.ends - words.starts
     text_of_word, numbers = text_of_line[line_of_word], np.arange(len(hashes))
-    phrases = SliceHashes(hashes).between(np.maximum(numbers + 1 - _PHRASE_WORDS, words.offsets[text_of_word]), numbers + 1)
+    phrase_starts = np.maximum(numbers + 1 - _PHRASE_WORDS, words.offsets[text_of_word])
+    phrases = SliceHashes(hashes).between(phrase_starts, numbers + 1)
 
     def mean_over_words(values: np.ndarray) -> np.ndarray:
         return np.bincount(line_of_word, values, len(ends)) / word_counts.clip(1)

@@ -33,7 +33,8 @@ def with_word_counts(docs: DataFrame) -> DataFrame:
 
 def weights_in_turn(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``weight`` for each ``source``, dealt from ``cycle`` in the order of their code points, null last."""
-    sources = materialize(docs.select("source", _origin().alias("origin"), F.lit(1).alias("place")).distinct(), "sources")
+    distinct = docs.select("source", _origin().alias("origin")).distinct()
+    sources = materialize(distinct.withColumn("place", F.lit(1)), "sources")
     turn = (F.col("running_place") - 1) % len(cycle)
     weight = F.lit([float(weight) for weight in cycle])[turn.cast("int")]
     return running(sources, [], ["origin"], sums=["place"]).select("source", weight.alias("weight"))

@@ -35,7 +35,9 @@ PART_ROWS = 512
 _BYTES_PER_ROW = 4_096
 
 
-def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), part_rows: int = PART_ROWS) -> DataFrame:
+def find_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), part_rows: int = PART_ROWS
+) -> DataFrame:
     """Link the documents whose shingle sets reach the ``similarity``, and follow the links.
 
     Words are runs without ASCII white space, with A-Z in lower case. Returns one row per input row:
@@ -54,7 +56,9 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), part_rows: int = PART_ROWS) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), part_rows: int = PART_ROWS
+) -> DataFrame:
     """Exactly one row, with all its columns, of each group that ``find_near_duplicates`` forms.
 
     It is the row with the least id. If several have that id, a hash of their content decides.
@@ -80,7 +84,8 @@ def _groups(docs: DataFrame, sketched: DataFrame, similarity: Similarity, part_r
     suspects = _with_texts(docs, nodes.join(_homes(nodes, similarity), "node"))
     labelled = materialize(_in_blocks(_checked_against_homes(suspects, similarity), suspects, part_rows), "labels")
 
-    tiles = _open_tiles(labelled, part_rows).select("bucket", *TILE, "part", "node", "label", "block", "n_shingles", "sketch")
+    members = ["part", "node", "label", "block", "n_shingles", "sketch"]
+    tiles = _open_tiles(labelled, part_rows).select("bucket", *TILE, *members)
     wanted = map_groups(tiles, ["bucket", *TILE], partial(_partners, similarity), "node long, part long, partner long")
     meetings = (
         wanted.distinct()
@@ -91,7 +96,7 @@ def _groups(docs: DataFrame, sketched: DataFrame, similarity: Similarity, part_r
     further = materialize(map_groups(travellers, TILE, partial(_links, similarity), "u long, v long"), "links")
 
     links = labelled.where("node <> label").selectExpr("node AS u", "label AS v").union(further)
-    return find_groups(nodes.select("node", "digest", "copies", "first_id"), links)
+    return find_groups(nodes, links)
 
 
 def _homes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -113,7 +118,8 @@ def _with_texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", text_digest().alias("digest"), text_bytes().alias("text"))
     firsts = measured_join(texts, wanted.select("digest", "first_id", "node"), ["digest"]).where("doc_id <=> first_id")
     fetched = firsts.groupBy("node").agg(F.first("text").alias("text")).withColumn("n_bytes", F.length("text"))
-    return materialize(fetched.join(wanted.select("node", "home", "buckets", "n_shingles", "sketch"), "node"), "suspects")
+    described = wanted.select("node", "home", "buckets", "n_shingles", "sketch")
+    return materialize(fetched.join(described, "node"), "suspects")
 
 
 def _checked_against_homes(suspects: DataFrame, similarity: Similarity) -> DataFrame:
@@ -129,8 +135,10 @@ def _checked_against_homes(suspects: DataFrame, similarity: Similarity) -> DataF
         return [similarity.reached(np.array(common), own.sizes, others.sizes[homes])]
 
     guests = suspects.where("node <> home").select("node", "home", "text")
-    hosts = measured_join(suspects.selectExpr("node AS home", "text AS home_text"), guests.select("home").distinct(), ["home"])
-    verdicts = annotate(salted_join(guests, hosts, ["home"]), linked, "linked boolean", "home_text").select("node", "linked")
+    visited = guests.select("home").distinct()
+    hosts = measured_join(suspects.selectExpr("node AS home", "text AS home_text"), visited, ["home"])
+    met = salted_join(guests, hosts, ["home"])
+    verdicts = annotate(met, linked, "linked boolean", "home_text").select("node", "linked")
     return suspects.drop("text").join(verdicts, "node", "left").withColumn("label", F.expr("IF(linked, home, node)"))
 
 
@@ -162,7 +170,8 @@ def _candidates(similarity: Similarity, tile: Columns) -> tuple[np.ndarray, np.n
     """Like ``sides``, for the pairs that are plausible and not yet known to be connected."""
     left, right, meet = sides(tile)
     meet &= tile["label"][left, None] != tile["label"][right]
-    return left, right, meet & similarity.plausible(matrix_of(tile["sketch"], np.uint8), tile["n_shingles"], left, right)
+    meet &= similarity.plausible(matrix_of(tile["sketch"], np.uint8), tile["n_shingles"], left, right)
+    return left, right, meet
 
 
 def _partners(similarity: Similarity, tile: Columns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -74,4 +74,5 @@ def _passages(batches: Iterator[Columns]) -> Iterator[tuple]:
         starts = bounds[owners] + LINES_PER_PASSAGE * ranges(0, parts)
         ends = np.minimum(starts + LINES_PER_PASSAGE, bounds[owners + 1])
         contents = [features[start:end].tobytes() for start, end in zip(starts, ends)]
-        yield [xxhash.xxh3_64_intdigest(content) >> 1 for content in contents], portion["quality"][owners], ends - starts, contents
+        draws = [xxhash.xxh3_64_intdigest(content) >> 1 for content in contents]
+        yield draws, portion["quality"][owners], ends - starts, contents

@@ -2,7 +2,8 @@
 
 _LOWER = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
-_DOCS = "docs AS MATERIALIZED (SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS text FROM documents)"
+_DOCS = """
+docs AS MATERIALIZED (SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS text FROM documents)"""
 
 # Needs ``links`` between row numbers, in both directions and from every row to itself.
 _REACHED = """
@@ -16,7 +17,8 @@ def _with_words_ahead(rows: str, width: int) -> str:
     """Selects each word's ``pos`` in its row, and as ``ahead`` up to ``width`` words from there on."""
     return f"""
     SELECT row_no, pos,
-           list(word) OVER (PARTITION BY row_no ORDER BY pos ROWS BETWEEN CURRENT ROW AND {width - 1} FOLLOWING) AS ahead
+           list(word) OVER (PARTITION BY row_no ORDER BY pos
+                            ROWS BETWEEN CURRENT ROW AND {width - 1} FOLLOWING) AS ahead
     FROM (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS pos FROM {rows})"""
 
 
@@ -28,7 +30,8 @@ windows AS MATERIALIZED (
     FROM (SELECT *, unnest(range(1, len(words) - width + 2)) AS pos FROM items WHERE len(words) > 0)),
 places AS (
     SELECT row_no, pos, array_to_string(ahead[:width], ' ') AS quote
-    FROM (SELECT *, unnest((SELECT list(DISTINCT width) FROM windows)) AS width FROM ({_with_words_ahead("worded", 13)}))
+    FROM (SELECT *, unnest((SELECT list(DISTINCT width) FROM windows)) AS width
+          FROM ({_with_words_ahead("worded", 13)}))
     WHERE len(ahead) >= width),
 hits AS (
     SELECT row_no, count(DISTINCT word) AS hit, list_sort(list_distinct(list(item_id))) AS ids
@@ -68,7 +71,8 @@ FROM located LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND sta
 QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY length(rule) DESC) = 1"""
 
 SIMILAR_EMBEDDINGS = f"""WITH RECURSIVE
-vectors AS MATERIALIZED (SELECT row_number() OVER () AS row_no, vec_id, label, embedding::DOUBLE[] AS v FROM embeddings),
+vectors AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, vec_id, label, embedding::DOUBLE[] AS v FROM embeddings),
 usable AS MATERIALIZED (
     SELECT * FROM vectors
     WHERE len(list_filter(v, lambda x: isfinite(x))) = len(v) AND len(list_filter(v, lambda x: x <> 0)) > 0),

@@ -69,7 +69,7 @@ def _match_lengths(data: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
     going, stride = np.flatnonzero(lengths == 8), 1
     while len(going):
         steps = lengths[going, None] + 8 * np.arange(stride)
-        unequal = words.take(left[going, None] + steps, mode="clip") ^ words.take(right[going, None] + steps, mode="clip")
+        unequal = np.bitwise_xor(*[words.take(side[going, None] + steps, mode="clip") for side in (left, right)])
         equal = _equal_bytes(unequal)
         advance = np.where(equal < 8, equal + 8 * np.arange(stride), 8 * stride).min(axis=1)
         lengths[going] += advance

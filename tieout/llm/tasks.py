@@ -130,4 +130,5 @@ def _columns(batch: pa.RecordBatch) -> Columns:
 
 
 def _batch(columns: Sequence, layout: pa.Schema) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(values, field.type) for values, field in zip(columns, layout, strict=True)], layout)
+    arrays = [pa.array(values, field.type) for values, field in zip(columns, layout, strict=True)]
+    return pa.record_batch(arrays, layout)

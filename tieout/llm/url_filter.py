@@ -52,7 +52,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         ascii_lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict"
     )
     confirmed = measured_join(_expressions(located, usable), _ranked(usable), ["prefix"]).where("digest = rule_digest")
-    decided = confirmed.groupBy("address").agg(F.max("rank").alias("best")).select("address", "best.rule", "best.verdict")
+    best = confirmed.groupBy("address").agg(F.max("rank").alias("rank"))
+    decided = best.select("address", "rank.rule", "rank.verdict")
     return attach(located, decided, address=_address()).withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 
@@ -62,7 +63,7 @@ def _expressions(located: DataFrame, rules: DataFrame) -> DataFrame:
     The number of shapes depends on how long rules are, not on how many there are.
     """
     shapes = rules.select(_labels().alias("labels"), F.length("path").alias("characters")).distinct().collect()
-    listed = F.array(*[record(**shape.asDict()) for shape in shapes]).cast("array<struct<labels: int, characters: int>>")
+    listed = F.array(*[record(**row.asDict()) for row in shapes]).cast("array<struct<labels: int, characters: int>>")
     cut = located.select("host", "path", _address().alias("address"), F.split("host", r"\.").alias("parts"))
     fitting = cut.select("*", F.inline(listed)).where("labels <= size(parts) AND characters <= length(path)")
     digest = _digest(F.expr("array_join(slice(parts, -labels, labels), '.')"), F.expr("left(path, characters)"))
