@@ -73,7 +73,8 @@ def data_files(folder):
 
 def written_rows(folder, before):
     """The rows of the data files under a folder that are not among those ``before``."""
-    return [row for name in data_files(folder) - before for row in pq.ParquetFile(Path(folder, name)).read().to_pylist()]
+    tables = [pq.ParquetFile(Path(folder, name)).read() for name in data_files(folder) - before]
+    return [row for table in tables for row in table.to_pylist()]
 
 
 def executed_plan(rows):

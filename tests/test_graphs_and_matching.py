@@ -80,7 +80,8 @@ def test_unrelated_chains_are_walked_side_by_side(spark, monkeypatch):
 
     monkeypatch.setattr(assignment, "_walk_groups", counting)
     steps = spark.range(1_000 * 18).selectExpr("id DIV 18 AS chain", "id % 18 AS cost")
-    chains = steps.selectExpr("concat(chain, '/', (cost + 1) DIV 2) AS id_a", "concat(chain, '/', cost DIV 2) AS id_b", "cost")
+    ends = ["concat(chain, '/', (cost + 1) DIV 2) AS id_a", "concat(chain, '/', cost DIV 2) AS id_b"]
+    chains = steps.selectExpr(*ends, "cost")
     assert_same_rows(greedy_matching(chains, ["cost", "id_a", "id_b"]), chains.where("cost % 2 = 0"))
     assert groups == [1_000]
 
@@ -89,7 +90,8 @@ def test_a_crowd_is_undisputed_only_if_all_its_members_choose_each_other_alone(s
     whole = [(a, b, 0) for a in "pq" for b in "pqr"] + [("p", "s", 1)]
     path = [("t", "t", 0), ("u", "t", 0), ("u", "u", 0)]
     lured = [("v", "v", 1), ("w", "v", 1), ("w", "w", 0)]
-    crowds = undisputed_crowds(literal_table(spark, whole + path + lured, "id_a string, id_b string, cost int"), ["cost"])
+    candidates = literal_table(spark, whole + path + lured, "id_a string, id_b string, cost int")
+    crowds = undisputed_crowds(candidates, ["cost"])
     members = crowds.groupBy("crowd").agg(F.expr("array_join(sort_array(collect_list(concat(side, id))), ' ')"))
     assert_same_rows(members.drop("crowd"), [("ap aq bp bq br",), ("aw bw",)])
 
@@ -129,7 +131,7 @@ def orphans_of(spark, rows_a, rows_b):
         (range(0, 60, 10), range(0, 60, 10), ["5.00", "5.01"]),
     ],
 )
-def test_like_purchases_on_one_card_are_matched_without_forming_all_pairs(spark, monkeypatch, times_a, times_b, amounts):
+def test_like_purchases_are_matched_without_forming_all_pairs(spark, monkeypatch, times_a, times_b, amounts):
     draw, size = random.Random(3), 150
     ids_a, ids_b = list(map(str, range(1, size + 1))), list(map(str, range(size + 1, 2 * size + 2)))
     seconds = {one: draw.choice(times) for ids, times in ((ids_a, times_a), (ids_b, times_b)) for one in ids}

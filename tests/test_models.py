@@ -37,7 +37,8 @@ def test_break_risk_beats_the_merchants_past_share_on_the_next_run(spark, data_d
     rows = models.break_risk_model(spark, data_dirs["typical"]).collect()
     assert sorted(row.raw_id for row in rows) == sorted(by_merchant)
     assert np.mean([row.score for row in rows]) == pytest.approx(records[0][2], abs=0.03)
-    paired = f"WITH {OUTCOMES} SELECT id_a, bool_or(outcome <> 'MATCHED') FROM outcomes WHERE reason IS NULL GROUP BY ALL"
+    paired = f"""WITH {OUTCOMES}
+        SELECT id_a, bool_or(outcome <> 'MATCHED') FROM outcomes WHERE reason IS NULL GROUP BY ALL"""
     judged = {row.raw_id: row.broke for row in rows if row.broke is not None}
     assert judged == dict(run_sql(data_dirs["typical"], paired)[1])
     ids, scores, broke = zip(*[row for row in rows if row.broke is not None])

@@ -92,13 +92,14 @@ def test_a_load_of_unreadable_results_leaves_the_table_as_it_was(warehouse, tmp_
 
 
 @pytest.mark.parametrize("failing", [RECONCILED, QUARANTINE])
-def test_a_write_that_fails_halfway_leaves_its_table_and_later_ones_as_they_were(results, warehouse, monkeypatch, failing):
+def test_a_write_that_fails_halfway_changes_neither_its_table_nor_later_ones(results, warehouse, monkeypatch, failing):
     lay_out, before = Warehouse.lay_out, runs_by_table(warehouse)
 
     def dying_on_the_second_row(self, target, rows):
         if target != failing:
             return lay_out(self, target, rows)
-        return lay_out(self, target, rows.union(rows)).where("monotonically_increasing_id() = 0 OR raise_error('disk lost')")
+        survives = "monotonically_increasing_id() = 0 OR raise_error('disk lost')"
+        return lay_out(self, target, rows.union(rows)).where(survives)
 
     with monkeypatch.context() as patched, pytest.raises(Exception, match="disk lost"):
         patched.setattr(Warehouse, "lay_out", dying_on_the_second_row)

@@ -52,7 +52,8 @@ def test_restated_trades_are_grouped_by_their_status_before_and_now(report):
     before = [pair(1, "AMOUNT_BREAK", ("100", "130")), pair(2, "AMOUNT_BREAK", ("100", "95")), pair(3), pair(4)]
     feed_b = [trade(1), trade(2, amount="100.01"), trade(3, amount="$90"), trade(4, date=None), trade(5)]
     restated = report(sign_off.restated_trades, prior_reconciled=before, feed_a=map(trade, range(1, 6)), feed_b=feed_b)
-    assert_same_rows(restated, [("AMOUNT_BREAK", "MATCHED", 2, 35, Decimal("0.01")), ("MATCHED", "AMOUNT_BREAK", 1, 0, 10)])
+    expected = [("AMOUNT_BREAK", "MATCHED", 2, 35, Decimal("0.01")), ("MATCHED", "AMOUNT_BREAK", 1, 0, 10)]
+    assert_same_rows(restated, expected)
 
 
 def test_the_bridge_divides_the_whole_gap_between_the_totals(report):
@@ -69,8 +70,9 @@ def test_the_bridge_divides_the_whole_gap_between_the_totals(report):
 
 def test_a_pair_straddles_a_month_end_by_the_utc_calendar(report):
     last, first = datetime(2024, 2, 29, 23, 59, 59), datetime(2024, 3, 1)
-    pairs = [pair(1, dates=(last, first)), pair(2, "MULTI_BREAK", ("1", "2"), (last, NOON)), pair(3, dates=(first, last))]
-    cutoff = report(sign_off.month_end_cutoff, prior_reconciled=[*pairs, pair(4, dates=(first, NOON))])
+    pairs = [pair(1, dates=(last, first)), pair(2, "MULTI_BREAK", ("1", "2"), (last, NOON))]
+    pairs += [pair(3, dates=(first, last)), pair(4, dates=(first, NOON))]
+    cutoff = report(sign_off.month_end_cutoff, prior_reconciled=pairs)
     february, march = date(2024, 2, 1), date(2024, 3, 1)
     assert_same_rows(cutoff, [(february, march, 2, 1, 101, 102), (march, february, 1, 1, 100, 100)])
 
@@ -116,7 +118,8 @@ def test_a_streak_is_three_or_more_breaks_of_one_card_in_a_row(report):
 
 def test_an_outage_is_five_or_more_lost_neighbours_in_the_book(report):
     book = [trade(10 * day, date=f"2024-07-{day:02} 00:00:00") for day in range(1, 12)]
-    outages = report(feeds.delivery_outages, source_txns=book, feed_a=[trade(50), trade("0100")], feed_b=[trade(60, date="?")])
+    delivered = {"feed_a": [trade(50), trade("0100")], "feed_b": [trade(60, date="?")]}
+    outages = report(feeds.delivery_outages, source_txns=book, **delivered)
     expected = [
         ("b", 10, 50, 5, datetime(2024, 7, 1), datetime(2024, 7, 5)),
         ("b", 70, 110, 5, datetime(2024, 7, 7), datetime(2024, 7, 11)),
@@ -127,7 +130,8 @@ def test_an_outage_is_five_or_more_lost_neighbours_in_the_book(report):
 def test_wider_tolerances_turn_breaks_into_matches_and_waive_their_money(report):
     changes = [{}, {"amount": "101"}, {"date": "2015-06-15 12:05:00"}, {"date": "2015-06-15 12:00:01", "amount": "90"}]
     feed_b = [trade(number, **change) for number, change in enumerate([*changes, {"card_id": "21"}], start=1)]
-    sweep = {row[:2]: row[2:] for row in report(findings.tolerance_sweep, feed_a=map(trade, range(1, 6)), feed_b=feed_b).collect()}
+    rows = report(findings.tolerance_sweep, feed_a=map(trade, range(1, 6)), feed_b=feed_b).collect()
+    sweep = {row[:2]: row[2:] for row in rows}
     assert len(sweep) == 20
     assert sweep[0, 0] == (1, 1, 1, 1, 1, 0)
     assert sweep[60, 1] == (2, 1, 1, 1, 0, 1)
@@ -154,7 +158,7 @@ def test_each_difference_gets_the_first_pattern_that_fits(report):
 
 
 def test_bookings_and_reversals_cancel_in_the_order_of_their_dates(report):
-    entries = {1: ("$7", 30), 2: ("$7", 10), 3: ("$-7", 20), 4: ("$-7", 25), 5: ("$-7", 40), 6: ("$8", 0), 7: ("$-8", 1)}
+    entries = {1: ("7", 30), 2: ("7", 10), 3: ("-7", 20), 4: ("-7", 25), 5: ("-7", 40), 6: ("8", 0), 7: ("-8", 1)}
     feed_a = [trade(n, amount=usd, date=f"2015-06-15 12:00:{second:02}") for n, (usd, second) in entries.items()]
     cancelled = report(matching.cancel_offsetting_orphans, feed_a=feed_a, feed_b=[trade(6), trade(8, amount="$7")])
     assert_same_rows(cancelled, [("a", "2", "3", 7, 10), ("a", "1", "4", 7, -5)])

@@ -96,7 +96,8 @@ def test_the_pairs_of_a_crowd_on_one_card_are_made_by_many_tasks(spark):
     a, b = (materialize(crowd.where(f"id > {start} AND id <= {start + size}"), "crowd") for start in (0, size))
     coalescing = {"spark.sql.adaptive.coalescePartitions.enabled": "true", "spark.sql.shuffle.partitions": "16"}
     with temporary_settings(spark, coalescing):
-        for pairs in (match_candidates(valid_orphans(a, b, SPEC), SPEC), linkage_candidates(a, b, SPEC, RUN.started_at)):
+        by_content = match_candidates(valid_orphans(a, b, SPEC), SPEC)
+        for pairs in (by_content, linkage_candidates(a, b, SPEC, RUN.started_at)):
             made = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
             assert sum(made) == size**2 > 4 * max(made)
 

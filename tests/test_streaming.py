@@ -170,7 +170,8 @@ def test_closing_reports_a_placeholder_stamp_and_later_rows_are_kept_as_late(spa
         for inbox in boxes:
             inbox.send_heartbeat()
         work_off(deadlines.start_deadline_matching(*[inbox.stream() for inbox in boxes], job, SPEC))
-    assert_same_rows(deadlines.read_matches(spark, job).select("id", "outcome"), [(1, "MISSING_IN_B"), (2, "MISSING_IN_A")])
+    reported = deadlines.read_matches(spark, job).select("id", "outcome")
+    assert_same_rows(reported, [(1, "MISSING_IN_B"), (2, "MISSING_IN_A")])
     assert_same_rows(job.read_reported(spark, LATE).select("side", "id"), [("a", 2)])
 
 

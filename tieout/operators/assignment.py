@@ -56,7 +56,8 @@ def undisputed_crowds(candidates: DataFrame, merit: Sequence[str]) -> DataFrame:
     best = materialize(candidates.select(*ENDS, F.struct(*merit).alias("merit")), "candidates")
     choices = {}
     for end, other in (ENDS, ENDS[::-1]):
-        levels = best.groupBy(end, "merit").agg(F.count("*").alias(f"ties_of_{end}"), F.min(other).alias(f"first_{other}"))
+        tied = [F.count("*").alias(f"ties_of_{end}"), F.min(other).alias(f"first_{other}")]
+        levels = best.groupBy(end, "merit").agg(*tied)
         choices[end] = levels.groupBy(end).agg(F.min(F.struct(*levels.columns[1:])).alias("best")).select(end, "best.*")
     for end in ENDS:
         best = measured_join(best, choices[end], [end, "merit"])

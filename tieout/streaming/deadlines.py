@@ -61,7 +61,8 @@ def read_matches(spark: SparkSession, job: StreamJob) -> DataFrame:
 
 def waiting_table(spark: SparkSession, job: StreamJob, spec: ReconSpec) -> SegmentedTable:
     values = ", ".join(f"{field.name} {field.sql_type}" for field in spec.columns)
-    return SegmentedTable(spark, job.path("waiting"), StructType.fromDDL(f"{values}, side string, received_at timestamp"))
+    schema = StructType.fromDDL(f"{values}, side string, received_at timestamp")
+    return SegmentedTable(spark, job.path("waiting"), schema)
 
 
 def _match(batch: TimelyBatch, spec: ReconSpec, deadline: int) -> None:

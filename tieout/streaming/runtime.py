@@ -41,7 +41,8 @@ class Inbox:
     @classmethod
     def of_feed(cls, spark: SparkSession, path: str, spec: ReconSpec = TRADES, **form: str | bool) -> Inbox:
         """An inbox of feed rows: the spec's columns as text, then ``received_at``."""
-        return cls(spark, path, ", ".join([*[f"{name} string" for name in spec.names], "received_at timestamp"]), **form)
+        texts = ", ".join(f"{name} string" for name in spec.names)
+        return cls(spark, path, f"{texts}, received_at timestamp", **form)
 
     def stream(self) -> DataFrame:
         if self.heartbeats:
