@@ -33,7 +33,8 @@ TILE_ROWS = 200
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with about a thousand rows or more, and the number of ``salts`` to spread each over."""
     sampled = rows.select(*keys).sample(SAMPLE_SHARE, seed=0).groupBy(*keys).count()
-    short = [f"octet_length({key}) <= {MAX_HOT_KEY_BYTES}" for key, kind in sampled.dtypes if kind == "string"]
+    texts = [key for key, kind in sampled.dtypes if kind in ("string", "binary")]
+    short = [f"coalesce(octet_length({key}), 0) <= {MAX_HOT_KEY_BYTES}" for key in texts]
     return (
         sampled.where(" AND ".join([f"count >= {SAMPLED_ROWS_PER_SALT}", *short]))
         .orderBy(F.desc("count"), *keys)
