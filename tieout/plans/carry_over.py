@@ -44,8 +44,8 @@ class ReconciledHistory:
         """Put a run's pairs in place of all stored rows with their ids, in whatever month those lie.
 
         Only months whose rows would differ are written, so merging a run again writes nothing. A merge
-        that was cut short is finished first.
-        Returns the table afterwards with each row's ``origin``: ``KEPT``, ``REPLACED`` or ``INSERTED``.
+        that was cut short is finished first. Returns the table afterwards with each row's ``origin``:
+        ``KEPT``, ``REPLACED`` or ``INSERTED``.
         """
         table = self._table
         table.finish_swap()
