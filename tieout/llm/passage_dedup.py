@@ -52,9 +52,10 @@ def find_repeated_passages(
     if not 2 <= length <= shard_bytes // 2 <= MAX_BYTES // 2:
         raise ValueError(f"a shard must hold two windows of two or more bytes, and at most {MAX_BYTES} bytes")
     pieces = _pieces(docs, length, shard_bytes)
-    distinct = _distinct_pieces(pieces, length)
-    routes = materialize(_routes(distinct, stretches_per_merge), "routes")
-    sharded = salted_join(pieces, routes, _PIECE, "left").where("copied IS NOT TRUE OR doc_id <=> first_id")
+    anchored = _anchored(pieces, length)
+    copied = _copied(anchored)
+    routes = materialize(_routes(anchored, copied, stretches_per_merge), "routes")
+    sharded = salted_join(pieces, routes, _PIECE, "left").where("copied_until IS NULL OR doc_id <=> first_id")
     listed = [F.coalesce(f"stretches.{name}", F.array()).alias(name) for name in _STRETCH]
     findings = map_batches(
         sharded.select(*_PIECE, "text", *listed),
@@ -64,8 +65,8 @@ def find_repeated_passages(
     found = materialize(findings, "suffixes")
     by_anchor = found.where("anchor IS NOT NULL").drop("end").repartition("anchor", "salt")
     spans = [
-        distinct.where("copies > 1").selectExpr("digest", "offset AS start", "offset + n_bytes AS end"),
-        found.where("anchor IS NULL").select("digest", "start", "end"),
+        copied.selectExpr("digest", "offset AS start", "copied_until AS end"),
+        found.where("anchor IS NULL").select("digest", "start", "end").distinct(),
         map_batches(by_anchor.sortWithinPartitions("anchor", "salt"), partial(_merge_shards, length), _SPAN),
     ]
     covered = attach(docs, _maximal(union_all(spans)), digest=text_digest())
@@ -99,22 +100,28 @@ def _pieces(docs: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     )
 
 
-def _distinct_pieces(pieces: DataFrame, length: int) -> DataFrame:
-    """The ``stretches`` of each piece. Copies of a whole text are repeats already, and go on as one."""
-    anchored = annotate(pieces, partial(_stretches, length), "stretches array<struct<anchor: long, first: int, size: int>>")
-    merged = anchored.groupBy(*_PIECE, F.length("text").alias("n_bytes")).agg(
-        F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.first("stretches").alias("stretches")
+def _anchored(pieces: DataFrame, length: int) -> DataFrame:
+    """The ``stretches`` of each piece, in the place of its text."""
+    listed = "stretches array<struct<anchor: long, first: int, size: int>>"
+    anchored = annotate(pieces.selectExpr("*", "offset + length(text) AS end"), partial(_stretches, length), listed)
+    return materialize(anchored.drop("text").withColumn("row", F.monotonically_increasing_id()), "anchors")
+
+
+def _copied(anchored: DataFrame) -> DataFrame:
+    """The pieces of texts that several rows hold. They repeat as a whole, and one id goes on for them all."""
+    merged = anchored.groupBy(*_PIECE, F.col("end").alias("copied_until")).agg(
+        F.count("*").alias("rows"), F.min("row").alias("first_row"), F.min("doc_id").alias("first_id")
     )
-    return materialize(merged, "anchors")
+    return merged.where("rows > 1").drop("rows")
 
 
-def _routes(distinct: DataFrame, stretches_per_merge: int) -> DataFrame:
+def _routes(anchored: DataFrame, copied: DataFrame, stretches_per_merge: int) -> DataFrame:
     """Per piece, the stretches whose anchor occurs again. The windows of a hot anchor spread over salts."""
+    distinct = measured_join(anchored, copied, _PIECE, "left").where("row = coalesce(first_row, row)")
     stretches = distinct.select(*_PIECE, F.inline("stretches"))
     counts = stretches.groupBy("anchor").count().where("count > 1")
     repeated = counts.selectExpr("anchor", f"ceil(count / {stretches_per_merge}) AS salt_count")
     shared = measured_join(stretches, repeated, ["anchor"]).groupBy(*_PIECE)
-    copied = distinct.where("copies > 1").selectExpr(*_PIECE, "true AS copied", "first_id")
     return shared.agg(F.collect_list(F.struct(*_STRETCH)).alias("stretches")).join(copied, list(_PIECE), "full")
 
 
@@ -123,7 +130,8 @@ def _maximal(spans: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("digest").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = spans.withColumn("opens", F.when(reached >= F.col("start"), None).otherwise(F.col("start")))
-    joined = opening.withColumn("start", F.max("opens").over(in_order)).groupBy("digest", "start").agg(F.max("end").alias("end"))
+    islands = opening.withColumn("start", F.max("opens").over(in_order)).groupBy("digest", "start")
+    joined = islands.agg(F.max("end").alias("end"))
     return joined.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
