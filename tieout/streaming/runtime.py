@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,12 +46,13 @@ class Inbox:
         return cls(spark, path, f"{texts}, received_at timestamp", **form)
 
     def stream(self) -> DataFrame:
-        if self.heartbeats:
-            files.make_folder(self.spark, self._heartbeat_path)
-        sources = [self.spark.readStream.load(self.path, self.file_format, self.schema, **self._options)]
-        if self.heartbeats:
-            sources.append(self.spark.readStream.load(self._heartbeat_path, "parquet", _HEARTBEAT_SCHEMA))
-        return union_all(sources)
+        """Heartbeats are the first source, so that a batch looks for them before the rows that they vouch for."""
+        deliveries = partial(self.spark.readStream.load, self.path, self.file_format, self.schema, **self._options)
+        if not self.heartbeats:
+            return deliveries()
+        files.make_folder(self.spark, self._heartbeat_path)
+        rows, heartbeats = deliveries(), self.spark.readStream.load(self._heartbeat_path, "parquet", _HEARTBEAT_SCHEMA)
+        return union_all([heartbeats, rows]).select(*rows.columns, "heartbeat")
 
     def deliver(self, rows: DataFrame) -> None:
         with microsecond_timestamps(rows.sparkSession):
