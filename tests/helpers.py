@@ -25,8 +25,8 @@ FEED_SCHEMA = ", ".join(f"{name} string" for name in TRADES.names) + ", received
 
 def treat_as_large(monkeypatch):
     """Make no lookup small enough to broadcast, and a key of a few rows likely to count as hot."""
-    limits = {"MAX_BROADCAST_ROWS": 0, "MAX_BROADCAST_BYTES": 0, "SAMPLE_SHARE": 0.5, "SAMPLED_ROWS_PER_SALT": 2}
-    for name, value in limits.items():
+    limits = dict.fromkeys(["ONE_TASK_BYTES", "MAX_BROADCAST_ROWS", "MAX_BROADCAST_BYTES"], 0)
+    for name, value in {**limits, "SAMPLE_SHARE": 0.5, "SAMPLED_ROWS_PER_SALT": 2}.items():
         monkeypatch.setattr(skew, name, value)
 
 

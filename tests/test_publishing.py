@@ -111,6 +111,22 @@ def test_a_write_that_fails_halfway_changes_neither_its_table_nor_later_ones(res
     assert runs_by_table(warehouse) == NEW_RUN_ONLY
 
 
+def test_a_switch_that_stops_before_the_view_is_finished_by_the_next_load(results, warehouse, monkeypatch):
+    show, before = Warehouse._show, runs_by_table(warehouse)
+
+    def only_the_old_copy(self, target, copy):
+        if copy == 0:
+            raise ConnectionError("power cut")
+        show(self, target, copy)
+
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(Warehouse, "_show", only_the_old_copy)
+        warehouse.publish(QUARANTINE, results.read(QUARANTINE))
+    assert runs_by_table(warehouse) == before
+    assert warehouse.stage(QUARANTINE, results.read(QUARANTINE).where("false")) == (1, 0)
+    assert warehouse.table(QUARANTINE).count() == 1
+
+
 def test_setup_keeps_and_adopts_existing_data(spark, warehouse):
     before = runs_by_table(warehouse)
     adopted = Warehouse(spark, f"{warehouse.namespace}_again", warehouse.location)

@@ -43,7 +43,7 @@ def meet_feeds(
 
     The last pass through it under a condition that they cannot meet, so each feed is sorted only once.
     """
-    a, b = (check_keys(feed, spec, keep, within, seed) for seed, feed in enumerate((feed_a, feed_b)))
+    a, b = check_keys(feed_a, spec, keep, within), check_keys(feed_b, spec, keep, within, apart=True)
     return pair_feeds(a, b, within=within, only_if="key_issue_a IS NULL AND key_issue_b IS NULL")
 
 

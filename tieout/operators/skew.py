@@ -7,14 +7,17 @@ every row is processed, and results are the same whichever keys it finds.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from tieout.sources import files
 from tieout.sources.scratch import materialize_summing
 from tieout.spec import FieldSpec
 
+ONE_TASK_BYTES = 10 << 20
 SAMPLE_SHARE = 0.01
 SAMPLED_ROWS_PER_SALT = 10
 MAX_SALTS = 4_096
@@ -30,6 +33,13 @@ MAX_BROADCAST_BYTES = 24 << 20
 TILE_ROWS = 200
 
 
+def fits_one_task(feed: DataFrame) -> bool:
+    """Whether a feed comes from files so small that none of its keys can be a burden."""
+    paths = feed.inputFiles()
+    sizes = accumulate(files.size_of(feed.sparkSession, path) for path in paths)
+    return bool(paths) and all(size <= ONE_TASK_BYTES for size in sizes)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with about a thousand rows or more, and the number of ``salts`` to spread each over."""
     sampled = rows.select(*keys).sample(SAMPLE_SHARE, seed=0).groupBy(*keys).count()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tieout.functions.values import all_in_domain, first_issue, if_valid, issue_of, parse
 from tieout.labels import DUPLICATE_ID
 from tieout.operators.frames import with_computed
-from tieout.operators.skew import hot_keys, scatter
+from tieout.operators.skew import fits_one_task, hot_keys, scatter
 from tieout.spec import FieldSpec, ReconSpec, require_columns
 
 # The column that holds a row's typed id if that is valid, and null otherwise.
@@ -64,21 +64,24 @@ def with_trade(rows: DataFrame, spec: ReconSpec) -> DataFrame:
 
 
 def check_keys(
-    feed: DataFrame, spec: ReconSpec, keep: Sequence[str] = (), within: Sequence[str] = (), seed: int = 0
+    feed: DataFrame, spec: ReconSpec, keep: Sequence[str] = (), within: Sequence[str] = (), apart: bool = False
 ) -> DataFrame:
     """Every row with its raw values, its typed key and ``key_issue``, which is null if it can pair.
 
     ``key_issue`` is the key's own issue, else ``DUPLICATE_ID`` for every copy of a key that repeats
     among rows equal in the ``within`` columns. Rows come back partitioned and sorted by ``slot``,
     the typed key of a pairable row, and by ``within``, so joining on those needs no second shuffle.
-    Invalid and hot keys are scattered over all slots, differently for each ``seed``.
+
+    Rows with an invalid or hot key are scattered over all slots. Set ``apart`` for one side of such a join,
+    so that the sides' copies of a key never crowd one slot: it scatters differently, and in small feeds too.
     """
-    return _flag_duplicates(_prejudged(feed, spec, keep, within), spec, within, seed)
+    prejudged = _prejudged(feed, spec, keep, within, find_hot=apart or not fits_one_task(feed))
+    return _flag_duplicates(prejudged, spec, within, seed=int(apart))
 
 
 def pairable_rows(feed: DataFrame, spec: ReconSpec, keep: Sequence[str] = ()) -> DataFrame:
     """The rows of ``check_keys`` that can pair. Those that evidently cannot are never shuffled."""
-    hopeful = _prejudged(feed, spec, keep, ()).where("key_issue IS NULL")
+    hopeful = _prejudged(feed, spec, keep, (), find_hot=not fits_one_task(feed)).where("key_issue IS NULL")
     return split_by_key(_flag_duplicates(hopeful, spec, ()))[0]
 
 
@@ -106,12 +109,16 @@ def copy_identity(spec: ReconSpec) -> str:
     return f"raw_{spec.key.name}" if spec.duplicates_on == "text" else spec.key.name
 
 
-def _prejudged(feed: DataFrame, spec: ReconSpec, keep: Sequence[str], within: Sequence[str]) -> DataFrame:
+def _prejudged(
+    feed: DataFrame, spec: ReconSpec, keep: Sequence[str], within: Sequence[str], find_hot: bool
+) -> DataFrame:
     """Set ``key_issue`` where that takes no shuffle: for invalid keys and for hot ones.
 
     A hot key was seen several times in a sample, so it is certainly a duplicate.
     """
     rows = parse_values(raw_values(feed, spec.columns, [*within, *keep]), [spec.key])
+    if not find_hot:
+        return rows.withColumn("key_issue", issue_of(spec.key))
     identity = [*within, copy_identity(spec)]
     rows = rows.join(F.broadcast(hot_keys(rows, identity)), identity, "left")
     hot = F.expr(f"IF(salts IS NOT NULL, '{DUPLICATE_ID}', NULL)")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tieout.fault_plan import TRADE_FAULTS, FaultPlan
 from tieout.operators.faults import assign_faults, fault_counts, inject_faults
 from tieout.operators.frames import one_row_each, record
-from tieout.sources.feeds import FeedPaths, read_feed, write_feed
+from tieout.sources.feeds import FeedPaths, read_feed, store_feed, write_feed
 from tieout.sources.manifest import read_manifest, write_manifest
 from tieout.spec import TRADES, ReconSpec
 
@@ -25,8 +25,8 @@ def build_feeds(
     source = read_feed(spark, source_path, spec.names, feeds.multi_line)
     drawn = Observation()
     tallies = [F.expr(f"count_if(fault = '{fault}') AS {fault}") for fault in plan.weights]
-    write_feed(assign_faults(source, plan, spec).observe(drawn, *tallies).select(spec.names), feeds.feed_a)
-    labelled = inject_faults(read_feed(spark, feeds.feed_a), plan, spec)
+    feed_a = store_feed(assign_faults(source, plan, spec).observe(drawn, *tallies).select(spec.names), feeds.feed_a)
+    labelled = inject_faults(feed_a, plan, spec)
     write_feed(labelled.select(spec.names), feeds.feed_b)
     if feeds.manifest:
         write_manifest(spark, feeds.manifest, plan, drawn.get)

@@ -41,7 +41,8 @@ def load_results(paths: Mapping[str, str], warehouse: Warehouse) -> dict[str, in
     writes = attempt_all(warehouse.spark, *[partial(warehouse.stage, target, rows) for target, rows in stored.items()])
     loaded = {}
     for target, write in zip(paths, writes):
-        loaded[target] = warehouse.switch(target, write.result())
+        copy, loaded[target] = write.result()
+        warehouse.switch(target, copy)
         log.info("%s: %d rows loaded", warehouse.qualified(target), loaded[target])
     return loaded
 

@@ -55,10 +55,11 @@ class ScheduledRun:
             raise SpecError(f"{self.folder} holds run {first}; give this run a folder of its own")
         self._once("reconcile", partial(self._reconcile, feeds, corrections))
         stages = [partial(self._once, f"stage_{target}", partial(self._stage, target)) for target in TARGETS]
-        return {
-            target: self._once(f"switch_{target}", partial(warehouse.switch, target, copy))
-            for target, copy in zip(TARGETS, concurrently(warehouse.spark, *stages))
-        }
+        held = {}
+        for target, (copy, size) in zip(TARGETS, concurrently(warehouse.spark, *stages)):
+            self._once(f"switch_{target}", partial(warehouse.switch, target, copy))
+            held[target] = size
+        return held
 
     def _reconcile(self, feeds: DataFrame, corrections: DataFrame) -> None:
         spec = self.warehouse.spec.at(self.run.started_at)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.sources import files
@@ -49,8 +49,7 @@ def read_feed(spark: SparkSession, path: str, columns: Sequence[str] = (), multi
     A file whose header differs from the rest of the folder fails the read instead of shifting values
     into the wrong column; ``operators.deliveries`` lands such files.
     """
-    multi_line = multi_line or files.exists(spark, f"{files.folder_of(spark, path)}/{MULTI_LINE_MARKER}")
-    rows = spark.read.options(**CSV_DIALECT, enforceSchema=False, multiLine=multi_line).csv(path)
+    rows = _reader(spark, path, multi_line).csv(path)
     require_columns(rows.columns, columns)
     return rows.select(*columns) if columns else rows
 
@@ -62,3 +61,14 @@ def write_feed(feed: DataFrame, path: str) -> None:
     watched.write.options(**CSV_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode="overwrite")
     if written.get["spans_lines"]:
         files.write_bytes(feed.sparkSession, f"{path}/{MULTI_LINE_MARKER}", b"")
+
+
+def store_feed(feed: DataFrame, path: str) -> DataFrame:
+    """``write_feed`` for columns of text, and return what the folder then holds."""
+    write_feed(feed, path)
+    return _reader(feed.sparkSession, path).schema(feed.schema).csv(path)
+
+
+def _reader(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrameReader:
+    multi_line = multi_line or files.exists(spark, f"{files.folder_of(spark, path)}/{MULTI_LINE_MARKER}")
+    return spark.read.options(**CSV_DIALECT, enforceSchema=False, multiLine=multi_line)

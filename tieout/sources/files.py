@@ -6,6 +6,7 @@ import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -34,6 +35,12 @@ def folder_of(spark: SparkSession, path: str) -> str:
     return path if file_system.isDirectory(located) else file_system.makeQualified(located).getParent().toString()
 
 
+def size_of(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file that ``DataFrame.inputFiles`` names."""
+    file_system, located = locate(spark, unquote(uri))
+    return file_system.getFileStatus(located).getLen()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, located = locate(spark, path)
     file_system.mkdirs(located)

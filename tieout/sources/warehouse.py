@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tieout.functions.utc import utc_month
 from tieout.labels import LABEL_COLUMN, RECONCILED, TARGETS
+from tieout.session import concurrently
 from tieout.sources import files
 from tieout.sources.parquet import microsecond_timestamps
 from tieout.sources.results import result_columns, result_schema
@@ -53,9 +56,8 @@ class Warehouse:
         """Create the namespace and whichever table is absent, adopting data already at its location."""
         location = f"LOCATION {_quoted(files.qualified(self.spark, self.location))}" if self.location else ""
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} {location}")
-        for target in TARGETS:
-            if not self.spark.catalog.tableExists(self.qualified(target)):
-                self._create_table(target)
+        absent = [target for target in TARGETS if not self.spark.catalog.tableExists(self.qualified(target))]
+        concurrently(self.spark, *[partial(self._create_table, target) for target in absent])
 
     def require_tables(self, *targets: str) -> None:
         for name in map(self.qualified, targets):
@@ -64,25 +66,29 @@ class Warehouse:
 
     def publish(self, target: str, rows: DataFrame) -> int:
         """Replace all content of an existing table, and return the number of rows that it now holds."""
-        return self.switch(target, self.stage(target, rows))
+        copy, size = self.stage(target, rows)
+        self.switch(target, copy)
+        return size
 
-    def stage(self, target: str, rows: DataFrame) -> int:
-        """Write ``rows`` into the copy that readers do not see, and return its number."""
+    def stage(self, target: str, rows: DataFrame) -> tuple[int, int]:
+        """Write ``rows`` into the copy that readers do not see, and return its number and theirs."""
         self.require_tables(target)
-        live = self._live_copy(target).get(0)
-        self._show(target, live)
+        live, written = self._live_copy(target).get(), Observation()
+        if live is not None:
+            self._show(target, live)
+        standby = 0 if live else 1
+        counted = self.lay_out(target, rows).observe(written, F.count("*").alias("rows"))
         with microsecond_timestamps(rows.sparkSession):
-            self.lay_out(target, rows).write.insertInto(self._copy(target, 1 - live), overwrite=True)
-        return 1 - live
+            counted.write.insertInto(self._copy(target, standby), overwrite=True)
+        return standby, written.get["rows"]
 
-    def switch(self, target: str, copy: int) -> int:
-        """Make a staged copy the live one, and return its number of rows.
+    def switch(self, target: str, copy: int) -> None:
+        """Make a staged copy the live one.
 
         The stored record goes first. If the view is then left behind, the next load brings it into line.
         """
         self._live_copy(target).set(copy)
         self._show(target, copy)
-        return self.table(target).count()
 
     def lay_out(self, target: str, rows: DataFrame) -> DataFrame:
         """Arrange rows for writing. Rebalancing splits a large month or label over many tasks."""
