@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 from tieout.llm.arrays import matrix_of
 from tieout.llm.groups import find_groups, least_reachable, merge_copies
 from tieout.llm.subspaces import Block, blocks_of, rotate, unit_vectors
-from tieout.llm.tasks import Columns, map_batches, map_groups, take
+from tieout.llm.tasks import Columns, map_batches, map_groups, prepare_session, take
 from tieout.llm.tiles import TILE, into_tiles, sides
 from tieout.operators.skew import measured_join
-from tieout.shipping import ship_package
 from tieout.sources.scratch import materialize
 
 _CELL = ("space", "block", "cell")
@@ -75,7 +74,7 @@ def find_similar_vectors(
 
 def _nodes(rows: DataFrame, cell_rows: int) -> DataFrame:
     """The distinct vectors with their ``coordinates``. Those of one label and length share a ``space``."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     sized = rows.withColumn("dimensions", F.size("embedding"))
     spaces = sized.groupBy("label", "dimensions").agg(
         F.expr(f"int(greatest(0, ceil(log2(count(*) / {cell_rows})))) AS halvings")

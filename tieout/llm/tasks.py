@@ -13,7 +13,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,17 +26,28 @@ Columns = dict[str, np.ndarray]
 
 # Work arrays take some tens of bytes per byte of text. At this size they stay in the processor's cache.
 PORTION_BYTES = 1 << 19
-_SLICE_BYTES = 1 << 22
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 22
 _BYTES_PER_ROW = 64
 _ROWS_PER_BATCH = 10_000
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Get this package to the workers and, unless the caller has chosen a size, have them fed small batches.
+
+    A batch of texts is held several times over outside the heap, by the JVM and by Python, so Spark's
+    default of 64 MB costs each core some hundreds. Plans run later, hence the setting has to stay.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def annotate(docs: DataFrame, compute: Callable[..., Sequence], schema: str, *more: Column | str) -> DataFrame:
     """Add the columns that ``compute(texts, *more)`` gives for each row. A null text arrives as an empty one.
 
     Only the text and the ``more`` columns, which stay Arrow arrays, travel to Python.
     """
-    ship_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     declared = StructType.fromDDL(schema)
     layout = to_arrow_schema(declared)
 
@@ -55,11 +66,11 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[Columns]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
     """The rows that ``compute`` yields for the batches of each partition."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for values in compute(_columns(part) for batch in batches for part in _slices(batch)):
+        for values in compute(_columns(batch) for batch in batches if batch.num_rows):
             yield _batch(values, layout)
         _release_memory()
 
@@ -114,12 +125,6 @@ def _group_pieces(batches: Iterable[Columns], keys: Sequence[str]) -> Iterator[t
             yield tuple(batch[key][start] for key in keys), take(batch, slice(start, end))
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that only a small part of it is held as Python objects at a time."""
-    rows = 1 + batch.num_rows * _SLICE_BYTES // (1 + batch.nbytes)
-    return (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
-
-
 def _release_memory() -> None:
     """Spark keeps idle workers alive, and Arrow would have each hold on to its largest batch."""
     pa.default_memory_pool().release_unused()
