@@ -6,6 +6,20 @@ from fractions import Fraction
 from itertools import combinations, cycle
 
 
+def quoted(text, items, window):
+    """For a text of plain words, how many lie in a window of the ``(item_id, text)`` items, and in which."""
+    words, hit, ids = text.split(), set(), set()
+    for item_id, item in items:
+        own = item.split()
+        width = min(window, len(own))
+        windows = [own[start : start + width] for start in range(len(own) - width + 1)]
+        for start in range(len(words)):
+            if words[start : start + width] in windows:
+                hit.update(range(start, start + width))
+                ids.add(str(item_id))
+    return len(hit), sorted(ids)
+
+
 def removed_spans(texts, length=200):
     """Per text, the maximal ``(start, end)`` runs of bytes that lie in a repeated window."""
     encoded = [(text or "").encode() for text in texts]

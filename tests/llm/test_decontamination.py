@@ -1,7 +1,12 @@
 """Benchmark quotes in hand-made texts."""
 
-from tests.helpers import assert_same_rows
-from tests.llm.corpora import documents, with_clashing_columns
+import random
+
+import pytest
+
+from tests.helpers import assert_same_rows, executed_plan
+from tests.llm import brute_force
+from tests.llm.corpora import documents, prose, with_clashing_columns
 from tieout.llm.decontamination import drop_contaminated, find_contamination
 from tieout.operators.frames import literal_table
 
@@ -30,6 +35,30 @@ def test_only_whole_windows_of_whole_words_hit(spark):
     assert_same_rows(found.select("doc_id", "n_hit"), enumerate([0, 13, 0, 26]))
 
 
+@pytest.mark.parametrize("window", [1, 5, 7, 13])
+def test_texts_of_two_words_where_every_seed_recurs_agree_with_brute_force(spark, window):
+    draw = random.Random(window)
+
+    def text(length):
+        return " ".join(draw.choices(["ja", "nö"], k=length))
+
+    items = [(number, text(length)) for number, length in enumerate([9, 12, 13, 14, 21, 22, 23, 31, 40])]
+    longest = items[-1][1].split()
+    texts = [text(length) for length in range(80)] + [" ".join(longest[start:][:window]) for start in range(40)]
+    found = find_contamination(documents(spark, texts), benchmark(spark, *items), window=window)
+    expected = [(number, *brute_force.quoted(text, items, window)) for number, text in enumerate(texts)]
+    assert_same_rows(found.select("doc_id", "n_hit", "item_ids"), expected)
+
+
+def test_megabytes_of_questions_with_one_opening_take_a_single_pass(spark):
+    draw = random.Random(0)
+    items = [(number, f"which of the following is {prose(draw, 150)}") for number in range(2_000)]
+    docs = documents(spark, [items[1_234][1], "which of the following is " * 9])
+    found = find_contamination(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert "Exchange" not in executed_plan(found)
+    assert_same_rows(found.select("doc_id", "n_hit", "item_ids"), [(0, 155, ["1234"]), (1, 0, [])])
+
+
 def test_a_twentieth_of_the_words_contaminates(spark):
     docs = with_clashing_columns(documents(spark, ["leak" + " word" * 19, "leak" + " word" * 20, None]))
     kept = drop_contaminated(docs, with_clashing_columns(benchmark(spark, (1, "Leak!"))))
@@ -45,7 +74,7 @@ def test_a_benchmark_dealt_over_several_automata_gives_the_same(spark, corpus_di
     docs, items = (spark.read.parquet(f"{corpus_dir('odd')}/{name}.parquet") for name in ("documents", "benchmark"))
     whole, dealt = (
         find_contamination(with_clashing_columns(docs), items, **bound).select("doc_id", "n_hit", "item_ids", "spans")
-        for bound in ({}, {"max_pattern_bytes": 1_500})
+        for bound in ({}, {"max_automaton_bytes": 8_000})
     )
     assert_same_rows(dealt, whole)
     assert whole.where("size(item_ids) = 2").count() > 0

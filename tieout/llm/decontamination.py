@@ -1,32 +1,39 @@
 """Finding the documents that quote a benchmark, with one Aho-Corasick automaton.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. A text is
-normalised to its words with one space around each, and so is every window of the benchmark. One scan
-of a document then finds all windows in it. The corpus is never shuffled.
+normalised to its words with one space around each, and so are the benchmark's questions and answers.
+
+Their windows overlap, so an automaton of them all would hold each word many times over. It holds *seeds*
+instead: short runs of words, spaced so that every window has one inside it. One scan of a document finds
+all seeds, and the windows around them are confirmed by digest. The corpus is never shuffled.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cache, cached_property
+from hashlib import sha256
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.arrays import merge_spans
-from tieout.llm.rows import ascii_lower, attach, text_digest
+from tieout.llm.arrays import merge_spans, owners_of, ranges
+from tieout.llm.rows import ascii_lower, attach, digest_of, text_digest
 from tieout.llm.tasks import annotate
 from tieout.operators.frames import union_all
 from tieout.sources.scratch import materialize, materialize_summing
 
-# An automaton takes up to 80 bytes of a worker's memory for each byte of its patterns.
-MAX_PATTERN_BYTES = 3_000_000
+MAX_AUTOMATON_BYTES = 256 << 20
+# Shorter seeds would take less room, but turn up by chance in ordinary text.
+_SEED_WORDS = 5
+# The most that a byte of a seed, and the digest of a window, take of a worker's memory.
+_BYTES_PER_STATE, _BYTES_PER_WINDOW = 80, 32
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _SPACE_OUT = bytes(byte if _WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
@@ -39,7 +46,7 @@ def find_contamination(
     fields: Sequence[str] = ("text",),
     window: int = 13,
     min_percent: int = 5,
-    max_pattern_bytes: int = MAX_PATTERN_BYTES,
+    max_automaton_bytes: int = MAX_AUTOMATON_BYTES,
 ) -> DataFrame:
     """Add to each document what it quotes of the ``benchmark``.
 
@@ -56,13 +63,14 @@ def find_contamination(
     A null or empty text has no words, on either side. Repeated items count once, and an item without
     an id causes hits but is not listed. Every row of ``docs`` is judged by its text alone.
 
-    A benchmark beyond ``max_pattern_bytes`` is dealt over several automata, each with its own pass
-    over the corpus. The result is the same.
+    ``max_automaton_bytes`` bounds what each worker holds, and by default suits about 5 MB of questions and
+    answers. More are dealt over several automata, each with its own pass. The result is the same.
     """
-    size = F.octet_length("pattern") + F.coalesce(F.octet_length("item_id"), F.lit(0))
-    patterns, total = materialize_summing(_patterns(benchmark, fields, window), "patterns", size)
-    count = max(1, math.ceil(total / max_pattern_bytes))
-    *earlier, last = [patterns.where(F.pmod(F.xxhash64("pattern", "item_id"), count) == part) for part in range(count)]
+    size = F.expr(f"""{_BYTES_PER_STATE}L * octet_length(seed) + {_BYTES_PER_WINDOW} * size(windows)
+        + coalesce(octet_length(item_id), 0)""")
+    seeds, total = materialize_summing(_seeds(benchmark, fields, window), "seeds", size)
+    count = max(1, math.ceil(total / max_automaton_bytes))
+    *earlier, last = [seeds.where(F.pmod(F.xxhash64("windows", "item_id"), count) == part) for part in range(count)]
     scanned = _scan(_with_earlier_hits(docs, earlier), last)
     return scanned.withColumn("contaminated", F.expr(f"n_hit > 0 AND 100 * n_hit >= {min_percent} * n_words"))
 
@@ -73,20 +81,33 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     return judged.where("NOT contaminated").select("document.*")
 
 
-def _patterns(benchmark: DataFrame, fields: Sequence[str], window: int) -> DataFrame:
+def _seeds(benchmark: DataFrame, fields: Sequence[str], window: int) -> DataFrame:
+    """Each ``seed`` of an item, with the digests of the ``windows`` of ``width`` words that it stands for.
+
+    The first of these ends with the seed, and each next one a word later.
+    """
+    stride = max(1, window - _SEED_WORDS + 1)
+    last, width, length = F.col("last"), F.col("width"), F.size("words")
+
+    def phrase(end: Column, count: Column) -> Column:
+        return F.concat(F.lit(" "), F.array_join(F.slice("words", end - count + 1, count), " "), F.lit(" "))
+
+    seed = phrase(last, F.least(width, F.lit(_SEED_WORDS)))
+    ends = F.sequence(last, F.least(last + stride - 1, length))
+    windows = F.transform(ends, lambda end: digest_of(phrase(end, width)))
     texts = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("text"))
-    words = F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(_WORD.pattern), 0)
     return (
-        texts.select("item_id", words.alias("words"))
-        .where("size(words) > 0")
-        .selectExpr("*", f"explode(sequence(1, greatest(size(words) - {window} + 1, 1))) AS start")
-        .selectExpr("item_id", f"concat(' ', array_join(slice(words, start, {window}), ' '), ' ') AS pattern")
+        texts.withColumn("words", F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(_WORD.pattern), 0))
+        .where(length > 0)
+        .withColumn("width", F.least(length, F.lit(window)))
+        .withColumn("last", F.explode(F.sequence(width, length, F.lit(stride))))
+        .select("item_id", "width", seed.alias("seed"), windows.alias("windows"))
         .distinct()
     )
 
 
 def _with_earlier_hits(docs: DataFrame, parts: Sequence[DataFrame]) -> DataFrame:
-    """Add the ``item_ids`` and ``spans`` that some parts of the patterns find."""
+    """Add the ``item_ids`` and ``spans`` that some parts of the seeds find."""
     nothing = {"item_ids": F.lit(None).cast("array<string>"), "spans": F.lit(None).cast(_SPANS)}
     if not parts:
         return docs.withColumns(nothing)
@@ -99,8 +120,8 @@ def _with_earlier_hits(docs: DataFrame, parts: Sequence[DataFrame]) -> DataFrame
     return attach(docs, merged, digest=text_digest())
 
 
-def _scan(docs: DataFrame, patterns: DataFrame) -> DataFrame:
-    scanner = docs.sparkSession.sparkContext.broadcast(_Scanner(patterns.toArrow()))
+def _scan(docs: DataFrame, seeds: DataFrame) -> DataFrame:
+    scanner = docs.sparkSession.sparkContext.broadcast(_Scanner(seeds.toArrow()))
 
     def scan(texts: Sequence[bytes], item_ids: pa.Array, spans: pa.Array) -> list:
         return list(zip(*map(scanner.value.scan, texts, item_ids.to_pylist(), spans.to_pylist())))
@@ -110,34 +131,53 @@ def _scan(docs: DataFrame, patterns: DataFrame) -> DataFrame:
 
 
 class _Scanner:
-    """Patterns, which each worker compiles once. Bytes are read as Latin-1, one character each."""
-
-    def __init__(self, patterns: pa.Table):
-        self._patterns = patterns
+    """Seeds, which each worker compiles once. Bytes are read as Latin-1, one character each."""
 
-    @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        items = defaultdict(set)
-        for row in self._patterns.to_pylist():
-            items[row["pattern"]].add(row["item_id"])
-        automaton = ahocorasick.Automaton()
-        for pattern, ids in items.items():
-            automaton.add_word(pattern.encode().decode("latin-1"), (pattern.count(" ") - 1, frozenset(ids - {None})))
-        automaton.make_automaton()
-        return automaton
+    def __init__(self, seeds: pa.Table):
+        self._seeds = seeds.drop_columns("windows").combine_chunks()
+        self._window_counts = pc.list_value_length(seeds["windows"]).to_numpy()
+        digests = np.array(pc.list_flatten(seeds["windows"]).to_numpy(), "S16")
+        order = np.argsort(digests)
+        self._digests, self._seed_rows = digests[order], owners_of(self._window_counts)[order]
 
     def scan(self, text: bytes, known_items: list[str] | None, known_spans: list[dict] | None) -> tuple:
         """The word count, hit count, items and spans of a text, including those already known."""
         words = text.translate(_SPACE_OUT).split()
-        normalised = b" ".join([b"", *words, b""])
-        matches = list(self._automaton.iter(normalised.decode("latin-1"))) if len(self._automaton) else []
-        if not matches and not known_spans:
-            return len(words), 0, [], []
-        spaces = np.flatnonzero(np.frombuffer(normalised, np.uint8) == ord(" "))
-        ends = np.searchsorted(spaces, [last for last, _ in matches]).tolist()
-        found = [(end - length, end) for end, (_, (length, _)) in zip(ends, matches)]
+        found, items = self._quotes(b" ".join([b"", *words, b""]))
         hit = merge_spans(found + [(span["first_word"], span["end_word"]) for span in known_spans or ()])
-        items = set(known_items or ()).union(*{ids for _, (_, ids) in matches})
+        if not hit:
+            return len(words), 0, [], []
         places = [word.span() for word in _WORD.finditer(text.decode(errors="replace"))]
         spans = [(first, end, places[first][0], places[end - 1][1]) for first, end in hit]
-        return len(words), sum(end - first for first, end in hit), sorted(items), spans
+        return len(words), sum(end - first for first, end in hit), sorted(items.union(known_items or ())), spans
+
+    def _quotes(self, normalised: bytes) -> tuple[list[tuple[int, int]], set[str]]:
+        """The runs of words that are windows of the benchmark, and the items that have these windows."""
+        matches = list(self._automaton.iter(normalised.decode("latin-1"))) if len(self._automaton) else []
+        if not matches:
+            return [], set()
+        spaces = np.flatnonzero(np.frombuffer(normalised, np.uint8) == ord(" "))
+        ends = np.searchsorted(spaces, [last for last, _ in matches]).tolist()
+        framed = {(end + start, end + stop) for end, (_, frames) in zip(ends, matches) for start, stop in frames}
+        runs = [(first, end) for first, end in framed if first >= 0 and end < len(spaces)]
+        digests = np.array([sha256(normalised[spaces[first] : spaces[end] + 1]).digest() for first, end in runs], "S16")
+        lows, highs = (np.searchsorted(self._digests, digests, side) for side in ("left", "right"))
+        starts, counts = np.unique([lows, highs - lows], axis=1)
+        items = self._seeds["item_id"].take(self._seed_rows[ranges(starts, counts)])
+        return [run for run, known in zip(runs, highs > lows) if known], set(items.to_pylist()) - {None}
+
+    @cached_property
+    def _automaton(self) -> ahocorasick.Automaton:
+        automaton = ahocorasick.Automaton()
+        seeds, widths = (self._seeds[name].to_pylist() for name in ("seed", "width"))
+        for seed, width, count in zip(seeds, widths, self._window_counts.tolist()):
+            key = seed.encode().decode("latin-1")
+            automaton.add_word(key, _with_frames(automaton.get(key, frozenset()), width, count))
+        automaton.make_automaton()
+        return automaton
+
+
+@cache
+def _with_frames(frames: frozenset[tuple[int, int]], width: int, count: int) -> frozenset[tuple[int, int]]:
+    """Add where ``count`` windows start and stop, in words from the end of their seed. Equal sets are shared."""
+    return frames | {(stop - width, stop) for stop in range(count)}

@@ -18,8 +18,13 @@ def text_bytes() -> Column:
 
 
 def text_digest() -> Column:
-    """128 bits that stand for a text. Results are joined back by these, since ids may be null or repeated."""
-    return F.unhex(F.substring(F.sha2(text_bytes(), 256), 1, 32))
+    """What stands for a text. Results are joined back by this, since ids may be null or repeated."""
+    return digest_of(text_bytes())
+
+
+def digest_of(value: Column) -> Column:
+    """The first 128 bits of SHA-256."""
+    return F.unhex(F.substring(F.sha2(value, 256), 1, 32))
 
 
 def ascii_lower(text: Column) -> Column:
