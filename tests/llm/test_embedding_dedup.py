@@ -6,9 +6,10 @@ import pytest
 from tests.helpers import assert_same_rows
 from tests.llm.brute_force import components
 from tests.llm.corpora import with_clashing_columns
+from tieout.llm import embedding_dedup
 from tieout.llm.embedding_dedup import find_similar_vectors
 from tieout.llm.groups import least_reachable
-from tieout.llm.subspaces import blocks_of, rotate, unit_vectors
+from tieout.llm.subspaces import blocks_of, near_centre, rotate, unit_vectors
 from tieout.operators.frames import literal_table
 
 
@@ -53,6 +54,30 @@ def test_links_and_groups_are_exact_with_a_crowd_a_chain_and_near_misses(spark):
     assert_same_rows(find_similar_vectors(table, cell_rows=40, part_rows=64), expected)
 
 
+def test_two_vectors_just_too_far_apart_are_never_both_near_a_centre():
+    draw = np.random.default_rng(3)
+    vectors = unit_vectors(draw.standard_normal((2_000, 16)))
+    left, right = (rotate(side) for side in (vectors, at_cosine(draw, vectors, 0.98 - 1e-12)))
+    midpoints = left // 2 + right // 2
+    assert not (near_centre(left, midpoints, 0.98) & near_centre(right, midpoints, 0.98)).any()
+
+
+def test_a_cloud_of_near_copies_is_counted_exactly_without_meeting_itself(spark, monkeypatch):
+    draw, tiled, tiles = np.random.default_rng(4), [], embedding_dedup._tiles
+    monkeypatch.setattr(embedding_dedup, "_tiles", lambda *given: tiled.append(tiles(*given)) or tiled[-1])
+    loose, size, part_rows = unit_vectors(draw.standard_normal((20, 16))), 2_000, 64
+    cloud, fringe = (at_cosine(draw, loose[[0] * count], cosine) for count, cosine in ((size, 0.997), (30, 0.983)))
+    vectors = draw.permutation(np.concatenate([loose, cloud, cloud[:50], fringe]))
+    linked = (vectors @ vectors.T >= 0.98) & ~np.eye(len(vectors), dtype=bool)
+    expected = zip(linked.sum(axis=1).tolist(), least_reachable(len(vectors), *np.nonzero(linked)).tolist())
+
+    rows = [(number, vector.tolist(), 0) for number, vector in enumerate(vectors)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = find_similar_vectors(table, cell_rows=len(rows), part_rows=part_rows).drop("kept")
+    assert_same_rows(found, [(number, *row) for number, row in enumerate(expected)])
+    assert max(members.count() for members in tiled) < 5 * size < size * size / part_rows
+
+
 def test_links_within_a_task_are_followed_to_the_first_item():
     left, right = np.random.default_rng(2).integers(0, 500, (2, 400))
     assert least_reachable(500, left, right).tolist() == components(500, zip(left, right))

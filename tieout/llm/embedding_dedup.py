@@ -3,6 +3,9 @@
 Each block of rotated coordinates is range-joined by itself, on a grid (see ``subspaces``). Only the
 vectors that find a candidate there are fetched in full and verified. A pair is settled in the first
 block that proposes it, so it counts once without ever being written out.
+
+A cloud of near copies would crowd a cell in every block. Those that lie close around its centre form a
+*core*, whose members are certain to link. They are counted, and compared only with vectors outside it.
 """
 
 from __future__ import annotations
@@ -17,13 +20,16 @@ from pyspark.sql import functions as F
 
 from tieout.llm.arrays import matrix_of
 from tieout.llm.groups import find_groups, least_reachable, merge_copies
-from tieout.llm.subspaces import Block, blocks_of, rotate, unit_vectors
+from tieout.llm.subspaces import Block, blocks_of, near_centre, rotate, unit_vectors
 from tieout.llm.tasks import Columns, map_batches, map_groups, prepare_session, take
 from tieout.llm.tiles import TILE, into_tiles, sides
 from tieout.operators.skew import measured_join
 from tieout.sources.scratch import materialize
 
 _CELL = ("space", "block", "cell")
+_MEMBER = "space long, block int, cell long, node long, label long"
+# About so many vectors of a crowded cell locate its centre. Any centre gives the same links.
+_ROWS_PER_CENTRE = 64
 _USABLE = """label IS NOT NULL AND exists(embedding, x -> x <> 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
 
@@ -48,20 +54,17 @@ def find_similar_vectors(
     rows = embeddings.select("vec_id", "label", "embedding", F.when(F.expr(_USABLE), digest).alias("digest"))
     nodes = _nodes(rows.where(_USABLE), cell_rows)
 
-    cell = "space long, block int, cell long, node long"
-    placed = map_batches(
-        nodes.select("space", "dimensions", "halvings", "node", "coordinates"),
-        search.place,
-        f"{cell}, dimensions int, halvings int, coordinates binary",
-    )
-    proposed = map_groups(_tiles(placed, part_rows), [*_CELL, *TILE], search.range_join, cell)
+    certain = _cores(nodes, search, part_rows)
+    placed = _placed(measured_join(nodes, certain.selectExpr("u AS node", "v AS core"), ["node"], "left"), search)
+    proposed = map_groups(_tiles(placed, part_rows), [*_CELL, *TILE], search.range_join, _MEMBER)
     candidates = _tiles(materialize(proposed.distinct(), "candidates"), part_rows)
     vectors = nodes.select("node", "dimensions", "halvings", "copies", "coordinates", "embedding")
     in_full = candidates.join(vectors, "node")
     verified = materialize(map_groups(in_full, [*_CELL, *TILE], search.verify, "u long, v long, links long"), "links")
 
-    degrees = verified.groupBy(F.col("u").alias("node")).agg(F.sum("links").alias("links"))
-    groups = find_groups(nodes, verified.where("u <> v").select("u", "v"))
+    links = verified.union(certain)
+    degrees = links.groupBy(F.col("u").alias("node")).agg(F.sum("links").alias("links"))
+    groups = find_groups(nodes, links.where("u <> v").select("u", "v"))
     findings = groups.join(degrees, "node", "left").selectExpr(
         "digest", "component_id", "copies - 1 + coalesce(links, 0) AS n_links"
     )
@@ -81,7 +84,7 @@ def _nodes(rows: DataFrame, cell_rows: int) -> DataFrame:
     )
     distinct = merge_copies(sized, "vec_id", ["label", "dimensions", "embedding"])
     numbered = spaces.withColumn("space", F.monotonically_increasing_id())
-    located = measured_join(distinct, numbered, ["label", "dimensions"])
+    located = measured_join(distinct, numbered, ["label", "dimensions"]).drop("label")
     return materialize(located.withColumn("coordinates", F.arrow_udf(_coordinates, "binary")("embedding")), "vectors")
 
 
@@ -97,9 +100,39 @@ def _as_bytes(matrix: np.ndarray) -> np.ndarray:
     return np.array([row.tobytes() for row in matrix], object)
 
 
+def _placed(nodes: DataFrame, search: _Search) -> DataFrame:
+    """The nodes in their cells. The ``label`` of each is its ``core`` or, where that is null, its own number."""
+    label = F.coalesce("core", "node").alias("label")
+    sent = nodes.select("space", "dimensions", "halvings", "node", label, "coordinates")
+    return map_batches(sent, search.place, f"{_MEMBER}, dimensions int, halvings int, coordinates binary")
+
+
+def _cores(nodes: DataFrame, search: _Search, part_rows: int) -> DataFrame:
+    """Each member ``u`` of a core, the core's least node ``v``, and the ``links`` to its other members' rows.
+
+    A vector tries one centre: that of the most crowded cell that it is in.
+    """
+    placed = _placed(nodes.withColumn("core", F.lit(None)), search)
+    cells = placed.groupBy(*_CELL).agg(F.count("*").alias("size"), F.min("node").alias("crowd"))
+    crowded = measured_join(placed, cells.where(F.col("size") > part_rows), _CELL)
+    homes = crowded.groupBy("node").agg(F.max(F.struct("size", "crowd")).alias("home")).select("node", "home.*")
+    members = materialize(nodes.select("node", "dimensions", "copies", "coordinates").join(homes, "node"), "crowds")
+    drawn = members.where(F.pmod(F.xxhash64("coordinates"), "size") < _ROWS_PER_CENTRE)
+    centres = map_groups(drawn, ["crowd"], _centre, "crowd long, centre binary")
+    close = map_batches(measured_join(members, centres, ["crowd"]), search.central, "crowd long, u long, copies long")
+    cores = materialize(close, "cores")
+    totals = cores.groupBy("crowd").agg(F.min("u").alias("v"), F.sum("copies").alias("rows"))
+    return measured_join(cores, totals, ["crowd"]).selectExpr("u", "v", "rows - copies AS links")
+
+
+def _centre(crowd: Columns) -> tuple[np.ndarray, np.ndarray]:
+    """The median, which the strangers in a cloud's cell cannot pull away."""
+    median = np.median(matrix_of(crowd["coordinates"], np.int16), axis=0, keepdims=True)
+    return crowd["crowd"][:1], _as_bytes(median.astype(np.int16))
+
+
 def _tiles(members: DataFrame, part_rows: int) -> DataFrame:
-    crowded = members.groupBy(*_CELL).agg(F.ceil(F.count("*") / part_rows).alias("parts")).where("parts > 1")
-    return into_tiles(measured_join(members, crowded, _CELL, "left"), "coalesce(parts, 1)").drop("parts")
+    return into_tiles(members, _CELL, part_rows, label="nullif(label, node)")
 
 
 @dataclass(frozen=True)
@@ -118,16 +151,25 @@ class _Search:
                 for number, block in enumerate(self._blocks(alike)):
                     rows, cells = block.cells(points[:, block.columns].astype(float))
                     sent, own = take(alike, rows), _as_bytes(points[:, block.columns])[rows]
-                    place = sent["space"], np.full(len(rows), number), cells, sent["node"]
+                    place = sent["space"], np.full(len(rows), number), cells, sent["node"], sent["label"]
                     yield *place, sent["dimensions"], sent["halvings"], own
 
+    def central(self, batches: Iterator[Columns]) -> Iterator[list[np.ndarray]]:
+        """The members of each crowd that form its core."""
+        for batch in batches:
+            for dimensions in set(batch["dimensions"]):
+                alike = take(batch, batch["dimensions"] == dimensions)
+                points, centres = (matrix_of(alike[name], np.int16) for name in ("coordinates", "centre"))
+                near = near_centre(points, centres, self.min_cosine)
+                yield [alike[name][near] for name in ("crowd", "node", "copies")]
+
     def range_join(self, tile: Columns) -> list[np.ndarray]:
         """The members of a tile that are close to another in this block."""
         left, right, meet = sides(tile)
         points = matrix_of(tile["coordinates"], np.int16).astype(float)
         found = meet & self._blocks(tile)[tile["block"][0]].pairs_in(tile["cell"][0], points[left], points[right])
         members = np.union1d(left[found.any(axis=1)], right[found.any(axis=0)])
-        return [tile[name][members] for name in (*_CELL, "node")]
+        return [tile[name][members] for name in (*_CELL, "node", "label")]
 
     def verify(self, tile: Columns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each linked member of a tile, the least node that it reaches there, and the rows it links to."""

@@ -151,25 +151,13 @@ def _in_blocks(labelled: DataFrame, suspects: DataFrame, part_rows: int) -> Data
 
 
 def _open_tiles(labelled: DataFrame, part_rows: int) -> DataFrame:
-    """Tile the buckets with several labels. In a crowded one, the commonest label need not meet itself."""
-    members = labelled.withColumn("bucket", F.explode("buckets")).drop("buckets")
-    tallies = members.groupBy("bucket", "label").count().groupBy("bucket")
-    buckets = tallies.agg(
-        F.sum("count").alias("size"), F.max("count").alias("most"), F.max_by("label", "count").alias("commonest")
-    )
-    layouts = buckets.where("most < size").selectExpr(
-        "bucket",
-        f"IF(size > {part_rows}, commonest, NULL) AS commonest",
-        f"ceil((size - most) / {part_rows}) AS parts",
-        f"IF(size > {part_rows}, ceil(most / {part_rows}), 0) AS settled_parts",
-    )
-    return into_tiles(measured_join(members, layouts, ["bucket"]), "parts", "label <=> commonest", "settled_parts")
+    """Tile the buckets with several labels."""
+    return into_tiles(labelled.withColumn("bucket", F.explode("buckets")).drop("buckets"), ["bucket"], part_rows)
 
 
 def _candidates(similarity: Similarity, tile: Columns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Like ``sides``, for the pairs that are plausible and not yet known to be connected."""
+    """Like ``sides``, for the pairs whose sizes and sketches allow a link."""
     left, right, meet = sides(tile)
-    meet &= tile["label"][left, None] != tile["label"][right]
     meet &= similarity.plausible(matrix_of(tile["sketch"], np.uint8), tile["n_shingles"], left, right)
     return left, right, meet
 

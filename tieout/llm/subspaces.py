@@ -33,6 +33,15 @@ def rotate(vectors: np.ndarray) -> np.ndarray:
     return np.rint(_UNIT * unit_vectors(vectors) @ _rotation(vectors.shape[1])).astype(np.int16)
 
 
+def near_centre(points: np.ndarray, centres: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Whether each point is, despite rounding, within half the linking distance of its centre.
+
+    By the triangle inequality, any two such points of one centre link.
+    """
+    radius = _UNIT * math.sqrt(2 * (1 - min_cosine)) / 2 - math.sqrt(points.shape[1]) / 2 - 1
+    return np.linalg.norm(points.astype(float) - centres, axis=1) <= radius
+
+
 @cache
 def _rotation(dimensions: int) -> np.ndarray:
     basis, triangle = np.linalg.qr(np.random.default_rng(0).standard_normal((dimensions, dimensions)))

@@ -1,30 +1,48 @@
 """Comparing the members of a bucket with each other when the bucket may be too large for one task.
 
 A crowded bucket is dealt into parts, and every two parts meet in one tile, so that each pair of
-members meets exactly once. Tiles return what they found per member, never the pairs themselves.
+members meets exactly once. Members with one ``label`` are known to belong together and need not meet.
+Tiles return what they found per member, never the pairs themselves.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.tasks import Columns
+from tieout.operators.skew import measured_join
 
 TILE = ("low_part", "high_part")
 
 
-def into_tiles(members: DataFrame, parts: str, settled: str = "false", settled_parts: str = "0") -> DataFrame:
-    """Give each ``node`` its ``part`` out of ``parts``, and repeat it for every ``TILE`` of that part.
+def into_tiles(members: DataFrame, bucket: Sequence[str], part_rows: int, label: str = "label") -> DataFrame:
+    """Give each ``node`` of a bucket its ``part``, and repeat it for every ``TILE`` of that part.
 
-    The members that are ``settled`` need not meet each other. They fill ``settled_parts`` further parts,
-    which share tiles only with the first. All three arguments are SQL expressions.
+    A bucket with one label has no tiles. In a crowded one, the commonest label fills parts of its own,
+    which share no tile with each other. ``label`` is a SQL expression. It may be null for members that
+    have theirs to themselves, which are then counted before the shuffle.
     """
-    part = f"IF({settled}, {parts} + pmod(xxhash64(node), {settled_parts}), pmod(xxhash64(node), {parts}))"
-    partners = f"sequence(0, {parts} + IF({settled}, 0, {settled_parts}) - 1)"
+    tallies = members.groupBy(*bucket, F.expr(label).alias("label")).count()
+    alike = F.expr("IF(label IS NULL, 0, count)")
+    buckets = tallies.groupBy(*bucket).agg(
+        F.sum("count").alias("size"), F.max(alike).alias("most"), F.max_by("label", alike).alias("commonest")
+    )
+    layouts = buckets.where("size > greatest(most, 1)").selectExpr(
+        *bucket,
+        f"IF(size > {part_rows}, commonest, NULL) AS commonest",
+        f"ceil((size - most) / {part_rows}) AS parts",
+        f"IF(size > {part_rows}, ceil(most / {part_rows}), 0) AS settled_parts",
+    )
+    settled = f"{label} = commonest"
+    part = f"IF({settled}, parts + pmod(xxhash64(node), settled_parts), pmod(xxhash64(node), parts))"
+    partners = f"sequence(0, parts + IF({settled}, 0, settled_parts) - 1)"
     return (
-        members.selectExpr("*", f"{part} AS part", f"explode({partners}) AS partner")
+        measured_join(members, layouts, bucket)
+        .selectExpr(*members.columns, f"{part} AS part", f"explode({partners}) AS partner")
         .withColumns({"low_part": F.least("part", "partner"), "high_part": F.greatest("part", "partner")})
         .drop("partner")
     )
@@ -33,4 +51,5 @@ def into_tiles(members: DataFrame, parts: str, settled: str = "false", settled_p
 def sides(tile: Columns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows of a tile's two parts, and a matrix that is true once for each pair that has to meet."""
     left, right = (np.flatnonzero(tile["part"] == tile[side]) for side in TILE)
-    return left, right, (left[:, None] < right) | (tile["low_part"][0] != tile["high_part"][0])
+    once = (left[:, None] < right) | (tile["low_part"][0] != tile["high_part"][0])
+    return left, right, once & (tile["label"][left, None] != tile["label"][right])
