@@ -88,7 +88,7 @@ class ScheduledRun:
         lent = stored.select(side, text(spec.key, F.col(spec.key.name)), *map(lacking, spec.fields))
         return lent.dropna("all", subset=[field.name for field in spec.fields])
 
-    def _stage(self, target: str) -> int:
+    def _stage(self, target: str) -> tuple[int, int]:
         """Stage a table with this run's rows in the place of all earlier rows of its trades."""
         spec = self.warehouse.spec
         trades = union_all(with_trade(self.results.read(table), spec).select(TRADE) for table in TARGETS).distinct()
