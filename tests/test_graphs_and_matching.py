@@ -8,7 +8,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, feed, run_sql, trade
+from tests.helpers import assert_same_rows, bag, feed, run_sql, trade
 from tieout.operators import assignment, matching, one_to_one
 from tieout.operators.assignment import greedy_matching, undisputed_crowds
 from tieout.operators.frames import literal_table
@@ -151,6 +151,24 @@ def test_like_purchases_are_matched_without_forming_all_pairs(spark, monkeypatch
     assert sum(formed) < len(candidates) / 10
 
 
+def test_a_task_counts_the_cells_of_only_a_portion_of_the_orphans(spark, monkeypatch):
+    size, portion = 400, 50
+    sides = [[booked(first + number, 0, f"{number}.00") for number in range(size)] for first in (1_000, 2_000)]
+    orphaned = orphans_of(spark, *sides).coalesce(1)
+    group_by, fullest = type(orphaned).groupBy, {}
+
+    def measuring(rows, *keys):
+        for cell in {"time_cell", "key_hash"} & set(rows.columns):
+            fullest[cell] = max(bag(rows.select(F.spark_partition_id())).values())
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(type(orphaned), "groupBy", measuring)
+    monkeypatch.setattr(one_to_one, "ORPHANS_PER_TASK", portion)
+    expected = [(str(1_000 + number), str(2_000 + number), "MATCHED", 0) for number in range(size)]
+    assert_same_rows(one_to_one.match_one_to_one(orphaned, SPEC), expected)
+    assert fullest["time_cell"] <= 8 * portion and fullest["key_hash"] <= 20 * portion
+
+
 def test_a_split_takes_all_pieces_within_a_quarter_of_an_hour(spark):
     wholes = [booked(1, 0, "10.00"), booked(2, 0, "10.00", card_id="21")]
     pieces = [booked(11, -900, "4.00"), booked(102, 900, "6.01"), booked(13, 901, "1.00")]

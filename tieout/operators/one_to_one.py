@@ -7,6 +7,7 @@ orphans that are equally good for each other are paired off by position.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,12 +19,15 @@ from tieout.operators.assignment import ENDS, greedy_matching, undisputed_crowds
 from tieout.operators.frames import each_side, one_row_each, record, suffixed, union_all
 from tieout.operators.matching import ANY_DATE, PARTIES, described_pair, match_candidates
 from tieout.operators.ordered import running
-from tieout.operators.skew import measured_join
+from tieout.operators.skew import in_portions, measured_join
 from tieout.sources.scratch import materialize
 from tieout.spec import FieldSpec, ReconSpec
 
 UNMATCHED = "UNMATCHED"
 
+# An orphan is counted in many cells, and a task holds the cells of all its orphans in memory.
+ORPHANS_PER_TASK = 100_000
+
 # How good a candidate is, the best first. The ids settle ties.
 _MERIT = ("broken", "date_gap_seconds")
 
@@ -38,13 +42,15 @@ def match_one_to_one(orphaned: DataFrame, spec: ReconSpec, pairs_per_orphan: flo
     reaches = sorted({0, *[reach for reach in steps if reach < ANY_DATE], ANY_DATE})
     accepted = []
     while reaches:
-        affordable = _affordable(orphaned, spec, reaches, pairs_per_orphan)
+        portioned = in_portions(orphaned, ORPHANS_PER_TASK)
+        affordable = _affordable(portioned, spec, reaches, pairs_per_orphan)
         reach = max(affordable, default=reaches[0])
         reaches = reaches[reaches.index(reach) + 1 :]
         if not affordable:
             accepted.append(materialize(_paired_crowds(orphaned, spec, reach), "accepted"))
             orphaned = materialize(_still_free(orphaned, accepted[-1]), "orphans")
-        accepted.append(greedy_matching(_candidates(orphaned, spec, reach), [*_MERIT, *ENDS]))
+            portioned = in_portions(orphaned, ORPHANS_PER_TASK)
+        accepted.append(greedy_matching(_candidates(portioned, spec, reach), [*_MERIT, *ENDS]))
         orphaned = _still_free(orphaned, accepted[-1])
         if reaches:
             orphaned = materialize(orphaned, "orphans")
@@ -68,27 +74,37 @@ def _still_free(orphaned: DataFrame, accepted: DataFrame) -> DataFrame:
     return orphaned.join(taken, ["side", "raw_id"], "left_anti")
 
 
-def _affordable(orphaned: DataFrame, spec: ReconSpec, reaches: Sequence[int], pairs_per_orphan: float) -> set[int]:
-    """The reaches within which like purchases make few enough pairs, going by counts alone.
+def _affordable(orphaned: DataFrame, spec: ReconSpec, reaches: Sequence[int], pairs_per_orphan: float) -> Sequence[int]:
+    """Those of the ascending ``reaches`` within which like purchases make few enough pairs.
+
+    Pairs grow with the reach. So the widest is tried first, which mostly settles it, and the others by bisection.
+    """
+
+    def too_dense(reach: int) -> bool:
+        return _pairs_per_orphan(orphaned, spec, reach) > pairs_per_orphan
+
+    if not too_dense(reaches[-1]):
+        return reaches
+    return reaches[: bisect_left(reaches[:-1], True, key=too_dense)]
+
+
+def _pairs_per_orphan(orphaned: DataFrame, spec: ReconSpec, reach: int) -> float:
+    """How many pairs like purchases make within ``reach``, per orphan, going by counts alone.
 
     Orphans are counted in overlapping cells of twice the reach and twice the amounts' tolerance, so that
     no close pair is missed.
     """
 
-    def cells(value: Column, reach: Column) -> Column:
-        cell = F.floor(value / F.greatest(reach, F.lit(1)))
-        return F.explode(F.sequence(cell, cell + F.sign(reach).cast("int")))
+    def cells(value: Column, width: int) -> Column:
+        cell = F.floor(value / max(width, 1))
+        return F.explode(F.array(cell, cell + 1)) if width else cell
 
-    placed = (
-        orphaned.withColumn("reach", F.explode(F.lit(list(reaches))))
-        .withColumn("time_cell", cells(F.unix_seconds("date"), F.col("reach")))
-        .withColumn("amount_cell", cells(units(spec["amount"], "amount"), F.lit(_tolerance(spec["amount"]))))
-    )
-    counts = placed.groupBy("reach", *PARTIES, "time_cell", "amount_cell").agg(
+    timed = orphaned.withColumn("time_cell", cells(F.unix_seconds("date"), reach))
+    placed = timed.withColumn("amount_cell", cells(units(spec["amount"], "amount"), _tolerance(spec["amount"])))
+    counts = placed.groupBy(*PARTIES, "time_cell", "amount_cell").agg(
         F.count("*").alias("orphans"), F.expr("double(count_if(side = 'a')) * count_if(side = 'b') AS pairs")
     )
-    loads = counts.groupBy("reach").agg(F.expr("sum(pairs) / sum(orphans)")).collect()
-    return set(reaches) - {reach for reach, load in loads if load > pairs_per_orphan}
+    return counts.selectExpr("sum(pairs) / sum(orphans)").first()[0] or 0.0
 
 
 def _paired_crowds(orphaned: DataFrame, spec: ReconSpec, reach: int) -> DataFrame:
@@ -99,7 +115,8 @@ def _paired_crowds(orphaned: DataFrame, spec: ReconSpec, reach: int) -> DataFram
     """
     content = F.concat_ws(" ", *[units(field, field.name).cast("string") for field in spec.fields])
     contents = materialize(orphaned.withColumn("raw_id", content).drop(spec.key.name).distinct(), "contents")
-    crowds = undisputed_crowds(_candidates(contents, spec, reach), _MERIT).withColumnRenamed("id", "content")
+    candidates = _candidates(in_portions(contents, ORPHANS_PER_TASK), spec, reach)
+    crowds = undisputed_crowds(candidates, _MERIT).withColumnRenamed("id", "content")
     members = measured_join(orphaned.withColumns({"content": content, "turn": F.lit(1)}), crowds, ["side", "content"])
     queued, turn = running(members, ["crowd", "side"], ["raw_id"], sums=["turn"]), ["crowd", "running_turn"]
     a, b = (suffixed(rows, side, turn) for rows, side in zip(each_side(queued), SIDES))

@@ -6,6 +6,7 @@ every row is processed, and results are the same whichever keys it finds.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -62,6 +63,17 @@ def scatter(columns: Sequence[str], seed: int = 0) -> Column:
     return F.xxhash64(F.lit(seed), F.spark_partition_id(), *columns)
 
 
+def in_portions(rows: DataFrame, rows_per_task: int) -> DataFrame:
+    """Distinct ``rows``, dealt out evenly so that no task gets much more than ``rows_per_task``. They are read twice.
+
+    Spark sizes tasks by their input bytes, which gives a task too many narrow rows if it goes on to multiply them.
+    """
+    portions = math.ceil(rows.count() / rows_per_task)
+    if portions <= 1:
+        return rows
+    return rows.repartition(max(portions, rows.sparkSession.sparkContext.defaultParallelism), *rows.columns)
+
+
 def salt_sides(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
