@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import assert_same_rows, bag, data_files, feed, trade, written_rows
+from tests.helpers import assert_same_rows, bag, data_files, feed, trade, treat_as_large, written_rows
 from tieout import outcome_ledger, reconcile
 from tieout.operators import skew
+from tieout.operators.frames import both_sides
 from tieout.plans.revisions import RevisableResults
 from tieout.queries.tables import RUN, SPEC
 from tieout.sources import segments
@@ -97,6 +98,26 @@ def test_results_equal_a_full_reconciliation_after_every_batch_and_a_crash(spark
         assert_same_rows(results.ledger().drop("revision"), outcome_ledger(reconcile(*seen, SPEC), SPEC))
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_a_batch_replaces_only_the_trades_that_were_stored_before_it(spark, job, monkeypatch, large):
+    if large:
+        treat_as_large(monkeypatch)
+    boxes, results = inboxes(spark, job), RevisableResults(spark, job.path("results"))
+    results.load(both_sides(feed(spark, trade(7)), feed(spark)), RUN)
+
+    def start():
+        return reconciliation.start_reconciliation(*[inbox.stream() for inbox in boxes], results, job, RUN)
+
+    deliver(boxes, [trade(1), trade(2)], [])
+    work_off(start())
+    before, pairs = data_files(results.root), [trade(number) for number in range(3, 50)]
+    deliver(boxes, pairs, [trade(1), *pairs])
+    crash_at_record(monkeypatch, start, "seen", recorded=True)
+    work_off(start())
+    assert {row["trade"] for row in written_rows(results.root, before) if row["_is_marker"]} == {1, 7}
+    assert bag(results.ledger().select("outcome")) == {("MATCHED",): 48, ("MISSING_IN_B",): 1}
+
+
 def test_many_batches_leave_few_folders_and_do_not_rewrite_earlier_trades(spark, job, monkeypatch):
     monkeypatch.setattr(segments, "MAX_SEGMENTS", 2)
     boxes, results = inboxes(spark, job), RevisableResults(spark, job.path("results"))

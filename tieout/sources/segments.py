@@ -17,6 +17,8 @@ from tieout.sources import files
 from tieout.sources.parquet import microsecond_timestamps, no_rows
 
 MAX_SEGMENTS = 12
+# A change mostly falls into few partitions, so up to this many tasks share each. Spark merges them if they are small.
+WRITERS_PER_PARTITION = 8
 
 
 class _Segment(NamedTuple):
@@ -51,6 +53,13 @@ class SegmentedTable:
         """The current rows. A condition on the key or partition columns, ``where``, also spares reading markers."""
         return self._current(self._state()[1], where).select(self.schema.names)
 
+    def read_divided(self) -> tuple[DataFrame, DataFrame]:
+        """The current rows in two parts: those from before the last change, and those that it added."""
+        version, segments, _ = self._state()
+        earlier = self._current(segments).where(f"_version < {version}")
+        added = self._current(segments[-1:]).where(f"_version = {version}")
+        return earlier.select(self.schema.names), added.select(self.schema.names)
+
     def overwrite(self, rows: DataFrame) -> None:
         version, segments, _ = self._state()
         self._record.set([version + 1, [self._write(self._entries(rows, None, version + 1), segments)], None])
@@ -111,11 +120,17 @@ class SegmentedTable:
         entries = [self._current(segments[first:]).where(needed), self._markers(segments[first:] if first else [])]
         return [*segments[:first], self._write(union_all(entries), taken)]
 
+    def _balanced(self, entries: DataFrame) -> DataFrame:
+        if not self.partitioned_by:
+            return entries.hint("rebalance")
+        shared = entries.withColumn("_writer", F.spark_partition_id() % WRITERS_PER_PARTITION)
+        return shared.hint("rebalance", *self.partitioned_by, "_writer").drop("_writer")
+
     def _write(self, entries: DataFrame, taken: Collection[_Segment]) -> _Segment:
         folder = next(number for number in count() if all(number != segment.folder for segment in taken))
         typed = entries.select(*[F.col(field.name).cast(field.dataType) for field in self._stored_schema])
         written, tallies = Observation(), [F.count("*").alias("entries"), F.count_if("_is_marker").alias("markers")]
-        arranged = typed.hint("rebalance", *self.partitioned_by).observe(written, *tallies)
+        arranged = self._balanced(typed).observe(written, *tallies)
         with microsecond_timestamps(entries.sparkSession):
             arranged.write.parquet(f"{self.path}/segment_{folder}", "overwrite", list(self.partitioned_by))
         return _Segment(folder, **written.get)

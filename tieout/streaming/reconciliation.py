@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tieout.operators.frames import both_sides, each_side
+from tieout.labels import TARGETS
+from tieout.operators.frames import both_sides, each_side, union_all
 from tieout.operators.reconciliation import reconcile
 from tieout.operators.skew import lookup_join
 from tieout.operators.validation import TRADE, with_trade
 from tieout.plans.revisions import RevisableResults
-from tieout.session import cached
+from tieout.sources.scratch import materialize, scratch_scope
 from tieout.sources.segments import SegmentedTable
 from tieout.sources.stripes import STRIPE, stripes_of
 from tieout.spec import Run
@@ -28,6 +29,9 @@ def start_reconciliation(
     their rows. Only the batch and the results of those trades are written. Each table notes the last
     batch that it took, so a replay after a crash adds nothing twice. Without a fixed ``run`` each batch
     is a run of its own.
+
+    Most trades of a batch are new. The others are picked out by their ids alone, and only they have
+    earlier rows fetched and stored results replaced.
     """
     arriving = with_trade(both_sides(feed_a, feed_b).select("side", *results.spec.names), results.spec)
     striped = arriving.withColumn(STRIPE, results.stripe)
@@ -35,14 +39,27 @@ def start_reconciliation(
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         this_run = run or Run()
-        with cached(batch):
-            if seen.note() != batch_id:
-                seen.change(batch, note=batch_id)
-            trades = batch.where(F.col(TRADE).isNotNull()).select(TRADE, STRIPE).distinct()
-            touched, size = stripes_of(trades)
-            mentioned = lookup_join(seen.read(touched), trades.select(TRADE), [TRADE], "left_semi", size=size)
-            with cached(mentioned.unionByName(batch.where(F.col(TRADE).isNull()))) as affected:
-                outcomes = reconcile(*each_side(affected), results.spec.at(this_run.started_at))
-                results.replace(trades, outcomes, this_run, batch_id)
+        if seen.note() != batch_id:
+            seen.change(batch, note=batch_id)
+        earlier, arrived = seen.read_divided()
+        with scratch_scope(results.spark):
+            known = _known_trades(arrived, [earlier, *[results.table(target).read() for target in TARGETS]])
+            affected = arrived.unionByName(_rows_of(known, earlier))
+            outcomes = reconcile(*each_side(affected), results.spec.at(this_run.started_at))
+            results.replace(known, outcomes, this_run, batch_id)
 
     return [job.start(results.spark, "reconciliation", striped.writeStream.foreachBatch(revise))]
+
+
+def _known_trades(arrived: DataFrame, tables: list[DataFrame]) -> DataFrame:
+    """The distinct trades of the rows that have ``arrived`` which any of the striped ``tables`` holds already."""
+    mentioned = arrived.where(F.col(TRADE).isNotNull())
+    touched, size = stripes_of(mentioned)
+    held = union_all(rows.where(touched).select(TRADE, STRIPE) for rows in tables)
+    known = lookup_join(held, mentioned.select(TRADE).distinct(), [TRADE], "left_semi", size=size)
+    return materialize(known.distinct(), "known-trades")
+
+
+def _rows_of(trades: DataFrame, rows: DataFrame) -> DataFrame:
+    touched, size = stripes_of(trades)
+    return materialize(lookup_join(rows.where(touched), trades.select(TRADE), [TRADE], "left_semi", size=size), "rows")
