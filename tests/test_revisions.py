@@ -5,16 +5,18 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, bag, data_files, feed, run_sql, trade, written_rows
+from tests.helpers import SPREAD_OUT, assert_same_rows, bag, data_files, feed, run_sql, trade, written_rows
 from tieout import outcome_ledger, reconcile, reconciled_rows, stamp_run
 from tieout.cli import main
 from tieout.labels import QUARANTINE, RECONCILED
 from tieout.operators.frames import both_sides
+from tieout.plans import revisions
 from tieout.plans.backfill import DailyRuns
 from tieout.plans.carry_over import ReconciledHistory, clear_orphans, release_repaired
 from tieout.plans.revisions import CorrectedFeeds, RevisableResults, reconcile_corrected_trades
 from tieout.queries import revisions_sql
 from tieout.queries.tables import RUN, SPEC, read_both_sides, read_table
+from tieout.session import concurrently, temporary_settings
 from tieout.sources.parquet import PartitionedTable
 from tieout.sources.results import StoredResults
 from tieout.sources.stripes import Stripes
@@ -63,6 +65,25 @@ def test_corrected_trades_in_all_stripes_move_between_tables_and_only_their_rows
     assert {row["trade"] for row in written_rows(tmp_path, before)} == {1, 2, 3}
 
 
+def test_outcomes_are_computed_once_before_the_two_tables_ask_for_them(spark, tmp_path, monkeypatch):
+    judged, judged_before_writing = spark.sparkContext.accumulator(0), []
+
+    def count_row(outcome):
+        judged.add(1)
+        return outcome
+
+    def note_progress(*arguments):
+        judged_before_writing.append(judged.value)
+        return concurrently(*arguments)
+
+    monkeypatch.setattr(revisions, "concurrently", note_progress)
+    rows, results = feed(spark, *map(trade, range(1, 41))), RevisableResults(spark, str(tmp_path))
+    outcomes = reconcile(rows, rows, SPEC).withColumn("outcome", F.udf(count_row)("outcome"))
+    with temporary_settings(spark, SPREAD_OUT):
+        results.replace(spark.range(3).toDF("trade"), outcomes, RUN, 1)
+    assert judged_before_writing == [judged.value] == [40]
+
+
 def pairs_in(spark, months_by_id):
     rows = feed(spark, *[trade(number, date=f"2024-{month:02}-05 00:00:00") for number, month in months_by_id.items()])
     return reconciled_rows(stamp_run(reconcile(rows, rows, SPEC), RUN), SPEC)

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import assert_same_rows, bag, data_files, feed, trade, treat_as_large, written_rows
+from tests.helpers import assert_same_rows, bag, data_files, executed_plan, feed, trade, treat_as_large, written_rows
 from tieout import outcome_ledger, reconcile
 from tieout.operators import skew
 from tieout.operators.frames import both_sides
@@ -118,6 +118,34 @@ def test_a_batch_replaces_only_the_trades_that_were_stored_before_it(spark, job,
     assert bag(results.ledger().select("outcome")) == {("MATCHED",): 48, ("MISSING_IN_B",): 1}
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_a_batch_searches_one_copy_of_the_past_and_finds_odd_and_repeated_ids(spark, job, monkeypatch, large):
+    if large:
+        treat_as_large(monkeypatch)
+    boxes, results = inboxes(spark, job), RevisableResults(spark, job.path("results"))
+    batches = [
+        ([trade(1), trade(2), trade(2), trade(None), trade(4, amount=None)], [trade(""), trade(0), trade(3)]),
+        ([trade("+3"), trade(None)], [trade("01"), trade(2), trade(0)]),
+        ([trade(1)], [trade(4), trade("03"), trade(5, received_at=None)]),
+    ]
+    searched = []
+
+    def note_search(rows, *arguments, **options):
+        found = skew.lookup_join(rows, *arguments, **options)
+        if "side" not in rows.columns:
+            searched.append({path.partition(job.root)[2].split("/")[1] for path in rows.inputFiles()})
+            assert large or executed_plan(found).count("BroadcastHashJoin") == 1
+        return found
+
+    monkeypatch.setattr(reconciliation, "lookup_join", note_search)
+    for batch in batches:
+        deliver(boxes, *batch)
+        work_off(reconciliation.start_reconciliation(*[inbox.stream() for inbox in boxes], results, job, RUN))
+    seen = [feed(spark, *[row for batch in batches for row in batch[side]]) for side in (0, 1)]
+    assert_same_rows(results.ledger().drop("revision"), outcome_ledger(reconcile(*seen, SPEC), SPEC))
+    assert searched == [{"results"}, {"results"}]
+
+
 def test_many_batches_leave_few_folders_and_do_not_rewrite_earlier_trades(spark, job, monkeypatch):
     monkeypatch.setattr(segments, "MAX_SEGMENTS", 2)
     boxes, results = inboxes(spark, job), RevisableResults(spark, job.path("results"))

@@ -146,6 +146,8 @@ class RevisableResults(_StripedStore):
         replaced = trades.withColumn(STRIPE, self.stripe)
         due = [target for target in TARGETS if self.table(target).note() != revision]
         with cached(without_unstored_values(outcomes, self.spec)) as shared:
+            # The first action fills the whole cache. Left to the two writes, each would start the join for itself.
+            shared.isEmpty()
             fresh = self._rows(shared, run, revision)
             changes = [partial(self.table(target).change, fresh[target], replaced, revision) for target in due]
             concurrently(self.spark, *changes)

@@ -49,10 +49,18 @@ class SegmentedTable:
         """What the last change recorded along with its rows."""
         return self._state()[2]
 
+    def version(self) -> int:
+        """How often the table has been changed or overwritten."""
+        return self._state()[0]
+
     def read(self, where: Column | str = "true") -> DataFrame:
         """The current rows. A condition on the key or partition columns, ``where``, also spares reading markers."""
         return self._current(self._state()[1], where).select(self.schema.names)
 
+    def read_keys(self) -> DataFrame:
+        """The key and partition of everything stored, replaced or not, which takes no join with the markers."""
+        return self._stored(self._state()[1]).select(*self.key, *self.partitioned_by)
+
     def read_divided(self) -> tuple[DataFrame, DataFrame]:
         """The current rows in two parts: those from before the last change, and those that it added."""
         version, segments, _ = self._state()

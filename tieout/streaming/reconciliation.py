@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,6 +12,7 @@ from tieout.operators.reconciliation import reconcile
 from tieout.operators.skew import lookup_join
 from tieout.operators.validation import TRADE, with_trade
 from tieout.plans.revisions import RevisableResults
+from tieout.session import cached
 from tieout.sources.scratch import materialize, scratch_scope
 from tieout.sources.segments import SegmentedTable
 from tieout.sources.stripes import STRIPE, stripes_of
@@ -43,7 +44,7 @@ def start_reconciliation(
             seen.change(batch, note=batch_id)
         earlier, arrived = seen.read_divided()
         with scratch_scope(results.spark):
-            known = _known_trades(arrived, [earlier, *[results.table(target).read() for target in TARGETS]])
+            known = _known_trades(arrived, _tables_to_search(earlier, seen.version() - 1, results), results.stripe)
             affected = arrived.unionByName(_rows_of(known, earlier))
             outcomes = reconcile(*each_side(affected), results.spec.at(this_run.started_at))
             results.replace(known, outcomes, this_run, batch_id)
@@ -51,13 +52,29 @@ def start_reconciliation(
     return [job.start(results.spark, "reconciliation", striped.writeStream.foreachBatch(revise))]
 
 
-def _known_trades(arrived: DataFrame, tables: list[DataFrame]) -> DataFrame:
+def _tables_to_search(earlier: DataFrame, batches: int, results: RevisableResults) -> list[DataFrame]:
+    """Tables that between them name every trade with stored results or among the ``earlier`` rows of ``batches``.
+
+    Results that have taken those batches and nothing else name the same trades as their rows, and a
+    pair only once. After a load, or a batch that stopped halfway, either may have trades that the other lacks.
+    """
+    tables = [results.table(target) for target in TARGETS]
+    in_step = (batches, batches - 1 if batches else None)
+    if any((table.version(), table.note()) != in_step for table in tables):
+        return [earlier, *[table.read() for table in tables]]
+    return [table.read_keys() for table in tables if table.version()]
+
+
+def _known_trades(arrived: DataFrame, tables: list[DataFrame], stripe: Column) -> DataFrame:
     """The distinct trades of the rows that have ``arrived`` which any of the striped ``tables`` holds already."""
-    mentioned = arrived.where(F.col(TRADE).isNotNull())
-    touched, size = stripes_of(mentioned)
-    held = union_all(rows.where(touched).select(TRADE, STRIPE) for rows in tables)
-    known = lookup_join(held, mentioned.select(TRADE).distinct(), [TRADE], "left_semi", size=size)
-    return materialize(known.distinct(), "known-trades")
+    if not tables:
+        return arrived.select(TRADE, STRIPE).limit(0)
+    with cached(arrived.where(F.col(TRADE).isNotNull()).select(TRADE).distinct()) as mentioned:
+        touched, size = stripes_of(mentioned.withColumn(STRIPE, stripe))
+        held = union_all(rows.where(touched).select(TRADE, STRIPE) for rows in tables)
+        # Spark would push a semi join into each segment of the union, and broadcast the cached ids once for each.
+        known = lookup_join(held, mentioned, [TRADE], "inner", size=size)
+        return materialize(known.distinct(), "known-trades")
 
 
 def _rows_of(trades: DataFrame, rows: DataFrame) -> DataFrame:
