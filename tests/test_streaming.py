@@ -18,7 +18,7 @@ from tieout.sources.files import Register
 from tieout.sources.parquet import PartitionedTable
 from tieout.streaming import deadlines, intake, monitoring, reconciliation
 from tieout.streaming.runtime import Inbox, StreamJob, await_all
-from tieout.streaming.watermarks import LATE
+from tieout.streaming.watermarks import LATE, TimelyBatch
 
 START, DAY, TICK = datetime(2024, 7, 1), timedelta(hours=24), timedelta(microseconds=1)
 PLACEHOLDER = datetime(9999, 12, 31)
@@ -242,6 +242,34 @@ def test_an_id_that_turns_hot_is_spread_over_tasks_and_reported_exactly(spark, t
     assert 4 * max(per_task) < len(pairs)
 
 
+@pytest.mark.parametrize("dense", [False, True])
+def test_odd_and_repeated_rows_are_reported_once_and_take_one_join_unless_dense(spark, job, monkeypatch, dense):
+    if dense:
+        treat_as_large(monkeypatch)
+        monkeypatch.setattr(skew, "TILE_ROWS", 3)
+    boxes, joins, report = inboxes(spark, job, heartbeats=True), [], TimelyBatch.report
+
+    def count_joins(batch, table, rows):
+        if table == deadlines.MATCHES and not dense:
+            joins.append(executed_plan(rows).count("Join "))
+        report(batch, table, rows)
+
+    monkeypatch.setattr(TimelyBatch, "report", count_joins)
+    later, too_late = START + DAY, START + DAY + TICK
+    unusable = [trade(None), trade(""), trade(2, amount=None), trade(2, received_at=None)]
+    first = [trade(1), trade(1), trade(2), trade(2), trade(3)], [trade("01"), trade(3), trade(4), *unusable]
+    second = [trade(4, received_at=too_late)], [trade(number, amount="$1", received_at=later) for number in (1, 3)]
+    for batch in (first, second):
+        deliver(boxes, *batch)
+        for inbox in boxes:
+            inbox.send_heartbeat(START if batch is first else None)
+        work_off(deadlines.start_deadline_matching(*[inbox.stream() for inbox in boxes], job, SPEC))
+    pairs = [(number, START, *b) for number in (1, 1, 3) for b in ((START, "MATCHED"), (later, "AMOUNT_BREAK"))]
+    only_a = [(number, time, None, "MISSING_IN_B") for number, time in ((2, START), (2, START), (4, too_late))]
+    assert_same_rows(deadlines.read_matches(spark, job), [*pairs, *only_a, (4, None, START, "MISSING_IN_A")])
+    assert dense or joins == [1, 1]
+
+
 def test_a_heartbeat_does_not_bridge_two_deliveries_of_an_empty_row(spark, job):
     inbox = inboxes(spark, job, heartbeats=True)[0]
     deliver([inbox], [(*[None] * len(SPEC.names), time) for time in (START, START + DAY)])

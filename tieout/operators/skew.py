Settle ordinary ids with one join in stream_match_within_deadline

Symptom: stream_match_within_deadline read about ten rows for every feed row and shuffled over six times its input.
Evidence: On 2.04M feed rows each cached batch was copied to Parquet and scanned seven times. Every row was doubled to find pairs and tripled to find missing partners, which only ids with very many rows need.
Fix: Count the rows of each id once. Ids that fit in one tile get their pairs and missing rows from a single outer join on the cached batch; only denser ids are stored apart and go through the tiled and salted joins.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1174 -> 788 s, shuffle 4.99 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 7.23 -> 5.97 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 419 -> 101 MB; at 6 GB of input CPU 5261 -> 2789 s, shuffle 31.67 -> 5.87 GB, spill 25.16 -> 0.00 GB, read 42.96 -> 35.67 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 1208 -> 470 MB; with hot keys, at 1 GB of input CPU 1411 -> 992 s, shuffle 4.99 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 7.20 -> 5.93 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 419 -> 101 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tieout.sources import files
-from tieout.sources.scratch import materialize_summing
+from tieout.sources.scratch import materialize, materialize_counting, materialize_summing
 from tieout.spec import FieldSpec
 
 ONE_TASK_BYTES = 10 << 20
@@ -143,6 +143,19 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return dealt(left, "left", "right").hint("merge").join(dealt(right, "right", "left"), tile).drop(*tile[-2:])
 
 
+def split_by_density(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose non-null key has at most ``TILE_ROWS`` rows, which any join copes with, and the dense rest.
+
+    Keys are counted exactly. The dense rows are stored apart, so that they are cheap to read again.
+    """
+    frequent = rows.groupBy(*keys).count().where(f"count > {TILE_ROWS}").select(*keys)
+    dense_keys, size = materialize_counting(frequent, "dense-keys")
+    if not size:
+        return rows, rows.limit(0)
+    sparse, dense = (lookup_join(rows, dense_keys, keys, how, size=size) for how in ("left_anti", "left_semi"))
+    return sparse, materialize(dense, "dense-rows")
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, size: int) -> DataFrame:
     """Join a ``lookup`` that is known to have at most ``size`` narrow rows.
 

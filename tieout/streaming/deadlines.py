@@ -1,7 +1,8 @@
 """Matching the two live feeds, and reporting a row as missing once its deadline has passed.
 
-Recent rows wait in a table, and each batch is joined to those with its ids. Dense ids are counted afresh
-for every batch, so an id is spread over tasks from the moment at which it turns hot.
+Recent rows wait in a table, and each batch is joined to those with its ids. One outer join settles the ids
+that have few rows. Dense ids are counted afresh for every batch, so an id is spread over tasks from the
+moment at which it turns hot.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -18,8 +19,8 @@ from tieout.functions.comparison import pair_status
 from tieout.functions.proximity import home_bucket, reached_buckets
 from tieout.functions.values import all_in_domain
 from tieout.labels import MISSING_IN_A, MISSING_IN_B, QUARANTINE, SIDES
-from tieout.operators.frames import both_sides, each_side, suffixed
-from tieout.operators.skew import salted_join, tiled_join, with_key_in
+from tieout.operators.frames import both_sides, each_side, suffixed, union_all
+from tieout.operators.skew import salted_join, split_by_density, tiled_join, with_key_in
 from tieout.operators.validation import parse_feed
 from tieout.sources.scratch import materialize
 from tieout.sources.segments import SegmentedTable
@@ -67,15 +68,47 @@ def waiting_table(spark: SparkSession, job: StreamJob, spec: ReconSpec) -> Segme
 
 def _match(batch: TimelyBatch, spec: ReconSpec, deadline: int) -> None:
     key = spec.key.name
-    waiting = batch.state.read().where(f"{_RECEIVED} >= {batch.before - 2 * deadline}")
-    recent = waiting.withColumn("is_new", F.lit(False)).unionByName(batch.rows.withColumn("is_new", F.lit(True)))
-    is_due = f"{_RECEIVED} >= {batch.before - deadline} AND {_RECEIVED} < {batch.after - deadline}"
-    concerned = materialize(with_key_in(recent, recent.where(f"is_new OR {is_due}").select(key)), "concerned-rows")
-    missing = _without_partner(concerned.where(is_due), concerned, key, deadline)
-    batch.report(MATCHES, _new_pairs(concerned, spec, deadline).unionByName(missing))
+    sparse, dense = split_by_density(_concerned_rows(batch, key, deadline), [key])
+    settled = [
+        _pairs_and_missing(sparse, spec, deadline),
+        _new_pairs(dense, spec, deadline),
+        _without_partner(dense.where("is_due"), dense, key, deadline),
+    ]
+    batch.report(MATCHES, union_all(settled))
     batch.finish(batch.rows, needed=f"{_RECEIVED} >= {batch.after - 2 * deadline}")
 
 
+def _concerned_rows(batch: TimelyBatch, key: str, deadline: int) -> DataFrame:
+    """All rows of the ids that have a row which ``is_new``, or whose deadline ``is_due`` in this batch."""
+    is_due = F.expr(f"{_RECEIVED} >= {batch.before - deadline} AND {_RECEIVED} < {batch.after - deadline}")
+    new = batch.rows.withColumns({"is_new": F.lit(True), "is_due": is_due})
+    if not batch.state.version():
+        return new
+    waiting = batch.state.read().where(f"{_RECEIVED} >= {batch.before - 2 * deadline}")
+    wanted = new.select(key).union(waiting.where(is_due).select(key))
+    recalled = materialize(with_key_in(waiting, wanted), "concerned-rows")
+    return new.unionByName(recalled.withColumns({"is_new": F.lit(False), "is_due": is_due}))
+
+
+def _in_time(deadline: int) -> Column:
+    apart = F.try_subtract(F.unix_micros("received_at_a"), F.unix_micros("received_at_b"))
+    return apart.between(-deadline, deadline)
+
+
+def _pairs_and_missing(rows: DataFrame, spec: ReconSpec, deadline: int) -> DataFrame:
+    """The pairs with a new row and the due rows in no pair. All rows of an id are compared, so they must be few."""
+    key = spec.key.name
+    a, b = map(suffixed, each_side(rows), SIDES)
+    met = a.hint("merge").join(b, F.expr(f"{key}_a = {key}_b") & _in_time(deadline), "full")
+    only_a, only_b = F.isnull(f"{key}_b"), F.isnull(f"{key}_a")
+    due_alone = F.when(only_a, F.col("is_due_a")).when(only_b, F.col("is_due_b"))
+    return met.where(due_alone.otherwise(F.expr("is_new_a OR is_new_b"))).select(
+        F.coalesce(f"{key}_a", f"{key}_b").alias(key),
+        *[F.col(f"received_at_{side}").alias(f"received_{side}") for side in SIDES],
+        F.when(only_a, MISSING_IN_B).when(only_b, MISSING_IN_A).otherwise(pair_status(spec.fields)).alias("outcome"),
+    )
+
+
 def _new_pairs(rows: DataFrame, spec: ReconSpec, deadline: int) -> DataFrame:
     """The pairs with at least one new row: new rows of A meet all of B, and the others only the new ones."""
     key, second, reach = spec.key.name, F.unix_seconds("received_at"), deadline // 10**6 + 1
@@ -85,7 +118,7 @@ def _new_pairs(rows: DataFrame, spec: ReconSpec, deadline: int) -> DataFrame:
     b = b.withColumns({"bucket": home_bucket(second, reach), "a_is_new": either})
     shared = [key, "bucket", "a_is_new"]
     met = tiled_join(suffixed(a, "a", shared), suffixed(b, "b", shared), shared)
-    return met.where(f"abs(unix_micros(received_at_a) - unix_micros(received_at_b)) <= {deadline}").select(
+    return met.where(_in_time(deadline)).select(
         key,
         *[F.col(f"received_at_{side}").alias(f"received_{side}") for side in SIDES],
         pair_status(spec.fields).alias("outcome"),
