@@ -5,17 +5,27 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import SPREAD_OUT, assert_same_rows, bag, data_files, feed, run_sql, trade, written_rows
+from tests.helpers import (
+    SPREAD_OUT,
+    assert_same_rows,
+    bag,
+    data_files,
+    feed,
+    run_sql,
+    trade,
+    treat_as_large,
+    written_rows,
+)
 from tieout import outcome_ledger, reconcile, reconciled_rows, stamp_run
 from tieout.cli import main
 from tieout.labels import QUARANTINE, RECONCILED
-from tieout.operators.frames import both_sides
+from tieout.operators.frames import both_sides, literal_table
 from tieout.plans import revisions
 from tieout.plans.backfill import DailyRuns
 from tieout.plans.carry_over import ReconciledHistory, clear_orphans, release_repaired
 from tieout.plans.revisions import CorrectedFeeds, RevisableResults, reconcile_corrected_trades
 from tieout.queries import revisions_sql
-from tieout.queries.tables import RUN, SPEC, read_both_sides, read_table
+from tieout.queries.tables import RUN, SCHEMAS, SPEC, read_both_sides, read_table
 from tieout.session import concurrently, temporary_settings
 from tieout.sources.parquet import PartitionedTable
 from tieout.sources.results import StoredResults
@@ -65,6 +75,31 @@ def test_corrected_trades_in_all_stripes_move_between_tables_and_only_their_rows
     assert {row["trade"] for row in written_rows(tmp_path, before)} == {1, 2, 3}
 
 
+@pytest.mark.parametrize(("large", "passes"), [(False, 3), (True, 4)])
+def test_odd_and_repeated_rows_are_loaded_and_corrected_in_few_passes(spark, tmp_path, monkeypatch, large, passes):
+    if large:
+        treat_as_large(monkeypatch)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    odd = [trade(None), trade(""), trade(0), trade(5), trade(5)]
+    rows_a, rows_b = [trade(1), trade(1), trade(2), *odd], [trade("01"), trade(2), trade(3, amount=None), *odd]
+    counted = [side.mapInArrow(count_rows, side.schema) for side in (feed(spark, *rows_a), feed(spark, *rows_b))]
+    changes = [(1, "a", "AMEND", *trade(1)), (2, "b", "CANCEL", *trade(2)), (3, "a", "AMEND", *trade(3))]
+    unusable = [(4, "a", "CANCEL", *trade(None)), (5, None, "CANCEL", *trade(5))]
+    messages = literal_table(spark, [*changes, *changes, *unusable], SCHEMAS["feed_corrections"])
+    results = RevisableResults(spark, str(tmp_path))
+    results.load(both_sides(*counted), RUN)
+    reconcile_corrected_trades(results, both_sides(*counted), messages, RUN)
+    corrected = feed(spark, *map(trade, (1, 2, 3)), *odd), feed(spark, trade("01"), trade(3, amount=None), *odd)
+    assert_same_rows(results.ledger().drop("revision"), outcome_ledger(reconcile(*corrected, SPEC), SPEC))
+    assert rows_read.value == passes * len(rows_a + rows_b)
+
+
 def test_outcomes_are_computed_once_before_the_two_tables_ask_for_them(spark, tmp_path, monkeypatch):
     judged, judged_before_writing = spark.sparkContext.accumulator(0), []
 

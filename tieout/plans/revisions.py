@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tieout.functions.values import if_valid
 from tieout.labels import LABEL_COLUMN, QUARANTINE, RECONCILED, SIDES, TARGETS
+from tieout.operators import skew
 from tieout.operators.corrections import (
     CORRECTION_COLUMNS,
     RECORD_KEY,
@@ -131,7 +132,7 @@ class RevisableResults(_StripedStore):
     def load(self, feeds: DataFrame, run: Run) -> None:
         """Start over from a full reconciliation of ``both_sides``, as revision 0."""
         outcomes = reconcile(*each_side(feeds), self.spec.at(run.started_at))
-        with self._loading(feeds), cached(without_unstored_values(outcomes, self.spec)) as shared:
+        with cached(without_unstored_values(outcomes, self.spec)) as shared, self._loading(self._feed_ids(shared)):
             for target, rows in self._rows(shared, run, 0).items():
                 self.table(target).overwrite(rows)
 
@@ -173,6 +174,12 @@ class RevisableResults(_StripedStore):
     def _id_texts(self) -> list[str]:
         return [f"raw_{self.spec.key.name}_{side}" for side in SIDES]
 
+    def _feed_ids(self, outcomes: DataFrame) -> DataFrame:
+        """The typed id of each feed row behind ``outcomes``, to fit stripes without reading the feeds again."""
+        key = self.spec.key.name
+        ids = f"IF(in_a AND in_b, array({key}_a, {key}_b), array(coalesce({key}_a, {key}_b)))"
+        return outcomes.selectExpr(f"explode({ids}) AS {key}")
+
     def _rows(self, outcomes: DataFrame, run: Run, revision: int) -> dict[str, DataFrame]:
         trade = F.coalesce(if_valid(self.spec.key, "_a"), if_valid(self.spec.key, "_b"))
         placed = stamp_run(outcomes, run).withColumns({TRADE: trade, "revision": F.lit(revision).cast("bigint")})
@@ -192,7 +199,10 @@ def reconcile_corrected_trades(results: RevisableResults, feeds: DataFrame, corr
     """
     spec = results.spec.at(run.started_at)
     usable, size = materialize_counting(split_corrections(corrections, spec)[0], "usable-corrections")
-    trades = usable.select(TRADE).distinct()
+    trades = materialize(usable.select(TRADE).distinct(), "corrected-trades")
     affected = lookup_join(uncorrected_state(feeds, spec), trades, [TRADE], "left_semi", size=size)
+    if size > skew.MAX_BROADCAST_ROWS:
+        # The next join then looks for hot keys first, which would scan and shuffle the feeds a second time.
+        affected = materialize(affected, "affected-rows")
     corrected = materialize(standing_rows(apply_corrections(affected, usable, size)), "corrected-rows")
     results.replace(trades, reconcile(*each_side(corrected), spec), run, results.next_revision())
